@@ -1,0 +1,232 @@
+"""The command line: one sub-command per job, for a scheduler or a person to call."""
+
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession
+
+from tillscope import schemas
+from tillscope.analytics.classifier import DEFAULT_RUN_ID, POSITIVE_KEYWORD
+from tillscope.analytics.dashboard import dashboard
+from tillscope.analytics.metrics import behaviour_metrics, customer_totals
+from tillscope.filesystem import Location
+from tillscope.models.term_weights import write_scores
+from tillscope.plans import bulk_load, metrics_refresh, working_copy
+from tillscope.plans.classification import classify_review_files
+from tillscope.plans.daily_run import DailyRun
+from tillscope.plans.lake import Lake, PurchaseSource
+from tillscope.queries.catalog import QUERIES
+from tillscope.session import build_session
+from tillscope.sinks.files import require_separate
+from tillscope.sinks.warehouse import WarehouseTable
+from tillscope.sources.csv_files import read_review_files, sniff_csv
+from tillscope.sources.jdbc import JdbcTable
+from tillscope.sources.tables import read_parquet, read_table, read_tables
+from tillscope.sources.text_files import read_numbered_lines
+
+# Session settings with this prefix become JDBC options, which keeps passwords out of arguments.
+JDBC_SETTINGS_PREFIX = "spark.tillscope.jdbc."
+
+# A command does its job and may return a result, of which the first rows are printed.
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
+
+
+def extract_purchases(spark: SparkSession, args: Namespace) -> None:
+    """Extract the whole purchase table to the lake's raw zone as CSV."""
+    Lake(spark, args.lake).extract_purchases(_purchase_source(spark, args))
+
+
+def land_reviews(spark: SparkSession, args: Namespace) -> None:
+    """Land review files in the lake's raw zone."""
+    lake = Lake(spark, args.lake)
+    lake.land_reviews(_incoming_reviews(lake, args.reviews))
+
+
+def classify_reviews(spark: SparkSession, args: Namespace) -> None:
+    """Mark each review in raw CSV files positive or not, replacing a Parquet folder."""
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    classify_review_files(spark, args.input, args.output, args.run_id, args.keyword, stop_words)
+
+
+def score_reviews(spark: SparkSession, args: Namespace) -> None:
+    """Score each review in raw CSV files with pre-trained weights, replacing a Parquet folder."""
+    for source in (args.input, args.model, args.stop_words):
+        require_separate(Location(spark, source), Location(spark, args.output))
+    write_scores(
+        read_review_files(spark, args.input),
+        read_parquet(spark, schemas.TERM_WEIGHT, args.model),
+        read_parquet(spark, schemas.STOP_WORD, args.stop_words),
+        args.output,
+        args.run_id,
+    )
+
+
+def warehouse_run(spark: SparkSession, args: Namespace) -> None:
+    """The daily job: land, classify and add new customers to the warehouse table."""
+    _daily_run(spark, args).load_warehouse(_metrics_table(spark, args))
+
+
+def dashboard_run(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The daily job: land, classify, export the metrics as CSV and print the dashboard."""
+    require_separate(Location(spark, args.reviews), Location(spark, args.export))
+    return _daily_run(spark, args).export_dashboard(args.export)
+
+
+def run_for_date(spark: SparkSession, args: Namespace) -> None:
+    """Insert the customers who are new as of one load date into a dated metrics table."""
+    metrics_refresh.insert_new_customers(
+        customer_totals(*read_tables(spark, args.data_dir, "user_purchase", "movie_review")),
+        read_table(spark, args.data_dir, "purchase_staging"),
+        WarehouseTable.open(spark, args.table, args.table_root, metrics_refresh.DATED_METRICS),
+        args.date,
+    )
+
+
+def upsert_metrics(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the metrics of what the lake holds into the warehouse table."""
+    lake = Lake(spark, args.lake)
+    fresh = behaviour_metrics(lake.read_purchases(), lake.read_clean_reviews())
+    merged = metrics_refresh.upsert_metrics(_metrics_table(spark, args), fresh)
+    return merged.groupBy("merge_action").count()
+
+
+def show_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Print the spending distribution and average of the warehouse table."""
+    return dashboard(_metrics_table(spark, args).read())
+
+
+def load_purchases(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load each CSV file of a folder wholly or not at all, and print the refused files."""
+    table = bulk_load.open_purchase_table(spark, args.table_root, args.table)
+    for kept in (args.input, args.table_root):
+        require_separate(Location(spark, kept), Location(spark, args.report))
+    return bulk_load.bulk_load(read_numbered_lines(spark, args.input), table, args.report)
+
+
+def backfill_dates(spark: SparkSession, args: Namespace) -> None:
+    """Add and fill the timestamp column of the loaded purchase table."""
+    table = bulk_load.open_purchase_table(spark, args.table_root, args.table)
+    bulk_load.backfill_invoice_dates(table)
+
+
+def refresh_copy(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace a working copy with the files under a lake prefix, and list it."""
+    working_copy.refresh_working_copy(spark, args.lake, args.prefix, args.output)
+    return working_copy.list_working_copy(spark, args.output)
+
+
+def preview_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Print the column types that CSV files appear to have, and their first rows."""
+    rows = sniff_csv(spark, args.input)
+    rows.printSchema()
+    return rows
+
+
+def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Run a ready-made query, and print its first rows or save all of them."""
+    result = QUERIES[args.name].run(spark, args.data_dir)
+    if not args.save_to:
+        return result
+    result.write.parquet(args.save_to)
+    return None
+
+
+def _purchase_source(spark: SparkSession, args: Namespace) -> PurchaseSource:
+    if args.purchases_from == "parquet":
+        return read_parquet(spark, schemas.PURCHASE, args.purchases)
+    if args.purchases_from == "catalog":
+        return args.purchases
+    return JdbcTable.from_settings(spark, JDBC_SETTINGS_PREFIX, args.purchases)
+
+
+def _incoming_reviews(lake: Lake, path: str) -> DataFrame:
+    require_separate(Location(lake.spark, path), lake.raw_reviews)
+    return read_review_files(lake.spark, path)
+
+
+def _daily_run(spark: SparkSession, args: Namespace) -> DailyRun:
+    reviews = _incoming_reviews(Lake(spark, args.lake), args.reviews)
+    return DailyRun(_purchase_source(spark, args), reviews, args.lake, args.run_id, args.resume)
+
+
+def _metrics_table(spark: SparkSession, args: Namespace) -> WarehouseTable:
+    return WarehouseTable.open(spark, args.table, args.table_root, schemas.METRICS)
+
+
+# An option without a default is required.
+_OPTIONS = {
+    "purchases": {"help": "path or name of the purchase table"},
+    "purchases-from": {
+        "choices": ("parquet", "catalog", "jdbc"),
+        "default": "parquet",
+        "help": f"where that table is; jdbc connects with the {JDBC_SETTINGS_PREFIX}* settings",
+    },
+    "reviews": {"help": "review CSV file or folder"},
+    "lake": {"help": "root of the lake"},
+    "prefix": {"help": "folder under the lake's root"},
+    "input": {"help": "CSV files to read"},
+    "output": {"help": "Parquet folder to replace"},
+    "export": {"help": "CSV folder to replace with the metrics"},
+    "report": {"help": "Parquet folder to replace with the list of refused files"},
+    "model": {"help": "Parquet table of term and weight"},
+    "stop-words": {"help": "Parquet table of word"},
+    "table": {"help": "catalog name of the table, created if it is missing"},
+    "table-root": {"help": "folder that holds the table's data"},
+    "data-dir": {"help": "folder of the shop's Parquet tables"},
+    "date": {"type": date.fromisoformat, "help": "load date as YYYY-MM-DD"},
+    "run-id": {"default": DEFAULT_RUN_ID, "help": "stamp of the run (default: %(default)s)"},
+    "keyword": {"default": POSITIVE_KEYWORD, "help": "positive token (default: %(default)s)"},
+    "resume": {"action": "store_true", "default": False, "help": "reuse the finished stages"},
+    "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "save-to": {"default": None, "help": "new Parquet folder for the whole result"},
+}
+
+_COMMANDS: dict[Command, str] = {
+    extract_purchases: "purchases purchases-from lake",
+    land_reviews: "reviews lake",
+    classify_reviews: "input output run-id keyword",
+    score_reviews: "input model stop-words output run-id",
+    warehouse_run: "purchases purchases-from reviews lake table table-root run-id resume",
+    dashboard_run: "purchases purchases-from reviews lake export run-id resume",
+    run_for_date: "data-dir date table table-root",
+    upsert_metrics: "lake table table-root",
+    show_dashboard: "table table-root",
+    load_purchases: "input table table-root report",
+    backfill_dates: "table table-root",
+    refresh_copy: "lake prefix output",
+    preview_csv: "input",
+    query: "name data-dir save-to",
+}
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tillscope", description="Customer behaviour analytics on Spark.")
+    parser.add_argument("--rows", type=int, default=20, help="how many result rows to print")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    for command, options in _COMMANDS.items():
+        name = command.__name__.replace("_", "-")
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for option in options.split():
+            spec = _OPTIONS[option]
+            subparser.add_argument(f"--{option}", required="default" not in spec, **spec)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A session that was already running is used and left running."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillscope").setLevel(logging.INFO)
+    running = SparkSession.getActiveSession()
+    spark = running or build_session(f"tillscope {args.command.__name__}")
+    try:
+        result = args.command(spark, args)
+        if result is not None:
+            result.show(args.rows, truncate=False)
+    finally:
+        if not running:
+            spark.stop()
