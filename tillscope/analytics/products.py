@@ -11,6 +11,7 @@ from tillscope.analytics.sales import buyer_links, sales_lines
 from tillscope.operators.components import connected_components
 from tillscope.operators.cooccurrence import Baskets, frequent_pairs
 from tillscope.operators.itemsets import frequent_itemsets
+from tillscope.operators.partitioning import splittable
 from tillscope.operators.propagation import propagate_scores
 
 NEUTRAL_SENTIMENT = 0.5
@@ -51,7 +52,7 @@ def bought_together(purchases: DataFrame, top: int = 5, min_together: int = 3) -
             F.row_number().over(by_count).alias("partner_rank"),
             "other_code",
             "n_together",
-            (F.col("n_together") * float(baskets.count()) / by_chance).alias("lift"),
+            (F.col("n_together") * float(baskets.n_baskets) / by_chance).alias("lift"),
         )
         .where(F.col("partner_rank") <= top)
     )
@@ -62,12 +63,12 @@ def frequent_product_sets(
 ) -> DataFrame:
     """Every set of products that enough invoices hold, both in number and as a share of all."""
     baskets = invoice_baskets(purchases)
-    n_baskets = baskets.count()
-    return frequent_itemsets(baskets, max(min_baskets, ceil(min_support * n_baskets))).select(
+    min_count = max(min_baskets, ceil(min_support * baskets.n_baskets))
+    return frequent_itemsets(baskets, min_count).select(
         F.array_join("items", "|").alias("stock_codes"),
         F.size("items").alias("set_size"),
         "n_baskets",
-        F.try_divide("n_baskets", F.lit(n_baskets)).alias("support"),
+        F.try_divide("n_baskets", F.lit(baskets.n_baskets)).alias("support"),
     )
 
 
@@ -96,7 +97,7 @@ def product_groups(
     groups = products.groupBy("group").agg(
         F.min("stock_code").alias("group_code"), F.count("*").alias("group_size")
     )
-    return products.join(groups, "group").drop("group")
+    return products.join(splittable(groups), "group").drop("group")
 
 
 def propagated_sentiment(purchases: DataFrame, reviews: DataFrame, iterations: int = 10) -> DataFrame:

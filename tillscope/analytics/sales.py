@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tillscope.analytics.metrics import review_counts
 from tillscope.functions.dates import day_of, month_of
 from tillscope.functions.money import line_mills, spending_bin, sum_or_zero, to_money, total_money
+from tillscope.operators.partitioning import splittable
 from tillscope.operators.timeline import fold_as_of
+from tillscope.scratch import materialize
 
 
 def sales_lines(purchases: DataFrame, *required: str) -> DataFrame:
@@ -93,7 +95,7 @@ def product_buyer_sentiment(purchases: DataFrame, reviews: DataFrame) -> DataFra
     """For each product, how many of its buyers write reviews and how positively."""
     return (
         buyer_links(purchases)
-        .join(review_counts(reviews), "customer_id", "left")
+        .join(splittable(review_counts(reviews)), "customer_id", "left")
         .groupBy("stock_code")
         .agg(
             F.count("*").alias("n_buyers"),
@@ -145,9 +147,12 @@ def match_returns(purchases: DataFrame) -> DataFrame:
     lines = purchases.withColumnRenamed("invoice_date", "at")
     returns = lines.where(F.col("quantity") < 0).select("invoice_number", *keys, "at", "quantity")
     probes = returns.select(*keys, "at").dropna()
+    # Most sales are never returned. Stored, the returned keys have a known size, so Spark drops
+    # those sales without a shuffle whenever the keys are few enough to broadcast.
+    returned = materialize(probes.select(*keys).distinct(), "returned")
     sales = (
         sales_lines(lines, *keys, "at")
-        .join(probes.select(*keys).distinct(), keys, "left_semi")
+        .join(returned, keys, "left_semi")
         .withColumn("sale", F.struct("at", "invoice_number"))
     )
     latest_sales = fold_as_of(sales, probes, keys, {"sale": F.max})

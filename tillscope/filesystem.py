@@ -11,7 +11,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str, parent: Location | None = None):
         self.spark = spark
         self.path = path
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")(path)
         if parent:
             self._filesystem = parent._filesystem
         else:
@@ -40,8 +40,11 @@ class Location:
         """Sorted names directly inside this folder; none if it does not exist."""
         if not self.exists():
             return []
+        # Joined in the JVM, because each call into it costs far more than listing an entry.
         entries = self._filesystem.listStatus(self._hadoop_path)
-        return sorted(entry.getPath().getName() for entry in entries)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("org.apache.commons.lang3.StringUtils").join(paths, "\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def make_folder(self) -> None:
         self._filesystem.mkdirs(self._hadoop_path)
@@ -67,3 +70,6 @@ class Location:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)

@@ -19,11 +19,12 @@ from tillscope.scratch import materialize
 
 RECOMMENDATION = schema_of(customer_id=LONG, product_rank=INT, stock_code=TEXT, score=DOUBLE)
 
-NEIGHBOURS = 20
+NEIGHBOURS = 10
 
 _MIN_TOGETHER = 3
 # Added to a product's baskets, so that a few chance meetings do not make a strong neighbour.
 _SHRINKAGE = 10
+_PLACES_PER_ROW = 100
 _LINK = ["customer_id", "stock_code"]
 
 
@@ -41,11 +42,17 @@ def recommend(sales: DataFrame, top: int = 10) -> DataFrame:
     go to the most widely bought products, with negative scores.
     """
     bought = materialize(sales.groupBy(*_LINK).agg(F.count("*").alias("n_lines")), "bought")
+    votes = bought.join(_neighbours(sales), "stock_code").select(
+        "customer_id",
+        F.col("other_code").alias("stock_code"),
+        (F.col("n_lines") * F.col("pull_ppm")).alias("vote"),
+    )
     suggested = (
-        bought.join(_neighbours(sales), "stock_code")
-        .groupBy("customer_id", F.col("other_code").alias("stock_code"))
-        .agg((F.sum(F.col("n_lines") * F.col("pull_ppm")) / 1e6).alias("score"))
-        .join(bought, _LINK, "left_anti")
+        votes.unionByName(bought, allowMissingColumns=True)
+        .groupBy(*_LINK)
+        .agg((F.sum("vote") / 1e6).alias("score"), F.count("n_lines").alias("n_own"))
+        .where(F.col("n_own") == 0)
+        .drop("n_own")
     )
     personal = materialize(_best(suggested, top).drop("product_rank"), "personal")
     candidates = personal.unionByName(_popular_fill(bought, personal, top))
@@ -60,7 +67,7 @@ def _neighbours(sales: DataFrame) -> DataFrame:
     """
     basket = F.concat_ws("/", "customer_id", F.unix_date(day_of("invoice_date")))
     baskets = Baskets.from_lines(sales.select(basket, "stock_code").toDF("basket", "item"))
-    by_chance = F.col("n_own") * F.try_divide("n_other", F.lit(baskets.count()))
+    by_chance = F.col("n_own") * F.try_divide("n_other", F.lit(baskets.n_baskets))
     pull = (F.col("n_together") - by_chance) / (F.col("n_own") + _SHRINKAGE)
     closest_first = Window.partitionBy("stock_code").orderBy(F.desc("pull_ppm"), "other_code")
     return materialize(
@@ -82,11 +89,15 @@ def _popular_fill(bought: DataFrame, personal: DataFrame, top: int) -> DataFrame
     n_buyers = bought.groupBy("stock_code").count()
     ranking = running_totals(n_buyers, [F.desc("count"), "stock_code"], place=F.lit(1)).rows
     taken = bought.unionByName(personal, allowMissingColumns=True)
+    last = F.col("n_bought") + top
+    last_of_row = F.least(F.col("first") + _PLACES_PER_ROW - 1, last)
     return (
         taken.groupBy("customer_id")
         .agg(F.count("n_lines").alias("n_bought"), F.count("score").alias("n_personal"))
         .where(F.col("n_personal") < top)
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("n_bought") + top)))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
+        .repartition("customer_id", "first")
+        .withColumn("place", F.explode(F.sequence("first", last_of_row)))
         .join(ranking, "place")
         .join(taken, _LINK, "left_anti")
         .select(*_LINK, (-F.col("place")).cast(DOUBLE).alias("score"))

@@ -7,6 +7,7 @@ from pyspark.sql.types import DecimalType
 from tillscope.analytics.classifier import DEFAULT_RUN_ID
 from tillscope.analytics.reviews import with_tokens
 from tillscope.functions.money import sum_or_zero
+from tillscope.operators.partitioning import splittable
 from tillscope.sinks.files import replace_parquet
 from tillscope.sources.tables import read_parquet
 
@@ -24,7 +25,7 @@ def score_reviews(
         with_tokens(reviews)
         .withColumn("review_no", F.monotonically_increasing_id())
         .select("review_no", "cid", F.explode_outer("tokens").alias("term"))
-        .join(model, "term", "left")
+        .join(splittable(model), "term", "left")
         .groupBy("review_no", "cid")
         .agg(sum_or_zero("weight").cast(DecimalType(18, 3)).alias("score"))
         .select(

@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.operators.partitioning import splittable
 from tillscope.scratch import materialize
 
 
@@ -22,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(edges, "edges")
         if merges and edges.isEmpty():
             break
-        merges.append(_lowest_neighbours(edges, attempt))
+        merges.append(splittable(_lowest_neighbours(edges, attempt)))
         edges = _contract(edges, merges[-1])
 
     # Going from the last, smallest pass back to the first keeps all but the final joins small.

@@ -21,10 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.money import sum_or_zero
+from tillscope.operators.partitioning import splittable
 from tillscope.scratch import materialize
+from tillscope.session import side_by_side
 
 # A basket with more lines than this is never held in one array.
-LONG_BASKET_LINES = 512
+LONG_BASKET_LINES = 1024
 # About how many stripe entries are tallied in memory at a time.
 ENTRIES_PER_TALLY = 1_000_000
 
@@ -33,58 +35,56 @@ ENTRIES_PER_TALLY = 1_000_000
 class Baskets:
     """Sets of items, stored for counting. Lower item ids are on more lines.
 
-    ``items`` has ``item, item_id, n_baskets`` and the length of the item's stripes, ``n_entries``.
-    ``short`` has a ``basket`` and its sorted ``members`` per row; ``long`` has a row per
-    ``basket, item_id`` and is None if no basket is long.
+    ``items`` has ``item, item_id, n_baskets`` and ``n_entries``, the total length of the item's
+    stripes from short baskets. ``short`` has a ``basket`` and its sorted ``members`` per row.
+    ``long`` has a row per ``basket, item_id``, and is None if no basket is long.
     """
 
     items: DataFrame
     short: DataFrame
     long: DataFrame | None
+    n_baskets: int
     n_entries: int
 
     @classmethod
-    def from_lines(cls, lines: DataFrame, long_from: int = LONG_BASKET_LINES) -> Baskets:
+    def from_lines(cls, lines: DataFrame, longest_short: int = LONG_BASKET_LINES) -> Baskets:
         """Index rows of non-null ``basket, item``; repeated rows change nothing."""
-        catalogue = materialize(
-            lines.groupBy("item")
-            .count()
-            .orderBy(F.desc("count"), "item")
-            .select("item", F.monotonically_increasing_id().alias("item_id")),
-            "catalogue",
-        )
-        long_baskets = lines.groupBy("basket").count().where(F.col("count") > long_from)
-        kept_apart = F.when(F.col("count").isNotNull(), F.col("item_id"))
-        index = materialize(
-            lines.join(catalogue, "item")
-            .join(long_baskets, "basket", "left")
-            .groupBy("basket", kept_apart.alias("lone_member"))
-            .agg(F.sort_array(F.collect_set("item_id")).alias("members")),
-            "baskets",
+        by_frequency = lines.groupBy("item").count().orderBy(F.desc("count"), "item")
+        numbered = by_frequency.select("item", F.monotonically_increasing_id().alias("item_id"))
+        oversized = lines.groupBy("basket").count().where(F.col("count") > longest_short)
+        catalogue, long_baskets = side_by_side(
+            lines.sparkSession,
+            lambda: materialize(numbered, "catalogue"),
+            lambda: materialize(oversized.select("basket"), "long_baskets"),
         )
+
+        def with_ids(rows: DataFrame) -> DataFrame:
+            return rows.join(catalogue, "item").select("basket", "item_id")
+
+        long = None
+        n_long = long_baskets.count()
+        if n_long:
+            long_lines = lines.join(long_baskets, "basket", "left_semi")
+            long = materialize(with_ids(long_lines.distinct()), "long_members")
+            lines = lines.join(long_baskets, "basket", "left_anti")
+        members = F.sort_array(F.collect_set("item_id")).alias("members")
+        short = materialize(with_ids(lines).groupBy("basket").agg(members), "short_baskets")
+
+        places = short.select(F.posexplode("members").alias("place", "item_id"))
+        if long is not None:
+            places = places.unionByName(long.select("item_id"), allowMissingColumns=True)
         items = materialize(
-            index.select("lone_member", F.posexplode("members").alias("place", "item_id"))
-            .groupBy("item_id")
+            places.groupBy("item_id")
             .agg(
                 F.count("*").alias("n_baskets"),
-                F.count("lone_member").alias("n_long"),
-                F.sum("place").alias("n_entries"),
+                sum_or_zero("place").alias("n_entries"),
+                F.count_if(F.col("place") == 0).alias("n_led"),
             )
             .join(catalogue, "item_id"),
             "items",
         )
-        n_long, n_entries = items.agg(sum_or_zero("n_long"), sum_or_zero("n_entries")).first()
-        long = index.select("basket", F.col("lone_member").alias("item_id")).dropna()
-        return cls(
-            items=items.drop("n_long"),
-            short=index.where(F.col("lone_member").isNull()).select("basket", "members"),
-            long=long if n_long else None,
-            n_entries=n_entries,
-        )
-
-    def count(self) -> int:
-        n_long = self.long.select("basket").distinct().count() if self.long else 0
-        return self.short.count() + n_long
+        n_short, n_entries = items.agg(sum_or_zero("n_led"), sum_or_zero("n_entries")).first()
+        return cls(items.drop("n_led"), short, long, n_short + n_long, n_entries)
 
     def describe(self, pairs: DataFrame) -> DataFrame:
         """Add each side's item and basket count to pairs, as ``anchor_item``, ``anchor_n``, ..."""
@@ -158,7 +158,7 @@ def _tally_with_long_baskets(
     baskets: Baskets, short_stripes: DataFrame, anchors: DataFrame, per_tally: int
 ) -> DataFrame:
     sizes = baskets.long.groupBy("basket").agg(F.count("*").alias("size"))
-    members = baskets.long.join(sizes, "basket")
+    members = splittable(baskets.long.join(splittable(sizes), "basket"))
     visits = materialize(_choose_set_aside(members, anchors), "long_baskets")
     set_aside, tallied = visits.where("is_set_aside"), visits.where("NOT is_set_aside")
 

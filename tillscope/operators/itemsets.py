@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators.cooccurrence import Baskets, frequent_pairs
+from tillscope.operators.partitioning import splittable
 from tillscope.scratch import materialize
 
 
@@ -39,8 +40,9 @@ def frequent_itemsets(baskets: Baskets, min_count: int) -> DataFrame:
         )
         levels.append(frequent.select(F.array_append("ids", F.col("item_id")), "n_baskets"))
         extensions = frequent.groupBy("ids").agg(F.collect_list("item_id").alias("extensions"))
+        proven_tail = F.array_intersect("tail", "extensions")
         projections = _merge_equal(
-            grown.join(extensions, "ids").withColumn("tail", F.array_intersect("tail", "extensions"))
+            grown.join(splittable(extensions), "ids").withColumn("tail", proven_tail)
         )
 
     return (
@@ -59,7 +61,7 @@ def _project_on_anchors(baskets: Baskets, pairs: DataFrame) -> DataFrame:
     extensions = pairs.groupBy("anchor").agg(F.collect_list("companion").alias("extensions"))
     tails = (
         baskets.short.select("members", F.explode("members").alias("anchor"))
-        .join(extensions, "anchor")
+        .join(splittable(extensions), "anchor")
         .select("anchor", F.array_intersect("members", "extensions").alias("tail"))
     )
     if baskets.long is not None:
@@ -77,7 +79,8 @@ def _project_on_anchors(baskets: Baskets, pairs: DataFrame) -> DataFrame:
 def _merge_equal(projections: DataFrame) -> DataFrame:
     """Store the projections that can still yield a larger set, each once."""
     return materialize(
-        projections.where(F.size("tail") >= 2)
+        splittable(projections)
+        .where(F.size("tail") >= 2)
         .groupBy("ids", "tail")
         .agg(F.sum("weight").alias("weight")),
         "projections",

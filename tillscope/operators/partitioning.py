@@ -1,23 +1,35 @@
-"""Fitting the number of tasks to the size of an input."""
+"""Keeping tasks evenly loaded, on inputs that are small and on joins that are skewed."""
 
 from pyspark.sql import DataFrame
 
 MEGABYTE = 1 << 20
 
+_ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate; for a scan, the size of its files. Runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, max_bytes_per_core: int = 8 * MEGABYTE) -> DataFrame:
     """Share a modest input among all cores before work that is costly per row.
 
     A few megabytes of Parquet are often one row group and so one task, however many cores are
-    idle. Large inputs split by themselves and tiny ones are not worth a shuffle: both are
+    idle. Larger inputs split by themselves and tiny ones are not worth a shuffle: both are
     returned as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if MEGABYTE < estimated_bytes(rows) < cores * 6 * MEGABYTE:
+    if MEGABYTE // 2 < estimated_bytes(rows) < cores * max_bytes_per_core:
         return rows.repartition(cores)
     return rows
+
+
+def splittable(rows: DataFrame) -> DataFrame:
+    """Put between a skewed join and an aggregation by the same key, before or after it.
+
+    Spark would let the two share one partitioning, and adaptive execution does not split the hot
+    key of a join whose partitioning is shared. This coalesce merges nothing, but it makes Spark
+    forget how the rows are partitioned.
+    """
+    return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)

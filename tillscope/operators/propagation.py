@@ -1,12 +1,19 @@
 """Spreading known scores over a bipartite graph by repeated averaging."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.operators.partitioning import splittable
 from tillscope.scratch import materialize
 
-# The most hub scores that are broadcast; they take some 30 bytes each.
-MAX_BROADCAST_HUBS = 2_000_000
+# The most hub scores that are broadcast; they take under 100 bytes each.
+MAX_BROADCAST_HUBS = 500_000
+
+# From the hubs' scores to the links, each with the mean score of its node's hubs.
+_LinkScorer = Callable[[DataFrame], DataFrame]
 
 
 def propagate_scores(
@@ -27,7 +34,7 @@ def propagate_scores(
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
-    graph = materialize(links.join(seeds, "node", "left"), "graph")
+    graph = materialize(links.join(splittable(seeds), "node", "left"), "graph")
     free_links = graph.where(F.col("score").isNull()).select("node", "hub")
     hubs = materialize(
         graph.groupBy("hub").agg(
@@ -37,32 +44,47 @@ def propagate_scores(
         ),
         "hubs",
     )
-    few_hubs = hubs.count() <= max_broadcast_hubs
     seed_sums = hubs.select("hub", "degree", F.col("seed_sum").alias("score"))
 
-    def node_scores(hub_scores: DataFrame) -> DataFrame:
-        return free_links.join(hub_scores, "hub").groupBy("node").agg(F.avg("score").alias("score"))
-
-    def scored_links(hub_scores: DataFrame) -> DataFrame:
-        if not few_hubs:
-            return free_links.join(node_scores(hub_scores), "node")
-        # No node has more links than there are hubs, so the window is bounded as well.
-        own_mean = F.avg("score").over(Window.partitionBy("node"))
-        return free_links.join(F.broadcast(hub_scores), "hub").withColumn("score", own_mean)
-
     hub_scores = hubs.select("hub", "score")
-    for _ in range(iterations - 1):
-        hub_scores = materialize(
-            scored_links(hub_scores)
-            .unionByName(seed_sums, allowMissingColumns=True)
-            .groupBy("hub")
-            .agg((F.sum("score") / F.max("degree")).alias("score")),
-            "hub_scores",
-        )
+    strategy = _by_broadcast if hubs.count() <= max_broadcast_hubs else _by_shuffle
+    with strategy(free_links) as with_node_scores:
+        for _ in range(iterations - 1):
+            hub_scores = materialize(
+                with_node_scores(hub_scores)
+                .unionByName(seed_sums, allowMissingColumns=True)
+                .groupBy("hub")
+                .agg((F.sum("score") / F.max("degree")).alias("score")),
+                "hub_scores",
+            )
 
     linked_seeds = graph.where(F.col("score").isNotNull()).select("node", "score").distinct()
     return (
         linked_seeds.withColumn("is_seed", F.lit(True))
-        .unionByName(node_scores(hub_scores).withColumn("is_seed", F.lit(False)))
+        .unionByName(_node_scores(free_links, hub_scores).withColumn("is_seed", F.lit(False)))
         .select("node", "is_seed", "score")
     )
+
+
+def _node_scores(links: DataFrame, hub_scores: DataFrame) -> DataFrame:
+    return links.join(hub_scores, "hub").groupBy("node").agg(F.avg("score").alias("score"))
+
+
+@contextmanager
+def _by_broadcast(links: DataFrame) -> Iterator[_LinkScorer]:
+    """For few hubs: the links are arranged by node once and are never shuffled again.
+
+    No node has more links than there are hubs, so the bound on those also bounds the window.
+    """
+    arranged = links.repartition("node").sortWithinPartitions("node").persist()
+    own_mean = F.avg("score").over(Window.partitionBy("node"))
+    try:
+        yield lambda hubs: arranged.join(F.broadcast(hubs), "hub").withColumn("score", own_mean)
+    finally:
+        arranged.unpersist()
+
+
+@contextmanager
+def _by_shuffle(links: DataFrame) -> Iterator[_LinkScorer]:
+    """For any number of hubs: two joins per iteration, in which Spark splits hot keys."""
+    yield lambda hubs: links.join(splittable(_node_scores(links, hubs)), "node")

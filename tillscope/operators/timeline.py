@@ -39,7 +39,7 @@ def fold_as_of(
             probes.select(*keys, "at", F.lit(True).alias("is_probe")), allowMissingColumns=True
         )
         .groupBy(*keys, "at")
-        .agg(*folded(), any_probe)
+        .agg(any_probe, *folded())
         .withColumn("day", day_of("at"))
     )
     earlier_days = (
@@ -47,7 +47,7 @@ def fold_as_of(
     )
     opening_balances = (
         instants.groupBy(*keys, "day")
-        .agg(*folded(), any_probe)
+        .agg(any_probe, *folded())
         .select(*keys, "day", *folded(earlier_days), "is_probe")
         .where("is_probe")
         .withColumn("is_probe", F.lit(False))
@@ -80,7 +80,7 @@ def fold_at_offsets(
         *(part for name, by in offsets.items() for part in (F.lit(name), F.col("at") + F.lit(by)))
     )
     identity = [name for name in anchors.columns if name != "at"]
-    probes = anchors.select(
+    probes = anchors.distinct().select(
         *identity, F.col("at").alias("anchored_at"), F.explode(probe_times).alias("offset", "at")
     )
     by_offset = (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.filesystem import Location
-from tillscope.operators.partitioning import spread
+from tillscope.operators.partitioning import MEGABYTE, spread
 from tillscope.schemas import CLEAN_REVIEW, PURCHASE, REVIEW
 from tillscope.sinks.files import replace_csv
 from tillscope.sources.csv_files import read_csv
@@ -32,7 +32,7 @@ class Lake:
         elif isinstance(source, str):
             source = self.spark.table(source)
         purchases = source.select(*(F.col(c.name).cast(c.dataType).alias(c.name) for c in PURCHASE))
-        replace_csv(spread(purchases), self.raw_purchases.path)
+        replace_csv(spread(purchases, max_bytes_per_core=MEGABYTE), self.raw_purchases.path)
 
     def land_reviews(self, reviews: DataFrame) -> None:
         """Copy the reviews unchanged to the raw zone as CSV, replacing the last copy."""

@@ -20,7 +20,6 @@ _SNAPSHOT = "snapshot"
 class _Batch(NamedTuple):
     sequence: int
     label: str
-    folder: Location
 
 
 class BatchTable:
@@ -34,11 +33,11 @@ class BatchTable:
     def __init__(self, root: Location, schema: StructType):
         self.root = root
         self.schema = schema
+        self._known_committed: set[_Batch] = set()
 
     def has(self, label: object) -> bool:
-        return any(
-            batch.label == str(label) and is_marked(batch.folder) for batch in self._batches()
-        )
+        tries = (batch for batch in self._batches() if batch.label == str(label))
+        return any(map(self._is_committed, tries))
 
     def add(self, label: object, rows: DataFrame) -> None:
         """Store ``rows`` as the batch ``label``, unless that batch is stored already."""
@@ -52,19 +51,27 @@ class BatchTable:
     def read_latest(self) -> DataFrame:
         """The rows of the batch that was added last."""
         for batch in reversed(self._batches()):
-            if batch.label != _SNAPSHOT and is_marked(batch.folder):
+            if batch.label != _SNAPSHOT and self._is_committed(batch):
                 return self._scan([batch]).select(*self.schema.names)
         return read_parquet(self.root.spark, self.schema)
 
     def _batches(self) -> list[_Batch]:
         matches = map(_BATCH_FOLDER.fullmatch, self.root.children())
-        return [_Batch(int(match[1]), match[2], self.root / match[0]) for match in matches if match]
+        return [_Batch(int(match[1]), match[2]) for match in matches if match]
+
+    def _folder(self, batch: _Batch) -> Location:
+        return self.root / f"{batch.sequence:010d}-{batch.label}"
+
+    def _is_committed(self, batch: _Batch) -> bool:
+        if batch not in self._known_committed and is_marked(self._folder(batch)):
+            self._known_committed.add(batch)
+        return batch in self._known_committed
 
     def _live_batches(self) -> list[_Batch]:
         """Committed batches, going back as far as the newest snapshot."""
         live = []
         for batch in reversed(self._batches()):
-            if is_marked(batch.folder):
+            if self._is_committed(batch):
                 live.append(batch)
                 if batch.label == _SNAPSHOT:
                     break
@@ -72,14 +79,14 @@ class BatchTable:
 
     def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
         stored_schema = schema_of(*self.schema, batch_sequence=LONG)
-        return read_parquet(self.root.spark, stored_schema, *(b.folder.path for b in batches))
+        folders = (self._folder(batch).path for batch in batches)
+        return read_parquet(self.root.spark, stored_schema, *folders)
 
     def _write(self, label: object, rows: DataFrame) -> None:
         sequence = max((batch.sequence for batch in self._batches()), default=0) + 1
         stamp = F.lit(sequence).cast(LONG).alias("batch_sequence")
-        write_and_mark(
-            rows.select(*self.schema.names, stamp), self.root / f"{sequence:010d}-{label}"
-        )
+        folder = self._folder(_Batch(sequence, str(label)))
+        write_and_mark(rows.select(*self.schema.names, stamp), folder)
 
 
 class KeyedTable(BatchTable):

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillscope.filesystem import Location
@@ -19,6 +20,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_DELIVERY_SALTS = 1024
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its output and its progress under ``root``."""
@@ -47,6 +50,17 @@ class StreamJob(ABC):
         self.start(*streams, availableNow=True).awaitTermination()
 
 
+def first_deliveries(messages: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` of a stream once, however late or often it is delivered again.
+
+    Streaming deduplication has no map-side step, so a message that is redelivered in a storm
+    would flood one task. A salted pass therefore thins the copies out first.
+    """
+    salt = F.pmod(F.monotonically_increasing_id(), F.lit(_DELIVERY_SALTS))
+    thinned = messages.withColumn("salt", salt).dropDuplicates([key, "salt"]).drop("salt")
+    return thinned.dropDuplicates([key])
+
+
 def updating(changed_rows: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """A sink that stores the rows which a streaming aggregation changes in each batch."""
 

@@ -11,6 +11,7 @@ from tillscope.analytics.sales import sales_lines
 from tillscope.filesystem import Location
 from tillscope.functions.dates import day_of
 from tillscope.functions.money import line_mills, to_money
+from tillscope.operators.partitioning import splittable
 from tillscope.operators.timeline import TICK, fold_at_offsets
 from tillscope.schemas import LONG, MONEY, TIMESTAMP, schema_of
 from tillscope.sinks.batches import BatchTable, KeyedTable
@@ -64,7 +65,7 @@ class ReviewPurchaseMatches(StreamJob):
         def near_news(rows: DataFrame, days_before: int) -> DataFrame:
             days = F.sequence(day_of("at") - days_before, day_of("at") + reach)
             near = news.select("customer_id", F.explode(days).alias("day")).distinct()
-            return rows.join(near, ["customer_id", "day"], "left_semi")
+            return rows.join(splittable(near), ["customer_id", "day"], "left_semi")
 
         is_review = F.col("review_id").isNotNull()
         reviews = near_news(events.where(is_review), 0).select("review_id", "customer_id", "at")

@@ -16,7 +16,7 @@ from tillscope.filesystem import Location
 from tillscope.functions.money import spending_bin, to_money
 from tillscope.schemas import LONG, METRICS, TEXT, schema_of
 from tillscope.sinks.batches import BatchTable, KeyedTable
-from tillscope.streaming.job import StreamJob, updating
+from tillscope.streaming.job import StreamJob, first_deliveries, updating
 
 
 class LiveMetrics(StreamJob):
@@ -34,7 +34,7 @@ class LiveMetrics(StreamJob):
         reviews = review_feed.select("review_id", "customer_id", positive_review())
         totals = add_up(
             purchase_terms(purchases),
-            review_terms(reviews.dropDuplicates(["review_id"]), F.col("customer_id")),
+            review_terms(first_deliveries(reviews, "review_id"), F.col("customer_id")),
         )
         return updating(metrics_from_totals(totals), self.metrics)
 

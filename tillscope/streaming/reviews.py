@@ -12,7 +12,7 @@ from tillscope.functions.dates import day_of
 from tillscope.schemas import DATE, FLAG, LONG, REVIEW_MESSAGE, TEXT, schema_of
 from tillscope.sinks.batches import BatchTable
 from tillscope.sources.tables import read_parquet
-from tillscope.streaming.job import StreamJob, cached
+from tillscope.streaming.job import StreamJob, cached, first_deliveries
 
 
 class ReviewClassifier(StreamJob):
@@ -31,8 +31,9 @@ class ReviewClassifier(StreamJob):
             "customer_id",
             positive_review(),
             day_of("received_at").cast(TEXT).alias("insert_date"),
-        ).dropDuplicates(["review_id"])
-        return classified.writeStream.format("parquet").option("path", self.folder.path)
+        )
+        once_each = first_deliveries(classified, "review_id")
+        return once_each.writeStream.format("parquet").option("path", self.folder.path)
 
     def result(self) -> DataFrame:
         return read_parquet(self.root.spark, self.SCHEMA, self.folder.path)
@@ -57,12 +58,10 @@ class SentimentTrend(StreamJob):
 
     def writer(self, review_feed: DataFrame) -> DataStreamWriter:
         in_time = F.col("received_at") <= F.col("posted_at") + F.lit(self.max_delay)
-        return (
-            review_feed.select("*", positive_review(), in_time.eqNullSafe(True).alias("counts"))
-            .withColumn("review_str", F.when(~F.col("counts"), F.col("review_str")))
-            .dropDuplicates(["review_id"])
-            .writeStream.foreachBatch(self.store)
-        )
+        judged = review_feed.select("*", positive_review(), in_time.eqNullSafe(True).alias("counts"))
+        # Only the reviews that are set aside take their text through the shuffle.
+        slim = judged.withColumn("review_str", F.when(~F.col("counts"), F.col("review_str")))
+        return first_deliveries(slim, "review_id").writeStream.foreachBatch(self.store)
 
     def store(self, reviews: DataFrame, batch_id: int) -> None:
         with cached(reviews):
