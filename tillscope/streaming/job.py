@@ -20,8 +20,6 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_DELIVERY_SALTS = 1024
-
 
 class StreamJob(ABC):
     """A streaming query that keeps its output and its progress under ``root``."""
@@ -56,7 +54,7 @@ def first_deliveries(messages: DataFrame, key: str) -> DataFrame:
     Streaming deduplication has no map-side step, so a message that is redelivered in a storm
     would flood one task. A salted pass therefore thins the copies out first.
     """
-    salt = F.pmod(F.monotonically_increasing_id(), F.lit(_DELIVERY_SALTS))
+    salt = F.spark_partition_id()
     thinned = messages.withColumn("salt", salt).dropDuplicates([key, "salt"]).drop("salt")
     return thinned.dropDuplicates([key])
 
