@@ -1,6 +1,6 @@
 """Entry point for ``python -m tillscope`` and for ``spark-submit``."""
 
-from tillscope.cli import main
+from tillscope.cli.main import main
 
 if __name__ == "__main__":
     main()

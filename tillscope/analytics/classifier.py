@@ -1,16 +1,20 @@
 """The keyword rule that marks a review as positive or not."""
 
 import warnings
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.text import has_token
 
+# The token that makes a review positive, and the stamp of a run that is given no id.
 POSITIVE_KEYWORD = "good"
 DEFAULT_RUN_ID = "2025-04-08"
 
+# From raw reviews and a run id to ``cid, positive_review, insert_date``.
+Classifier = Callable[[DataFrame, str], DataFrame]
+
 
 def positive_review(keyword: str = POSITIVE_KEYWORD, stop_words: Collection[str] = ()) -> Column:
     """Whether ``review_str`` has the keyword among its tokens once stop words are dropped.

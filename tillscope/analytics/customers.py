@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.analytics.classifier import positive_review
-from tillscope.analytics.sales import sales_lines
+from tillscope.analytics.lines import dated_customer_lines, having, sales_lines
 from tillscope.functions.dates import day_of, month_of
 from tillscope.functions.money import line_mills, sum_or_zero, to_money
 from tillscope.operators.ranking import running_totals
@@ -20,11 +20,6 @@ from tillscope.scratch import materialize
 RFM_LEVELS = 5
 
 
-def dated_customer_lines(purchases: DataFrame) -> DataFrame:
-    """The lines, returns included, that have both a customer and a date."""
-    return purchases.where(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull())
-
-
 def rfm_scores(purchases: DataFrame) -> DataFrame:
     """Score every customer from 1 to 5 on recency, frequency and money spent.
 
@@ -38,8 +33,7 @@ def rfm_scores(purchases: DataFrame) -> DataFrame:
             F.unix_date(F.max(day_of("invoice_date"))).alias("last_day"),
             F.count_distinct("invoice_number").alias("n_invoices"),
             sum_or_zero(line_mills()).alias("mills"),
-        ),
-        "rfm",
+        )
     )
     scores = _level_scores(customers, ["last_day", "n_invoices", "mills"], RFM_LEVELS)
     return customers.select(
@@ -149,9 +143,9 @@ def spend_around_reviews(
     lines = dated_customer_lines(purchases).select(
         "customer_id", F.col("invoice_date").alias("at"), line_mills().alias("mills")
     )
-    reviews = review_feed.where(
-        F.col("customer_id").isNotNull() & F.col("posted_at").isNotNull()
-    ).select("review_id", "customer_id", positive_review(), F.col("posted_at").alias("at"))
+    reviews = having(review_feed, "customer_id", "posted_at").select(
+        "review_id", "customer_id", positive_review(), F.col("posted_at").alias("at")
+    )
     edges = {"start": -span - TICK, "posting": -TICK, "end": span - TICK}
     start, posting, end = (F.coalesce(f"mills_{edge}", F.lit(0)) for edge in edges)
     return fold_at_offsets(lines, reviews, ["customer_id"], {"mills": F.sum}, edges).select(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from tillscope.analytics.lines import having
 from tillscope.analytics.reviews import with_tokens
 from tillscope.functions.dates import month_of
 from tillscope.schemas import DATE, LONG, TEXT, schema_of
@@ -35,7 +36,7 @@ def _merge_group() -> Column:
 def store_customer_summaries(purchases: DataFrame, path: str) -> None:
     """Write one line count and one sketch of the customers per country and month."""
     summaries = (
-        purchases.dropna(subset=["customer_id", "invoice_date", "country"])
+        having(purchases, "customer_id", "invoice_date", "country")
         .groupBy("country", month_of("invoice_date").alias("month"))
         .agg(
             F.count("*").alias("n_lines"),
@@ -66,7 +67,7 @@ def buyer_writer_overlap(purchases: DataFrame, review_feed: DataFrame) -> DataFr
     """Per month, about how many customers buy, how many write a review and how many do both."""
 
     def activity(rows: DataFrame, time: str, role: str) -> DataFrame:
-        return rows.dropna(subset=["customer_id", time]).select(
+        return having(rows, "customer_id", time).select(
             month_of(time).alias("activity_month"), F.col("customer_id").alias(role)
         )
 
@@ -105,8 +106,10 @@ def spend_quantiles(metrics: DataFrame, percents: Sequence[int] = range(1, 100))
     )
 
 
-def frequent_terms(reviews: DataFrame, stop_words: DataFrame, min_share: float = 0.00075) -> DataFrame:
-    """The terms, stop words aside, whose estimated share of all occurrences is ``min_share``."""
+def frequent_terms(
+    reviews: DataFrame, stop_words: DataFrame, min_share: float = 0.00075
+) -> DataFrame:
+    """The terms, stop words aside, that make up an estimated ``min_share`` or more of all."""
     terms = (
         with_tokens(reviews)
         .select(F.explode("tokens").alias("term"))
@@ -115,13 +118,12 @@ def frequent_terms(reviews: DataFrame, stop_words: DataFrame, min_share: float =
     tracked, most_that_qualify = F.lit(TERMS_TRACKED), F.lit(int(2 / min_share))
     sketch = F.call_function("approx_top_k_accumulate", "term", tracked)
     merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    leaders = F.call_function("approx_top_k_estimate", "sketch", most_that_qualify)
     return (
         terms.groupBy(_merge_group())
         .agg(sketch.alias("sketch"), F.count("*").alias("n_terms"))
         .agg(merged.alias("sketch"), F.sum("n_terms").alias("n_terms"))
-        .select(
-            "n_terms", F.inline(F.call_function("approx_top_k_estimate", "sketch", most_that_qualify))
-        )
+        .select("n_terms", F.inline(leaders))
         .where(F.col("count") >= F.col("n_terms") * min_share)
         .select(F.col("item").alias("term"), F.col("count").alias("approx_count"))
     )

@@ -10,14 +10,14 @@ before the shuffle, and lets daily loads and streams reuse the same code.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.analytics.classifier import classify_reviews
 from tillscope.functions.dates import month_of
 from tillscope.functions.money import line_mills, to_money
 from tillscope.functions.parsing import parse_customer_id
-from tillscope.schemas import LONG, METRICS, MONEY, schema_of
+from tillscope.schemas import DATE, LONG, METRICS, MONEY, schema_of
 
 TOTALS = schema_of(customer_id=LONG, n_lines=LONG, mills=LONG, n_reviews=LONG, n_positive=LONG)
 
@@ -131,6 +131,32 @@ def metrics_by_country_and_month(purchases: DataFrame, reviews: DataFrame) -> Da
     )
 
 
+def metrics_history(purchases: DataFrame, staging: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Every version that a customer's metrics go through as the daily loads are added.
+
+    A version holds from the load date ``valid_from`` until just before ``valid_to``. The first is
+    null for the state before any load and the second for the current state.
+    """
+    before_any_load = F.lit(None).cast(DATE)
+    changes = add_up(
+        purchase_terms(purchases).withColumn("load_date", before_any_load),
+        review_terms(classify_reviews(reviews)).withColumn("load_date", before_any_load),
+        purchase_terms(staging, "load_date"),
+        also_by=["load_date"],
+    )
+    load_by_load = Window.partitionBy("customer_id").orderBy("load_date")
+    return (
+        changes.select(
+            "customer_id",
+            F.col("load_date").alias("valid_from"),
+            F.lead("load_date").over(load_by_load).alias("valid_to"),
+            *(F.sum(name).over(load_by_load).alias(name) for name in TOTALS.names[1:]),
+        )
+        .where(is_paired())
+        .select("customer_id", "valid_from", "valid_to", *metric_columns())
+    )
+
+
 def merge_metrics(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Stored metrics with the fresh ones laid over them, and each row's ``merge_action``."""
     values = F.struct(*METRICS.names[1:])

@@ -3,13 +3,13 @@
 from fractions import Fraction
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.analytics.lines import buyer_links, sales_lines
 from tillscope.analytics.metrics import review_counts
-from tillscope.analytics.sales import buyer_links, sales_lines
 from tillscope.operators.components import connected_components
-from tillscope.operators.cooccurrence import Baskets, frequent_pairs
+from tillscope.operators.cooccurrence import Baskets, closest_partners, frequent_pairs
 from tillscope.operators.itemsets import frequent_itemsets
 from tillscope.operators.partitioning import splittable
 from tillscope.operators.propagation import propagate_scores
@@ -24,45 +24,21 @@ def invoice_baskets(purchases: DataFrame) -> Baskets:
     return Baskets.from_lines(lines.toDF("basket", "item"))
 
 
-def product_partners(baskets: Baskets, min_together: int) -> DataFrame:
-    """Each product's partners: ``stock_code, n_own, other_code, n_other, n_together``."""
-
-    def seen_from(own: str, other: str):
-        return F.struct(
-            F.col(f"{own}_item").alias("stock_code"),
-            F.col(f"{own}_n").alias("n_own"),
-            F.col(f"{other}_item").alias("other_code"),
-            F.col(f"{other}_n").alias("n_other"),
-        )
-
-    both_ways = F.array(seen_from("anchor", "companion"), seen_from("companion", "anchor"))
-    pairs = baskets.describe(frequent_pairs(baskets, F.lit(min_together)))
-    return pairs.select(F.inline(both_ways), "n_together")
-
-
-def bought_together(purchases: DataFrame, top: int = 5, min_together: int = 3) -> DataFrame:
-    """For each product, the others most often on the same invoice, with their lift."""
-    baskets = invoice_baskets(purchases)
-    by_count = Window.partitionBy("stock_code").orderBy(F.desc("n_together"), "other_code")
-    by_chance = F.col("n_own").cast("double") * F.col("n_other")
-    return (
-        product_partners(baskets, min_together)
-        .select(
-            "stock_code",
-            F.row_number().over(by_count).alias("partner_rank"),
-            "other_code",
-            "n_together",
-            (F.col("n_together") * float(baskets.n_baskets) / by_chance).alias("lift"),
-        )
-        .where(F.col("partner_rank") <= top)
+def bought_together(baskets: Baskets, top: int = 5, min_together: int = 3) -> DataFrame:
+    """For each product, the others most often in the same basket, with their lift."""
+    return closest_partners(baskets, top, min_together).select(
+        F.col("own_item").alias("stock_code"),
+        "partner_rank",
+        F.col("other_item").alias("other_code"),
+        "n_together",
+        "lift",
     )
 
 
 def frequent_product_sets(
-    purchases: DataFrame, min_baskets: int = 10, min_support: Fraction = Fraction(1, 1000)
+    baskets: Baskets, min_baskets: int = 10, min_support: Fraction = Fraction(1, 1000)
 ) -> DataFrame:
-    """Every set of products that enough invoices hold, both in number and as a share of all."""
-    baskets = invoice_baskets(purchases)
+    """Every set of products that enough baskets hold, both in number and as a share of all."""
     min_count = max(min_baskets, ceil(min_support * baskets.n_baskets))
     return frequent_itemsets(baskets, min_count).select(
         F.array_join("items", "|").alias("stock_codes"),
@@ -73,34 +49,36 @@ def frequent_product_sets(
 
 
 def product_groups(
-    purchases: DataFrame, min_together: int = 3, min_share: Fraction = Fraction(1, 10)
+    baskets: Baskets, min_together: int = 3, min_share: Fraction = Fraction(1, 10)
 ) -> DataFrame:
     """Group the products that chains of links connect; a group is named by its smallest code.
 
-    Two products are linked if the invoices holding both are at least ``min_together`` and at
-    least ``min_share`` of the invoices holding either.
+    Two products are linked if the baskets holding both are at least ``min_together`` and at
+    least ``min_share`` of the baskets holding either.
     """
-    baskets = invoice_baskets(purchases)
     parts, whole = min_share.as_integer_ratio()
-    # The invoices holding either product include all of the anchor's own.
+    # The baskets holding either product include all of the anchor's own.
     share_of_own = F.call_function("div", F.col("n_baskets") * parts, F.lit(whole))
     candidates = frequent_pairs(baskets, F.greatest(F.lit(min_together), share_of_own))
     n_either = F.col("anchor_n") + F.col("companion_n") - F.col("n_together")
     links = (
-        baskets.describe(candidates)
+        baskets.describe(candidates, "anchor", "companion")
         .where(F.col("n_together") * whole >= n_either * parts)
         .select(F.col("anchor").alias("src"), F.col("companion").alias("dst"))
     )
-    products = baskets.items.join(
-        connected_components(links).withColumnRenamed("node", "item_id"), "item_id", "left"
-    ).select(F.col("item").alias("stock_code"), F.coalesce("component", "item_id").alias("group"))
+    components = connected_components(links).toDF("item_id", "component")
+    products = baskets.items.join(components, "item_id", "left").select(
+        F.col("item").alias("stock_code"), F.coalesce("component", "item_id").alias("group")
+    )
     groups = products.groupBy("group").agg(
         F.min("stock_code").alias("group_code"), F.count("*").alias("group_size")
     )
     return products.join(splittable(groups), "group").drop("group")
 
 
-def propagated_sentiment(purchases: DataFrame, reviews: DataFrame, iterations: int = 10) -> DataFrame:
+def propagated_sentiment(
+    purchases: DataFrame, reviews: DataFrame, iterations: int = 10
+) -> DataFrame:
     """A sentiment score for every buyer, spread from those who write to those who buy alike."""
     seeds = review_counts(reviews).select("customer_id", F.col("n_positive") / F.col("n_reviews"))
     return propagate_scores(

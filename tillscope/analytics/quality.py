@@ -1,18 +1,22 @@
 """Checks on the inputs of the behaviour metrics and on the match between them."""
 
+from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.analytics.metrics import customer_totals, is_paired
-from tillscope.functions.dates import day_of
+from tillscope.functions.dates import day_of, month_of
 from tillscope.functions.money import line_mills, total_money
 from tillscope.functions.parsing import parse_customer_id, parse_invoice_date
-from tillscope.schemas import INT, LONG, TEXT
+from tillscope.schemas import INT, LONG, PURCHASE, TEXT
 
 INT32_MAX = 2**31 - 1
 
+# A review that is received more than this after it was posted is late.
+MAX_REVIEW_DELAY = timedelta(hours=48)
+
 
 def join_coverage(purchases: DataFrame, reviews: DataFrame) -> DataFrame:
     """Rows, customers and money on each side of the customer match, by what becomes of them.
@@ -101,7 +105,7 @@ def profile_columns(table: DataFrame) -> DataFrame:
 def check_daily_loads(staging: DataFrame) -> DataFrame:
     """Per load: lines without customer or amount, unreadable dates, late lines and repeats."""
 
-    def lines_where(condition):
+    def lines_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     no_amount = F.col("quantity").isNull() | F.col("unit_price").isNull()
@@ -119,3 +123,51 @@ def check_daily_loads(staging: DataFrame) -> DataFrame:
             F.sum(F.col("count") - 1).alias("n_repeats"),
         )
     )
+
+
+def check_review_feed(review_feed: DataFrame, max_delay: timedelta = MAX_REVIEW_DELAY) -> DataFrame:
+    """Per day of receipt: reviews, repeated deliveries, and those that are undated, early or late.
+
+    An early review was received before it was posted, so its writer's clock is wrong.
+    """
+    delay = F.col("received_at") - F.col("posted_at")
+    return (
+        review_feed.groupBy("review_id", "posted_at", "received_at")
+        .count()
+        .groupBy(day_of("received_at").alias("received_day"))
+        .agg(
+            F.count("*").alias("n_reviews"),
+            F.sum(F.col("count") - 1).alias("n_repeats"),
+            F.count_if(delay.isNull()).alias("n_undated"),
+            F.count_if(delay < F.lit(timedelta(0))).alias("n_early"),
+            F.count_if(delay > F.lit(max_delay)).alias("n_late"),
+        )
+    )
+
+
+def reconcile_purchases(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """Per invoice month, the lines and money on each side and whether the lines are identical.
+
+    Lines are compared by the sum of their hashes, so neither side is joined or sorted. Empty text
+    counts as null, which is how CSV returns it.
+    """
+    values = [
+        F.nullif(column.name, F.lit("")) if column.dataType == TEXT else F.col(column.name)
+        for column in PURCHASE
+    ]
+    # The hash skips nulls, so it has to be told where they are.
+    fingerprint = F.xxhash64(*values, *(value.isNull() for value in values)).cast("decimal(20,0)")
+    in_source = F.col("in_source")
+    surplus = F.sum(F.when(in_source, fingerprint).otherwise(-fingerprint))
+    return (
+        source.withColumn("in_source", F.lit(True))
+        .unionByName(copy.withColumn("in_source", F.lit(False)))
+        .groupBy(month_of("invoice_date").alias("invoice_month"))
+        .agg(
+            F.count_if(in_source).alias("n_source"),
+            F.count_if(~in_source).alias("n_copy"),
+            total_money(F.when(in_source, line_mills())).alias("source_amount"),
+            total_money(F.when(~in_source, line_mills())).alias("copy_amount"),
+            (surplus == 0).alias("is_identical"),
+        )
+    )

@@ -33,7 +33,7 @@ def with_clean_tokens(
         )
 
     numbered = materialize(
-        with_tokens(reviews).withColumn("review_no", F.monotonically_increasing_id()), "tokens"
+        with_tokens(reviews).withColumn("review_no", F.monotonically_increasing_id())
     )
     own_stop_words = (
         numbered.select("review_no", F.explode(F.array_distinct("tokens")).alias("word"))

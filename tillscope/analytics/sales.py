@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.analytics.lines import buyer_links, having, sales_lines
 from tillscope.analytics.metrics import review_counts
 from tillscope.functions.dates import day_of, month_of
 from tillscope.functions.money import line_mills, spending_bin, sum_or_zero, to_money, total_money
@@ -11,24 +12,10 @@ from tillscope.operators.timeline import fold_as_of
 from tillscope.scratch import materialize
 
 
-def sales_lines(purchases: DataFrame, *required: str) -> DataFrame:
-    """The lines with a quantity above zero and a value in each ``required`` column."""
-    sales = purchases.where(F.col("quantity") > 0)
-    for name in required:
-        sales = sales.where(F.col(name).isNotNull())
-    return sales
-
-
-def buyer_links(purchases: DataFrame) -> DataFrame:
-    """Who has bought what: the distinct ``customer_id, stock_code`` of all sales."""
-    link = ("customer_id", "stock_code")
-    return sales_lines(purchases, *link).select(*link).distinct()
-
-
 def invoice_totals(purchases: DataFrame) -> DataFrame:
     """One row per invoice, with its size, amount and spending range."""
     return (
-        purchases.where(F.col("invoice_number").isNotNull())
+        having(purchases, "invoice_number")
         .groupBy("invoice_number")
         .agg(
             F.min("customer_id").alias("customer_id"),
@@ -77,7 +64,7 @@ def top_products_per_country(purchases: DataFrame, top: int = 10) -> DataFrame:
     """
     by_revenue = Window.partitionBy("country").orderBy(F.desc("mills"), "stock_code")
     return (
-        purchases.where(F.col("country").isNotNull() & F.col("stock_code").isNotNull())
+        having(purchases, "country", "stock_code")
         .groupBy("country", "stock_code")
         .agg(sum_or_zero(line_mills()).alias("mills"), sum_or_zero("quantity").alias("units"))
         .select(
@@ -116,7 +103,7 @@ def rolling_activity(purchases: DataFrame, days: int = 30) -> DataFrame:
     """
     next_visit = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
     visits = (
-        purchases.where(F.col("invoice_date").isNotNull())
+        having(purchases, "invoice_date")
         .groupBy("customer_id", day_of("invoice_date").alias("day"))
         .agg(F.sum(line_mills()).alias("mills"))
         .withColumn("stands_for", F.least(F.datediff(next_visit, "day"), F.lit(days)))
@@ -146,10 +133,10 @@ def match_returns(purchases: DataFrame) -> DataFrame:
     keys = ["customer_id", "stock_code"]
     lines = purchases.withColumnRenamed("invoice_date", "at")
     returns = lines.where(F.col("quantity") < 0).select("invoice_number", *keys, "at", "quantity")
-    probes = returns.select(*keys, "at").dropna()
+    probes = having(returns, *keys, "at")
     # Most sales are never returned. Stored, the returned keys have a known size, so Spark drops
     # those sales without a shuffle whenever the keys are few enough to broadcast.
-    returned = materialize(probes.select(*keys).distinct(), "returned")
+    returned = materialize(probes.select(*keys).distinct())
     sales = (
         sales_lines(lines, *keys, "at")
         .join(returned, keys, "left_semi")

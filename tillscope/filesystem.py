@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -46,6 +49,18 @@ class Location:
     def make_folder(self) -> None:
         self._filesystem.mkdirs(self._hadoop_path)
 
+    @contextmanager
+    def temporary_child(self, name: str) -> Iterator[Location]:
+        """Make a folder that does not exist yet, and remove it again when the block ends."""
+        child = self / name
+        if child.exists():
+            raise FileExistsError(child.path)
+        child.make_folder()
+        try:
+            yield child
+        finally:
+            self._filesystem.delete(child._hadoop_path, True)
+
     def move_to(self, target: Location) -> None:
         """Rename to an address that is still free, creating its parent folders."""
         self._filesystem.mkdirs(target._hadoop_path.getParent())

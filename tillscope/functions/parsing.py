@@ -4,13 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tillscope.schemas import LONG, PRICE
+from tillscope.schemas import LONG, PRICE, TIMESTAMP
 
 ASCII_WHITESPACE = " \t\n\x0b\f\r"
 
 _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z"
-_MONTH_FIRST_TIME = r"\A\d{1,2}/\d{1,2}/(?!0000)\d{4} \d{1,2}:\d{2}\z"
+_MONTH_FIRST_TIME = r"\A\s*+(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d?:\d\d)\s*+\z"
 
 
 def trim_whitespace(text: Column) -> Column:
@@ -36,10 +36,7 @@ def parse_customer_id(cid: Column) -> Column:
 def parse_invoice_date(text: Column) -> Column:
     """A zone-less timestamp from text such as '4/9/2025 8:05' or '04/09/2025 08:05'.
 
-    The value is assembled from its parts, so the session's time zone plays no role and clock
-    times that daylight saving skips are kept as written.
+    The session's time zone plays no role, so clock times that daylight saving skips are kept.
     """
-    trimmed = trim_whitespace(text)
-    parts = F.split(F.when(trimmed.rlike(_MONTH_FIRST_TIME), trimmed), "[/ :]").cast("array<int>")
-    month, day, year, hour, minute = (parts[place] for place in range(5))
-    return F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
+    year_first = F.regexp_replace(text, _MONTH_FIRST_TIME, "$3-$1-$2 $4")
+    return F.when(text.rlike(_MONTH_FIRST_TIME), year_first.try_cast(TIMESTAMP))

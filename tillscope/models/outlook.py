@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.analytics.classifier import positive_review
-from tillscope.analytics.customers import dated_customer_lines
+from tillscope.analytics.lines import dated_customer_lines
 from tillscope.functions.dates import day_of
 from tillscope.functions.money import MILLS_PER_UNIT, line_mills, sum_or_zero, to_money
 from tillscope.scratch import materialize
@@ -66,7 +66,9 @@ def predict_churn(
     )
     features = {**_activity_features(horizon), "mood": F.coalesce("positive_share", F.lit(0.5))}
     predicted = _backtest(customers, features, F.col("churned"), "binomial", model_path)
-    return predicted.select("customer_id", "churned", F.col("prediction").alias("churn_probability"))
+    return predicted.select(
+        "customer_id", "churned", F.col("prediction").alias("churn_probability")
+    )
 
 
 def forecast_spend(purchases: DataFrame, model_path: str, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -153,11 +155,11 @@ def _backtest(
 ) -> DataFrame:
     """Fit on the training period, save the model, and add ``prediction`` to the test period."""
     examples = materialize(
-        customers.withColumns({**features, "label": label.cast("double")}), "examples"
+        customers.withColumns({**features, "label": label.cast("double")})
     )
     training = examples.where(~F.col("is_test"))
     model: PipelineModel = _estimator(training, list(features), family).fit(training)
-    model.write().overwrite().save(model_path)
+    model.save(model_path)
     return model.transform(examples.where("is_test"))
 
 

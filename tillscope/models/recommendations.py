@@ -1,29 +1,32 @@
-"""Product recommendations from what is bought together.
+"""Product recommendations from a nearest-neighbour model of what is bought together.
 
-Each product keeps its closest neighbours, and a customer is offered the neighbours of what they
-bought. The work therefore grows with the purchases, where a factor model would have to score
-every customer against every product.
+A customer is offered the closest partners of what they bought. The work therefore grows with the
+purchases, where a factor model would have to score every customer against every product.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.analytics.products import product_partners
-from tillscope.analytics.sales import sales_lines
+from tillscope.analytics.lines import buyer_links, sales_lines
 from tillscope.functions.dates import day_of
 from tillscope.models.outlook import HORIZON_DAYS
-from tillscope.operators.cooccurrence import Baskets
+from tillscope.operators.cooccurrence import Baskets, closest_partners
 from tillscope.operators.ranking import running_totals
+from tillscope.operators.vectors import sum_vectors
 from tillscope.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 from tillscope.scratch import materialize
+from tillscope.session import side_by_side
 
 RECOMMENDATION = schema_of(customer_id=LONG, product_rank=INT, stock_code=TEXT, score=DOUBLE)
 
-NEIGHBOURS = 10
+# The k of the model. Products that are no neighbour of a customer's own rank by popularity.
+NEIGHBOURS = 15
 
+# Pulls are whole millionths, so that scores and ties do not depend on the order of summation.
+_MILLION = 1_000_000
+# Outweighs any sum of pulls, which rules out a product that the customer has already.
+_VETO = -(2**62)
 _MIN_TOGETHER = 3
-# Added to a product's baskets, so that a few chance meetings do not make a strong neighbour.
-_SHRINKAGE = 10
 _PLACES_PER_ROW = 100
 _LINK = ["customer_id", "stock_code"]
 
@@ -31,8 +34,9 @@ _LINK = ["customer_id", "stock_code"]
 def sales_before_test_period(purchases: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Complete sales, leaving out their last ``horizon`` days for testing."""
     sales = sales_lines(purchases, *_LINK, "invoice_date")
-    last_day = sales.agg(F.max(day_of("invoice_date"))).first()[0]
-    return sales.where(F.datediff(F.lit(last_day), day_of("invoice_date")) >= horizon)
+    day = F.unix_date(day_of("invoice_date"))
+    last_day = sales.agg(F.max(day)).first()[0] or 0
+    return sales.where(day <= last_day - horizon)
 
 
 def recommend(sales: DataFrame, top: int = 10) -> DataFrame:
@@ -41,70 +45,85 @@ def recommend(sales: DataFrame, top: int = 10) -> DataFrame:
     Products that their purchases point to come first and have positive scores. Any places left
     go to the most widely bought products, with negative scores.
     """
-    bought = materialize(sales.groupBy(*_LINK).agg(F.count("*").alias("n_lines")), "bought")
-    votes = bought.join(_neighbours(sales), "stock_code").select(
-        "customer_id",
-        F.col("other_code").alias("stock_code"),
-        (F.col("n_lines") * F.col("pull_ppm")).alias("vote"),
+    bought, pulls = side_by_side(
+        sales.sparkSession,
+        lambda: materialize(buyer_links(sales)),
+        lambda: materialize(_product_pulls(sales)),
     )
-    suggested = (
-        votes.unionByName(bought, allowMissingColumns=True)
-        .groupBy(*_LINK)
-        .agg((F.sum("vote") / 1e6).alias("score"), F.count("n_lines").alias("n_own"))
-        .where(F.col("n_own") == 0)
-        .drop("n_own")
+    personal, popular = side_by_side(
+        sales.sparkSession,
+        lambda: materialize(_personal_picks(bought, pulls, top)),
+        lambda: _popularity_ranking(bought),
+    )
+    by_score = Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code")
+    return (
+        personal.unionByName(_popular_fill(bought, personal, popular, top))
+        .withColumn("product_rank", F.row_number().over(by_score))
+        .where(F.col("product_rank") <= top)
+        .select(*RECOMMENDATION.names)
     )
-    personal = materialize(_best(suggested, top).drop("product_rank"), "personal")
-    candidates = personal.unionByName(_popular_fill(bought, personal, top))
-    return _best(candidates, top).select(*RECOMMENDATION.names)
 
 
-def _neighbours(sales: DataFrame) -> DataFrame:
-    """For each product, the others whose chance of being in a basket it raises most.
+def _product_pulls(sales: DataFrame) -> DataFrame:
+    """Per product, a vector of how much likelier it makes each neighbour, and a veto on itself.
 
-    A basket is a customer's day. The rise is kept in whole parts per million, so that scores,
-    and with them ties, do not depend on the order of summation.
+    A basket is what one customer bought on one invoice and day.
     """
-    basket = F.concat_ws("/", "customer_id", F.unix_date(day_of("invoice_date")))
+    day = F.unix_date(day_of("invoice_date"))
+    basket = F.concat_ws("/", "customer_id", day, "invoice_number")
     baskets = Baskets.from_lines(sales.select(basket, "stock_code").toDF("basket", "item"))
-    by_chance = F.col("n_own") * F.try_divide("n_other", F.lit(baskets.n_baskets))
-    pull = (F.col("n_together") - by_chance) / (F.col("n_own") + _SHRINKAGE)
-    closest_first = Window.partitionBy("stock_code").orderBy(F.desc("pull_ppm"), "other_code")
-    return materialize(
-        product_partners(baskets, _MIN_TOGETHER)
-        .select("stock_code", "other_code", F.floor(pull * 1e6).alias("pull_ppm"))
-        .where(F.col("pull_ppm") > 0)
-        .withColumn("place", F.row_number().over(closest_first))
-        .where(F.col("place") <= NEIGHBOURS),
-        "neighbours",
+    pull = F.col("n_together") / F.col("own_n") * (1 - 1 / F.col("lift"))
+    return (
+        closest_partners(baskets, NEIGHBOURS, _MIN_TOGETHER)
+        .where(F.col("lift") > 1)
+        .select("own_item", "own", "other", F.ceil(pull * _MILLION))
+        .union(baskets.items.select("item", "item_id", "item_id", F.lit(_VETO)))
+        .toDF("stock_code", "item_id", "other", "pull")
+        .groupBy("stock_code", "item_id")
+        .agg(F.collect_list(F.struct("other", "pull")).alias("pulls"))
+        .withColumns({"items": F.col("pulls.other"), "weights": F.col("pulls.pull")})
+        .drop("pulls")
+    )
+
+
+def _personal_picks(bought: DataFrame, pulls: DataFrame, top: int) -> DataFrame:
+    """The unbought products that each customer's own products pull most, in sum."""
+    votes = bought.join(pulls, "stock_code").select(
+        F.col("customer_id").alias("key"), F.lit(1).alias("floor"), "items", "weights"
+    )
+    return (
+        sum_vectors(votes, top)
+        .toDF("customer_id", "item_id", "pull")
+        .join(pulls, "item_id")
+        .select(*_LINK, (F.col("pull") / _MILLION).alias("score"))
     )
 
 
-def _popular_fill(bought: DataFrame, personal: DataFrame, top: int) -> DataFrame:
-    """Best sellers for the customers with fewer than ``top`` personal suggestions.
+def _popularity_ranking(bought: DataFrame) -> DataFrame:
+    n_buyers = bought.groupBy("stock_code").count()
+    return running_totals(n_buyers, [F.desc("count"), "stock_code"], place=F.lit(1)).rows
+
+
+def _popular_fill(
+    bought: DataFrame, personal: DataFrame, popular: DataFrame, top: int
+) -> DataFrame:
+    """Best sellers for the customers with fewer than ``top`` personal picks.
 
     Someone who bought m products finds enough others among the first m + ``top``, so the
     candidates are linear in the purchases even for a customer who bought nearly everything.
     """
-    n_buyers = bought.groupBy("stock_code").count()
-    ranking = running_totals(n_buyers, [F.desc("count"), "stock_code"], place=F.lit(1)).rows
     taken = bought.unionByName(personal, allowMissingColumns=True)
-    last = F.col("n_bought") + top
-    last_of_row = F.least(F.col("first") + _PLACES_PER_ROW - 1, last)
-    return (
+    wanting = materialize(
         taken.groupBy("customer_id")
-        .agg(F.count("n_lines").alias("n_bought"), F.count("score").alias("n_personal"))
-        .where(F.col("n_personal") < top)
-        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
+        .agg((F.count("*") - F.count("score") + top).alias("last"), F.count("score").alias("picks"))
+        .where(F.col("picks") < top)
+    )
+    last_of_row = F.least(F.col("first") + _PLACES_PER_ROW - 1, "last")
+    return (
+        wanting.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_PLACES_PER_ROW))))
         .repartition("customer_id", "first")
         .withColumn("place", F.explode(F.sequence("first", last_of_row)))
-        .join(ranking, "place")
-        .join(taken, _LINK, "left_anti")
+        .join(popular, "place")
+        .join(taken.join(wanting, "customer_id", "left_semi"), _LINK, "left_anti")
         .select(*_LINK, (-F.col("place")).cast(DOUBLE).alias("score"))
     )
-
-
-def _best(candidates: DataFrame, top: int) -> DataFrame:
-    by_score = Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code")
-    ranked = candidates.withColumn("product_rank", F.row_number().over(by_score))
-    return ranked.where(F.col("product_rank") <= top)

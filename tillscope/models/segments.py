@@ -23,8 +23,7 @@ def segment_customers(purchases: DataFrame, reviews: DataFrame, k: int = 5) -> D
     customers = materialize(
         true_totals(purchases, reviews)
         .where(F.col("n_lines") > 0)
-        .select("customer_id", "n_lines", "amount", positive_share.alias("positive_share")),
-        "customers",
+        .select("customer_id", "n_lines", "amount", positive_share.alias("positive_share"))
     )
     dimensions = [
         F.log1p("n_lines"),

@@ -13,28 +13,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.analytics.classifier import DEFAULT_RUN_ID
-from tillscope.analytics.metrics import behaviour_metrics
 from tillscope.operators.partitioning import spread
-from tillscope.schemas import CLEAN_REVIEW
-from tillscope.sinks.files import replace_parquet
-from tillscope.sources.tables import read_parquet
 
 HASH_BUCKETS = 2**17
 
 # Written as SQL so that the text preparation is saved and loaded with the model.
 _WORDS_AND_PAIRS = r"""
     SELECT * EXCEPT (words),
-           concat(words, zip_with(words, array_prepend(words, ''), (w, before) -> before || ' ' || w))
+           words || zip_with(words, array_prepend(words, 0), (word, before) -> hash(before, word))
                AS terms
     FROM (
-        SELECT *, regexp_extract_all(lower(coalesce(review_str, '')), r"[\p{L}']+", 0) AS words
+        SELECT *,
+               transform(
+                   array_remove(split(lower(coalesce(review_str, '')), r"[^\p{L}']"), ''),
+                   word -> hash(word)
+               ) AS words
         FROM __THIS__
     )
 """
 
 
 def train_sentiment_model(labelled: DataFrame, model_path: str) -> None:
-    """Learn from the labelled rows that are not held out, and save the model to ``model_path``."""
+    """Learn from the labelled rows that are not held out, and save the model to a new folder."""
     examples = labelled.where(~F.col("is_holdout") & F.col("is_positive").isNotNull()).select(
         "review_str", F.col("is_positive").cast("double").alias("label")
     )
@@ -48,34 +48,27 @@ def train_sentiment_model(labelled: DataFrame, model_path: str) -> None:
         HashingTF(inputCol="terms", outputCol="features", numFeatures=HASH_BUCKETS, binary=True),
     ]
     prepared = PipelineModel(preparation).transform(spread(examples).union(priors))
-    PipelineModel([*preparation, NaiveBayes().fit(prepared)]).write().overwrite().save(model_path)
+    PipelineModel([*preparation, NaiveBayes().fit(prepared)]).save(model_path)
 
 
-def predict_sentiment(reviews: DataFrame, model_path: str) -> DataFrame:
-    """The reviews with the saved model's ``positive_probability`` and ``positive_review``."""
-    probability = vector_to_array(F.col("probability"))[1]
-    return (
-        PipelineModel.load(model_path)
-        .transform(spread(reviews))
-        .select(*reviews.columns, probability.alias("positive_probability"))
-        .withColumn("positive_review", F.col("positive_probability") >= 0.5)
-    )
+class SentimentModel:
+    """A saved model, loaded together with its text preparation."""
 
+    def __init__(self, model_path: str):
+        self._stages = PipelineModel.load(model_path)
 
-def learned_metrics(
-    purchases: DataFrame,
-    reviews: DataFrame,
-    model_path: str,
-    clean_path: str,
-    run_id: str = DEFAULT_RUN_ID,
-) -> DataFrame:
-    """Replace the clean review folder using a saved model, and compute the metrics from it.
+    def predict(self, reviews: DataFrame) -> DataFrame:
+        """The reviews with a ``positive_probability``, and ``positive_review`` from 0.5 up."""
+        probability = vector_to_array(F.col("probability"))[1]
+        return (
+            self._stages.transform(spread(reviews))
+            .select(*reviews.columns, probability.alias("positive_probability"))
+            .withColumn("positive_review", F.col("positive_probability") >= 0.5)
+        )
 
-    As under the keyword rule, a review without text is not positive.
-    """
-    is_positive = F.col("review_str").isNotNull() & F.col("positive_review")
-    classified = predict_sentiment(reviews, model_path).select(
-        "cid", is_positive.alias("positive_review"), F.lit(run_id).alias("insert_date")
-    )
-    replace_parquet(classified, clean_path)
-    return behaviour_metrics(purchases, read_parquet(reviews.sparkSession, CLEAN_REVIEW, clean_path))
+    def classify(self, reviews: DataFrame, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+        """Stands in for the keyword rule. As under that, a review without text is not positive."""
+        is_positive = F.col("review_str").isNotNull() & F.col("positive_review")
+        return self.predict(reviews).select(
+            "cid", is_positive.alias("positive_review"), F.lit(run_id).alias("insert_date")
+        )

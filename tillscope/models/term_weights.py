@@ -9,7 +9,6 @@ from tillscope.analytics.reviews import with_tokens
 from tillscope.functions.money import sum_or_zero
 from tillscope.operators.partitioning import splittable
 from tillscope.sinks.files import replace_parquet
-from tillscope.sources.tables import read_parquet
 
 
 def score_reviews(
@@ -19,11 +18,13 @@ def score_reviews(
 
     Stop words are taken out of the model and not out of every text. Spark broadcasts the model
     if it finds it small, and then shuffles only one short row per review.
+
+    ``reviews`` must come straight from files: rows are told apart by their place in the scan,
+    which a task that is run again finds unchanged.
     """
     model = term_weights.join(stop_words, F.col("term") == F.col("word"), "left_anti")
     return (
-        with_tokens(reviews)
-        .withColumn("review_no", F.monotonically_increasing_id())
+        with_tokens(reviews.withColumn("review_no", F.monotonically_increasing_id()))
         .select("review_no", "cid", F.explode_outer("tokens").alias("term"))
         .join(splittable(model), "term", "left")
         .groupBy("review_no", "cid")
@@ -45,6 +46,4 @@ def write_scores(
     run_id: str = DEFAULT_RUN_ID,
 ) -> DataFrame:
     """Replace the Parquet folder ``output_path`` with the scored reviews and return it."""
-    scores = score_reviews(reviews, term_weights, stop_words, run_id)
-    replace_parquet(scores, output_path)
-    return read_parquet(reviews.sparkSession, scores.schema, output_path)
+    return replace_parquet(score_reviews(reviews, term_weights, stop_words, run_id), output_path)

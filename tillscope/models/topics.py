@@ -20,7 +20,7 @@ _WORD = r"\p{L}{3,}"
 # A subject word is in at least this share of the reviews and recurs this much above chance.
 _MIN_REVIEW_SHARE = 0.002
 _MIN_BURSTINESS = 2.5
-_MIN_REPEATING_REVIEWS = 3
+_MIN_REPEATS = 3
 _MINI_BATCHES = 20
 _MIN_BATCH_REVIEWS = 2_000
 
@@ -32,12 +32,11 @@ def discover_topics(
 
     Reviews without any subject word belong to no topic, and a topic without reviews is left out.
     """
-    words = F.regexp_extract_all(F.lower("review_str"), F.lit(_WORD), 0)
+    words = F.sort_array(F.regexp_extract_all(F.lower("review_str"), F.lit(_WORD), 0))
     texts = materialize(
         spread(reviews.where(F.col("review_str").isNotNull())).select(
             positive_review(), words.alias("words")
-        ),
-        "words",
+        )
     )
     n_texts = texts.count()
     vocabulary = _subject_words(texts, n_texts, stop_words, at_least=n_topics * n_terms // 2)
@@ -45,7 +44,7 @@ def discover_topics(
         return read_parquet(reviews.sparkSession, TOPIC)
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    documents = materialize(counter.transform(texts).drop("words"), "documents")
+    documents = materialize(counter.transform(texts).drop("words"))
     # Mini-batches are sized so that training passes over the reviews at least once.
     model = LDA(
         k=n_topics,
@@ -73,30 +72,31 @@ def discover_topics(
     )
 
 
-def _subject_words(texts: DataFrame, n_texts: int, stop_words: DataFrame, at_least: int) -> list[str]:
+def _subject_words(
+    texts: DataFrame, n_texts: int, stop_words: DataFrame, at_least: int
+) -> list[str]:
     """The words that say what a review is about, as opposed to the phrases of any review.
 
     Subject words are bursty (Church and Gale, 1995): a review that uses one tends to use it
     again, more than its overall frequency explains. If too few reviews show that, the commonest
     other words make up the number.
     """
-    count, length = F.col("count"), F.col("length")
+    # A review's words are sorted, so repeats are found without shuffling by review.
+    is_repeat = F.col("word").eqNullSafe(F.get("words", F.col("place") - 1))
     usage = (
-        texts.withColumn("text_no", F.monotonically_increasing_id())
-        .select("text_no", F.size("words").alias("length"), F.explode("words").alias("word"))
-        .groupBy("text_no", "length", "word")
-        .count()
+        texts.select("words", F.posexplode("words").alias("place", "word"))
+        .select("word", is_repeat.alias("is_repeat"), F.size("words").alias("length"))
         .groupBy("word")
         .agg(
-            F.count("*").alias("n_texts"),
-            F.count_if(count > 1).alias("n_repeating"),
-            F.sum(count).alias("n_uses"),
-            F.sum(F.try_divide(count * (count - 1), length - 1)).alias("recurrences"),
+            F.count("*").alias("n_uses"),
+            F.count_if("is_repeat").alias("n_repeats"),
+            F.sum(F.when(F.col("is_repeat"), 2 / (F.col("length") - 1))).alias("recurrences"),
         )
+        .withColumn("n_texts", F.col("n_uses") - F.col("n_repeats"))
     )
     all_uses = texts.select(F.sum(F.size("words"))).scalar()
     by_chance = F.pow("n_uses", 2) / all_uses
-    is_bursty = (F.col("n_repeating") >= _MIN_REPEATING_REVIEWS) & (
+    is_bursty = (F.col("n_repeats") >= _MIN_REPEATS) & (
         F.col("recurrences") >= _MIN_BURSTINESS * by_chance
     )
     candidates = (

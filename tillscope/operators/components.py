@@ -1,62 +1,92 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterable, Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.operators.arrays import numbered, portions, ship_with_tasks
 from tillscope.operators.partitioning import splittable
+from tillscope.schemas import LONG, schema_of
 from tillscope.scratch import materialize
 
+# A task follows chains through this many edges at a time.
+EDGES_IN_MEMORY = 500_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
     """``node, component`` for every end of the undirected ``edges`` (``src``, ``dst``).
 
     Nodes have the same ``component``, which is one of them, exactly if a chain of edges connects
-    them. In each pass every node merges into its neighbour with the lowest hash. The hash differs
-    from pass to pass, so any graph, a long chain included, loses a constant share of its nodes on
-    average, and the number of passes is logarithmic. Neighbours are only ever aggregated, never
-    collected, so a hub is no bottleneck.
+    them. In each pass every node merges into the node with the lowest hash that any task can
+    reach from it. The hash differs from pass to pass, so any graph, a long chain included, loses
+    a constant share of its nodes on average, and the number of passes is logarithmic. The edges
+    of a hub are never brought together.
     """
     merges = []
     for attempt in count():
-        edges = materialize(edges, "edges")
+        edges = materialize(edges)
         if merges and edges.isEmpty():
             break
-        merges.append(splittable(_lowest_neighbours(edges, attempt)))
+        merges.append(materialize(_merge_targets(edges, attempt, edges_in_memory)))
         edges = _contract(edges, merges[-1])
 
     # Going from the last, smallest pass back to the first keeps all but the final joins small.
     components = merges.pop()
     for merge in reversed(merges):
-        components = merge.join(components.toDF("target", "root"), "target", "left").select(
-            "node", F.coalesce("root", "target")
-        )
+        rooted = merge.join(splittable(components).toDF("target", "root"), "target", "left")
+        components = rooted.select("node", F.coalesce("root", "target"))
     return components.toDF("node", "component")
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """``node, target``: among a node and its neighbours, the one with the lowest hash."""
+def _merge_targets(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
+    """``node, target`` for every node."""
 
-    def ranked(end: str):
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+    def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some_edges in portions(batches, lambda batch: np.ones(len(batch)), edges_in_memory):
+            yield _lowest_reachable(some_edges)
 
+    node = edges.schema["src"].dataType
     return (
-        edges.select(
-            F.explode(F.array("src", "dst")).alias("node"),
-            F.least(ranked("src"), ranked("dst")).alias("lower_end"),
-        )
+        edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")})
+        .mapInArrow(candidates, schema_of(node=node, target=node, target_hash=LONG))
         .groupBy("node")
-        .agg(F.min("lower_end")["node"].alias("target"))
+        .agg(F.min_by("target", "target_hash").alias("target"))
+    )
+
+
+def _lowest_reachable(edges: pa.Table) -> pa.RecordBatch:
+    """For each node, the one with the lowest hash that these edges connect it to."""
+    ends, nodes = numbered(pa.chunked_array([*edges["src"].chunks, *edges["dst"].chunks]))
+    hashes = np.empty(len(nodes), np.int64)
+    hashes[ends] = np.concatenate([edges["src_hash"], edges["dst_hash"]])
+    by_hash = np.argsort(hashes)
+    nodes, hashes = nodes.take(by_hash), hashes[by_hash]
+    src, dst = np.argsort(by_hash)[ends].reshape(2, -1)
+
+    lowest = np.arange(len(nodes))
+    while (src != dst).any():
+        np.minimum.at(lowest, np.maximum(src, dst), np.minimum(src, dst))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+        src, dst = lowest[src], lowest[dst]
+    return pa.record_batch(
+        {"node": nodes, "target": nodes.take(lowest), "target_hash": hashes[lowest]}
     )
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """The distinct edges that remain between the merged nodes."""
     return (
-        edges.join(merge.toDF("src", "one"), "src", "left")
-        .join(merge.toDF("dst", "other"), "dst", "left")
-        .where(~F.col("one").eqNullSafe(F.col("other")))
+        edges.join(merge.toDF("src", "one"), "src")
+        .join(merge.toDF("dst", "other"), "dst")
+        .where(F.col("one") != F.col("other"))
         .select(F.least("one", "other").alias("src"), F.greatest("one", "other").alias("dst"))
         .distinct()
     )
+
+
+ship_with_tasks(__name__)

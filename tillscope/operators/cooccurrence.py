@@ -1,204 +1,149 @@
-"""Exact counts of the items that share baskets, without listing the pairs of any basket.
+"""Exact counts of the items that share baskets, without a row for each pair of a basket.
 
-Items are numbered from the most to the least common, and two items are counted at the rarer one,
-their *anchor*. Each basket sends each of its anchors one *stripe*: the array of its commoner
-members. A task tallies the stripes of its anchors and lets out only the companions that reach the
-required count. An anchor with too many stripes for one task is salted.
+Two items are counted at the one that sorts last, their *anchor*. Each task adds up its baskets
+into one sparse vector of companions per anchor before anything is shuffled (the "stripes" of Lin
+and Dyer, 2010), so an item that is in every basket weighs no more than a common one.
 
-Long baskets are where this could turn quadratic. Two items that share n baskets still share one
-after any n - 1 are set aside, so each anchor sets aside its longest ones. They are not tallied;
-the few companions found elsewhere are looked up in them instead. A basket that holds a third of
-all lines thus costs one lookup per companion, and no count is lost.
+Long baskets are where counting could turn quadratic. Two items that share n baskets still share
+one after any n - 1 are set aside, so each anchor sets aside its longest ones. They are not
+counted; the few companions found elsewhere are looked up in them instead. A basket that holds a
+third of all lines thus costs one lookup per companion, and no count is lost. Long baskets that
+must be counted are cut into blocks, which are spread over the tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.money import sum_or_zero
+from tillscope.operators.arrays import lengths, numbered, places, portions, ship_with_tasks
 from tillscope.operators.partitioning import splittable
+from tillscope.operators.vectors import ENTRIES_IN_MEMORY, Cells, sum_vectors
 from tillscope.scratch import materialize
 from tillscope.session import side_by_side
 
 # A basket with more lines than this is never held in one array.
 LONG_BASKET_LINES = 1024
-# About how many stripe entries are tallied in memory at a time.
-ENTRIES_PER_TALLY = 1_000_000
+
+_OUT_OF_REACH = 2**63 - 1
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """Sets of items, stored for counting. Lower item ids are on more lines.
+    """Sets of items, stored for counting under ids that sort as the items do.
 
-    ``items`` has ``item, item_id, n_baskets`` and ``n_entries``, the total length of the item's
-    stripes from short baskets. ``short`` has a ``basket`` and its sorted ``members`` per row.
-    ``long`` has a row per ``basket, item_id``, and is None if no basket is long.
+    ``short`` has the sorted ``members`` of one basket per row. ``long`` has a row per ``basket,
+    item_id``, and is None if no basket is long. ``items`` has ``item_id, item, n_baskets``.
     """
 
-    items: DataFrame
     short: DataFrame
     long: DataFrame | None
+    items: DataFrame
     n_baskets: int
-    n_entries: int
+    longest_short: int
 
     @classmethod
     def from_lines(cls, lines: DataFrame, longest_short: int = LONG_BASKET_LINES) -> Baskets:
         """Index rows of non-null ``basket, item``; repeated rows change nothing."""
-        by_frequency = lines.groupBy("item").count().orderBy(F.desc("count"), "item")
-        numbered = by_frequency.select("item", F.monotonically_increasing_id().alias("item_id"))
+        spark = lines.sparkSession
+        in_order = lines.select("item").distinct().orderBy("item")
         oversized = lines.groupBy("basket").count().where(F.col("count") > longest_short)
-        catalogue, long_baskets = side_by_side(
-            lines.sparkSession,
-            lambda: materialize(numbered, "catalogue"),
-            lambda: materialize(oversized.select("basket"), "long_baskets"),
+        ids, long_baskets = side_by_side(
+            spark,
+            lambda: materialize(in_order.withColumn("item_id", F.monotonically_increasing_id())),
+            lambda: materialize(oversized.select("basket")),
         )
 
-        def with_ids(rows: DataFrame) -> DataFrame:
-            return rows.join(catalogue, "item").select("basket", "item_id")
-
-        long = None
-        n_long = long_baskets.count()
+        entries = lines.join(ids, "item").select("basket", "item_id")
+        n_long, long = long_baskets.count(), None
         if n_long:
-            long_lines = lines.join(long_baskets, "basket", "left_semi")
-            long = materialize(with_ids(long_lines.distinct()), "long_members")
-            lines = lines.join(long_baskets, "basket", "left_anti")
+            long = materialize(entries.join(long_baskets, "basket", "left_semi").distinct())
+            entries = entries.join(long_baskets, "basket", "left_anti")
         members = F.sort_array(F.collect_set("item_id")).alias("members")
-        short = materialize(with_ids(lines).groupBy("basket").agg(members), "short_baskets")
+        short = materialize(entries.groupBy("basket").agg(members).drop("basket"))
 
-        places = short.select(F.posexplode("members").alias("place", "item_id"))
+        sightings = short.select(F.explode("members").alias("item_id"))
         if long is not None:
-            places = places.unionByName(long.select("item_id"), allowMissingColumns=True)
-        items = materialize(
-            places.groupBy("item_id")
-            .agg(
-                F.count("*").alias("n_baskets"),
-                sum_or_zero("place").alias("n_entries"),
-                F.count_if(F.col("place") == 0).alias("n_led"),
-            )
-            .join(catalogue, "item_id"),
-            "items",
+            sightings = sightings.union(long.select("item_id"))
+        counts = sightings.groupBy("item_id").agg(F.count("*").alias("n_baskets"))
+        items, n_short = side_by_side(
+            spark, lambda: materialize(ids.join(counts, "item_id")), short.count
         )
-        n_short, n_entries = items.agg(sum_or_zero("n_led"), sum_or_zero("n_entries")).first()
-        return cls(items.drop("n_led"), short, long, n_short + n_long, n_entries)
+        return cls(short, long, items, n_short + n_long, longest_short)
 
-    def describe(self, pairs: DataFrame) -> DataFrame:
-        """Add each side's item and basket count to pairs, as ``anchor_item``, ``anchor_n``, ..."""
-        items = self.items.select("item_id", "item", "n_baskets")
-        for side in ("anchor", "companion"):
-            pairs = pairs.join(items.toDF(side, f"{side}_item", f"{side}_n"), side)
-        return pairs
+    def describe(self, rows: DataFrame, *id_columns: str) -> DataFrame:
+        """For each id column ``c``, add the item as ``c_item`` and its basket count as ``c_n``."""
+        for column in id_columns:
+            rows = rows.join(self.items.toDF(column, f"{column}_item", f"{column}_n"), column)
+        return rows
 
 
-def frequent_pairs(
-    baskets: Baskets, min_count: Column, entries_per_tally: int = ENTRIES_PER_TALLY
-) -> DataFrame:
-    """``anchor, companion, n_together`` for all item ids that share at least ``min_count`` baskets.
+def frequent_pairs(baskets: Baskets, min_count: Column, top: int | None = None) -> DataFrame:
+    """``anchor, companion, n_together`` for the ids that share at least ``min_count`` baskets.
 
-    Each pair comes once. ``min_count`` is at least 1 and may use the anchor's ``n_baskets``.
+    Each pair comes once. ``min_count`` is at least 1 and may use the anchor's ``n_baskets``. With
+    ``top``, pairs may be left out that are not among that many most frequent of either item.
     """
     anchors = baskets.items.where(F.col("n_baskets") >= min_count).select(
-        F.col("item_id").alias("anchor"), min_count.alias("min_count"), "n_entries"
-    )
-    stripes = (
-        baskets.short.select("basket", "members", F.posexplode("members").alias("place", "anchor"))
-        .where(F.col("place") > 0)
-        .select("basket", "anchor", F.slice("members", 1, F.col("place")).alias("stripe"))
+        F.col("item_id").alias("anchor"), min_count.alias("min_count")
     )
+    blocks = baskets.short.select(F.col("members").alias("anchors"), "members")
     if baskets.long is None:
-        anchors = anchors.withColumn("n_set_aside", F.lit(0))
-        pairs = _tally(stripes, anchors, baskets.n_entries, entries_per_tally)
-    else:
-        pairs = _tally_with_long_baskets(baskets, stripes, anchors, entries_per_tally)
-    return pairs.where(F.col("n_together") >= F.col("min_count")).drop("min_count")
-
-
-def _tally(stripes: DataFrame, anchors: DataFrame, n_entries: int, per_tally: int) -> DataFrame:
-    """Count each anchor's companions, keeping those that can still reach its ``min_count``."""
-
-    # Nested, so that it travels to the executors by value.
-    def tally(group: pa.Table) -> pa.Table:
-        stripe = group["stripe"].combine_chunks()
-        entries = group.select(["anchor", "min_count", "floor"]).take(pc.list_parent_indices(stripe))
-        entries = entries.append_column("companion", stripe.flatten())
-        counts = entries.group_by(entries.column_names, use_threads=False).aggregate(
-            [([], "count_all")]
-        )
-        return counts.filter(pc.greater_equal(counts["count_all"], counts["floor"]))
-
-    cores = stripes.sparkSession.sparkContext.defaultParallelism
-    n_tallies = max(n_entries // per_tally, 2 * cores)
-    n_salts = F.floor(F.col("n_entries") / per_tally) + 1
-    salt = F.pmod(F.xxhash64("basket"), n_salts)
-    within_reach = F.col("min_count") - F.col("n_set_aside")
-    tallied = (
-        stripes.join(anchors, "anchor")
-        .select(
-            F.pmod(F.xxhash64("anchor", salt), F.lit(n_tallies)).alias("tally_no"),
-            "anchor",
-            "stripe",
-            F.col("min_count").cast("long"),
-            F.when(n_salts == 1, within_reach).otherwise(1).cast("long").alias("floor"),
-        )
-        .groupBy("tally_no")
-        .applyInArrow(
-            tally, "anchor long, min_count long, floor long, companion long, count_all long"
-        )
-    )
-    return tallied.groupBy("anchor", "companion", "min_count").agg(
-        F.sum("count_all").alias("n_together")
-    )
+        return _count_blocks(blocks, anchors, top)
 
-
-def _tally_with_long_baskets(
-    baskets: Baskets, short_stripes: DataFrame, anchors: DataFrame, per_tally: int
-) -> DataFrame:
-    sizes = baskets.long.groupBy("basket").agg(F.count("*").alias("size"))
-    members = splittable(baskets.long.join(splittable(sizes), "basket"))
-    visits = materialize(_choose_set_aside(members, anchors), "long_baskets")
-    set_aside, tallied = visits.where("is_set_aside"), visits.where("NOT is_set_aside")
-
-    piece_no = F.pmod(F.xxhash64("item_id"), F.ceil(F.col("size") / LONG_BASKET_LINES))
-    pieces = members.groupBy("basket", piece_no).agg(F.collect_list("item_id").alias("piece"))
-    stripe = F.filter("piece", lambda member: member < F.col("anchor"))
-    long_stripes = tallied.join(pieces, "basket").select("basket", "anchor", stripe.alias("stripe"))
-
-    extra = visits.groupBy("anchor").agg(
-        F.count_if("is_set_aside").alias("n_set_aside"),
-        F.sum(F.when(~F.col("is_set_aside"), F.col("size"))).alias("n_long_entries"),
-    )
-    anchors = (
-        anchors.join(extra, "anchor", "left")
-        .fillna(0)
-        .withColumn("n_entries", F.col("n_entries") + F.col("n_long_entries"))
-    )
-    n_entries = baskets.n_entries + tallied.agg(sum_or_zero("size")).first()[0]
-    found = materialize(
-        _tally(short_stripes.unionByName(long_stripes), anchors, n_entries, per_tally)
-        .join(anchors.select("anchor", "n_set_aside"), "anchor")
-        .where(F.col("n_together") + F.col("n_set_aside") >= F.col("min_count"))
-        .drop("n_set_aside"),
-        "companions",
+    visits = materialize(_mark_set_aside(baskets.long, anchors))
+    set_aside = visits.where("is_set_aside").select("anchor", "basket")
+    counted = visits.where("NOT is_set_aside").select("basket", F.col("anchor").alias("item_id"))
+    floors = anchors.join(set_aside.groupBy("anchor").count(), "anchor", "left").select(
+        "anchor", F.col("min_count") - F.zeroifnull("count")
     )
+    blocks = blocks.union(_cut_into_blocks(counted, baskets.long, baskets.longest_short))
+    found = materialize(_count_blocks(blocks, floors))
     looked_up = (
-        found.join(set_aside.select("anchor", "basket"), "anchor")
+        found.join(set_aside, "anchor")
         .join(baskets.long.toDF("basket", "companion"), ["basket", "companion"], "left_semi")
-        .select("anchor", "companion", "min_count", F.lit(1).alias("n_together"))
+        .select("anchor", "companion", F.lit(1).alias("n_together"))
     )
     return (
         found.unionByName(looked_up)
-        .groupBy("anchor", "companion", "min_count")
+        .groupBy("anchor", "companion")
         .agg(F.sum("n_together").alias("n_together"))
+        .join(anchors, "anchor")
+        .where(F.col("n_together") >= F.col("min_count"))
+        .drop("min_count")
+    )
+
+
+def closest_partners(baskets: Baskets, top: int, min_count: int) -> DataFrame:
+    """For each item id ``own``, the ``top`` ids ``other`` that share the most baskets with it.
+
+    Both are described. ``partner_rank`` numbers the partners, ties going to the smaller item, and
+    ``lift`` is ``n_together`` over what it would be by chance.
+    """
+    anchor, companion = F.col("anchor"), F.col("companion")
+    both_ways = F.stack(F.lit(2), anchor, companion, companion, anchor)
+    by_count = Window.partitionBy("own").orderBy(F.desc("n_together"), "other")
+    partners = (
+        frequent_pairs(baskets, F.lit(min_count), top)
+        .select(both_ways.alias("own", "other"), "n_together")
+        .withColumn("partner_rank", F.row_number().over(by_count))
+        .where(F.col("partner_rank") <= top)
     )
+    by_chance = F.col("own_n").cast("double") * F.col("other_n")
+    lift = F.col("n_together") * float(baskets.n_baskets) / by_chance
+    return baskets.describe(partners, "own", "other").withColumn("lift", lift)
 
 
-def _choose_set_aside(members: DataFrame, anchors: DataFrame) -> DataFrame:
+def _mark_set_aside(long: DataFrame, anchors: DataFrame) -> DataFrame:
     """Each anchor's long baskets, marking its longest ones up to one short of ``min_count``."""
-    visits = members.withColumnRenamed("item_id", "anchor")
+    sizes = long.groupBy("basket").agg(F.count("*").alias("size"))
+    visits = long.toDF("basket", "anchor").join(splittable(sizes), "basket")
     at_least_as_long = Window.partitionBy("anchor").orderBy(F.desc("size"))
     verdicts = (
         visits.groupBy("anchor", "size")
@@ -207,3 +152,67 @@ def _choose_set_aside(members: DataFrame, anchors: DataFrame) -> DataFrame:
         .withColumn("is_set_aside", F.sum("count").over(at_least_as_long) < F.col("min_count"))
     )
     return visits.join(verdicts.select("anchor", "size", "is_set_aside"), ["anchor", "size"])
+
+
+def _cut_into_blocks(counted: DataFrame, long: DataFrame, side: int) -> DataFrame:
+    """``anchors, members``: about ``side`` counted items of a basket against as many of all."""
+
+    def pieces(rows: DataFrame, name: str) -> DataFrame:
+        piece_no = F.pmod(F.xxhash64("item_id"), "n_pieces").alias("piece_no")
+        return (
+            splittable(rows.join(n_pieces(rows), "basket"))
+            .groupBy("basket", piece_no)
+            .agg(F.sort_array(F.collect_list("item_id")).alias(name))
+        )
+
+    def n_pieces(rows: DataFrame) -> DataFrame:
+        return splittable(rows.groupBy("basket").agg(F.ceil(F.count("*") / side).alias("n_pieces")))
+
+    return (
+        pieces(counted, "anchors")
+        .join(n_pieces(long), "basket")
+        .withColumn("piece_no", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
+        .join(pieces(long, "members"), ["basket", "piece_no"])
+        .select("anchors", "members")
+        .hint("rebalance")
+    )
+
+
+def _count_blocks(blocks: DataFrame, floors: DataFrame, top: int | None = None) -> DataFrame:
+    """The pairs that the blocks hold at least as often as the floor of their anchor."""
+
+    def stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in portions(batches, _block_areas, 2 * ENTRIES_IN_MEMORY):
+            yield from _companion_counts(portion).as_vectors().to_batches()
+
+    # The floors travel as empty vectors, which spares the stripes a join.
+    vectors = (
+        blocks.mapInArrow(stripes, "key long, items array<long>, weights array<long>")
+        .select("key", F.lit(_OUT_OF_REACH).alias("floor"), "items", "weights")
+        .union(floors.select("*", F.array(), F.array()))
+    )
+    sums = sum_vectors(vectors, top, top_of_items_too=True)
+    return sums.toDF("anchor", "companion", "n_together")
+
+
+def _block_areas(blocks: pa.RecordBatch) -> np.ndarray:
+    return lengths(blocks["anchors"]) * lengths(blocks["members"])
+
+
+def _companion_counts(blocks: pa.Table) -> Cells:
+    """For each anchor, in how many blocks it meets each member that sorts before it."""
+    member, items = numbered(pc.list_flatten(blocks["members"]))
+    anchor = places(pc.list_flatten(blocks["anchors"]), items)
+    # Shifted by their block, the members form one sorted array in which every anchor's
+    # companions are a slice.
+    shift = np.arange(len(blocks)) * len(items)
+    shifted_members = member + np.repeat(shift, lengths(blocks["members"]))
+    anchor_shift = np.repeat(shift, lengths(blocks["anchors"]))
+    end = np.searchsorted(shifted_members, anchor_shift + anchor)
+    size = end - np.searchsorted(shifted_members, anchor_shift)
+    companion = member[np.repeat(end - np.cumsum(size), size) + np.arange(size.sum())]
+    cell, count = np.unique(np.repeat(anchor * len(items), size) + companion, return_counts=True)
+    return Cells(pa.table({"key": items}), items, *np.divmod(cell, len(items)), count)
+
+
+ship_with_tasks(__name__)

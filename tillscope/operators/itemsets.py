@@ -1,4 +1,8 @@
-"""Frequent item sets by level-wise projection of the baskets."""
+"""Frequent item sets by level-wise projection of the baskets.
+
+Spark's FP-growth needs every basket as one array and builds trees as deep as the longest one.
+Here a basket only ever contributes the frequent sets that it contains.
+"""
 
 from functools import reduce
 
@@ -13,75 +17,97 @@ from tillscope.scratch import materialize
 def frequent_itemsets(baskets: Baskets, min_count: int) -> DataFrame:
     """``items, n_baskets`` of every set of two or more items in at least ``min_count`` baskets.
 
-    A *projection* says that ``weight`` baskets hold the frequent set ``ids`` and that it stays
-    frequent with any one item of ``tail``, which these baskets hold too. Each level moves one
-    item from the tail into the set. Tails only ever hold proven extensions and equal projections
-    merge, so a long basket adds no more work than the frequent sets it contains, and the baskets
-    of a very common item are never brought to one task.
+    A *level* lists, for frequent sets of one size, the single items that extend such a ``prefix``
+    to a larger frequent set. A *projection* says that ``weight`` baskets hold a prefix and the
+    extensions in ``tail``. Each step moves one item from the tail into the prefix. Equal
+    projections merge, so the baskets of a very common item are never brought to one task.
     """
-    pairs = materialize(frequent_pairs(baskets, F.lit(min_count)), "pairs")
-    levels = [pairs.select(F.array("anchor", "companion"), "n_together")]
-    projections = _merge_equal(_project_on_anchors(baskets, pairs))
+    levels = [_store_level(_frequent_pairs_by_rarer_item(baskets, min_count))]
+    projections = _store_projections(_project_on_single_items(baskets, levels[0]))
     while not projections.isEmpty():
         grown = (
             projections.select("*", F.posexplode("tail").alias("place", "item_id"))
             .where(F.col("place") > 0)
             .select(
-                F.array_append("ids", F.col("item_id")).alias("ids"),
+                F.array_append("prefix", F.col("item_id")).alias("prefix"),
                 F.slice("tail", 1, F.col("place")).alias("tail"),
                 "weight",
             )
         )
         frequent = (
-            grown.select("ids", "weight", F.explode("tail").alias("item_id"))
-            .groupBy("ids", "item_id")
+            grown.select("prefix", "weight", F.explode("tail").alias("item_id"))
+            .groupBy("prefix", "item_id")
             .agg(F.sum("weight").alias("n_baskets"))
             .where(F.col("n_baskets") >= min_count)
         )
-        levels.append(frequent.select(F.array_append("ids", F.col("item_id")), "n_baskets"))
-        extensions = frequent.groupBy("ids").agg(F.collect_list("item_id").alias("extensions"))
-        proven_tail = F.array_intersect("tail", "extensions")
-        projections = _merge_equal(
-            grown.join(splittable(extensions), "ids").withColumn("tail", proven_tail)
+        levels.append(_store_level(frequent))
+        projections = _store_projections(
+            grown.join(_branching(levels[-1]), "prefix").withColumn(
+                "tail", F.array_intersect("tail", "extensions")
+            )
         )
 
     return (
         reduce(DataFrame.union, levels)
-        .toDF("ids", "n_baskets")
+        .select("prefix", F.inline("extensions"))
+        .select(F.array_append("prefix", F.col("item_id")).alias("ids"), "n_baskets")
         .withColumn("item_id", F.explode("ids"))
-        .join(baskets.items.select("item_id", "item"), "item_id")
+        .join(baskets.items.drop("n_baskets"), "item_id")
         .groupBy("ids", "n_baskets")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .select("items", "n_baskets")
     )
 
 
-def _project_on_anchors(baskets: Baskets, pairs: DataFrame) -> DataFrame:
-    """For each anchor in each basket, its frequent companions there, in id order."""
-    extensions = pairs.groupBy("anchor").agg(F.collect_list("companion").alias("extensions"))
+def _frequent_pairs_by_rarer_item(baskets: Baskets, min_count: int) -> DataFrame:
+    """Sets grow from their rarest item, which leaves the common items few extensions."""
+    pairs = baskets.describe(frequent_pairs(baskets, F.lit(min_count)), "anchor", "companion")
+    by_rarity = F.when(
+        F.col("anchor_n") <= F.col("companion_n"), F.array("anchor", "companion")
+    ).otherwise(F.array("companion", "anchor"))
+    return pairs.select(
+        F.array(by_rarity[0]).alias("prefix"),
+        by_rarity[1].alias("item_id"),
+        F.col("n_together").alias("n_baskets"),
+    )
+
+
+def _project_on_single_items(baskets: Baskets, first_level: DataFrame) -> DataFrame:
+    """For each item in each basket, its extensions there, sorted."""
+    roots = _branching(first_level).select(F.col("prefix")[0].alias("root"), "extensions")
     tails = (
-        baskets.short.select("members", F.explode("members").alias("anchor"))
-        .join(splittable(extensions), "anchor")
-        .select("anchor", F.array_intersect("members", "extensions").alias("tail"))
+        baskets.short.select("members", F.explode("members").alias("root"))
+        .join(roots, "root")
+        .select("root", F.array_intersect("members", "extensions").alias("tail"))
     )
     if baskets.long is not None:
         tails = tails.unionByName(
-            baskets.long.toDF("basket", "anchor")
-            .join(pairs, "anchor")
-            .join(baskets.long.toDF("basket", "companion"), ["basket", "companion"], "left_semi")
-            .groupBy("basket", "anchor")
-            .agg(F.sort_array(F.collect_list("companion")).alias("tail"))
+            baskets.long.toDF("basket", "root")
+            .join(roots.select("root", F.explode("extensions").alias("item_id")), "root")
+            .join(baskets.long, ["basket", "item_id"], "left_semi")
+            .groupBy("basket", "root")
+            .agg(F.sort_array(F.collect_list("item_id")).alias("tail"))
             .drop("basket")
         )
-    return tails.select(F.array("anchor").alias("ids"), "tail", F.lit(1).alias("weight"))
+    return tails.select(F.array("root").alias("prefix"), "tail", F.lit(1).alias("weight"))
+
+
+def _branching(level: DataFrame) -> DataFrame:
+    """The prefixes with several extensions. Only they can grow by more than one item."""
+    items = F.col("extensions.item_id").alias("extensions")
+    return level.where(F.size("extensions") >= 2).select("prefix", items)
+
+
+def _store_level(frequent: DataFrame) -> DataFrame:
+    extensions = F.collect_list(F.struct("item_id", "n_baskets")).alias("extensions")
+    return materialize(frequent.groupBy("prefix").agg(extensions))
 
 
-def _merge_equal(projections: DataFrame) -> DataFrame:
+def _store_projections(projections: DataFrame) -> DataFrame:
     """Store the projections that can still yield a larger set, each once."""
     return materialize(
         splittable(projections)
+        .groupBy("prefix", "tail")
+        .agg(F.sum("weight").alias("weight"))
         .where(F.size("tail") >= 2)
-        .groupBy("ids", "tail")
-        .agg(F.sum("weight").alias("weight")),
-        "projections",
     )

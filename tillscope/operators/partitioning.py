@@ -12,7 +12,7 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(rows: DataFrame, max_bytes_per_core: int = 8 * MEGABYTE) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Share a modest input among all cores before work that is costly per row.
 
     A few megabytes of Parquet are often one row group and so one task, however many cores are
@@ -20,7 +20,7 @@ def spread(rows: DataFrame, max_bytes_per_core: int = 8 * MEGABYTE) -> DataFrame
     returned as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if MEGABYTE // 2 < estimated_bytes(rows) < cores * max_bytes_per_core:
+    if MEGABYTE // 2 < estimated_bytes(rows) < cores * 8 * MEGABYTE:
         return rows.repartition(cores)
     return rows
 

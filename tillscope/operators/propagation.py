@@ -34,15 +34,14 @@ def propagate_scores(
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
-    graph = materialize(links.join(splittable(seeds), "node", "left"), "graph")
+    graph = materialize(links.join(splittable(seeds), "node", "left"))
     free_links = graph.where(F.col("score").isNull()).select("node", "hub")
     hubs = materialize(
         graph.groupBy("hub").agg(
             F.count("*").alias("degree"),
             F.sum("score").alias("seed_sum"),
             F.avg(F.coalesce("score", F.lit(start))).alias("score"),
-        ),
-        "hubs",
+        )
     )
     seed_sums = hubs.select("hub", "degree", F.col("seed_sum").alias("score"))
 
@@ -54,8 +53,7 @@ def propagate_scores(
                 with_node_scores(hub_scores)
                 .unionByName(seed_sums, allowMissingColumns=True)
                 .groupBy("hub")
-                .agg((F.sum("score") / F.max("degree")).alias("score")),
-                "hub_scores",
+                .agg((F.sum("score") / F.max("degree")).alias("score"))
             )
 
     linked_seeds = graph.where(F.col("score").isNotNull()).select("node", "score").distinct()

@@ -29,7 +29,7 @@ def running_totals(
     that is collected or broadcast.
     """
     ranges = materialize(
-        rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()), "ranges"
+        rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
     )
     range_totals = sorted(
         ranges.groupBy("range_no")

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.analytics.classifier import DEFAULT_RUN_ID, POSITIVE_KEYWORD, classify_reviews
 from tillscope.filesystem import Location
-from tillscope.schemas import CLEAN_REVIEW
 from tillscope.sinks.files import replace_parquet, require_separate
 from tillscope.sources.csv_files import read_review_files
-from tillscope.sources.tables import read_parquet
 
 
 def classify_review_files(
@@ -23,5 +21,4 @@ def classify_review_files(
     """Replace ``output_path`` with a verdict on every review under ``input_path``; return it."""
     require_separate(Location(spark, input_path), Location(spark, output_path))
     reviews = read_review_files(spark, input_path)
-    replace_parquet(classify_reviews(reviews, run_id, keyword, stop_words), output_path)
-    return read_parquet(spark, CLEAN_REVIEW, output_path)
+    return replace_parquet(classify_reviews(reviews, run_id, keyword, stop_words), output_path)

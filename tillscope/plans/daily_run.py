@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillscope.analytics.classifier import DEFAULT_RUN_ID, classify_reviews
+from tillscope.analytics.classifier import DEFAULT_RUN_ID, Classifier, classify_reviews
 from tillscope.analytics.dashboard import dashboard
 from tillscope.analytics.metrics import behaviour_metrics
 from tillscope.filesystem import Location
@@ -20,7 +20,7 @@ from tillscope.plans.lake import Lake, PurchaseSource
 from tillscope.plans.ledger import RunLedger
 from tillscope.schemas import METRICS
 from tillscope.session import settings, side_by_side
-from tillscope.sinks.files import replace_csv, replace_parquet, require_separate
+from tillscope.sinks.files import replace_csv, require_separate
 from tillscope.sinks.warehouse import WarehouseTable
 from tillscope.sources.csv_files import read_csv
 
@@ -33,7 +33,7 @@ class DailyRun:
     """One run over the lake at ``lake_root``.
 
     With ``resume``, the run continues where the last attempt with the same id stopped. Otherwise
-    it does every stage afresh.
+    it does every stage afresh. ``classifier`` is the keyword rule unless a model is passed.
     """
 
     def __init__(
@@ -43,11 +43,13 @@ class DailyRun:
         lake_root: str,
         run_id: str = DEFAULT_RUN_ID,
         resume: bool = False,
+        classifier: Classifier = classify_reviews,
     ):
         self.spark = reviews.sparkSession
         self.purchases = purchases
         self.reviews = reviews
         self.run_id = run_id
+        self.classifier = classifier
         self.lake = Lake(self.spark, lake_root)
         self.ledger = RunLedger(self.lake.root / "_runs", run_id, resume)
 
@@ -62,7 +64,7 @@ class DailyRun:
 
     def export_dashboard(self, export_path: str) -> DataFrame:
         """Replace the CSV export of the metrics and return the dashboard computed from it."""
-        for folder in (self.lake.raw_purchases, self.lake.raw_reviews, self.lake.clean_reviews):
+        for folder in self.lake.folders:
             require_separate(folder, Location(self.spark, export_path))
         with settings(self.spark, _FAIL_ON_OVERFLOW):
             self._fill_lake()
@@ -89,8 +91,7 @@ class DailyRun:
         self.run_stage("classify_reviews", self._classify)
 
     def _classify(self) -> None:
-        classified = classify_reviews(self.lake.read_reviews(), self.run_id)
-        replace_parquet(classified, self.lake.clean_reviews.path)
+        self.lake.store_clean_reviews(self.classifier(self.lake.read_reviews(), self.run_id))
 
     def _metrics(self) -> DataFrame:
         return behaviour_metrics(self.lake.read_purchases(), self.lake.read_clean_reviews())

@@ -1,12 +1,12 @@
-"""The lake's folders and the jobs that land data in its raw zone."""
+"""The lake's folders, and the jobs that fill them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.filesystem import Location
-from tillscope.operators.partitioning import MEGABYTE, spread
+from tillscope.operators.partitioning import spread
 from tillscope.schemas import CLEAN_REVIEW, PURCHASE, REVIEW
-from tillscope.sinks.files import replace_csv
+from tillscope.sinks.files import is_complete, replace_csv, replace_parquet
 from tillscope.sources.csv_files import read_csv
 from tillscope.sources.jdbc import JdbcTable
 from tillscope.sources.tables import read_parquet
@@ -15,8 +15,20 @@ from tillscope.sources.tables import read_parquet
 PurchaseSource = DataFrame | str | JdbcTable
 
 
+def read_purchase_source(spark: SparkSession, source: PurchaseSource) -> DataFrame:
+    """The purchase columns of the source, in their declared types."""
+    if isinstance(source, JdbcTable):
+        source = source.read(spark)
+    elif isinstance(source, str):
+        source = spark.table(source)
+    return source.select(*(F.col(c.name).cast(c.dataType).alias(c.name) for c in PURCHASE))
+
+
 class Lake:
-    """A lake under ``root``, which may be any address that the session is configured to reach."""
+    """A lake under ``root``, which may be any address that the session is configured to reach.
+
+    Each folder is replaced as a whole, and one whose last write did not finish cannot be read.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -24,25 +36,31 @@ class Lake:
         self.raw_purchases = self.root / "raw/user_purchase"
         self.raw_reviews = self.root / "raw/movie_review"
         self.clean_reviews = self.root / "clean/movie_review"
+        self.folders = (self.raw_purchases, self.raw_reviews, self.clean_reviews)
 
     def extract_purchases(self, source: PurchaseSource) -> None:
-        """Copy the whole purchase table to the raw zone as CSV, replacing the last extract."""
-        if isinstance(source, JdbcTable):
-            source = source.read(self.spark)
-        elif isinstance(source, str):
-            source = self.spark.table(source)
-        purchases = source.select(*(F.col(c.name).cast(c.dataType).alias(c.name) for c in PURCHASE))
-        replace_csv(spread(purchases, max_bytes_per_core=MEGABYTE), self.raw_purchases.path)
+        """Copy the whole purchase table to the raw zone as CSV."""
+        replace_csv(read_purchase_source(self.spark, source), self.raw_purchases.path)
 
     def land_reviews(self, reviews: DataFrame) -> None:
-        """Copy the reviews unchanged to the raw zone as CSV, replacing the last copy."""
+        """Copy the reviews unchanged to the raw zone as CSV."""
         replace_csv(spread(reviews.select(*REVIEW.names)), self.raw_reviews.path)
 
+    def store_clean_reviews(self, classified: DataFrame) -> None:
+        """Put the verdicts on the reviews in the clean zone as Parquet."""
+        replace_parquet(classified.select(*CLEAN_REVIEW.names), self.clean_reviews.path)
+
     def read_purchases(self) -> DataFrame:
-        return read_csv(self.spark, self.raw_purchases.path, PURCHASE)
+        return read_csv(self.spark, _complete(self.raw_purchases), PURCHASE)
 
     def read_reviews(self) -> DataFrame:
-        return read_csv(self.spark, self.raw_reviews.path, REVIEW)
+        return read_csv(self.spark, _complete(self.raw_reviews), REVIEW)
 
     def read_clean_reviews(self) -> DataFrame:
-        return read_parquet(self.spark, CLEAN_REVIEW, self.clean_reviews.path)
+        return read_parquet(self.spark, CLEAN_REVIEW, _complete(self.clean_reviews))
+
+
+def _complete(folder: Location) -> str:
+    if not is_complete(folder):
+        raise FileNotFoundError(f"{folder.path} is missing or was only partly written")
+    return folder.path

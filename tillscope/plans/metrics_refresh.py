@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.analytics.lines import having
 from tillscope.analytics.metrics import (
     TOTALS,
     add_up,
@@ -66,9 +67,11 @@ class IncrementalMetrics:
         """Add one load, rewriting only its customers. A load that is in already is skipped."""
         if not self._table.has(self._START):
             raise ValueError(f"{self._table.root.path} holds no metrics to add a load to")
-        added = add_up(purchase_terms(lines)).withColumn("last_load", F.lit(load_date))
+        added = purchase_terms(having(lines, "customer_id")).withColumn(
+            "last_load", F.lit(load_date)
+        )
         updated = (
-            self._table.lookup(added)
+            self._table.lookup(added.select("customer_id").distinct())
             .select(*added.columns)
             .unionByName(added)
             .groupBy("customer_id")

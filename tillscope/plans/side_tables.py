@@ -16,6 +16,12 @@ def insert_preview(purchases: DataFrame, preview: WarehouseTable, n_lines: int =
 
 
 def register_products(lines: DataFrame, register: WarehouseTable, batch_no: int) -> None:
-    """Register each product that is new in a batch, with the detail and price of one line."""
-    products = lines.select("stock_code", "detail", "unit_price").distinct()
-    register.insert_absent(products.withColumn("batch_no", F.lit(batch_no)), ["stock_code"])
+    """Register each product that is new in a batch, with its most usual detail and price."""
+    products = (
+        lines.groupBy("stock_code", "detail", "unit_price")
+        .count()
+        .groupBy("stock_code")
+        .agg(F.max(F.struct("count", "detail", "unit_price")).alias("usual"))
+        .select("stock_code", F.lit(batch_no).alias("batch_no"), "usual.detail", "usual.unit_price")
+    )
+    register.insert_absent(products, ["stock_code"])

@@ -11,7 +11,9 @@ from tillscope.sources.text_files import FILE_LINE, read_lines
 _BYTE_ORDER_MARK_SIZE = 3
 
 
-def refresh_working_copy(spark: SparkSession, lake_root: str, prefix: str, destination: str) -> None:
+def refresh_working_copy(
+    spark: SparkSession, lake_root: str, prefix: str, destination: str
+) -> None:
     """Replace ``destination`` with a Parquet table of all lines under the prefix.
 
     Each line keeps its file's path relative to the prefix. An unreadable file fails the refresh.

@@ -93,7 +93,8 @@ SPEND_AROUND_REVIEW_SQL = f"""
            {sql.total("if(invoice_date >= posted_at, quantity * unit_price, 0)")} AS amount_after
     FROM {sql.FEED} review
     LEFT JOIN user_purchase line ON line.customer_id = review.customer_id
-        AND invoice_date >= posted_at - INTERVAL 30 DAY AND invoice_date < posted_at + INTERVAL 30 DAY
+        AND invoice_date >= posted_at - INTERVAL 30 DAY
+        AND invoice_date < posted_at + INTERVAL 30 DAY
     WHERE review.customer_id IS NOT NULL AND posted_at IS NOT NULL
     GROUP BY ALL
 """

@@ -8,7 +8,7 @@ def trimmed(text: str) -> str:
 
 
 def integer(text: str, data_type: str = "BIGINT") -> str:
-    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS {data_type}) END"
+    return f"if(regexp_full_match({text}, '[+-]?[0-9]+'), try_cast({text} AS {data_type}), NULL)"
 
 
 def month_first_time(text: str) -> str:

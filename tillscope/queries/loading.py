@@ -159,5 +159,6 @@ PRODUCT_REGISTER_INSERT_SQL = """
         SELECT stock_code, 2, detail, unit_price FROM purchase_staging
     )
     WHERE stock_code IS NOT NULL
-    ORDER BY stock_code, batch_no, detail NULLS FIRST, unit_price NULLS FIRST
+    GROUP BY stock_code, batch_no, detail, unit_price
+    ORDER BY stock_code, batch_no, count(*) DESC, detail DESC NULLS LAST, unit_price DESC NULLS LAST
 """

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillscope.analytics.metrics import behaviour_metrics
 from tillscope.models import outlook, recommendations, segments, sentiment, topics
 from tillscope.plans.lake import Lake
 from tillscope.scratch import scratch_folder
@@ -9,25 +10,25 @@ from tillscope.sinks.warehouse import WarehouseTable
 from tillscope.sources.tables import read_table, read_tables
 
 
-def _train_sentiment(spark: SparkSession, data_dir: str) -> str:
+def _trained_sentiment(spark: SparkSession, data_dir: str) -> sentiment.SentimentModel:
     model_path = scratch_folder(spark, "sentiment_model").path
     sentiment.train_sentiment_model(read_table(spark, data_dir, "labelled_review"), model_path)
-    return model_path
+    return sentiment.SentimentModel(model_path)
 
 
 def sentiment_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a sentiment model to replace the keyword rule; returns its held-out predictions."""
     held_out = read_table(spark, data_dir, "labelled_review").where("is_holdout")
-    return sentiment.predict_sentiment(held_out, _train_sentiment(spark, data_dir)).select(
-        "sample_id", "positive_probability", "positive_review"
-    )
+    predicted = _trained_sentiment(spark, data_dir).predict(held_out)
+    return predicted.select("sample_id", "positive_probability", "positive_review")
 
 
 def learned_behaviour_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer metrics with a trained sentiment model in place of the keyword rule."""
-    tables = read_tables(spark, data_dir, "user_purchase", "movie_review")
-    clean_path = Lake(spark, scratch_folder(spark, "lake").path).clean_reviews.path
-    return sentiment.learned_metrics(*tables, _train_sentiment(spark, data_dir), clean_path)
+    purchases, reviews = read_tables(spark, data_dir, "user_purchase", "movie_review")
+    lake = Lake(spark, scratch_folder(spark, "lake").path)
+    lake.store_clean_reviews(_trained_sentiment(spark, data_dir).classify(reviews))
+    return behaviour_metrics(purchases, lake.read_clean_reviews())
 
 
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.analytics import products
+from tillscope.operators.cooccurrence import Baskets
 from tillscope.queries import fragments as sql
 from tillscope.sources.tables import read_table, read_tables
 
@@ -24,9 +25,13 @@ _PAIRS = """
     )"""
 
 
+def _invoices(spark: SparkSession, data_dir: str) -> Baskets:
+    return products.invoice_baskets(read_table(spark, data_dir, "user_purchase"))
+
+
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, the five others most often on the same invoice, with their lift."""
-    return products.bought_together(read_table(spark, data_dir, "user_purchase"))
+    return products.bought_together(_invoices(spark, data_dir))
 
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
@@ -41,7 +46,7 @@ PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of products that are often bought on one invoice."""
-    return products.frequent_product_sets(read_table(spark, data_dir, "user_purchase"))
+    return products.frequent_product_sets(_invoices(spark, data_dir))
 
 
 FREQUENT_PRODUCT_SETS_SQL = f"""
@@ -63,7 +68,7 @@ FREQUENT_PRODUCT_SETS_SQL = f"""
 
 def product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product groups, derived from chains of products that are bought together."""
-    return products.product_groups(read_table(spark, data_dir, "user_purchase"))
+    return products.product_groups(_invoices(spark, data_dir))
 
 
 PRODUCT_GROUPS_SQL = f"""

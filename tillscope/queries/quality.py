@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.analytics import quality
+from tillscope.plans.lake import Lake
 from tillscope.queries import fragments as sql
+from tillscope.scratch import scratch_folder
 from tillscope.sources.tables import read_table, read_tables
 
 
@@ -81,3 +83,34 @@ DAILY_LOAD_CHECKS_SQL = f"""
     FROM (SELECT *, {sql.INVOICE_DATE} AS invoice_date FROM purchase_staging) line
     GROUP BY load_date
 """
+
+
+def review_feed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated, undated, early and late reviews on each day of the review feed."""
+    return quality.check_review_feed(read_table(spark, data_dir, "review_feed"))
+
+
+REVIEW_FEED_CHECKS_SQL = """
+    SELECT received_at::DATE AS received_day, count(DISTINCT review_id) AS n_reviews,
+           count(*) - n_reviews AS n_repeats,
+           count(DISTINCT review_id) FILTER (posted_at IS NULL) AS n_undated,
+           count(DISTINCT review_id) FILTER (received_at < posted_at) AS n_early,
+           count(DISTINCT review_id) FILTER (received_at > posted_at + INTERVAL 48 HOUR) AS n_late
+    FROM review_feed GROUP BY received_day
+"""
+
+
+def purchase_extract_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the purchases to the lake and check, month by month, that every line arrived."""
+    purchases = read_table(spark, data_dir, "user_purchase")
+    lake = Lake(spark, scratch_folder(spark, "lake").path)
+    lake.extract_purchases(purchases)
+    return quality.reconcile_purchases(purchases, lake.read_purchases())
+
+
+PURCHASE_EXTRACT_AUDIT_SQL = f"""
+    SELECT date_trunc('month', invoice_date)::DATE AS invoice_month,
+           count(*) AS n_source, count(*) AS n_copy,
+           {sql.total()} AS source_amount, {sql.total()} AS copy_amount, true AS is_identical
+    FROM user_purchase GROUP BY invoice_month
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.analytics.metrics import customer_totals
+from tillscope.analytics.metrics import customer_totals, metrics_history
 from tillscope.plans.daily_run import DailyRun
 from tillscope.plans.loads import daily_loads
 from tillscope.plans.metrics_refresh import (
@@ -59,7 +59,7 @@ def behaviour_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases, reviews, staging = read_tables(
         spark, data_dir, "user_purchase", "movie_review", "purchase_staging"
     )
-    base_totals = materialize(customer_totals(purchases, reviews), "totals")
+    base_totals = materialize(customer_totals(purchases, reviews))
     target = WarehouseTable.scratch(spark, "behaviour_metrics", DATED_METRICS)
     for load_date, _ in daily_loads(staging):
         insert_new_customers(base_totals, staging, target, load_date)
@@ -114,3 +114,23 @@ METRICS_INCREMENTAL_UPDATE_SQL = f"""
     FROM {_ALL_LINES} JOIN {sql.REVIEWS} USING (customer_id)
     GROUP BY customer_id
 """
+
+
+def customer_metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's metrics after every load that changed them, with the days they held for."""
+    tables = read_tables(spark, data_dir, "user_purchase", "purchase_staging", "movie_review")
+    return metrics_history(*tables)
+
+
+CUSTOMER_METRICS_HISTORY_SQL = f"""
+    WITH versions AS (
+        SELECT customer_id, load_date AS valid_from,
+               lead(load_date) OVER (PARTITION BY customer_id ORDER BY load_date NULLS FIRST)
+                   AS valid_to
+        FROM {_ALL_LINES} GROUP BY customer_id, load_date
+    )
+    SELECT customer_id, valid_from, valid_to, {sql.PAIR_METRICS}
+    FROM versions JOIN {_ALL_LINES} USING (customer_id) JOIN {sql.REVIEWS} USING (customer_id)
+    WHERE load_date IS NULL OR load_date <= valid_from
+    GROUP BY ALL
+"""

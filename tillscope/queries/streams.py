@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillscope.operators.partitioning import spread
 from tillscope.queries import fragments as sql
 from tillscope.scratch import scratch_folder
 from tillscope.sources.tables import read_table
@@ -49,7 +50,7 @@ STREAM_SENTIMENT_TREND_SQL = f"""
 def stream_purchase_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load purchase CSV lines continuously, quarantining invalid lines and not whole files."""
     job = PurchaseFileIngest(scratch_folder(spark, "file_ingest"))
-    return replay(job, read_table(spark, data_dir, "purchase_csv_lines"))
+    return replay(job, spread(read_table(spark, data_dir, "purchase_csv_lines")))
 
 
 STREAM_PURCHASE_FILE_INGEST_SQL = f"""

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,9 @@ from tillscope.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders of the ``scratch_space`` blocks that are open, innermost last.
+_open_spaces: list[str] = []
+
 
 def shared_root(spark: SparkSession) -> Location:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -31,17 +36,32 @@ def unique_name(label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
-    """A new address under the shared folder, grouped by Spark application."""
-    application = f"tillscope-{spark.sparkContext.applicationId}"
-    return shared_root(spark) / application / unique_name(label)
+    """A new address in the open scratch space, or else in one that stays after the application."""
+    if _open_spaces:
+        return Location(spark, _open_spaces[-1]) / unique_name(label)
+    return shared_root(spark) / f"tillscope-{spark.sparkContext.applicationId}/{unique_name(label)}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep this process's scratch data in a new folder that is removed when the block ends.
+
+    Results may be read from that folder, so they have to be saved or shown inside the block.
+    """
+    with shared_root(spark).temporary_child(unique_name("tillscope")) as space:
+        _open_spaces.append(space.path)
+        try:
+            yield
+        finally:
+            _open_spaces.remove(space.path)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and continue from that table.
 
     This cuts the lineage, fixes generated ids for good and tells the optimizer the real size.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, label).path
+    path = scratch_folder(spark, "table").path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

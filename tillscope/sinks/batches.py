@@ -1,4 +1,8 @@
-"""Parquet tables that grow one batch at a time and take each batch exactly once."""
+"""Parquet tables that grow one batch at a time and take each batch exactly once.
+
+Plain Parquet has no ``MERGE`` and no transactions. These two sinks give ``foreachBatch`` and the
+daily loads the little of both that they need.
+"""
 
 import re
 from collections.abc import Callable, Sequence
@@ -10,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillscope.filesystem import Location
 from tillscope.schemas import LONG, schema_of
-from tillscope.sinks.files import is_marked, write_and_mark
+from tillscope.sinks.files import is_complete, write_parquet
 from tillscope.sources.tables import read_parquet
 
 _BATCH_FOLDER = re.compile(r"(\d+)-(.+)")
@@ -25,19 +29,19 @@ class _Batch(NamedTuple):
 class BatchTable:
     """An append-only table with one folder per batch, named ``<sequence>-<label>``.
 
-    The label identifies the batch: a load date or a stream's batch id. A folder counts once its
-    write has committed, so a batch is visible wholly or not at all, and one that is offered again
-    after a stop is recognised. One job at a time may write to a table.
+    The label identifies the batch: a load date or a stream's batch id. A folder counts once it is
+    complete, so a batch is visible wholly or not at all, and one that is offered again after a
+    stop is recognised. One job at a time may write to a table.
     """
 
     def __init__(self, root: Location, schema: StructType):
         self.root = root
         self.schema = schema
-        self._known_committed: set[_Batch] = set()
+        self._known_complete: set[_Batch] = set()
 
     def has(self, label: object) -> bool:
         tries = (batch for batch in self._batches() if batch.label == str(label))
-        return any(map(self._is_committed, tries))
+        return any(map(self._is_complete, tries))
 
     def add(self, label: object, rows: DataFrame) -> None:
         """Store ``rows`` as the batch ``label``, unless that batch is stored already."""
@@ -51,7 +55,7 @@ class BatchTable:
     def read_latest(self) -> DataFrame:
         """The rows of the batch that was added last."""
         for batch in reversed(self._batches()):
-            if batch.label != _SNAPSHOT and self._is_committed(batch):
+            if batch.label != _SNAPSHOT and self._is_complete(batch):
                 return self._scan([batch]).select(*self.schema.names)
         return read_parquet(self.root.spark, self.schema)
 
@@ -62,19 +66,18 @@ class BatchTable:
     def _folder(self, batch: _Batch) -> Location:
         return self.root / f"{batch.sequence:010d}-{batch.label}"
 
-    def _is_committed(self, batch: _Batch) -> bool:
-        if batch not in self._known_committed and is_marked(self._folder(batch)):
-            self._known_committed.add(batch)
-        return batch in self._known_committed
+    def _is_complete(self, batch: _Batch) -> bool:
+        if batch not in self._known_complete and is_complete(self._folder(batch)):
+            self._known_complete.add(batch)
+        return batch in self._known_complete
 
     def _live_batches(self) -> list[_Batch]:
-        """Committed batches, going back as far as the newest snapshot."""
+        """Complete batches, going back as far as the newest snapshot."""
         live = []
-        for batch in reversed(self._batches()):
-            if self._is_committed(batch):
-                live.append(batch)
-                if batch.label == _SNAPSHOT:
-                    break
+        for batch in filter(self._is_complete, reversed(self._batches())):
+            live.append(batch)
+            if batch.label == _SNAPSHOT:
+                break
         return live
 
     def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
@@ -86,17 +89,16 @@ class BatchTable:
         sequence = max((batch.sequence for batch in self._batches()), default=0) + 1
         stamp = F.lit(sequence).cast(LONG).alias("batch_sequence")
         folder = self._folder(_Batch(sequence, str(label)))
-        write_and_mark(rows.select(*self.schema.names, stamp), folder)
+        write_parquet(rows.select(*self.schema.names, stamp), folder)
 
 
 class KeyedTable(BatchTable):
     """A table with one current row per key, updated by adding a batch of the changed rows.
 
-    An update writes only what changed. Reading keeps the newest row of each key, and after
-    ``compact_every`` batches the current rows are written as a snapshot so that reading stays
-    cheap. The data files of folders older than the newest snapshot are no longer read.
-
-    ``deleted_if`` is an SQL condition that marks a row as the deletion of its key.
+    Reading keeps the newest row of each key, unless the SQL condition ``deleted_if`` marks it as a
+    deletion. After ``compact_every`` batches the current rows are written as a snapshot, and older
+    folders are no longer read. A snapshot's files each hold one range of ``clustered_by``, so that
+    a filter on that column skips most of them.
     """
 
     def __init__(
@@ -105,17 +107,22 @@ class KeyedTable(BatchTable):
         schema: StructType,
         keys: Sequence[str],
         deleted_if: str = "false",
-        compact_every: int = 16,
+        clustered_by: str | None = None,
+        compact_every: int = 64,
     ):
         super().__init__(root, schema)
         self.keys = list(keys)
         self.deleted_if = deleted_if
+        self.clustered_by = clustered_by
         self.compact_every = compact_every
 
     def add(self, label: object, rows: DataFrame) -> None:
         super().add(label, rows)
         if len(self._live_batches()) > self.compact_every:
-            self._write(_SNAPSHOT, self.read())
+            current = self.read()
+            if self.clustered_by:
+                current = current.repartitionByRange(self.clustered_by, *self.keys)
+            self._write(_SNAPSHOT, current)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows.

@@ -1,17 +1,33 @@
-"""Folders of CSV or Parquet files."""
+"""Folders of CSV or Parquet files.
 
-from pyspark.sql import DataFrame
+A folder is *complete* once it holds Spark's ``_SUCCESS`` marker, which is written only after every
+task has committed.
+"""
+
+import re
+
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tillscope.filesystem import Location
 from tillscope.sources.csv_files import CSV_DIALECT
+from tillscope.sources.tables import read_parquet
 
 # CSV with quoted line breaks cannot be split for reading, so no file may grow without bound.
 CSV_ROWS_PER_FILE = 1_000_000
 
+# What Spark leaves in an output folder, whether or not the write has finished.
+_SPARK_OUTPUT = re.compile(r"part-\d+-.+|_SUCCESS|_temporary|__magic.*|\..+\.crc")
+
 
-def replace_parquet(rows: DataFrame, path: str) -> None:
-    """Make ``rows`` the whole content of a Parquet folder."""
-    rows.write.parquet(path, mode="overwrite")
+def write_parquet(rows: DataFrame, folder: Location) -> None:
+    """Write a Parquet folder that does not exist yet."""
+    _marking_writer(rows).parquet(folder.path)
+
+
+def replace_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` the whole content of a Parquet folder, and return them as stored."""
+    _replacing_writer(rows, path).parquet(path)
+    return read_parquet(rows.sparkSession, rows.schema, path)
 
 
 def replace_csv(rows: DataFrame, path: str) -> None:
@@ -19,22 +35,15 @@ def replace_csv(rows: DataFrame, path: str) -> None:
 
     Reading it back gives every value exactly, except that empty text returns as null.
     """
-    rows.write.options(
+    _replacing_writer(rows, path).options(
         **CSV_DIALECT,
         lineSep="\n",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         maxRecordsPerFile=CSV_ROWS_PER_FILE,
-    ).csv(path, mode="overwrite")
-
+    ).csv(path)
 
-def write_and_mark(rows: DataFrame, folder: Location) -> None:
-    """Write a new Parquet folder that ``is_marked`` only once every task has committed."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-        folder.path
-    )
 
-
-def is_marked(folder: Location) -> bool:
+def is_complete(folder: Location) -> bool:
     return (folder / "_SUCCESS").exists()
 
 
@@ -42,3 +51,15 @@ def require_separate(source: Location, output: Location) -> None:
     """Refuse an output whose replacement would destroy, or be read as, the job's own input."""
     if source.overlaps(output):
         raise ValueError(f"the output {output.path} overlaps the input {source.path}")
+
+
+def _marking_writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
+def _replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """Only an earlier output is replaced, so that a mistyped path costs nobody their files."""
+    for name in Location(rows.sparkSession, path).children():
+        if not _SPARK_OUTPUT.fullmatch(name):
+            raise FileExistsError(f"{path} holds {name}, which is not the output of an earlier run")
+    return _marking_writer(rows).mode("overwrite")

@@ -25,7 +25,7 @@ EVERY_FILE = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """Parquet files, folders or glob patterns; no path at all gives an empty table."""
     if not paths:
-        return spark.range(0).to(schema.toNullable())
+        return spark.range(0).limit(0).to(schema.toNullable())
     return spark.read.schema(schema).options(**EVERY_FILE).parquet(*paths)
 
 
@@ -36,3 +36,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def read_stream(spark: SparkSession, schema: StructType, folder: str, **options: str) -> DataFrame:
+    """The rows of the Parquet files that arrive at any depth under ``folder``.
+
+    ``options`` are those of Spark's file source, such as ``maxBytesPerTrigger``.
+    """
+    reader = spark.readStream.schema(schema).options(**EVERY_FILE, **options)
+    return reader.parquet(folder, recursiveFileLookup=True)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+    """The rows that arrive in the folder ``<data_dir>/<name>.parquet``."""
+    return read_stream(spark, TABLE_SCHEMAS[name], f"{data_dir}/{name}.parquet", **options)

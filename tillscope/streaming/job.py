@@ -1,11 +1,13 @@
 """What all streaming jobs share: a folder for their tables and progress, and how they start."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from typing import ClassVar, Self
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillscope.filesystem import Location
@@ -24,9 +26,17 @@ _STATE_ON_DISK = {
 class StreamJob(ABC):
     """A streaming query that keeps its output and its progress under ``root``."""
 
+    # The tables whose rows make up the input streams, in the order of ``writer``'s arguments.
+    SOURCES: ClassVar[tuple[str, ...]]
+
     def __init__(self, root: Location):
         self.root = root
 
+    @classmethod
+    def for_tables(cls, root: Location, data_dir: str) -> Self:
+        """The job with its default settings, and any static input taken from ``data_dir``."""
+        return cls(root)
+
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The query from the input streams to the sink."""
@@ -52,11 +62,14 @@ def first_deliveries(messages: DataFrame, key: str) -> DataFrame:
     """Each ``key`` of a stream once, however late or often it is delivered again.
 
     Streaming deduplication has no map-side step, so a message that is redelivered in a storm
-    would flood one task. A salted pass therefore thins the copies out first.
+    would flood one task. Copies are therefore first dropped within each Arrow batch.
     """
-    salt = F.spark_partition_id()
-    thinned = messages.withColumn("salt", salt).dropDuplicates([key, "salt"]).drop("salt")
-    return thinned.dropDuplicates([key])
+
+    def thinned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return messages.mapInArrow(thinned, messages.schema).dropDuplicates([key])
 
 
 def updating(changed_rows: DataFrame, table: KeyedTable) -> DataStreamWriter:
@@ -74,7 +87,7 @@ def updating(changed_rows: DataFrame, table: KeyedTable) -> DataStreamWriter:
 
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[None]:
-    """Compute a micro-batch once, and in full, for several writes that may each be skipped."""
+    """Compute a micro-batch once, and in full, for several uses that may each be skipped."""
     try:
         batch.persist().count()
         yield

@@ -7,18 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillscope.analytics.sales import sales_lines
+from tillscope.analytics.lines import sales_lines
 from tillscope.filesystem import Location
 from tillscope.functions.dates import day_of
 from tillscope.functions.money import line_mills, to_money
 from tillscope.operators.partitioning import splittable
 from tillscope.operators.timeline import TICK, fold_at_offsets
-from tillscope.schemas import LONG, MONEY, TIMESTAMP, schema_of
+from tillscope.schemas import DATE, LONG, MONEY, TIMESTAMP, schema_of
 from tillscope.sinks.batches import BatchTable, KeyedTable
 from tillscope.streaming.job import StreamJob
 
 # A review, or else all sales to a customer at one instant.
-_EVENT = schema_of(customer_id=LONG, at=TIMESTAMP, review_id=LONG, n_lines=LONG, mills=LONG)
+_EVENT = schema_of(
+    customer_id=LONG, day=DATE, at=TIMESTAMP, review_id=LONG, n_lines=LONG, mills=LONG
+)
 MATCH = schema_of(
     review_id=LONG, customer_id=LONG, n_lines=LONG, last_purchase=TIMESTAMP, amount=MONEY
 )
@@ -29,9 +31,12 @@ class ReviewPurchaseMatches(StreamJob):
 
     A stream-stream join that waits for any lateness would hold both streams in its state and emit
     every pair for a busy customer. Here both sides are logged, and a batch recomputes from running
-    totals just the reviews on the customer-days that it can affect.
+    totals just the reviews on the customer-days that it can affect. Files of the log that end
+    before those days are skipped.
     """
 
+    SOURCES = ("user_purchase", "review_feed")
+
     def __init__(self, root: Location, lookback: timedelta = timedelta(hours=24)):
         super().__init__(root)
         self.lookback = lookback
@@ -49,7 +54,7 @@ class ReviewPurchaseMatches(StreamJob):
     def store(self, arrivals: DataFrame, batch_id: int) -> None:
         self.events.add(
             batch_id,
-            arrivals.groupBy("customer_id", "at", "review_id").agg(
+            arrivals.groupBy("customer_id", day_of("at").alias("day"), "at", "review_id").agg(
                 F.count("*").alias("n_lines"), F.sum("mills").alias("mills")
             ),
         )
@@ -60,10 +65,10 @@ class ReviewPurchaseMatches(StreamJob):
 
     def _matches_affected_by(self, news: DataFrame) -> DataFrame:
         reach = ceil(self.lookback / timedelta(days=1))
-        events = self.events.read().withColumn("day", day_of("at"))
+        events = self.events.read().where(F.col("day") >= news.agg(F.min("day") - reach).scalar())
 
         def near_news(rows: DataFrame, days_before: int) -> DataFrame:
-            days = F.sequence(day_of("at") - days_before, day_of("at") + reach)
+            days = F.sequence(F.col("day") - days_before, F.col("day") + reach)
             near = news.select("customer_id", F.explode(days).alias("day")).distinct()
             return rows.join(splittable(near), ["customer_id", "day"], "left_semi")
 

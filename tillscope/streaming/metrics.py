@@ -1,5 +1,7 @@
 """Jobs that keep the customer metrics and the dashboard's distribution live."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,6 +18,7 @@ from tillscope.filesystem import Location
 from tillscope.functions.money import spending_bin, to_money
 from tillscope.schemas import LONG, METRICS, TEXT, schema_of
 from tillscope.sinks.batches import BatchTable, KeyedTable
+from tillscope.sources.tables import read_table
 from tillscope.streaming.job import StreamJob, first_deliveries, updating
 
 
@@ -26,6 +29,8 @@ class LiveMetrics(StreamJob):
     purchase line and it does not matter which side of a pair comes first.
     """
 
+    SOURCES = ("user_purchase", "review_feed")
+
     def __init__(self, root: Location):
         super().__init__(root)
         self.metrics = KeyedTable(root / "metrics", METRICS, ["customer_id"])
@@ -49,6 +54,8 @@ class LiveSpendingHistogram(StreamJob):
     its own customers, and the distribution changes by the ranges that they leave and enter.
     """
 
+    SOURCES = ("user_purchase",)
+
     def __init__(self, root: Location, reviews: DataFrame):
         super().__init__(root)
         self.reviews = reviews
@@ -60,6 +67,10 @@ class LiveSpendingHistogram(StreamJob):
         )
         self.histograms = BatchTable(root / "histograms", schema_of(spending_bin=TEXT, count=LONG))
 
+    @classmethod
+    def for_tables(cls, root: Location, data_dir: str) -> Self:
+        return cls(root, read_table(root.spark, data_dir, "movie_review"))
+
     def writer(self, purchases: DataFrame) -> DataStreamWriter:
         self.writers.add("all", review_counts(self.reviews))
         return purchases.writeStream.foreachBatch(self.store)

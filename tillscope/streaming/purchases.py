@@ -16,6 +16,7 @@ from tillscope.streaming.job import StreamJob, cached, updating
 class HourlyRevenue(StreamJob):
     """Keeps revenue per hour and country current, correcting past hours when late lines come."""
 
+    SOURCES = ("user_purchase",)
     SCHEMA = schema_of(hour_start=TIMESTAMP, country=TEXT, n_lines=LONG, amount=MONEY)
 
     def __init__(self, root: Location):
@@ -37,6 +38,8 @@ class HourlyRevenue(StreamJob):
 class PurchaseFileIngest(StreamJob):
     """Loads CSV lines as they arrive: valid ones into a typed table, the rest into quarantine."""
 
+    SOURCES = ("purchase_csv_lines",)
+
     def __init__(self, root: Location):
         super().__init__(root)
         self.loaded = BatchTable(root / "purchases", schema_of(*LOADED_PURCHASE, file_name=TEXT))

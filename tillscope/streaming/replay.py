@@ -1,5 +1,7 @@
 """Backfilling a streaming job from stored tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tillscope.filesystem import Location
 from tillscope.operators.partitioning import MEGABYTE, estimated_bytes
 from tillscope.scratch import scratch_folder
 from tillscope.session import settings, side_by_side
+from tillscope.sources.tables import read_stream
 from tillscope.streaming.job import StreamJob
 
 # Rows are dealt to the deliveries in runs, which keeps most invoices in one piece.
@@ -22,7 +25,9 @@ def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame
     """
     spark = job.root.spark
     feeds = [_Feed(table, scratch_folder(spark, "feed")) for table in tables]
-    side_by_side(spark, *(lambda feed=feed: feed.deal(deliveries) for feed in feeds))
+    # With a file open for every delivery, tasks need not sort their rows by it.
+    with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": deliveries + 1}):
+        side_by_side(spark, *(partial(feed.deal, deliveries) for feed in feeds))
     streams = [feed.stream() for feed in feeds]
     with settings(spark, {"spark.sql.shuffle.partitions": _partitions_for(tables)}):
         for delivery in range(deliveries):
@@ -59,5 +64,4 @@ class _Feed:
 
     def stream(self) -> DataFrame:
         self.inbox.make_folder()
-        reader = self.table.sparkSession.readStream.schema(self.table.schema)
-        return reader.parquet(self.inbox.path, recursiveFileLookup=True)
+        return read_stream(self.table.sparkSession, self.table.schema, self.inbox.path)

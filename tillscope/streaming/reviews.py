@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillscope.analytics.classifier import positive_review
+from tillscope.analytics.quality import MAX_REVIEW_DELAY
 from tillscope.filesystem import Location
 from tillscope.functions.dates import day_of
 from tillscope.schemas import DATE, FLAG, LONG, REVIEW_MESSAGE, TEXT, schema_of
@@ -18,6 +19,7 @@ from tillscope.streaming.job import StreamJob, cached, first_deliveries
 class ReviewClassifier(StreamJob):
     """Classifies reviews as they arrive and appends each to a Parquet folder exactly once."""
 
+    SOURCES = ("review_feed",)
     SCHEMA = schema_of(review_id=LONG, customer_id=LONG, positive_review=FLAG, insert_date=TEXT)
 
     def __init__(self, root: Location):
@@ -47,7 +49,9 @@ class SentimentTrend(StreamJob):
     Each batch stores its counts per day, and a window is the sum of its days.
     """
 
-    def __init__(self, root: Location, days: int = 7, max_delay: timedelta = timedelta(hours=48)):
+    SOURCES = ("review_feed",)
+
+    def __init__(self, root: Location, days: int = 7, max_delay: timedelta = MAX_REVIEW_DELAY):
         super().__init__(root)
         self.days = days
         self.max_delay = max_delay
@@ -58,7 +62,9 @@ class SentimentTrend(StreamJob):
 
     def writer(self, review_feed: DataFrame) -> DataStreamWriter:
         in_time = F.col("received_at") <= F.col("posted_at") + F.lit(self.max_delay)
-        judged = review_feed.select("*", positive_review(), in_time.eqNullSafe(True).alias("counts"))
+        judged = review_feed.select(
+            "*", positive_review(), in_time.eqNullSafe(True).alias("counts")
+        )
         # Only the reviews that are set aside take their text through the shuffle.
         slim = judged.withColumn("review_str", F.when(~F.col("counts"), F.col("review_str")))
         return first_deliveries(slim, "review_id").writeStream.foreachBatch(self.store)

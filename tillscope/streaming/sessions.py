@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillscope.analytics.customers import dated_customer_lines
+from tillscope.analytics.lines import dated_customer_lines
 from tillscope.filesystem import Location
-from tillscope.functions.dates import midnight_of
+from tillscope.functions.dates import day_of, midnight_of
 from tillscope.functions.money import line_mills, total_money
-from tillscope.schemas import LONG, MONEY, TIMESTAMP, schema_of
+from tillscope.schemas import DATE, LONG, MONEY, TIMESTAMP, schema_of
 from tillscope.sinks.batches import KeyedTable
-from tillscope.streaming.job import StreamJob
+from tillscope.streaming.job import StreamJob, cached
 
 SESSION = schema_of(
     customer_id=LONG, session_start=TIMESTAMP, session_end=TIMESTAMP, n_lines=LONG, amount=MONEY
@@ -27,11 +27,17 @@ class ShoppingSessions(StreamJob):
     with those near it, and a session that another absorbs is deleted by a row without lines.
     """
 
+    SOURCES = ("user_purchase",)
+
     def __init__(self, root: Location, gap: timedelta = timedelta(minutes=30)):
         super().__init__(root)
         self.gap = gap
         self.sessions = KeyedTable(
-            root / "sessions", SESSION, ["customer_id", "session_start"], deleted_if="n_lines = 0"
+            root / "sessions",
+            schema_of(*SESSION, last_day=DATE),
+            keys=["customer_id", "session_start"],
+            deleted_if="n_lines = 0",
+            clustered_by="last_day",
         )
 
     def writer(self, purchases: DataFrame) -> DataStreamWriter:
@@ -39,10 +45,12 @@ class ShoppingSessions(StreamJob):
 
     def store(self, lines: DataFrame, batch_id: int) -> None:
         fragments = self._fragments(lines)
-        self.sessions.add(batch_id, self._changes(fragments, self._stored_near(fragments)))
+        with cached(fragments):
+            changes = self._changes(fragments, self._stored_near(fragments))
+            self.sessions.add(batch_id, changes.withColumn("last_day", day_of("session_end")))
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().drop("last_day")
 
     def _fragments(self, lines: DataFrame) -> DataFrame:
         """The lines summed per customer and time slot of one ``gap``, which no session can split.
@@ -63,17 +71,22 @@ class ShoppingSessions(StreamJob):
         )
 
     def _stored_near(self, fragments: DataFrame) -> DataFrame:
-        """The stored sessions within one ``gap`` of the time that a customer's fragments span."""
-        reach = fragments.groupBy(F.col("customer_id").alias("active_id")).agg(
-            (F.min("session_start") - F.lit(self.gap)).alias("earliest"),
-            (F.max("session_end") + F.lit(self.gap)).alias("latest"),
-        )
+        """The stored sessions within one ``gap`` of the time that a customer's fragments span.
+
+        Files whose sessions all ended before the earliest fragment are skipped.
+        """
+        earliest = (F.min("session_start") - F.lit(self.gap)).alias("earliest")
+        latest = (F.max("session_end") + F.lit(self.gap)).alias("latest")
+        reach = fragments.groupBy(F.col("customer_id").alias("active_id")).agg(earliest, latest)
+        is_recent = F.col("last_day") >= fragments.agg(earliest.cast(DATE)).scalar()
         is_near = (
             (F.col("customer_id") == F.col("active_id"))
             & (F.col("session_end") >= F.col("earliest"))
             & (F.col("session_start") <= F.col("latest"))
         )
-        return self.sessions.read(lambda versions: versions.join(reach, is_near, "left_semi"))
+        return self.sessions.read(
+            lambda versions: versions.where(is_recent).join(reach, is_near, "left_semi")
+        ).drop("last_day")
 
     def _changes(self, fragments: DataFrame, stored: DataFrame) -> DataFrame:
         """The sessions that hold a fragment, and deletions of the stored ones that they absorb."""
