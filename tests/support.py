@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +18,9 @@ from tillscope.sources.tables import TABLE_SCHEMAS
 
 Rows = Iterable[Sequence | Mapping]
 
+# What a job raises that reads ``crashing`` rows.
+Crash = SparkRuntimeException
+
 
 def purchase(
     customer_id: int | None = 1,
@@ -63,6 +67,16 @@ def write_tables(data_dir: Path, **tables: Rows) -> str:
     return str(data_dir)
 
 
+def crashing(rows: DataFrame) -> DataFrame:
+    """The rows, followed by tasks that fail."""
+    return rows.union(rows.repartition(1).where("assert_true(spark_partition_id() < 0) IS NULL"))
+
+
+def files_under(folder: Path) -> set[Path]:
+    """The data files at any depth. Spark gives those of every write new names."""
+    return {file.relative_to(folder) for file in folder.rglob("part-*")}
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in the order in which they come."""
     columns = (result.toArrow() if isinstance(result, DataFrame) else result).columns

@@ -1,4 +1,6 @@
-"""Every ready-made query that SQL can state gives what that SQL gives."""
+"""Every ready-made query on sample, awkward and empty tables, against its SQL if it has any."""
+
+from math import isfinite
 
 import pytest
 
@@ -7,6 +9,8 @@ from tests.support import assert_matches_sql, write_tables
 from tillscope.queries.catalog import QUERIES
 
 STATED = [name for name, query in QUERIES.items() if query.sql]
+OPEN_ENDED = [name for name, query in QUERIES.items() if not query.sql]
+MAY_BE_NULL = {"amount_spent", "invoice_number", "invoice_date"}
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -21,3 +25,11 @@ def data_dir(request, tmp_path_factory) -> str:
 def test_query_agrees_with_its_sql(spark, data_dir, name):
     query = QUERIES[name]
     assert_matches_sql(query.run(spark, data_dir), query.sql, data_dir)
+
+
+@pytest.mark.parametrize("name", OPEN_ENDED)
+@pytest.mark.parametrize("data_dir", ["awkward", "empty"], indirect=True)
+def test_query_without_sql_copes_with_any_tables(spark, data_dir, name):
+    for row in QUERIES[name].run(spark, data_dir).toArrow().to_pylist():
+        assert all(isfinite(value) for value in row.values() if isinstance(value, float))
+        assert {column for column, value in row.items() if value is None} <= MAY_BE_NULL

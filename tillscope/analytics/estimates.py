@@ -119,9 +119,11 @@ def frequent_terms(
     sketch = F.call_function("approx_top_k_accumulate", "term", tracked)
     merged = F.call_function("approx_top_k_combine", "sketch", tracked)
     leaders = F.call_function("approx_top_k_estimate", "sketch", most_that_qualify)
+    # Spark fails to merge no sketches at all; grouped by a constant, it has no group to merge.
     return (
         terms.groupBy(_merge_group())
         .agg(sketch.alias("sketch"), F.count("*").alias("n_terms"))
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("n_terms").alias("n_terms"))
         .select("n_terms", F.inline(leaders))
         .where(F.col("count") >= F.col("n_terms") * min_share)

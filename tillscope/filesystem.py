@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -36,8 +37,9 @@ class Location:
 
     def overlaps(self, other: Location) -> bool:
         """Whether the two addresses are equal or one lies inside the other."""
-        mine, theirs = f"{self.uri()}/", f"{other.uri()}/"
-        return mine.startswith(theirs) or theirs.startswith(mine)
+        mine, theirs = urlsplit(f"{self.uri()}/"), urlsplit(f"{other.uri()}/")
+        nested = mine.path.startswith(theirs.path) or theirs.path.startswith(mine.path)
+        return nested and (mine.scheme, mine.hostname) == (theirs.scheme, theirs.hostname)
 
     def children(self) -> list[str]:
         """Sorted names directly inside this folder; none if it does not exist."""

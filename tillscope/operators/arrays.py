@@ -36,14 +36,10 @@ def lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_value_length(lists).to_numpy().astype(np.int64)
 
 
-def numbered(values: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
-    """Each value's place among the sorted distinct values, and those values."""
-    distinct = values.unique().sort()
-    return places(values, distinct), distinct
-
-
-def places(values: pa.ChunkedArray, among: pa.Array) -> np.ndarray:
-    return pc.index_in(values, among).to_numpy().astype(np.int64)
+def numbered(*columns: pa.ChunkedArray) -> tuple[pa.Array, *tuple[np.ndarray, ...]]:
+    """The sorted distinct values of all columns, then each column as places among them."""
+    distinct = pa.chunked_array([column.unique() for column in columns]).unique().sort()
+    return distinct, *(pc.index_in(c, distinct).to_numpy().astype(np.int64) for c in columns)
 
 
 def run_starts(numbers: np.ndarray) -> np.ndarray:

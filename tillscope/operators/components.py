@@ -60,12 +60,12 @@ def _merge_targets(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFra
 
 def _lowest_reachable(edges: pa.Table) -> pa.RecordBatch:
     """For each node, the one with the lowest hash that these edges connect it to."""
-    ends, nodes = numbered(pa.chunked_array([*edges["src"].chunks, *edges["dst"].chunks]))
+    nodes, src, dst = numbered(edges["src"], edges["dst"])
     hashes = np.empty(len(nodes), np.int64)
-    hashes[ends] = np.concatenate([edges["src_hash"], edges["dst_hash"]])
+    hashes[src], hashes[dst] = edges["src_hash"], edges["dst_hash"]
     by_hash = np.argsort(hashes)
-    nodes, hashes = nodes.take(by_hash), hashes[by_hash]
-    src, dst = np.argsort(by_hash)[ends].reshape(2, -1)
+    place = np.argsort(by_hash)
+    nodes, hashes, src, dst = nodes.take(by_hash), hashes[by_hash], place[src], place[dst]
 
     lowest = np.arange(len(nodes))
     while (src != dst).any():

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.operators.arrays import lengths, numbered, places, portions, ship_with_tasks
+from tillscope.operators.arrays import lengths, numbered, portions, ship_with_tasks
 from tillscope.operators.partitioning import splittable
 from tillscope.operators.vectors import ENTRIES_IN_MEMORY, Cells, sum_vectors
 from tillscope.scratch import materialize
@@ -64,7 +64,7 @@ class Baskets:
         n_long, long = long_baskets.count(), None
         if n_long:
             long = materialize(entries.join(long_baskets, "basket", "left_semi").distinct())
-            entries = entries.join(long_baskets, "basket", "left_anti")
+            entries = splittable(entries.join(long_baskets, "basket", "left_anti"))
         members = F.sort_array(F.collect_set("item_id")).alias("members")
         short = materialize(entries.groupBy("basket").agg(members).drop("basket"))
 
@@ -201,8 +201,7 @@ def _block_areas(blocks: pa.RecordBatch) -> np.ndarray:
 
 def _companion_counts(blocks: pa.Table) -> Cells:
     """For each anchor, in how many blocks it meets each member that sorts before it."""
-    member, items = numbered(pc.list_flatten(blocks["members"]))
-    anchor = places(pc.list_flatten(blocks["anchors"]), items)
+    items, anchor, member = numbered(*map(pc.list_flatten, (blocks["anchors"], blocks["members"])))
     # Shifted by their block, the members form one sorted array in which every anchor's
     # companions are a slice.
     shift = np.arange(len(blocks)) * len(items)

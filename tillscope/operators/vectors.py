@@ -94,8 +94,8 @@ def _finished_sums(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[Ce
 
 
 def _summed(vectors: pa.Table) -> Cells:
-    key_no, keys = numbered(vectors["key"])
-    item_no, items = numbered(pc.list_flatten(vectors["items"]))
+    keys, key_no = numbered(vectors["key"])
+    items, item_no = numbered(pc.list_flatten(vectors["items"]))
     cell = np.repeat(key_no, lengths(vectors["items"])) * len(items) + item_no
     order = np.argsort(cell, kind="stable")
     starts = run_starts(cell[order])

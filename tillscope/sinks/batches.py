@@ -139,7 +139,7 @@ class KeyedTable(BatchTable):
             versions = versions.groupBy(*self.keys).agg(
                 *(F.max_by(name, "batch_sequence").alias(name) for name in values)
             )
-        return versions.where(~F.expr(self.deleted_if)).select(*self.schema.names)
+        return versions.where(f"({self.deleted_if}) IS NOT TRUE").select(*self.schema.names)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``wanted``."""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,14 +18,17 @@ _DEFAULT_OPTIONS = {
     "preferTimestampNTZ": "true",
 }
 
+_Bound = int | date | None
+
 
 @dataclass(frozen=True)
 class JdbcTable:
     """A table behind the caller's JDBC connection.
 
     ``options`` are those of Spark's JDBC source: ``url``, ``user``, ``password`` and so on. The
-    table is read over ``numPartitions`` ranges of ``partitionColumn``, which should be indexed.
-    Its bounds are looked up, and rows where it is null come with the first range.
+    table is read over ``numPartitions`` ranges of ``partitionColumn``: an integer, date or
+    timestamp, preferably indexed. Its bounds are looked up, and rows where it is null come with
+    the first range.
     """
 
     table: str
@@ -41,9 +46,24 @@ class JdbcTable:
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows. Later projections and filters are pushed into the database."""
         options = {**_DEFAULT_OPTIONS, **self.options}
-        column = options.pop("partitionColumn")
-        bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self.table}"
-        lowest, highest = spark.read.load(format="jdbc", query=bounds, **options).first()
-        if lowest is not None:
-            options.update(partitionColumn=column, lowerBound=str(lowest), upperBound=str(highest))
-        return spark.read.load(format="jdbc", dbtable=self.table, **options)
+        url, column = options.pop("url"), options.pop("partitionColumn")
+        bounds = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self.table}) b"
+        lowest, highest = spark.read.jdbc(url, bounds, properties=options).first()
+        ranges = _range_conditions(column, lowest, highest, int(options["numPartitions"]))
+        return spark.read.jdbc(url, self.table, predicates=ranges, properties=options)
+
+
+def _range_conditions(column: str, lowest: _Bound, highest: _Bound, n_ranges: int) -> list[str]:
+    """SQL conditions of which every row meets exactly one.
+
+    Spark can make these itself, but not for a timestamp without a zone.
+    """
+    if lowest == highest or n_ranges == 1:
+        return ["1 = 1"]
+    cuts = sorted({lowest + (highest - lowest) * n // n_ranges for n in range(1, n_ranges)})
+    literals = [f"'{cut}'" if isinstance(cut, date) else str(cut) for cut in cuts]
+    return [
+        f"{column} < {literals[0]} OR {column} IS NULL",
+        *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(literals)),
+        f"{column} >= {literals[-1]}",
+    ]

@@ -1,4 +1,4 @@
-"""Backfilling a streaming job from stored tables."""
+"""Running a streaming job over stored tables, to see what it would have made of them live."""
 
 from functools import partial
 
