@@ -77,6 +77,13 @@ def test_the_daily_job_and_its_dashboard(spark, run, name):
     assert stored == run(f"dashboard-run {SOURCES} --reviews @/reviews.csv --export @/out --resume")
 
 
+def test_reporting_on_an_export_that_was_written_from_doubles(run, tmp_path):
+    header = "customer_id,amount_spent,num_positive_reviews,num_reviews"
+    (tmp_path / "old.csv").write_text(f"{header}\n1,19999.999999999996,1,2\n2,-1e3,1,2\n")
+    printed = run("report-export --input @/old.csv")
+    assert "20000-29999" in printed and "9500.0" in printed
+
+
 def test_a_trained_model_takes_the_keywords_place(spark, run, name):
     run("train-sentiment --data-dir @ --new-model @/model")
     run(f"dashboard-run {SOURCES} --reviews @/reviews.csv --export @/out --sentiment-model @/model")

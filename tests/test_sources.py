@@ -1,5 +1,6 @@
 """Reading CSV files, text files, Parquet patterns and a relational table."""
 
+import csv
 import gzip
 from datetime import datetime
 from decimal import Decimal
@@ -7,6 +8,7 @@ from random import Random
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from tests.awkward_shop import TEXTS
 from tests.support import assert_rows, purchase, rows_of, table
@@ -21,17 +23,36 @@ from tillscope.sources.text_files import read_numbered_lines
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_review_files_keep_every_record(spark, tmp_path, ending):
+@pytest.mark.parametrize("max_unsplit_bytes", [20, 1000])
+def test_review_files_keep_every_record(spark, tmp_path, ending, max_unsplit_bytes):
     records = ["cid,review_str", ' 01,"a ""b"",\nc\\"', "", "2", "3,x,extra", ",", '"",""']
     (tmp_path / "deep").mkdir()
     (tmp_path / "deep" / "a.csv").write_bytes(ending.join(records).encode())
     (tmp_path / "b.csv").write_text("cid,review_str\n")
     assert_rows(
-        read_review_files(spark, str(tmp_path)),
+        read_review_files(spark, str(tmp_path), max_unsplit_bytes),
         [(" 01", 'a "b",\nc\\'), ("2", None), ("3", "x"), (None, None), (None, None)],
     )
 
 
+def test_a_large_file_is_split_even_inside_quotes(spark, tmp_path):
+    random = Random(12)
+    texts = [*TEXTS, "spans\nseveral \"splits\"\n" * 50, "\n" * 700, "x" * 700]
+    rows = [(str(number), random.choice(texts)) for number in range(300)]
+    for name, records in (("large.csv", rows[2:]), ("small.csv", rows[:2])):
+        with (tmp_path / name).open("w", newline="", encoding="utf-8") as file:
+            csv.writer(file).writerows([REVIEW.names, *records])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 300}):
+        found = read_review_files(spark, str(tmp_path), max_unsplit_bytes=5000)
+        assert_rows(found, [(cid, text or None) for cid, text in rows])
+
+
+def test_a_stray_quote_in_a_split_file_fails(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('cid,review_str\n1,a 5" mug\n2,good\n')
+    with pytest.raises(SparkRuntimeException, match="broken quoting in .*a.csv"):
+        read_review_files(spark, str(tmp_path), max_unsplit_bytes=0).collect()
+
+
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     # Deliberately corrupted text, made up for the test.
     random, alphabet = Random(7), '"""\\,,\n\r \t#a\x00\x1f\x85\u2028\ufeff🎬'

@@ -27,7 +27,7 @@ from tillscope.queries.catalog import QUERIES
 from tillscope.scratch import materialize
 from tillscope.sinks.files import require_separate
 from tillscope.sinks.warehouse import WarehouseTable
-from tillscope.sources.csv_files import read_review_files, sniff_csv
+from tillscope.sources.csv_files import read_metrics_export, read_review_files, sniff_csv
 from tillscope.sources.jdbc import JdbcTable
 from tillscope.sources.tables import read_parquet, read_table, read_tables, stream_table
 from tillscope.sources.text_files import read_numbered_lines
@@ -145,6 +145,12 @@ def show_dashboard(spark: SparkSession, table: str, table_root: str) -> DataFram
     return dashboard(WarehouseTable.open(spark, table, table_root, schemas.METRICS).read())
 
 
+@command
+def report_export(spark: SparkSession, input_: str) -> DataFrame:
+    """Print the spending distribution and average of metrics that were exported as CSV."""
+    return dashboard(read_metrics_export(spark, input_))
+
+
 @command
 def upsert_metrics(spark: SparkSession, lake: str, table: str, table_root: str) -> DataFrame:
     """Merge the metrics of what the lake holds into the warehouse table."""

@@ -1,5 +1,7 @@
 """What reviews are about: latent Dirichlet allocation over their subject words."""
 
+import numpy as np
+from numpy.linalg import norm
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -7,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.analytics.classifier import positive_review
+from tillscope.functions.evaluation import computed_once
 from tillscope.operators.partitioning import spread
 from tillscope.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 from tillscope.scratch import materialize
@@ -23,6 +26,8 @@ _MIN_BURSTINESS = 2.5
 _MIN_REPEATS = 3
 _MINI_BATCHES = 20
 _MIN_BATCH_REVIEWS = 2_000
+_MIN_TOPIC_SHARE = 0.01
+_SAME_SUBJECT_COSINE = 0.6
 
 
 def discover_topics(
@@ -30,7 +35,7 @@ def discover_topics(
 ) -> DataFrame:
     """Each topic's leading terms, the reviews that are mainly about it and their positive share.
 
-    Reviews without any subject word belong to no topic, and a topic without reviews is left out.
+    There are at most ``n_topics``. Reviews without any subject word belong to none.
     """
     words = F.sort_array(F.regexp_extract_all(F.lower("review_str"), F.lit(_WORD), 0))
     texts = materialize(
@@ -53,25 +58,47 @@ def discover_topics(
         learningOffset=1.0,
         seed=seed,
     ).fit(documents)
+    subject_of_topic, word_counts = _merge_lookalikes(model.topicsMatrix().toArray().T)
     top_terms = [
-        " ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(model.describeTopics(n_terms).collect())
+        " ".join(vocabulary[index] for index in np.argsort(-counts)[:n_terms])
+        for counts in word_counts
     ]
-    main_topic = F.array_position("shares", F.nullifzero(F.array_max("shares"))) - 1
+    main_topic = F.array_position("shares", F.array_max("shares")) - 1
     return (
         model.transform(documents)
-        .withColumn("shares", F.explode(F.array(vector_to_array(F.col("topicDistribution")))))
-        .groupBy(main_topic.cast(INT).alias("topic_id"))
+        .withColumn("shares", computed_once(vector_to_array(F.col("topicDistribution"))))
+        .where(F.array_max("shares") > 0)
+        .groupBy(F.lit(subject_of_topic)[main_topic].alias("topic_id"))
         .agg(
             F.count("*").alias("n_reviews"),
             F.avg(F.col("positive_review").cast(INT)).alias("positive_share"),
         )
-        .where(F.col("topic_id").isNotNull())
         .withColumn("top_terms", F.lit(top_terms)[F.col("topic_id")])
         .select(*TOPIC.names)
     )
 
 
+def _merge_lookalikes(word_counts: np.ndarray) -> tuple[list[int], list[np.ndarray]]:
+    """The subject of each topic, numbered from the largest, and each subject's word counts.
+
+    With more topics than subjects, the model splits a subject or leaves a topic nearly empty.
+    Either kind joins the larger subject whose words are most like its own.
+    """
+    sizes = word_counts.sum(axis=1)
+    subject_of_topic, subjects = [0] * len(sizes), []
+    for topic in np.argsort(-sizes):
+        counts = word_counts[topic]
+        likeness = [counts @ other / (norm(counts) * norm(other)) for other in subjects]
+        is_tiny = sizes[topic] < _MIN_TOPIC_SHARE * sizes.sum()
+        if subjects and (is_tiny or max(likeness) >= _SAME_SUBJECT_COSINE):
+            subject_of_topic[topic] = int(np.argmax(likeness))
+            subjects[subject_of_topic[topic]] += counts
+        else:
+            subject_of_topic[topic] = len(subjects)
+            subjects.append(counts.copy())
+    return subject_of_topic, subjects
+
+
 def _subject_words(
     texts: DataFrame, n_texts: int, stop_words: DataFrame, at_least: int
 ) -> list[str]:

@@ -34,12 +34,14 @@ class PurchaseHistory:
         self.root = root
 
     def import_history(self, purchases: DataFrame) -> None:
-        """Store the lines from before the first daily load."""
-        self._write(purchases, _HISTORY)
+        """Store the lines from before the first daily load, without shuffling them."""
+        self._write(_with_month(purchases), _HISTORY)
 
     def append_load(self, load_date: date, lines: DataFrame) -> None:
         """Store the lines of one load, whose dates are still text."""
-        self._write(with_invoice_date(lines), load_date.isoformat())
+        # Rebalancing gives the few late lines of a month one file and splits the current month.
+        by_month = _with_month(with_invoice_date(lines)).hint("rebalance", "invoice_month")
+        self._write(by_month, load_date.isoformat())
 
     def read(self) -> DataFrame:
         """All lines; a filter on ``invoice_month`` skips the other months' files."""
@@ -58,11 +60,12 @@ class PurchaseHistory:
         )
 
     def _write(self, lines: DataFrame, load: str) -> None:
-        # Rebalancing gives a small month one file and splits a large one over many tasks.
         (
-            lines.select(*PURCHASE.names)
-            .withColumns({"invoice_month": month_of("invoice_date"), "load": F.lit(load)})
-            .hint("rebalance", "invoice_month")
+            lines.withColumn("load", F.lit(load))
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.root.path, mode="overwrite", partitionBy=["invoice_month", "load"])
         )
+
+
+def _with_month(lines: DataFrame) -> DataFrame:
+    return lines.select(*PURCHASE.names, month_of("invoice_date").alias("invoice_month"))

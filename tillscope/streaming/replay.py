@@ -15,6 +15,7 @@ from tillscope.streaming.job import StreamJob
 # Rows are dealt to the deliveries in runs, which keeps most invoices in one piece.
 _RUN_LENGTH = 64
 _INPUT_PER_PARTITION = 128 * MEGABYTE
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame:
@@ -29,7 +30,7 @@ def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame
     with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": deliveries + 1}):
         side_by_side(spark, *(partial(feed.deal, deliveries) for feed in feeds))
     streams = [feed.stream() for feed in feeds]
-    with settings(spark, {"spark.sql.shuffle.partitions": _partitions_for(tables)}):
+    with settings(spark, {_PARTITIONS: _partitions_for(tables)}):
         for delivery in range(deliveries):
             for feed in feeds:
                 feed.deliver(delivery)
@@ -38,10 +39,12 @@ def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame
 
 
 def _partitions_for(tables: tuple[DataFrame, ...]) -> int:
-    """A stateful query keeps its first partition count for good, so it is fitted to the input."""
+    """The session's shuffle partitions, or fewer for a small input: streams do not merge them."""
+    spark = tables[0].sparkSession
     size = sum(map(estimated_bytes, tables))
-    cores = tables[0].sparkSession.sparkContext.defaultParallelism
-    return max(min(cores, size // MEGABYTE + 1), size // _INPUT_PER_PARTITION)
+    one_per_core = min(spark.sparkContext.defaultParallelism, size // MEGABYTE + 1)
+    useful = max(one_per_core, size // _INPUT_PER_PARTITION)
+    return min(useful, int(spark.conf.get(_PARTITIONS)))
 
 
 class _Feed:
