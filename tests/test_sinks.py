@@ -64,6 +64,12 @@ def test_inserting_absent_keys_keeps_stored_rows_and_can_be_repeated(notes, stor
         assert_rows(stored.read(), [(1, "stored"), (2, "a"), (3, None)])
 
 
+def test_an_insert_ignores_what_the_tasks_of_a_killed_one_left_behind(notes, stored):
+    notes((1, "a")).write.parquet((stored.root / "v000000/_temporary/0/task_1_m_000000").path)
+    stored.insert_absent(notes((1, "a")), ["key"])
+    assert rows_of(stored.read()) == [(1, "a")]
+
+
 def test_a_failed_replacement_leaves_the_old_table(notes, stored):
     stored.insert(notes((1, "old")))
     with pytest.raises(Crash):

@@ -90,10 +90,7 @@ def keyword_sensitivity(
 
 
 def top_terms_by_sentiment(reviews: DataFrame, stop_words: DataFrame, top: int = 50) -> DataFrame:
-    """The terms that occur in the most positive reviews, and in the most other reviews.
-
-    Stop words are removed after counting, when each of them is down to two rows.
-    """
+    """The terms that occur in the most positive reviews, and in the most other reviews."""
     keyword_is_stopped = stop_words.where(F.col("word") == POSITIVE_KEYWORD).exists()
     is_positive = F.array_contains("tokens", POSITIVE_KEYWORD) & ~keyword_is_stopped
     by_reach = Window.partitionBy("positive_review").orderBy(F.desc("n_reviews"), "term")

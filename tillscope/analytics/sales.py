@@ -132,14 +132,15 @@ def match_returns(purchases: DataFrame) -> DataFrame:
     """
     keys = ["customer_id", "stock_code"]
     lines = purchases.withColumnRenamed("invoice_date", "at")
-    returns = lines.where(F.col("quantity") < 0).select("invoice_number", *keys, "at", "quantity")
+    # Most sales are never returned. Stored, the returns have a known size, so Spark drops those
+    # sales without a shuffle whenever the returned keys are few enough to broadcast.
+    returns = materialize(
+        lines.where(F.col("quantity") < 0).select("invoice_number", *keys, "at", "quantity")
+    )
     probes = having(returns, *keys, "at")
-    # Most sales are never returned. Stored, the returned keys have a known size, so Spark drops
-    # those sales without a shuffle whenever the keys are few enough to broadcast.
-    returned = materialize(probes.select(*keys).distinct())
     sales = (
         sales_lines(lines, *keys, "at")
-        .join(returned, keys, "left_semi")
+        .join(splittable(probes.select(*keys).distinct()), keys, "left_semi")
         .withColumn("sale", F.struct("at", "invoice_number"))
     )
     latest_sales = fold_as_of(sales, probes, keys, {"sale": F.max})

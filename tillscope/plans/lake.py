@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.filesystem import Location
-from tillscope.operators.partitioning import spread
+from tillscope.operators.partitioning import MEGABYTE, spread
 from tillscope.schemas import CLEAN_REVIEW, PURCHASE, REVIEW
 from tillscope.sinks.files import is_complete, replace_csv, replace_parquet
 from tillscope.sources.csv_files import read_csv
@@ -40,7 +40,8 @@ class Lake:
 
     def extract_purchases(self, source: PurchaseSource) -> None:
         """Copy the whole purchase table to the raw zone as CSV."""
-        replace_csv(read_purchase_source(self.spark, source), self.raw_purchases.path)
+        purchases = read_purchase_source(self.spark, source)
+        replace_csv(spread(purchases, max_bytes_per_core=2 * MEGABYTE), self.raw_purchases.path)
 
     def land_reviews(self, reviews: DataFrame) -> None:
         """Copy the reviews unchanged to the raw zone as CSV."""

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.analytics.purchase_files import infer_field_types, refused_files
+from tillscope.analytics.purchase_files import infer_field_types, judge_lines, refused_files
+from tillscope.operators.partitioning import spread
 from tillscope.plans import bulk_load, side_tables
 from tillscope.plans.lake import Lake
 from tillscope.plans.loads import PurchaseHistory, daily_loads
@@ -60,7 +61,7 @@ PURCHASE_BULK_LOAD_SQL = f"""
 
 def purchase_refused_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the bulk load: the files that it would refuse, and their first invalid line."""
-    return refused_files(read_table(spark, data_dir, "purchase_csv_lines"))
+    return refused_files(judge_lines(spread(read_table(spark, data_dir, "purchase_csv_lines"))))
 
 
 PURCHASE_REFUSED_FILES_SQL = f"""

@@ -87,7 +87,10 @@ def updating(changed_rows: DataFrame, table: KeyedTable) -> DataStreamWriter:
 
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[None]:
-    """Compute a micro-batch once, and in full, for several uses that may each be skipped."""
+    """Compute a micro-batch once, and in full, for several uses that may each be skipped.
+
+    Spark then also knows its size, and joins it to a stored table without a shuffle if it is small.
+    """
     try:
         batch.persist().count()
         yield

@@ -19,7 +19,7 @@ from tillscope.functions.money import spending_bin, to_money
 from tillscope.schemas import LONG, METRICS, TEXT, schema_of
 from tillscope.sinks.batches import BatchTable, KeyedTable
 from tillscope.sources.tables import read_table
-from tillscope.streaming.job import StreamJob, first_deliveries, updating
+from tillscope.streaming.job import StreamJob, cached, first_deliveries, updating
 
 
 class LiveMetrics(StreamJob):
@@ -76,20 +76,18 @@ class LiveSpendingHistogram(StreamJob):
         return purchases.writeStream.foreachBatch(self.store)
 
     def store(self, purchases: DataFrame, batch_id: int) -> None:
-        self.customers.add(batch_id, self._moved_customers(purchases))
+        spent = add_up(purchase_terms(purchases)).select("customer_id", "mills")
+        with cached(spent):
+            self.customers.add(batch_id, self._moved_customers(spent))
         self.histograms.add(batch_id, self._next_histogram())
 
     def result(self) -> DataFrame:
         return self.histograms.read_latest().orderBy("spending_bin")
 
-    def _moved_customers(self, purchases: DataFrame) -> DataFrame:
-        added = (
-            add_up(purchase_terms(purchases))
-            .select("customer_id", F.col("mills").alias("added"))
-            .join(self.writers.read(), "customer_id")
-        )
+    def _moved_customers(self, spent: DataFrame) -> DataFrame:
+        added = spent.withColumnRenamed("mills", "added").join(self.writers.read(), "customer_id")
         mills = F.coalesce(F.col("mills") + F.col("added"), "mills", "added")
-        return added.join(self.customers.lookup(added), "customer_id", "left").select(
+        return added.join(self.customers.lookup(spent), "customer_id", "left").select(
             "customer_id",
             mills.alias("mills"),
             spending_bin(to_money(mills, times=F.col("n_reviews"))).alias("spending_bin"),

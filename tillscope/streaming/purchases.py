@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillscope.analytics.purchase_files import REJECTED_LINE, judge_lines
+from tillscope.analytics.purchase_files import REJECTED_LINE, judge_lines, rejected_lines
 from tillscope.filesystem import Location
 from tillscope.functions.dates import hour_of
 from tillscope.functions.money import line_mills, total_money
@@ -51,7 +51,7 @@ class PurchaseFileIngest(StreamJob):
     def store(self, judged: DataFrame, batch_id: int) -> None:
         with cached(judged):
             self.loaded.add(batch_id, judged.where(F.col("reason").isNull()))
-            self.quarantine.add(batch_id, judged.where(F.col("reason").isNotNull()))
+            self.quarantine.add(batch_id, rejected_lines(judged))
 
     def result(self) -> DataFrame:
         """Per file: its loaded and rejected lines, and the amount of the loaded ones."""
