@@ -1,6 +1,7 @@
 """The Spark session and the folders that all tests share."""
 
 import os
+import sys
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -10,7 +11,10 @@ from pyspark.sql import SparkSession
 from tillscope.filesystem import Location
 
 # Test tables are too small to repay the optimising compiler.
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+if sys.platform == "linux":
+    # Without its native library, Hadoop starts a process for every local file that it creates.
+    _QUICK_JVM += " -Djdk.lang.Process.launchMechanism=vfork"
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", f"{_QUICK_JVM} -Dderby.system.home={home}")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.checkpoint.dir", str(home / "shared"))
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))
         .config("spark.sql.shuffle.partitions", "8")

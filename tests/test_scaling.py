@@ -55,7 +55,7 @@ def test_the_metrics_take_one_shuffle_no_join_and_three_purchase_columns(query_p
 def test_the_sample_is_drawn_on_both_sides_before_the_shuffle(query_plan):
     after_shuffle, before_shuffle = query_plan("behaviour_metrics_sample").split("Exchange")
     assert "xxhash64" not in after_shuffle
-    assert before_shuffle.count("xxhash64") == 2
+    assert re.sub("FileScan.*", "", before_shuffle).count("xxhash64") == 2
 
 
 @pytest.mark.parametrize("name", REPORTS)

@@ -1,6 +1,7 @@
 """Replaced folders, warehouse tables, batch-wise tables and scratch storage."""
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
@@ -9,7 +10,13 @@ from pyspark.errors import ArithmeticException
 from tests.support import Crash, assert_rows, crashing, rows_of, table
 from tillscope.filesystem import Location
 from tillscope.schemas import INT, LONG, TEXT, schema_of
-from tillscope.scratch import CHECKPOINT_SETTING, materialize, scratch_space, unique_name
+from tillscope.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_space,
+    shared_root,
+    unique_name,
+)
 from tillscope.session import settings, side_by_side
 from tillscope.sinks.batches import BatchTable, KeyedTable
 from tillscope.sinks.files import replace_csv, replace_parquet, require_separate
@@ -104,9 +111,9 @@ def test_a_batch_is_taken_once_and_only_when_complete(notes, folder, tmp_path):
     assert rows_of(restarted.read_latest()) == [(2, "second")]
 
 
-@pytest.mark.parametrize("compact_every", [2, 64])
-def test_a_keyed_table_shows_the_newest_row_of_each_key(notes, folder, compact_every):
-    keyed = KeyedTable(folder, NOTE, ["key"], "text = 'gone'", "text", compact_every)
+@pytest.mark.parametrize("max_folders", [2, 64])
+def test_a_keyed_table_shows_the_newest_row_of_each_key(notes, folder, max_folders):
+    keyed = KeyedTable(folder, NOTE, ["key"], "text = 'gone'", max_folders=max_folders)
     keyed.add("a", notes((1, "old"), (2, "old"), (3, "old"), (None, "old")))
     keyed.add("b", notes((1, None), (2, "gone"), (3, "gone")))
     keyed.add("c", notes((3, "back"), (None, "new")))
@@ -114,7 +121,29 @@ def test_a_keyed_table_shows_the_newest_row_of_each_key(notes, folder, compact_e
     assert_rows(keyed.read(), [(1, None), (3, "back"), (None, "new")])
     assert rows_of(keyed.lookup(notes((2, ""), (3, ""), (4, "")))) == [(3, "back")]
     assert_rows(keyed.read_latest(), [(3, "back"), (None, "new")])
-    assert all("snapshot" in name for name in keyed.read().inputFiles()) == (compact_every == 2)
+    assert all("merged" in name for name in keyed.read().inputFiles()) == (max_folders == 2)
+
+
+def test_merging_the_newer_folders_keeps_their_deletions_and_spares_old_rows(notes, folder):
+    def reopened() -> KeyedTable:
+        return KeyedTable(folder, NOTE, ["key"], "text = 'gone'", max_folders=4, clustered_by="key")
+
+    for key in range(9):
+        reopened().add(key, notes((key, "kept")))
+    old_files = set(reopened().read().inputFiles())
+    for key in range(3):
+        reopened().add(f"delete {key}", notes((key, "gone")))
+    files = set(reopened().read().inputFiles())
+    assert old_files < files
+    assert ["merged" in name for name in files - old_files] == [True]
+    assert_rows(reopened().read(), [(key, "kept") for key in range(3, 9)])
+
+
+def test_merging_keeps_repeated_rows_and_remembers_the_batches(notes, folder):
+    batches = BatchTable(folder, NOTE, max_folders=2)
+    for label in (0, 1, 2, 0, 3):
+        batches.add(label, notes((1, "same")))
+    assert rows_of(BatchTable(folder, NOTE).read()) == [(1, "same")] * 4
 
 
 def test_a_scratch_space_removes_its_own_tables_and_no_others(spark, notes):
@@ -130,6 +159,12 @@ def test_a_scratch_space_removes_its_own_tables_and_no_others(spark, notes):
     assert outside.is_relative_to(shared) and inside.is_relative_to(shared)
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
+        shared_root(SimpleNamespace(sparkContext=cluster, conf={}))
+
+
 def test_an_existing_folder_is_never_taken_as_temporary(folder):
     (folder / "kept").make_folder()
     with pytest.raises(FileExistsError), folder.temporary_child("kept"):

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import day_of
@@ -28,7 +28,7 @@ def fold_as_of(
     day is scanned on its own, and earlier days reach it as a single opening balance.
     """
 
-    def folded(frame=None) -> list[Column]:
+    def folded(frame: WindowSpec | None = None) -> list[Column]:
         columns = {name: fold(name) for name, fold in folds.items()}
         return [(c.over(frame) if frame else c).alias(name) for name, c in columns.items()]
 

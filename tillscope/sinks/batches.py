@@ -17,14 +17,20 @@ from tillscope.schemas import LONG, schema_of
 from tillscope.sinks.files import is_complete, write_parquet
 from tillscope.sources.tables import read_parquet
 
-_BATCH_FOLDER = re.compile(r"(\d+)-(.+)")
-_SNAPSHOT = "snapshot"
+_FOLDER_NAME = re.compile(r"(\d+)-(.+)")
+_MERGED_FROM = "merged-from-"
 
 
 class _Batch(NamedTuple):
     sequence: int
     label: str
 
+    @property
+    def first(self) -> int:
+        """The sequence number of the oldest folder whose rows this one holds."""
+        is_merged = self.label.startswith(_MERGED_FROM)
+        return int(self.label.removeprefix(_MERGED_FROM)) if is_merged else self.sequence
+
 
 class BatchTable:
     """An append-only table with one folder per batch, named ``<sequence>-<label>``.
@@ -32,12 +38,24 @@ class BatchTable:
     The label identifies the batch: a load date or a stream's batch id. A folder counts once it is
     complete, so a batch is visible wholly or not at all, and one that is offered again after a
     stop is recognised. One job at a time may write to a table.
+
+    Beyond ``max_folders``, the newer folders are rewritten as one and are no longer read. Its
+    files each hold one range of ``clustered_by``, so a filter on that column skips most of them.
     """
 
-    def __init__(self, root: Location, schema: StructType):
+    def __init__(
+        self,
+        root: Location,
+        schema: StructType,
+        clustered_by: str | None = None,
+        max_folders: int = 32,
+    ):
         self.root = root
         self.schema = schema
+        self.clustered_by = clustered_by
+        self.max_folders = max_folders
         self._known_complete: set[_Batch] = set()
+        self._as_of_own_write: list[_Batch] = []
 
     def has(self, label: object) -> bool:
         tries = (batch for batch in self._batches() if batch.label == str(label))
@@ -46,7 +64,9 @@ class BatchTable:
     def add(self, label: object, rows: DataFrame) -> None:
         """Store ``rows`` as the batch ``label``, unless that batch is stored already."""
         if not self.has(label):
-            self._write(label, rows)
+            self._write(str(label), rows)
+        if len(self._live_batches()) > self.max_folders:
+            self._merge_newer_folders()
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
@@ -55,50 +75,67 @@ class BatchTable:
     def read_latest(self) -> DataFrame:
         """The rows of the batch that was added last."""
         for batch in reversed(self._batches()):
-            if batch.label != _SNAPSHOT and self._is_complete(batch):
+            if batch.first == batch.sequence and self._is_complete(batch):
                 return self._scan([batch]).select(*self.schema.names)
         return read_parquet(self.root.spark, self.schema)
 
     def _batches(self) -> list[_Batch]:
-        matches = map(_BATCH_FOLDER.fullmatch, self.root.children())
+        """All folders, oldest first. The table's one writer has no need to list them again."""
+        if self._as_of_own_write:
+            return self._as_of_own_write
+        matches = map(_FOLDER_NAME.fullmatch, self.root.children())
         return [_Batch(int(match[1]), match[2]) for match in matches if match]
 
-    def _folder(self, batch: _Batch) -> Location:
-        return self.root / f"{batch.sequence:010d}-{batch.label}"
+    def _live_batches(self) -> list[_Batch]:
+        """The complete folders that no merged one stands for, newest first."""
+        live = []
+        for batch in reversed(self._batches()):
+            if (not live or batch.sequence < live[-1].first) and self._is_complete(batch):
+                live.append(batch)
+        return live
 
     def _is_complete(self, batch: _Batch) -> bool:
         if batch not in self._known_complete and is_complete(self._folder(batch)):
             self._known_complete.add(batch)
         return batch in self._known_complete
 
-    def _live_batches(self) -> list[_Batch]:
-        """Complete batches, going back as far as the newest snapshot."""
-        live = []
-        for batch in filter(self._is_complete, reversed(self._batches())):
-            live.append(batch)
-            if batch.label == _SNAPSHOT:
-                break
-        return live
+    def _folder(self, batch: _Batch) -> Location:
+        return self.root / f"{batch.sequence:010d}-{batch.label}"
 
     def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
         stored_schema = schema_of(*self.schema, batch_sequence=LONG)
         folders = (self._folder(batch).path for batch in batches)
         return read_parquet(self.root.spark, stored_schema, *folders)
 
-    def _write(self, label: object, rows: DataFrame) -> None:
-        sequence = max((batch.sequence for batch in self._batches()), default=0) + 1
-        stamp = F.lit(sequence).cast(LONG).alias("batch_sequence")
-        folder = self._folder(_Batch(sequence, str(label)))
-        write_parquet(rows.select(*self.schema.names, stamp), folder)
+    def _write(self, label: str, rows: DataFrame) -> None:
+        earlier = self._batches()
+        batch = _Batch(earlier[-1].sequence + 1 if earlier else 1, label)
+        self._as_of_own_write = [*earlier, batch]
+        stamp = F.lit(batch.sequence).cast(LONG).alias("batch_sequence")
+        write_parquet(rows.select(*self.schema.names, stamp), self._folder(batch))
+
+    def _merge_newer_folders(self) -> None:
+        """Stop at a folder that outweighs all newer ones, so that old rows are rarely rewritten."""
+        newest, *older = self._live_batches()
+        chosen = [newest]
+        for batch in older:
+            if batch.sequence - batch.first > newest.sequence - batch.sequence:
+                break
+            chosen.append(batch)
+        rows = self._condense(self._scan(chosen))
+        if self.clustered_by:
+            rows = rows.repartitionByRange(self.clustered_by, F.xxhash64(*self.schema.names))
+        self._write(f"{_MERGED_FROM}{chosen[-1].first}", rows)
+
+    def _condense(self, rows: DataFrame) -> DataFrame:
+        return rows
 
 
 class KeyedTable(BatchTable):
     """A table with one current row per key, updated by adding a batch of the changed rows.
 
     Reading keeps the newest row of each key, unless the SQL condition ``deleted_if`` marks it as a
-    deletion. After ``compact_every`` batches the current rows are written as a snapshot, and older
-    folders are no longer read. A snapshot's files each hold one range of ``clustered_by``, so that
-    a filter on that column skips most of them.
+    deletion.
     """
 
     def __init__(
@@ -107,22 +144,11 @@ class KeyedTable(BatchTable):
         schema: StructType,
         keys: Sequence[str],
         deleted_if: str = "false",
-        clustered_by: str | None = None,
-        compact_every: int = 64,
+        **layout,
     ):
-        super().__init__(root, schema)
+        super().__init__(root, schema, **layout)
         self.keys = list(keys)
         self.deleted_if = deleted_if
-        self.clustered_by = clustered_by
-        self.compact_every = compact_every
-
-    def add(self, label: object, rows: DataFrame) -> None:
-        super().add(label, rows)
-        if len(self._live_batches()) > self.compact_every:
-            current = self.read()
-            if self.clustered_by:
-                current = current.repartitionByRange(self.clustered_by, *self.keys)
-            self._write(_SNAPSHOT, current)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows.
@@ -135,12 +161,15 @@ class KeyedTable(BatchTable):
         if narrow:
             versions = narrow(versions)
         if len(batches) > 1:
-            values = [name for name in self.schema.names if name not in self.keys]
-            versions = versions.groupBy(*self.keys).agg(
-                *(F.max_by(name, "batch_sequence").alias(name) for name in values)
-            )
+            versions = self._condense(versions)
         return versions.where(f"({self.deleted_if}) IS NOT TRUE").select(*self.schema.names)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``wanted``."""
         return self.read(lambda versions: versions.join(wanted, self.keys, "left_semi"))
+
+    def _condense(self, rows: DataFrame) -> DataFrame:
+        values = (name for name in self.schema.names if name not in self.keys)
+        return rows.groupBy(*self.keys).agg(
+            *(F.max_by(name, "batch_sequence").alias(name) for name in values)
+        )

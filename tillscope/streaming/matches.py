@@ -3,7 +3,7 @@
 from datetime import timedelta
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -40,7 +40,7 @@ class ReviewPurchaseMatches(StreamJob):
     def __init__(self, root: Location, lookback: timedelta = timedelta(hours=24)):
         super().__init__(root)
         self.lookback = lookback
-        self.events = BatchTable(root / "events", _EVENT)
+        self.events = BatchTable(root / "events", _EVENT, clustered_by="day")
         self.matches = KeyedTable(root / "matches", MATCH, ["review_id"])
 
     def writer(self, purchases: DataFrame, review_feed: DataFrame) -> DataStreamWriter:
@@ -76,7 +76,7 @@ class ReviewPurchaseMatches(StreamJob):
         reviews = near_news(events.where(is_review), 0).select("review_id", "customer_id", "at")
         sales = near_news(events.where(~is_review), reach).withColumn("last", F.col("at"))
 
-        def in_lookback(name: str):
+        def in_lookback(name: str) -> Column:
             return F.zeroifnull(f"{name}_until") - F.zeroifnull(f"{name}_before")
 
         return (
