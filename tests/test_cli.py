@@ -148,6 +148,8 @@ def test_every_command_explains_itself(command, capsys):
     assert COMMANDS[command].__doc__ in capsys.readouterr().out
 
 
-def test_the_readme_lists_every_command_and_query():
-    readme = (Path(__file__).parents[1] / "README.md").read_text()
-    assert [name for name in [*COMMANDS, *QUERIES] if f"`{name}" not in readme] == []
+def test_the_documentation_covers_every_command_and_query():
+    home = Path(__file__).parents[1]
+    readme, guide = (home.joinpath(f).read_text("utf-8") for f in ("README.md", "docs/queries.md"))
+    assert [name for name in COMMANDS if f"`{name}" not in readme] == []
+    assert [name for name in QUERIES if f"`{name}` | {QUERIES[name].summary}" not in guide] == []

@@ -12,7 +12,9 @@ PRODUCT_REGISTER = schema_of(stock_code=TEXT, batch_no=INT, detail=TEXT, unit_pr
 
 def insert_preview(purchases: DataFrame, preview: WarehouseTable, n_lines: int = 5) -> None:
     """Insert any few lines into a typed table, as a quick check that an extract is usable."""
-    preview.insert(purchases.select(*INVOICE_PREVIEW.names).limit(n_lines))
+    # Fetching stops at the first file that has enough lines; a limit in a write would open all.
+    lines = purchases.select(*INVOICE_PREVIEW.names).limit(n_lines).toArrow()
+    preview.insert(purchases.sparkSession.createDataFrame(lines, INVOICE_PREVIEW))
 
 
 def register_products(lines: DataFrame, register: WarehouseTable, batch_no: int) -> None:
