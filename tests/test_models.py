@@ -122,6 +122,17 @@ def test_the_test_period_does_not_influence_predictions(spark, tmp_path_factory,
     assert dict(predictions[0]) == pytest.approx(dict(predictions[1]))
 
 
+def test_looking_ahead_gives_what_a_backtest_gives_ninety_days_later(spark, sample, tmp_path):
+    earlier = run_sql(f"SELECT * FROM ({_AGED_LINES}) WHERE age >= 90", sample).to_pylist()
+    feed = run_sql("SELECT * FROM review_feed", sample).to_pylist()
+    data_dir = write_tables(tmp_path, user_purchase=earlier, review_feed=feed)
+    outlook = models.customer_outlook(spark, data_dir)
+    backtests = models.churn_prediction(spark, sample).join(
+        models.customer_spend_forecast(spark, sample), "customer_id"
+    )
+    assert_rows(outlook, rows_of(backtests.select(*outlook.columns)))
+
+
 def test_segments_are_a_converged_clustering(spark, sample):
     rows = models.customer_segments(spark, sample).toArrow().to_pandas()
     spending = rows.amount.astype(float).clip(0)

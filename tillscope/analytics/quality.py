@@ -6,11 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.analytics.lines import having
 from tillscope.analytics.metrics import customer_totals, is_paired
 from tillscope.functions.dates import day_of, month_of
 from tillscope.functions.money import line_mills, total_money
 from tillscope.functions.parsing import parse_customer_id, parse_invoice_date
-from tillscope.schemas import INT, LONG, PURCHASE, TEXT
+from tillscope.schemas import INT, LONG, MONEY, PURCHASE, TEXT
+from tillscope.scratch import materialize
 
 INT32_MAX = 2**31 - 1
 
@@ -171,3 +173,27 @@ def reconcile_purchases(source: DataFrame, copy: DataFrame) -> DataFrame:
             (surplus == 0).alias("is_identical"),
         )
     )
+
+
+def price_outliers(purchases: DataFrame, factor: int = 3, min_lines: int = 10) -> DataFrame:
+    """The lines whose price is off their product's usual one by more than ``factor``.
+
+    The usual price is the most frequent one above zero, if at least ``min_lines`` lines have it.
+    ``excess`` is what the line adds to its customer's spending beyond that price.
+    """
+    price, usual_price = F.col("unit_price"), F.col("usual_price")
+    usual = (
+        having(purchases.where(price > 0), "stock_code")
+        .groupBy("stock_code", "unit_price")
+        .count()
+        .where(F.col("count") >= min_lines)
+        .groupBy("stock_code")
+        .agg(F.max_by(price, F.struct("count", price)).alias("usual_price"))
+    )
+    excess = (F.col("quantity") * (price - usual_price)).cast(MONEY).alias("excess")
+    # Stored, the usual prices have a known size, and Spark broadcasts them if they are few.
+    return (
+        purchases.join(materialize(usual), "stock_code")
+        .where((price > usual_price * factor) | (price * factor < usual_price))
+        .select("invoice_number", "customer_id", "stock_code", price, usual_price, excess)
+    )

@@ -1,8 +1,9 @@
 """What each customer will do next: whether they stop buying, and how much they will spend.
 
-Both models are backtested. The last ``horizon`` days of the purchases are the test period. A model
-learns how the history before the *previous* period foretold that period, and is then applied to
-the history before the test period. Nothing from the test period reaches a feature or a label.
+A model predicts a *target* period of ``horizon`` days. It learns how the history before the
+previous period foretold that period, and is then applied to the history before the target. Nothing
+from the target reaches a feature or a label, so the same code backtests on the last days of the
+purchases and looks ahead to the days after them.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.analytics.classifier import positive_review
-from tillscope.analytics.lines import dated_customer_lines
+from tillscope.analytics.lines import dated_customer_lines, having
 from tillscope.functions.dates import day_of
 from tillscope.functions.money import MILLS_PER_UNIT, line_mills, sum_or_zero, to_money
 from tillscope.scratch import materialize
@@ -32,23 +33,27 @@ _MAX_LOG_AMOUNT = 36.8
 
 @dataclass(frozen=True)
 class _Periods:
-    """The training period and the test period, as day numbers ending on ``last_day``."""
+    """The training period and the target period, as day numbers ending on ``last_day``."""
 
     last_day: int
     horizon: int
 
     @classmethod
-    def ending_with(cls, lines: DataFrame, horizon: int) -> _Periods:
+    def ending_with(cls, purchases: DataFrame, horizon: int) -> _Periods:
+        lines = dated_customer_lines(purchases)
         last_day = lines.agg(F.unix_date(F.max(day_of("invoice_date")))).first()[0]
         return cls(last_day or 0, horizon)
 
+    def next(self) -> _Periods:
+        return _Periods(self.last_day + self.horizon, self.horizon)
+
     def view(self, rows: DataFrame) -> DataFrame:
-        """Each row once per period, with ``is_test`` and how many days ``ago`` its ``day`` was.
+        """Each row once per period, with ``is_target`` and how many days ``ago`` its ``day`` was.
 
         ``ago`` counts back from the period's first day, so it is positive before the period.
         """
-        first_day = self.last_day + 1 - self.horizon * F.when(F.col("is_test"), 1).otherwise(2)
-        return rows.withColumn("is_test", F.explode(F.lit([False, True]))).withColumn(
+        first_day = self.last_day + 1 - self.horizon * F.when(F.col("is_target"), 1).otherwise(2)
+        return rows.withColumn("is_target", F.explode(F.lit([False, True]))).withColumn(
             "ago", first_day - F.unix_date("day")
         )
 
@@ -56,47 +61,57 @@ class _Periods:
 def predict_churn(
     purchases: DataFrame, review_feed: DataFrame, model_path: str, horizon: int = HORIZON_DAYS
 ) -> DataFrame:
-    """Each known customer's probability of no line in the test period, and what happened."""
-    lines = dated_customer_lines(purchases)
-    periods = _Periods.ending_with(lines, horizon)
-    customers = (
-        _customer_histories(lines, periods)
-        .join(_review_moods(review_feed, periods), ["customer_id", "is_test"], "left")
-        .withColumn("churned", ~F.col("buys_in_period"))
-    )
-    features = {**_activity_features(horizon), "mood": F.coalesce("positive_share", F.lit(0.5))}
-    predicted = _backtest(customers, features, F.col("churned"), "binomial", model_path)
-    return predicted.select(
-        "customer_id", "churned", F.col("prediction").alias("churn_probability")
-    )
+    """Backtest: each known customer's chance of no line in the last days, and what happened."""
+    periods = _Periods.ending_with(purchases, horizon)
+    customers = _with_mood(_customer_histories(purchases, periods), review_feed, periods)
+    predicted = _with_churn_probability(materialize(customers), model_path).where("is_target")
+    return predicted.select("customer_id", "churned", "churn_probability")
 
 
 def forecast_spend(purchases: DataFrame, model_path: str, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Each known customer's forecast and actual amount in the test period.
+    """Backtest: each known customer's actual and forecast amount in the last days."""
+    customers = _customer_histories(purchases, _Periods.ending_with(purchases, horizon))
+    predicted = _with_predicted_amount(materialize(customers), model_path).where("is_target")
+    actual_amount = to_money(F.col("period_mills")).alias("actual_amount")
+    return predicted.select("customer_id", actual_amount, "predicted_amount")
+
+
+def look_ahead(
+    purchases: DataFrame, review_feed: DataFrame, models_path: str, horizon: int = HORIZON_DAYS
+) -> DataFrame:
+    """Each customer's ``churn_probability`` and ``predicted_amount`` for the days to come."""
+    periods = _Periods.ending_with(purchases, horizon).next()
+    customers = _with_mood(_customer_histories(purchases, periods), review_feed, periods)
+    at_risk = _with_churn_probability(materialize(customers), f"{models_path}/churn")
+    predicted = _with_predicted_amount(at_risk, f"{models_path}/spend").where("is_target")
+    return predicted.select("customer_id", "churn_probability", "predicted_amount")
 
-    The model minimises the squared error of ``ln(1 + amount)``, so it forecasts a typical amount
-    and is not pulled about by the largest customers.
-    """
-    lines = dated_customer_lines(purchases)
-    customers = _customer_histories(lines, _Periods.ending_with(lines, horizon))
+
+def _with_churn_probability(customers: DataFrame, model_path: str) -> DataFrame:
+    features = {**_activity_features(), "mood": F.coalesce("positive_share", F.lit(0.5))}
+    predicted = _fit_and_apply(customers, features, F.col("churned"), "binomial", model_path)
+    return predicted.withColumnRenamed("prediction", "churn_probability")
+
+
+def _with_predicted_amount(customers: DataFrame, model_path: str) -> DataFrame:
+    """Minimises the squared error of ``ln(1 + amount)``, which the largest buyers cannot sway."""
     features = {
-        **_activity_features(horizon),
+        **_activity_features(),
         "visit_value": _log_amount(F.col("mills") / F.col("n_visits")),
         "recent_value": _log_amount(F.col("recent_mills")),
     }
     label = _log_amount(F.col("period_mills"))
     in_range = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_AMOUNT))
-    return _backtest(customers, features, label, "gaussian", model_path).select(
-        "customer_id",
-        to_money(F.col("period_mills")).alias("actual_amount"),
-        F.expm1(in_range).alias("predicted_amount"),
-    )
+    predicted = _fit_and_apply(customers, features, label, "gaussian", model_path)
+    return predicted.withColumn("predicted_amount", F.expm1(in_range)).drop("prediction")
 
 
-def _customer_histories(lines: DataFrame, periods: _Periods) -> DataFrame:
+def _customer_histories(purchases: DataFrame, periods: _Periods) -> DataFrame:
     """One row per period and customer known before it: their past and what they did in it."""
-    visits = lines.groupBy("customer_id", day_of("invoice_date").alias("day")).agg(
-        F.sum(line_mills()).alias("mills")
+    visits = (
+        dated_customer_lines(purchases)
+        .groupBy("customer_id", day_of("invoice_date").alias("day"))
+        .agg(F.sum(line_mills()).alias("mills"))
     )
     ago, mills = F.col("ago"), F.col("mills")
     before = ago > 0
@@ -104,7 +119,7 @@ def _customer_histories(lines: DataFrame, periods: _Periods) -> DataFrame:
     in_period = ago.between(1 - periods.horizon, 0)
     return (
         periods.view(visits)
-        .groupBy("customer_id", "is_test")
+        .groupBy("customer_id", "is_target")
         .agg(
             F.min(F.when(before, ago)).alias("silence"),
             F.max(ago).alias("tenure"),
@@ -112,33 +127,34 @@ def _customer_histories(lines: DataFrame, periods: _Periods) -> DataFrame:
             F.count_if(recently).alias("n_recent_visits"),
             sum_or_zero(F.when(before, mills)).alias("mills"),
             sum_or_zero(F.when(recently, mills)).alias("recent_mills"),
-            F.bool_or(in_period).alias("buys_in_period"),
+            F.bool_and(~in_period).alias("churned"),
             sum_or_zero(F.when(in_period, mills)).alias("period_mills"),
         )
         .where(F.col("n_visits") > 0)
     )
 
 
-def _review_moods(review_feed: DataFrame, periods: _Periods) -> DataFrame:
-    """Per period and customer, the smoothed positive share of the reviews received before it."""
+def _with_mood(customers: DataFrame, review_feed: DataFrame, periods: _Periods) -> DataFrame:
+    """Add the smoothed ``positive_share`` of the reviews received before the period, if any."""
     reviews = (
-        review_feed.where(F.col("customer_id").isNotNull())
+        having(review_feed, "customer_id")
         .select("review_id", "customer_id", day_of("received_at").alias("day"), positive_review())
         .distinct()
     )
-    return (
+    moods = (
         periods.view(reviews)
         .where(F.col("ago") > 0)
-        .groupBy("customer_id", "is_test")
+        .groupBy("customer_id", "is_target")
         .agg(((F.count_if("positive_review") + 1) / (F.count("*") + 2)).alias("positive_share"))
     )
+    return customers.join(moods, ["customer_id", "is_target"], "left")
 
 
-def _activity_features(horizon: int) -> dict[str, Column]:
+def _activity_features() -> dict[str, Column]:
     silence, n_visits = F.col("silence"), F.col("n_visits")
     pace_while_active = n_visits / (F.col("tenure") - silence + _PRIOR_DAYS)
     return {
-        "silent_periods": silence / horizon,
+        "silent_days": silence,
         "log_silence": F.log1p(silence),
         "log_pace": F.log(n_visits / (F.col("tenure") + _PRIOR_DAYS)),
         "log_recent_visits": F.log1p("n_recent_visits"),
@@ -150,17 +166,15 @@ def _log_amount(mills: Column) -> Column:
     return F.log1p(F.greatest(mills / MILLS_PER_UNIT, F.lit(0.0)))
 
 
-def _backtest(
+def _fit_and_apply(
     customers: DataFrame, features: dict[str, Column], label: Column, family: str, model_path: str
 ) -> DataFrame:
-    """Fit on the training period, save the model, and add ``prediction`` to the test period."""
-    examples = materialize(
-        customers.withColumns({**features, "label": label.cast("double")})
-    )
-    training = examples.where(~F.col("is_test"))
+    """Fit on the training period, save the model to a new folder and add its ``prediction``."""
+    examples = customers.withColumns({**features, "label": label.cast("double")})
+    training = examples.where(~F.col("is_target"))
     model: PipelineModel = _estimator(training, list(features), family).fit(training)
     model.save(model_path)
-    return model.transform(examples.where("is_test"))
+    return model.transform(examples).select(*customers.columns, "prediction")
 
 
 def _estimator(training: DataFrame, features: list[str], family: str) -> Estimator:

@@ -43,6 +43,12 @@ def customer_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.forecast_spend(purchases, scratch_folder(spark, "spend_model").path)
 
 
+def customer_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's chance of buying nothing in the coming 90 days, and their likely spending."""
+    tables = read_tables(spark, data_dir, "user_purchase", "review_feed")
+    return outlook.look_ahead(*tables, scratch_folder(spark, "outlook_models").path)
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five customer segments by purchase activity, spending and review sentiment."""
     tables = read_tables(spark, data_dir, "user_purchase", "movie_review")

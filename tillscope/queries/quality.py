@@ -114,3 +114,21 @@ PURCHASE_EXTRACT_AUDIT_SQL = f"""
            {sql.total()} AS source_amount, {sql.total()} AS copy_amount, true AS is_identical
     FROM user_purchase GROUP BY invoice_month
 """
+
+
+def purchase_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines priced far from their product's usual price, and how much each distorts spending."""
+    return quality.price_outliers(read_table(spark, data_dir, "user_purchase"))
+
+
+PURCHASE_PRICE_OUTLIERS_SQL = """
+    SELECT invoice_number, customer_id, stock_code, unit_price, usual_price,
+           (quantity * unit_price - quantity * usual_price)::DECIMAL(20, 4) AS excess
+    FROM user_purchase JOIN (
+        SELECT DISTINCT ON (stock_code) stock_code, unit_price AS usual_price
+        FROM user_purchase WHERE unit_price > 0
+        GROUP BY stock_code, unit_price HAVING count(*) >= 10
+        ORDER BY stock_code, count(*) DESC, unit_price DESC
+    ) USING (stock_code)
+    WHERE unit_price > 3 * usual_price OR 3 * unit_price < usual_price
+"""
