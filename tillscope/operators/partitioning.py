@@ -12,6 +12,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def fitting_partitions(*tables: DataFrame) -> int:
+    """The session's shuffle partitions, or fewer if the tables are small.
+
+    This is for streaming state and cached rows, whose partitions adaptive execution never merges.
+    """
+    spark = tables[0].sparkSession
+    size = sum(map(estimated_bytes, tables))
+    one_per_core = min(spark.sparkContext.defaultParallelism, size // MEGABYTE + 1)
+    useful = max(one_per_core, size // (32 * MEGABYTE))
+    return min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, max_bytes_per_core: int = 8 * MEGABYTE) -> DataFrame:
     """Share a modest input among all cores before work that is costly per row.
 

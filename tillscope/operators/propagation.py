@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.operators.partitioning import splittable
+from tillscope.operators.partitioning import fitting_partitions, splittable
 from tillscope.scratch import materialize
 
 # The most hub scores that are broadcast; they take under 100 bytes each.
@@ -74,7 +74,8 @@ def _by_broadcast(links: DataFrame) -> Iterator[_LinkScorer]:
 
     No node has more links than there are hubs, so the bound on those also bounds the window.
     """
-    arranged = links.repartition("node").sortWithinPartitions("node").persist()
+    by_node = links.repartition(fitting_partitions(links), "node")
+    arranged = by_node.sortWithinPartitions("node").persist()
     own_mean = F.avg("score").over(Window.partitionBy("node"))
     try:
         yield lambda hubs: arranged.join(F.broadcast(hubs), "hub").withColumn("score", own_mean)

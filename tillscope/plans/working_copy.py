@@ -29,7 +29,7 @@ def refresh_working_copy(
 
 
 def list_working_copy(spark: SparkSession, destination: str) -> DataFrame:
-    """The files in a working copy, with their number of line feeds and their size."""
+    """The non-empty files in a working copy, with their number of line feeds and their size."""
     # Reading drops each line feed and a leading byte order mark. What is then left unexplained
     # of the file's size tells whether its last line had a line feed.
     shortfall = F.sum(F.octet_length("content") + 1) - F.max("file_size")

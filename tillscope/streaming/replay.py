@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.filesystem import Location
-from tillscope.operators.partitioning import MEGABYTE, estimated_bytes
+from tillscope.operators.partitioning import fitting_partitions
 from tillscope.scratch import scratch_folder
 from tillscope.session import settings, side_by_side
 from tillscope.sources.tables import read_stream
@@ -14,8 +14,6 @@ from tillscope.streaming.job import StreamJob
 
 # Rows are dealt to the deliveries in runs, which keeps most invoices in one piece.
 _RUN_LENGTH = 64
-_INPUT_PER_PARTITION = 128 * MEGABYTE
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame:
@@ -30,7 +28,7 @@ def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame
     with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": deliveries + 1}):
         side_by_side(spark, *(partial(feed.deal, deliveries) for feed in feeds))
     streams = [feed.stream() for feed in feeds]
-    with settings(spark, {_PARTITIONS: _partitions_for(tables)}):
+    with settings(spark, {"spark.sql.shuffle.partitions": fitting_partitions(*tables)}):
         for delivery in range(deliveries):
             for feed in feeds:
                 feed.deliver(delivery)
@@ -38,15 +36,6 @@ def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame
     return job.result()
 
 
-def _partitions_for(tables: tuple[DataFrame, ...]) -> int:
-    """The session's shuffle partitions, or fewer for a small input: streams do not merge them."""
-    spark = tables[0].sparkSession
-    size = sum(map(estimated_bytes, tables))
-    one_per_core = min(spark.sparkContext.defaultParallelism, size // MEGABYTE + 1)
-    useful = max(one_per_core, size // _INPUT_PER_PARTITION)
-    return min(useful, int(spark.conf.get(_PARTITIONS)))
-
-
 class _Feed:
     """A table on its way into a watched folder."""
 
