@@ -47,4 +47,26 @@ def run_starts(numbers: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(numbers, prepend=-1))
 
 
+def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
+    """``start, start + 1, ...``, ``size`` numbers for each start, one range after the other."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
+def as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
+    """The values, cut into consecutive lists of the given sizes."""
+    offsets = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def lowest_connected(n_nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``n_nodes - 1``, the lowest one that the edges connect it to."""
+    lowest = np.arange(n_nodes)
+    while (src != dst).any():
+        np.minimum.at(lowest, np.maximum(src, dst), np.minimum(src, dst))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+        src, dst = lowest[src], lowest[dst]
+    return lowest
+
+
 ship_with_tasks(__name__)

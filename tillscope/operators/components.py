@@ -8,30 +8,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.operators.arrays import numbered, portions, ship_with_tasks
+from tillscope.operators.arrays import lowest_connected, numbered, portions, ship_with_tasks
 from tillscope.operators.partitioning import splittable
 from tillscope.schemas import LONG, schema_of
-from tillscope.scratch import materialize
+from tillscope.scratch import materialize, stored_step
 
 # A task follows chains through this many edges at a time.
 EDGES_IN_MEMORY = 500_000
 
 
+@stored_step
 def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
     """``node, component`` for every end of the undirected ``edges`` (``src``, ``dst``).
 
     Nodes have the same ``component``, which is one of them, exactly if a chain of edges connects
     them. In each pass every node merges into the node with the lowest hash that any task can
     reach from it. The hash differs from pass to pass, so any graph, a long chain included, loses
-    a constant share of its nodes on average, and the number of passes is logarithmic. The edges
-    of a hub are never brought together.
+    a constant share of its nodes on average, and the number of passes is logarithmic. The pass
+    that starts with under ``edges_in_memory`` edges is the last. No task ever holds more, so the
+    edges of a hub are never brought together.
     """
     merges = []
     for attempt in count():
         edges = materialize(edges)
-        if merges and edges.isEmpty():
+        full_tasks = edges.count() // edges_in_memory
+        packed = edges.coalesce(full_tasks + 1)
+        merges.append(materialize(_merge_targets(packed, attempt, edges_in_memory)))
+        if not full_tasks:
             break
-        merges.append(materialize(_merge_targets(edges, attempt, edges_in_memory)))
         edges = _contract(edges, merges[-1])
 
     # Going from the last, smallest pass back to the first keeps all but the final joins small.
@@ -65,14 +69,8 @@ def _lowest_reachable(edges: pa.Table) -> pa.RecordBatch:
     hashes[src], hashes[dst] = edges["src_hash"], edges["dst_hash"]
     by_hash = np.argsort(hashes)
     place = np.argsort(by_hash)
-    nodes, hashes, src, dst = nodes.take(by_hash), hashes[by_hash], place[src], place[dst]
-
-    lowest = np.arange(len(nodes))
-    while (src != dst).any():
-        np.minimum.at(lowest, np.maximum(src, dst), np.minimum(src, dst))
-        while (lowest[lowest] != lowest).any():
-            lowest = lowest[lowest]
-        src, dst = lowest[src], lowest[dst]
+    nodes, hashes = nodes.take(by_hash), hashes[by_hash]
+    lowest = lowest_connected(len(nodes), place[src], place[dst])
     return pa.record_batch(
         {"node": nodes, "target": nodes.take(lowest), "target_hash": hashes[lowest]}
     )

@@ -2,18 +2,26 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.filesystem import Location
+from tillscope.session import settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # The folders of the ``scratch_space`` blocks that are open, innermost last.
 _open_spaces: list[str] = []
 
+# The folder of the innermost ``intermediates`` block that this thread is in.
+_step_folder: ContextVar[Location | None] = ContextVar("step_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> Location:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -37,6 +45,8 @@ def unique_name(label: str) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
     """A new address in the open scratch space, or else in one that stays after the application."""
+    if step := _step_folder.get():
+        return step / unique_name(label)
     if _open_spaces:
         return Location(spark, _open_spaces[-1]) / unique_name(label)
     return shared_root(spark) / f"tillscope-{spark.sparkContext.applicationId}/{unique_name(label)}"
@@ -61,7 +71,39 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, fixes generated ids for good and tells the optimizer the real size.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "table").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[None]:
+    """Free the disk that this thread's work in the block takes, as early as possible.
+
+    Spark drops each shuffle once the job that made it has ended, and the scratch tables made in
+    the block are removed at its end.
+    """
+    with (
+        shared_root(spark).temporary_child(unique_name("tillscope")) as folder,
+        settings(spark, _RELEASE_SHUFFLES),
+    ):
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
+
+
+def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Materialize what a function of a DataFrame returns, and drop its ``intermediates``."""
+
+    @wraps(step)
+    def stored(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        result = scratch_folder(rows.sparkSession, "table")
+        with intermediates(rows.sparkSession):
+            return _store(step(rows, *args, **kwargs), result)
+
+    return stored
+
+
+def _store(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
