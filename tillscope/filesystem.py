@@ -4,11 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import urlsplit
+from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """One line of a listing. ``folder`` is set if it is one, and ``size`` counts for files."""
+
+    name: str
+    uri: str
+    size: int
+    folder: Location | None
+
+
 class Location:
     """A file or folder address: a plain path, ``hdfs://...``, ``s3a://...`` and so on."""
 
@@ -48,6 +59,21 @@ class Location:
         entries = self._filesystem.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def entries(self) -> list[Entry]:
+        """What lies directly inside this folder, or this file itself."""
+        return [self._entry(status) for status in self._filesystem.listStatus(self._hadoop_path)]
+
+    def matches(self) -> list[Entry]:
+        """What this address matches as a glob pattern."""
+        found = self._filesystem.globStatus(self._hadoop_path) or []
+        return [self._entry(status) for status in found]
+
+    def _entry(self, status: JavaObject) -> Entry:
+        uri = status.getPath().toUri().toString()
+        path = unquote(uri)
+        folder = Location(self.spark, path, parent=self) if status.isDirectory() else None
+        return Entry(path.rpartition("/")[2], uri, status.getLen(), folder)
+
     def make_folder(self) -> None:
         self._filesystem.mkdirs(self._hadoop_path)
 
