@@ -20,7 +20,7 @@ from tillscope.llm.token_files import read_token_files, write_token_files
 from tillscope.llm.token_format import DOCUMENT, FRAME_IDS, frames, header, read_documents
 from tillscope.llm.tokenizing import Encoder
 
-AWKWARD = [*"aAZéΣς'sſİ1.,!́̌  \x1c\x00 \t\n\x0b\r\U0001f600", "<|endoftext|>"]
+AWKWARD = [*"aAZéΣς'sſİ1.,!~́̌  \x1c\x00 \t\n\x0b\r\U0001f600", "<|endoftext|>"]
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> Path:

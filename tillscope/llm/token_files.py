@@ -24,13 +24,15 @@ from tillscope.llm.words import sized_batches
 from tillscope.operators.arrays import ship_with_tasks
 from tillscope.operators.partitioning import MEGABYTE, estimated_bytes
 from tillscope.scratch import intermediates, materialize
+from tillscope.session import settings
 from tillscope.task_files import new_file, open_file
 
 MANIFEST = "manifest.json"
 
 # Long tasks and large batches meet the same words again, which are then not encoded anew.
 _INPUT_BYTES_PER_TASK = 128 * MEGABYTE
-_TEXT_BYTES_PER_BATCH = 12 * MEGABYTE
+_TEXT_BYTES_PER_BATCH = 8 * MEGABYTE
+_SMALL_TRANSFERS = {"spark.sql.execution.arrow.maxBytesPerBatch": 4 * MEGABYTE}
 
 
 def write_token_files(
@@ -57,7 +59,7 @@ def write_token_files(
     tokenizer_json = Path(tokenizer_file).read_text(encoding="utf-8")
     encoder = Encoder(tokenizer_json, end_id)
 
-    with intermediates(spark):
+    with intermediates(spark), settings(spark, _SMALL_TRANSFERS):
         tokenized = materialize(
             _in_order(documents).mapInArrow(
                 partial(_tokenize, tokenizer_json=tokenizer_json, end_id=end_id),

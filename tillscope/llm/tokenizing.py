@@ -1,7 +1,8 @@
 """Token ids for batches of texts, from a tokenizer file of the ``tokenizers`` library."""
 
 import os
-from itertools import batched, chain
+from collections.abc import Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -11,18 +12,21 @@ from tokenizers import Tokenizer
 from tillscope.llm.words import split_words
 from tillscope.operators.arrays import ranges, ship_with_tasks
 
-# A task remembers the ids of this many distinct words, in about 150 MB, and then starts afresh.
-REMEMBERED_WORDS = 2_000_000
+# A task remembers the ids of this many distinct words, in about 60 MB, and then starts afresh.
+REMEMBERED_WORDS = 1_500_000
 
-_WORDS_PER_CALL = 500
-_PROBE = " One two,  three\tfour.\n\n5 67 it 's ́e a b (c)\r\n"
+_WORDS_PER_CALL = 200
+_TRAILING_MARKS = ".,;:!?*&%$#"
+_SEPARATOR = "~"
+_PROBE = " One two,  three\tfour.\n\n5 67 it 's it?! no* ́e a b (c)\r\n"
 
 
 class Encoder:
     """Encodes without special tokens, padding or truncation, and appends ``end_id`` to each text.
 
-    Many tokenizers drop white space and never look across it. With those, a text's ids are its
-    words' ids in a row, and each distinct word is encoded only once.
+    Many tokenizers drop white space, and look neither across it nor from letters to the marks after
+    them. With those, a text's ids are its words' ids in a row, and each distinct word is encoded
+    only once. A probe text tells whether the tokenizer is one of them.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int, remembered_words: int = REMEMBERED_WORDS):
@@ -34,29 +38,46 @@ class Encoder:
         self.end_id, self.remembered_words = end_id, remembered_words
         self.n_ids = max(self.tokenizer.get_vocab_size(), end_id + 1)
         self.id_type = np.dtype("<u2" if self.n_ids <= 1 << 16 else "<u4")
+        self._separator = self._ids_of(_SEPARATOR)
         self._forget()
         probe = pa.array([_PROBE])
-        self.goes_by_word = np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
+        self.goes_by_word = len(self._separator) == 1 and np.array_equal(
+            self._by_word(probe)[0], self._ids_of(_PROBE)
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has. No text is null."""
-        ids, counts = self._by_word(texts) if self.goes_by_word else self._by_text(texts)
+        by_word = self.goes_by_word
+        ids, counts = self._by_word(texts) if by_word else self._one_by_one(texts.to_pylist())
         return np.insert(ids, np.cumsum(counts), self.end_id), counts + 1
 
-    def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encode = self.tokenizer.encode_batch_fast
-        each = [
-            np.array(encode([text], add_special_tokens=False)[0].ids, self.id_type)
-            for text in texts.to_pylist()
-        ]
+    def _ids_of(self, text: str) -> np.ndarray:
+        (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, self.id_type)
+
+    def _one_by_one(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        each = [self._ids_of(text) for text in texts]
         return np.concatenate(each), np.array([len(ids) for ids in each])
 
+    def _together(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same as ``_one_by_one`` in a single call, unless a word has the separator's id."""
+        ids = self._ids_of(f" {_SEPARATOR} ".join([*words, ""]))
+        ends = np.flatnonzero(ids == self._separator)
+        if len(ends) != len(words):
+            return self._one_by_one(words)
+        return ids[ids != self._separator], np.diff(ends, prepend=-1) - 1
+
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
-        known = self._learn(words.distinct.cast(pa.large_string()))
-        starts, sizes = self._bounds[known], self._bounds[known + 1] - self._bounds[known]
-        parts = np.array_split(words.sequence, len(words.sequence) // 50_000 + 1)
-        ids = np.concatenate([self._ids[ranges(starts[part], sizes[part])] for part in parts])
+        halves = _stems_and_marks(words.distinct).dictionary_encode()
+        known = self._learn(halves.dictionary)[halves.indices.to_numpy()]
+        half_sizes = self._bounds[known + 1] - self._bounds[known]
+        of_distinct = self._ids[ranges(self._bounds[known], half_sizes)]
+
+        sizes = half_sizes[0::2] + half_sizes[1::2]
+        starts = np.cumsum(sizes) - sizes
+        parts = np.array_split(words.sequence, len(words.sequence) // 20_000 + 1)
+        ids = np.concatenate([of_distinct[ranges(starts[part], sizes[part])] for part in parts])
         return ids, words.totals(sizes[words.sequence])
 
     def _forget(self) -> None:
@@ -73,15 +94,24 @@ class Encoder:
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
 
-        ids, sizes = [], [np.empty(0, np.int64)]
-        for some in batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
-            sizes.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-        self._words = pa.concat_arrays([self._words, new])
-        self._bounds = np.append(self._bounds, len(self._ids) + np.cumsum(np.concatenate(sizes)))
-        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(ids), self.id_type))
+        if len(new):
+            calls = batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+            ids, sizes = map(np.concatenate, zip(*map(self._together, calls), strict=True))
+            self._words = pa.concat_arrays([self._words, new])
+            self._bounds = np.append(self._bounds, len(self._ids) + np.cumsum(sizes))
+            self._ids = np.append(self._ids, ids)
         return places
 
 
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Each word as two strings, cut before its trailing marks if they follow an ASCII letter."""
+    data, sizes = words.buffers()[2], pc.binary_length(words).to_numpy()
+    ends = np.cumsum(sizes, dtype=np.int64)
+    stem_sizes = pc.binary_length(pc.ascii_rtrim(words, _TRAILING_MARKS)).to_numpy()
+    cuts = ends - sizes + np.maximum(stem_sizes, 1)
+    after_letter = np.strings.isalpha(np.frombuffer(data, "S1")[cuts - 1])
+    offsets = np.append(0, np.column_stack([np.where(after_letter, cuts, ends), ends]))
+    return pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(offsets), data)
+
+
 ship_with_tasks(__name__)

@@ -61,6 +61,7 @@ def sized_batches(
 
     for portion in portions(batches, sizes, limit):
         yield from portion.combine_chunks().to_batches()
+        pa.default_memory_pool().release_unused()
 
 
 def scrambled(values: np.ndarray, seed: int) -> np.ndarray:
