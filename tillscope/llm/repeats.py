@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.llm.anchors import SLICE_WINDOWS, Anchors, Runs
@@ -132,12 +132,23 @@ def _repeated_windows(pieces: DataFrame, sharding: _Sharding, steps: Sequence[in
             f"owner binary, {_PIECE}",
         )
         found = _search_shards(distinct.join(heavy, "route", "anti"), sharding)
-        found = found.union(_repeated_windows(finer, sharding, steps[1:]))
+        found = found.union(_merged(_repeated_windows(finer, sharding, steps[1:])))
     return pieces.join(found.toDF("digest", "offset", "n_windows"), "digest").select(
         "owner", (F.col("start") + F.col("offset")).alias("start"), "n_windows"
     )
 
 
+def _merged(runs: DataFrame) -> DataFrame:
+    """Join the runs of an owner that follow each other without a gap."""
+    so_far = F.sum("n_windows").over(Window.partitionBy("owner").orderBy("start"))
+    return (
+        runs.withColumn("skipped", F.col("start") + F.col("n_windows") - so_far)
+        .groupBy("owner", "skipped")
+        .agg(F.min("start").alias("start"), F.sum("n_windows").alias("n_windows"))
+        .drop("skipped")
+    )
+
+
 def _search_shards(pieces: DataFrame, sharding: _Sharding) -> DataFrame:
     """``digest, start, n_windows``: the runs of repeated windows in each distinct piece."""
 
