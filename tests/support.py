@@ -67,6 +67,13 @@ def write_tables(data_dir: Path, **tables: Rows) -> str:
     return str(data_dir)
 
 
+def write_files(folder: Path, files: Mapping[str, str | bytes]) -> None:
+    """Files by their relative paths, with line endings exactly as given."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+
+
 def crashing(rows: DataFrame) -> DataFrame:
     """The rows, followed by tasks that fail."""
     return rows.union(rows.repartition(1).where("assert_true(spark_partition_id() < 0) IS NULL"))

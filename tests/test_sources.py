@@ -8,49 +8,77 @@ from random import Random
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import SparkRuntimeException
 
 from tests.awkward_shop import TEXTS
-from tests.support import assert_rows, purchase, rows_of, table
+from tests.support import assert_rows, purchase, rows_of, table, write_files
 from tillscope.plans.lake import Lake
 from tillscope.schemas import METRICS, PURCHASE, REVIEW
 from tillscope.session import settings
 from tillscope.sinks.files import replace_csv
-from tillscope.sources.csv_files import read_csv, read_review_files, sniff_csv
+from tillscope.sources.csv_files import (
+    read_csv,
+    read_metrics_export,
+    read_numbered_records,
+    read_review_files,
+    sniff_csv,
+)
 from tillscope.sources.jdbc import JdbcTable
 from tillscope.sources.tables import read_parquet
-from tillscope.sources.text_files import read_numbered_lines
 
 
-@pytest.mark.parametrize("ending", ["\n", "\r\n"])
-@pytest.mark.parametrize("max_unsplit_bytes", [20, 1000])
-def test_review_files_keep_every_record(spark, tmp_path, ending, max_unsplit_bytes):
-    records = ["cid,review_str", ' 01,"a ""b"",\nc\\"', "", "2", "3,x,extra", ",", '"",""']
-    (tmp_path / "deep").mkdir()
-    (tmp_path / "deep" / "a.csv").write_bytes(ending.join(records).encode())
-    (tmp_path / "b.csv").write_text("cid,review_str\n")
-    assert_rows(
-        read_review_files(spark, str(tmp_path), max_unsplit_bytes),
-        [(" 01", 'a "b",\nc\\'), ("2", None), ("3", "x"), (None, None), (None, None)],
-    )
+@pytest.fixture(params=[16, 1 << 20], ids=["split", "whole"])
+def any_split_size(spark, request):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
+
+
+def test_review_files_keep_every_record(spark, tmp_path, any_split_size):
+    records = ["", "cid,review_str", ' 01,"a ""b"",\r\nc\\"', "", "2", "3,x,extra", ",", '"",""']
+    records += ['4,a 5" good mug', '5,"\r"']
+    endings = {"lf.csv": "\n", "deep/crlf.csv": "\r\n", "cr.csv": "\r"}
+    write_files(tmp_path, {name: ending.join(records) for name, ending in endings.items()})
+    write_files(tmp_path, {"bare.csv": "cid,review_str\n"})
+    expected = [(" 01", 'a "b",\r\nc\\'), ("2", None), ("3", "x"), (None, None), (None, None)]
+    expected += [("4", 'a 5" good mug'), ("5", "\r")]
+    assert_rows(read_review_files(spark, str(tmp_path)), expected * 3)
 
 
 def test_a_large_file_is_split_even_inside_quotes(spark, tmp_path):
     random = Random(12)
-    texts = [*TEXTS, "spans\nseveral \"splits\"\n" * 50, "\n" * 700, "x" * 700]
+    texts = [*TEXTS, 'spans\nseveral "splits"\n' * 50, "\n" * 700, "x" * 700, '\n",\n,"\n']
     rows = [(str(number), random.choice(texts)) for number in range(300)]
     for name, records in (("large.csv", rows[2:]), ("small.csv", rows[:2])):
         with (tmp_path / name).open("w", newline="", encoding="utf-8") as file:
             csv.writer(file).writerows([REVIEW.names, *records])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 300}):
-        found = read_review_files(spark, str(tmp_path), max_unsplit_bytes=5000)
-        assert_rows(found, [(cid, text or None) for cid, text in rows])
+    tiny_parts = {
+        "spark.sql.files.maxPartitionBytes": 300,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 50,
+    }
+    with settings(spark, tiny_parts):
+        found = read_review_files(spark, str(tmp_path))
+    assert_rows(found, [(cid, text or None) for cid, text in rows])
+
+
+def test_a_quote_that_is_never_closed_fails(spark, tmp_path, any_split_size):
+    write_files(tmp_path, {"a.csv": 'cid,review_str\n1,"a mug\n2,good\n3,good\n4,good\n'})
+    with pytest.raises(ValueError, match="a.csv, line 2: a quote is never closed"):
+        read_review_files(spark, str(tmp_path))
+
+
+def test_columns_are_bound_by_each_files_header(spark, tmp_path):
+    write_files(tmp_path, {"a.csv": '\ufeff"REVIEW_STR",stars,cid\ngood film,5,1\n'})
+    assert rows_of(read_review_files(spark, str(tmp_path))) == [("1", "good film")]
+    write_files(tmp_path, {"b.csv": "amount_spent,num_reviews\n50000,5\n"})
+    with pytest.raises(ValueError, match="b.csv has no column cid, review_str"):
+        read_review_files(spark, f"{tmp_path}/*.csv")
+    assert rows_of(read_metrics_export(spark, f"{tmp_path}/b.csv")) == [(50_000,)]
 
 
-def test_a_stray_quote_in_a_split_file_fails(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('cid,review_str\n1,a 5" mug\n2,good\n')
-    with pytest.raises(SparkRuntimeException, match="broken quoting in .*a.csv"):
-        read_review_files(spark, str(tmp_path), max_unsplit_bytes=0).collect()
+def test_no_file_is_hidden_by_its_name(spark, tmp_path):
+    names = ["a[1].csv", "_b.csv", ".c é%.csv", "_d/e.csv", "_d/.f/_g.csv"]
+    write_files(tmp_path, {name: name for name in (*names, "_SUCCESS", "_temporary/0/part-1")})
+    found = read_numbered_records(spark, str(tmp_path))
+    assert_rows(found.select("file_name", "raw_text"), [(name, name) for name in names])
 
 
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
@@ -106,7 +134,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     (tmp_path / "a b+c%" / "big.csv").write_bytes("\r\n".join(lines).encode())
     (tmp_path / "small.csv.gz").write_bytes(gzip.compress(b"only\n"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 256}):
-        found = read_numbered_lines(spark, str(tmp_path))
+        found = read_numbered_records(spark, str(tmp_path))
     expected = [("a b+c%/big.csv", *line) for line in enumerate(lines, start=1)]
     assert_rows(found.drop("line_id"), [*expected, ("small.csv.gz", 1, "only")])
     assert found.select("line_id").distinct().count() == len(lines) + 1

@@ -42,6 +42,12 @@ class Location:
     def exists(self) -> bool:
         return self._filesystem.exists(self._hadoop_path)
 
+    def is_folder(self) -> bool:
+        return self._filesystem.isDirectory(self._hadoop_path)
+
+    def parent(self) -> Location:
+        return Location(self.spark, unquote(self.uri()).rpartition("/")[0] + "/", parent=self)
+
     def uri(self) -> str:
         """The absolute, percent-encoded address."""
         return self._filesystem.makeQualified(self._hadoop_path).toUri().toString().rstrip("/")
@@ -78,16 +84,19 @@ class Location:
         self._filesystem.mkdirs(self._hadoop_path)
 
     @contextmanager
-    def temporary_child(self, name: str) -> Iterator[Location]:
+    def temporary_child(self, name: str, keep_on_failure: bool = False) -> Iterator[Location]:
         """Make a folder that does not exist yet, and remove it again when the block ends."""
         child = self / name
         if child.exists():
             raise FileExistsError(child.path)
         child.make_folder()
+        is_kept = keep_on_failure
         try:
             yield child
+            is_kept = False
         finally:
-            self._filesystem.delete(child._hadoop_path, True)
+            if not is_kept:
+                self._filesystem.delete(child._hadoop_path, True)
 
     def move_to(self, target: Location) -> None:
         """Rename to an address that is still free, creating its parent folders."""
@@ -95,6 +104,13 @@ class Location:
         if target.exists() or not self._filesystem.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def starts_with(self, signature: bytes) -> bool:
+        stream = self._filesystem.open(self._hadoop_path)
+        try:
+            return bytes(stream.readNBytes(len(signature))) == signature
+        finally:
+            stream.close()
+
     def read_text(self) -> str:
         """The content of a marker file."""
         stream = self._filesystem.open(self._hadoop_path)

@@ -10,6 +10,7 @@ ASCII_WHITESPACE = " \t\n\x0b\f\r"
 
 _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z"
+_YEAR_FIRST_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d++)?\z"
 _MONTH_FIRST_TIME = r"\A\s*+(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d?:\d\d)\s*+\z"
 
 
@@ -33,6 +34,11 @@ def parse_customer_id(cid: Column) -> Column:
     return parse_integer(trim_whitespace(cid))
 
 
+def parse_timestamp(text: Column) -> Column:
+    """A zone-less timestamp from 'YYYY-MM-DD HH:MM:SS' with any fraction of a second."""
+    return F.when(text.rlike(_YEAR_FIRST_TIME), text.try_cast(TIMESTAMP))
+
+
 def parse_invoice_date(text: Column) -> Column:
     """A zone-less timestamp from text such as '4/9/2025 8:05' or '04/09/2025 08:05'.
 

@@ -18,10 +18,11 @@ from tillscope.analytics.metrics import behaviour_metrics
 from tillscope.filesystem import Location
 from tillscope.plans.lake import Lake, PurchaseSource
 from tillscope.plans.ledger import RunLedger
+from tillscope.schemas import METRICS
 from tillscope.session import settings, side_by_side
 from tillscope.sinks.files import replace_csv, require_separate
 from tillscope.sinks.warehouse import WarehouseTable
-from tillscope.sources.csv_files import read_metrics_export
+from tillscope.sources.csv_files import read_csv
 
 _log = logging.getLogger(__name__)
 
@@ -68,7 +69,7 @@ class DailyRun:
         with settings(self.spark, _FAIL_ON_OVERFLOW):
             self._fill_lake()
             self.run_stage("export_metrics", lambda: replace_csv(self._metrics(), export_path))
-        return dashboard(read_metrics_export(self.spark, export_path))
+        return dashboard(read_csv(self.spark, export_path, METRICS))
 
     def run_stage(self, stage: str, work: Callable[[], None]) -> None:
         """Do a stage unless it is finished, and record it only once its output is complete."""

@@ -5,20 +5,26 @@ leave beside their data is exempt.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from tillscope.filesystem import Entry, Location
-from tillscope.task_files import UNFINISHED_SUFFIX
+from tillscope.scratch import scratch_folder
+from tillscope.sources.tables import EVERY_FILE
+from tillscope.task_files import UNFINISHED_SUFFIX, copy_file
 
 # Markers, checksums and drafts of Spark, Hadoop and Parquet, and the drafts of ``task_files``.
 _NOT_DATA = re.compile(
     r"_SUCCESS|_temporary|_spark_metadata|_metadata|_common_metadata|__magic.*|\.spark-staging-.+"
-    rf"|\..+\.crc|\..+{re.escape(UNFINISHED_SUFFIX)}"
+    rf"|\..+\.crc|.+\._COPYING_|\..+{re.escape(UNFINISHED_SUFFIX)}"
 )
+_GLOB_CHARACTER = r"[*?\[\]{}\\]"
 _FILES = pa.schema({"relative_path": pa.string(), "uri": pa.string(), "size": pa.int64()})
 
 
@@ -31,23 +37,92 @@ class File(NamedTuple):
 def list_files(spark: SparkSession, path: str) -> list[File]:
     """The files at any depth under a folder, in the order of their paths below it.
 
-    ``path`` may also be one file or a glob pattern; what it matches then goes by its own name.
+    ``path`` may also be a file or a glob pattern; paths then count from the last plain folder.
     """
     location = Location(spark, path)
-    if not location.exists() and not location.matches():
+    if location.is_folder():
+        base, entries = location, location.entries()
+    elif entries := location.entries() if location.exists() else location.matches():
+        base = Location(spark, re.split(_GLOB_CHARACTER, path)[0] + "x").parent()
+    else:
         raise FileNotFoundError(f"there is nothing at {path}")
-    return sorted(_walk(location.entries() if location.exists() else location.matches(), ""))
+    above = len(_plain_path(base.uri())) + 1
+    return sorted(File(_plain_path(one.uri)[above:], one.uri, one.size) for one in _walk(entries))
 
 
 def as_table(spark: SparkSession, files: Sequence[File]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist([file._asdict() for file in files], _FILES))
 
 
-def _walk(entries: list[Entry], above: str) -> Iterator[File]:
-    for entry in entries:
-        if _NOT_DATA.fullmatch(entry.name):
-            continue
-        if entry.folder:
-            yield from _walk(entry.folder.entries(), f"{above}{entry.name}/")
+class FileSet:
+    """The ``list_files`` of a path, made readable for Spark's own readers.
+
+    No option makes Spark open a file with a hidden name, so tasks first copy those few to scratch
+    storage under a visible one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.files = list_files(spark, path)
+        hidden = {file for file in self.files if file.uri.rpartition("/")[2][0] in "_."}
+        if not self.files:
+            self._parts = [([], 0)]
+        elif Location(spark, path).is_folder() and not any(map(_is_passed_over, self.files)):
+            self._parts = [([path], _base_length(self.files[0]))]
         else:
-            yield File(above + entry.name, entry.uri, entry.size)
+            groups = ([file for file in self.files if file not in hidden], self._copied(hidden))
+            self._parts = [
+                ([unquote(file.uri) for file in files], _base_length(files[0]) if files else 0)
+                for files in groups
+            ]
+
+    def scan(self, reader: DataFrameReader, *columns: Column | str) -> DataFrame:
+        """``relative_path`` and the ``columns``, which may use ``_metadata``, of all rows."""
+        reader = reader.options(**EVERY_FILE, recursiveFileLookup=True)
+        encoded = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
+        path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        originals = (path, F.regexp_replace(path, r"/[^/]+\z", ""))
+        scans = (
+            reader.load([re.sub(_GLOB_CHARACTER, r"\\\g<0>", one) for one in paths]).select(
+                F.substr(original, F.lit(above + 1)).alias("relative_path"), *columns
+            )
+            for (paths, above), original in zip(self._parts, originals)
+            if paths or not self.files
+        )
+        return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), scans)
+
+    def _copied(self, hidden: set[File]) -> list[File]:
+        """Copy each file into a folder that bears its path; return those folders."""
+        staging = scratch_folder(self.spark, "unhidden").uri()
+        folders = [file._replace(uri=f"{staging}/{quote(file.relative_path)}") for file in hidden]
+        jobs = [
+            (file.uri, f"{folder.uri}/copy{folder.uri.rpartition('/')[2]}")
+            for file, folder in zip(hidden, folders, strict=True)
+        ]
+
+        def copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for number in batch["id"].to_pylist():
+                    copy_file(*jobs[number])
+                yield batch
+
+        self.spark.range(len(jobs)).mapInArrow(copy, "id long").count()
+        return folders
+
+
+def _walk(entries: list[Entry]) -> Iterator[Entry]:
+    for entry in entries:
+        if not _NOT_DATA.fullmatch(entry.name):
+            yield from _walk(entry.folder.entries()) if entry.folder else [entry]
+
+
+def _plain_path(uri: str) -> str:
+    return unquote(urlsplit(uri).path)
+
+
+def _base_length(file: File) -> int:
+    return len(_plain_path(file.uri)) - len(file.relative_path)
+
+
+def _is_passed_over(file: File) -> bool:
+    return any(name[0] in "_." for name in file.relative_path.split("/"))

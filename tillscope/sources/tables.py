@@ -1,12 +1,17 @@
 """The shop's Parquet tables, read with their declared schemas."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillscope import schemas
 
 TABLE_SCHEMAS = {
     "user_purchase": schemas.PURCHASE,
+    "landed_purchase": schemas.PURCHASE,
     "purchase_staging": schemas.STAGED_PURCHASE,
     "purchase_csv_lines": schemas.CSV_LINE,
     "movie_review": schemas.REVIEW,
@@ -29,6 +34,13 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
     return spark.read.schema(schema).options(**EVERY_FILE).parquet(*paths)
 
 
+def small_table(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows that are at hand, such as one per file, as a table whose size Spark knows."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored in the file or folder ``<data_dir>/<name>.parquet``."""
     return read_parquet(spark, TABLE_SCHEMAS[name], f"{data_dir}/{name}.parquet")

@@ -5,6 +5,7 @@ Addresses are absolute URIs on shared storage that PyArrow reaches: ``file``, ``
 """
 
 import re
+import shutil
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -39,6 +40,14 @@ def new_file(uri: str) -> Iterator[pa.NativeFile]:
     store.move(draft, path)
 
 
+def copy_file(source: str, target: str) -> None:
+    """Copy a file, making the folders above ``target``."""
+    store, path = _resolve(target)
+    store.create_dir(path.rpartition("/")[0])
+    with open_file(source) as original, new_file(target) as copy:
+        shutil.copyfileobj(original, copy)
+
+
 def _resolve(uri: str) -> tuple[FileSystem, str]:
     # Hadoop leaves letters beyond ASCII as they are, and has its own names for S3.
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", quote(uri, safe="%/:@")))
