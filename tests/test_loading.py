@@ -1,22 +1,37 @@
 """Bulk loads, daily loads, refreshed metrics and the working copy."""
 
+import gzip
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.awkward_shop import HEADER
-from tests.support import assert_rows, files_under, purchase, rows_of, table, write_tables
+from tests.support import (
+    arrow_table,
+    assert_rows,
+    files_under,
+    purchase,
+    rows_of,
+    table,
+    write_files,
+    write_tables,
+)
 from tillscope.analytics.metrics import customer_totals
+from tillscope.filesystem import Location
 from tillscope.plans import bulk_load, metrics_refresh
+from tillscope.plans.consolidation import consolidate_exports
 from tillscope.plans.loads import PurchaseHistory
 from tillscope.plans.working_copy import list_working_copy, refresh_working_copy
 from tillscope.queries.loading import invoice_preview_table
-from tillscope.schemas import CSV_LINE, METRICS, PURCHASE, REVIEW, STAGED_PURCHASE
+from tillscope.schemas import CLEAN_REVIEW, CSV_LINE, METRICS, PURCHASE, REVIEW, STAGED_PURCHASE
 from tillscope.scratch import unique_name
+from tillscope.sinks.files import replace_csv
 from tillscope.sinks.warehouse import WarehouseTable
+from tillscope.sources.csv_files import read_numbered_records
 
 FIRST_LOAD, SECOND_LOAD = date(2025, 4, 9), date(2025, 4, 10)
 VALID_LINE = '1,007,"", 2 ,4/9/2025 8:05,1.0005,, Norland'
@@ -47,6 +62,62 @@ def test_a_file_loads_wholly_or_not_at_all(spark, purchase_table, folder):
     assert rows_of(spark.table(purchase_table.name)) == [loaded] * 2
 
 
+def test_real_files_load_whatever_their_names_and_line_breaks(spark, purchase_table, tmp_path):
+    two_lines = f'{HEADER}\n1,A,"two\nlines",1,x,1,1,N\n'
+    files = dict.fromkeys(["_b.csv", "_d/e.csv"], two_lines) | {"empty.csv": ""}
+    write_files(tmp_path / "in", files | {".c.csv": two_lines + "cut", "open.csv": two_lines + '"'})
+    records = read_numbered_records(spark, str(tmp_path / "in"))
+    report = bulk_load.bulk_load(records, purchase_table, str(tmp_path / "report"))
+    assert_rows(report, [(".c.csv", 4, "malformed", 1), ("open.csv", 4, "malformed", 1)])
+    assert rows_of(purchase_table.read().select("detail")) == [("two\nlines",)] * 2
+
+
+@pytest.mark.parametrize("stop_at", ["write_text", "move_to"])
+def test_a_stopped_load_shows_nothing_and_reruns_double_nothing(
+    spark, purchase_table, folder, monkeypatch, stop_at
+):
+    def stop(*_):
+        raise InterruptedError
+
+    lines, report = csv_lines(spark, a=[VALID_LINE] * 2), (folder / "report").path
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, stop_at, stop)
+        bulk_load.bulk_load(lines, purchase_table, report)
+    assert purchase_table.read().isEmpty()
+    bulk_load.bulk_load(lines, purchase_table, report)
+    assert purchase_table.read().count() == 2
+    bulk_load.bulk_load(lines.union(csv_lines(spark, b=[VALID_LINE])), purchase_table, report)
+    assert purchase_table.read().count() == 3
+
+
+def test_a_dump_is_restored_exactly_or_not_at_all(spark, folder):
+    target, dump = WarehouseTable.scratch(spark, "restored", PURCHASE), (folder / "dump").path
+
+    def restore(lines: list[dict]) -> list[tuple]:
+        replace_csv(table(spark, PURCHASE, lines), dump)
+        records = read_numbered_records(spark, dump)
+        report = bulk_load.restore_dump(records, target, (folder / "report").path)
+        return rows_of(report.select("reason"))
+
+    details = [None, "", " ", "NULL", "a\rb", "\r", '\r\n"\n\\,é']
+    lines = [purchase(detail=detail, at="2024-03-10 02:30:00.000001") for detail in details]
+    lines += [dict.fromkeys(PURCHASE.names)] * 2
+    assert restore(lines) == restore(lines) == []
+    assert restore([purchase(), purchase(country="x" * 21)]) == [("country",)]
+    assert_rows(target.read(), [line.values() for line in lines])
+
+
+def test_exports_are_merged_by_header_name(spark, tmp_path):
+    files = {"a.csv": "x,y\n1,2\n,\n", "b/c.csv": 'z,Y,X\r\n0,"4\r\n",3\r\n', "d.csv": "y,z\n5,6\n"}
+    write_files(tmp_path / "in", files)
+    refused = consolidate_exports(spark, str(tmp_path / "in"), str(tmp_path / "out"), ["x", "y"])
+    assert rows_of(refused) == [("d.csv", ["x"])]
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "out")),
+        [("a.csv", "1", "2"), ("a.csv", None, None), ("b/c.csv", "3", "4\r\n")],
+    )
+
+
 def test_the_quarantine_keeps_the_raw_text_and_the_first_reason(spark, folder):
     two_faults = f"1,{'x' * 21},mug,many,x,1,1,N"
     quarantine = bulk_load.quarantine_rejects(csv_lines(spark, a=[two_faults, '"']), folder.path)
@@ -76,7 +147,7 @@ def test_a_later_session_keeps_filling_the_added_column(spark, purchase_table, f
     bulk_load.backfill_invoice_dates(purchase_table)
     spark.sql(f"DROP TABLE {purchase_table.name}")
     reopened = bulk_load.open_purchase_table(spark, purchase_table.root.path, purchase_table.name)
-    bulk_load.bulk_load(lines, reopened, report)
+    bulk_load.bulk_load(csv_lines(spark, b=[VALID_LINE]), reopened, report)
     assert rows_of(reopened.read().select("invoice_date")) == [(datetime(2025, 4, 9, 8, 5),)] * 2
 
 
@@ -153,17 +224,25 @@ def test_a_refresh_replaces_the_whole_working_copy(spark, tmp_path):
         "new/deep/er/open.csv": "a\r\nb",
         "new/marked.csv": "\ufeffa\n",
         "newer/outside.csv": "a\n",
+        "new/packed.csv.gz": gzip.compress(b"line\n" * 100),
+        **dict.fromkeys(["new/_b.csv", "new/.c.csv", "new/_d/e.csv"], "a\n"),
+        "new/empty.csv": "",
     }
     lake, copy = tmp_path / "lake", str(tmp_path / "copy")
-    for name, content in files.items():
-        (lake / name).parent.mkdir(parents=True, exist_ok=True)
-        (lake / name).write_bytes(content.encode())
+    write_files(lake, files)
     refresh_working_copy(spark, str(lake), "old/", copy)
     refresh_working_copy(spark, str(lake), "new/", copy)
     assert_rows(
         list_working_copy(spark, copy),
-        [("a.csv", 3, 5), ("deep/er/open.csv", 1, 4), ("marked.csv", 1, 5)],
+        [
+            *(("a.csv", 3, 5), ("deep/er/open.csv", 1, 4), ("marked.csv", 1, 5)),
+            *((name, 1, 2) for name in ("_b.csv", ".c.csv", "_d/e.csv")),
+            *(("packed.csv.gz", 100, 500), ("empty.csv", 0, 0)),
+        ],
     )
+    altered = spark.read.parquet(copy).replace("line", "x")
+    altered.write.parquet(str(tmp_path / "altered"))
+    assert ("packed.csv.gz", 100, 200) in rows_of(list_working_copy(spark, f"{tmp_path}/altered"))
     refresh_working_copy(spark, str(lake), "unused/", copy)
     assert list_working_copy(spark, copy).isEmpty()
 
@@ -173,3 +252,16 @@ def test_an_unreadable_file_fails_the_refresh(spark, tmp_path):
     (tmp_path / "raw" / "broken.csv.gz").write_text("not compressed")
     with pytest.raises(Py4JJavaError, match="broken.csv.gz"):
         refresh_working_copy(spark, str(tmp_path), "raw/", str(tmp_path / "copy"))
+
+
+def test_a_parquet_prefix_is_copied_as_typed_rows(spark, tmp_path):
+    (tmp_path / "clean/2024").mkdir(parents=True)
+    for name in ("2024/one", "_two"):
+        pq.write_table(arrow_table(CLEAN_REVIEW, [("1", True, name)]), tmp_path / "clean" / name)
+    copy = str(tmp_path / "copy")
+    stored = refresh_working_copy(spark, str(tmp_path), "clean/", copy)
+    assert_rows(stored, [(name, "1", True, name) for name in ("2024/one", "_two")])
+    assert_rows(list_working_copy(spark, copy), [("2024/one", 1), ("_two", 1)])
+    write_files(tmp_path, {"clean/notes.txt": "these are no rows"})
+    with pytest.raises(Py4JJavaError, match="notes.txt"):
+        refresh_working_copy(spark, str(tmp_path), "clean/", copy)

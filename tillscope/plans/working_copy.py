@@ -1,44 +1,89 @@
-"""The warehouse's working copy of the text files under a lake prefix."""
+"""The warehouse's working copy of the files under a lake prefix."""
+
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.filesystem import Location
+from tillscope.schemas import INT, LONG, TEXT, schema_of
 from tillscope.sinks.files import replace_parquet, require_separate
+from tillscope.sources.listing import FileSet, as_table
 from tillscope.sources.tables import read_parquet
-from tillscope.sources.text_files import FILE_LINE, read_lines
+from tillscope.sources.text_files import read_lines
+
+# Sorted by ``split_start, position``, a file's rows give its content.
+COPIED_LINE = schema_of(
+    relative_path=TEXT, split_start=LONG, position=LONG, content=TEXT, line_feeds=INT
+)
 
-_BYTE_ORDER_MARK_SIZE = 3
+_BYTE_ORDER_MARK = "\ufeff"
+_PARQUET_SIGNATURE = b"PAR1"
 
 
 def refresh_working_copy(
     spark: SparkSession, lake_root: str, prefix: str, destination: str
-) -> None:
-    """Replace ``destination`` with a Parquet table of all lines under the prefix.
+) -> DataFrame:
+    """Replace ``destination`` with a Parquet table of all that lies under the prefix; return it.
 
-    Each line keeps its file's path relative to the prefix. An unreadable file fails the refresh.
-    As in an object store, a prefix without files is empty and no error.
+    Parquet files are copied as their typed rows and any others as lines, each with its file's
+    ``relative_path``. No file is skipped, whatever its name, and an unreadable one fails the
+    refresh. As in an object store, a prefix without files is empty and no error.
     """
     lake = Location(spark, lake_root)
     if not lake.exists():
         raise FileNotFoundError(f"there is no lake at {lake_root}")
     source = lake / prefix
     require_separate(source, Location(spark, destination))
-    lines = read_lines(spark, source.path) if source.exists() else read_parquet(spark, FILE_LINE)
-    replace_parquet(lines, destination)
+    if not source.exists():
+        return replace_parquet(read_parquet(spark, COPIED_LINE), destination)
+
+    files = FileSet(spark, source.path)
+    if not _is_parquet(files):
+        return replace_parquet(_as_lines(files), destination)
+    for file in files.files:
+        if not file.size:
+            raise ValueError(f"{file.relative_path} is empty, so it is no Parquet file")
+    reader = spark.read.format("parquet").option("mergeSchema", True)
+    return replace_parquet(files.scan(reader, "*"), destination)
 
 
 def list_working_copy(spark: SparkSession, destination: str) -> DataFrame:
-    """The non-empty files in a working copy, with their number of line feeds and their size."""
-    # Reading drops each line feed and a leading byte order mark. What is then left unexplained
-    # of the file's size tells whether its last line had a line feed.
-    shortfall = F.sum(F.octet_length("content") + 1) - F.max("file_size")
-    last_is_open = shortfall.isin(1, 1 - _BYTE_ORDER_MARK_SIZE)
-    return (
-        read_parquet(spark, FILE_LINE, destination)
-        .groupBy("relative_path")
-        .agg(
-            (F.count("*") - last_is_open.cast("int")).alias("n_lines"),
-            F.max("file_size").alias("n_bytes"),
-        )
+    """The files of a working copy, measured on what it stores: rows, or line feeds and bytes."""
+    stored = spark.read.parquet(destination)
+    by_file = stored.groupBy("relative_path")
+    if stored.columns != COPIED_LINE.names:
+        return by_file.agg(F.count("*").alias("n_rows"))
+    return by_file.agg(
+        F.sum("line_feeds").alias("n_lines"),
+        F.sum(F.octet_length("content") + F.col("line_feeds")).alias("n_bytes"),
+    )
+
+
+def _is_parquet(files: FileSet) -> bool:
+    return any(file.relative_path.endswith(".parquet") for file in files.files) or any(
+        Location(files.spark, unquote(file.uri)).starts_with(_PARQUET_SIGNATURE)
+        for file in files.files[:1]
+    )
+
+
+def _as_lines(files: FileSet) -> DataFrame:
+    """Each line with its line feed, and before them one row per file that makes up the difference.
+
+    Reading drops a byte order mark, and hides whether the last line was ended. The bytes that the
+    lines leave unexplained tell both. The row also keeps an empty file in the copy.
+    """
+    lines = read_lines(files)
+    as_read = lines.groupBy("relative_path").agg(F.sum(F.octet_length("content") + 1).alias("read"))
+    surplus, mark_size = F.col("read") - F.col("size"), len(_BYTE_ORDER_MARK.encode())
+    openings = as_table(files.spark, files.files).join(as_read, "relative_path", "left")
+    openings = openings.select(
+        "relative_path",
+        F.lit(-1),
+        F.lit(0),
+        F.when(surplus.isin(-mark_size, 1 - mark_size), _BYTE_ORDER_MARK).otherwise(""),
+        F.when(surplus.isin(1, 1 - mark_size), -1).otherwise(0),
     )
+    position = F.monotonically_increasing_id()
+    ended = lines.select("relative_path", "split_start", position, "content", F.lit(1))
+    return ended.union(openings).toDF(*COPIED_LINE.names)

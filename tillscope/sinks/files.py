@@ -12,16 +12,16 @@ from tillscope.filesystem import Location
 from tillscope.sources.csv_files import CSV_DIALECT
 from tillscope.sources.tables import read_parquet
 
-# CSV with quoted line breaks cannot be split for reading, so no file may grow without bound.
+# Spark's own reader cannot split CSV with quoted line breaks, so no file may grow without bound.
 CSV_ROWS_PER_FILE = 1_000_000
 
 # What Spark leaves in an output folder, whether or not the write has finished.
 _SPARK_OUTPUT = re.compile(r"part-\d+-.+|_SUCCESS|_temporary|__magic.*|\..+\.crc")
 
 
-def write_parquet(rows: DataFrame, folder: Location) -> None:
+def write_parquet(rows: DataFrame, folder: Location, partition_by: str | None = None) -> None:
     """Write a Parquet folder that does not exist yet."""
-    _marking_writer(rows).parquet(folder.path)
+    _marking_writer(rows).parquet(folder.path, partitionBy=partition_by)
 
 
 def replace_parquet(rows: DataFrame, path: str) -> DataFrame:
@@ -53,13 +53,17 @@ def require_separate(source: Location, output: Location) -> None:
         raise ValueError(f"the output {output.path} overlaps the input {source.path}")
 
 
+def require_replaceable(folder: Location) -> None:
+    """Only an earlier output is replaced, so that a mistyped path costs nobody their files."""
+    for name in folder.children():
+        if not _SPARK_OUTPUT.fullmatch(name):
+            raise FileExistsError(f"{folder.path} holds {name}, which no earlier run wrote there")
+
+
 def _marking_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
 def _replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
-    """Only an earlier output is replaced, so that a mistyped path costs nobody their files."""
-    for name in Location(rows.sparkSession, path).children():
-        if not _SPARK_OUTPUT.fullmatch(name):
-            raise FileExistsError(f"{path} holds {name}, which is not the output of an earlier run")
+    require_replaceable(Location(rows.sparkSession, path))
     return _marking_writer(rows).mode("overwrite")
