@@ -119,6 +119,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
     amounts = [None, "-5", "9999.5", "10000", "89999.9999", "90000"]
     return {
         "user_purchase": purchases + purchases[:25],
+        "landed_purchase": purchases[3:] + purchases[:30] + [purchase(at="2020-01-01")],
         "purchase_staging": staging + staging[:10],
         "purchase_csv_lines": _numbered(
             {

@@ -7,8 +7,10 @@ from math import sqrt
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from tests.support import assert_rows, purchase, rows_of, table
+from tillscope import session
 from tillscope.analytics.classifier import classify_reviews
 from tillscope.analytics.dashboard import dashboard
 from tillscope.analytics.metrics import behaviour_metrics, sampled_metrics
@@ -115,3 +117,13 @@ def test_the_dashboard_is_in_label_order_and_averages_known_amounts(spark):
         ("10000-19999", 1, 25_000.0),
         ("90000+", 2, 25_000.0),
     ]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize(("n_lines", "n_reviews"), [(45, 1), (1, 50)])
+def test_an_amount_beyond_the_range_fails_in_any_session(spark, ansi, n_lines, n_reviews):
+    lines = table(spark, PURCHASE, [purchase(1, 2**31 - 1, "99999.999")] * n_lines)
+    reviews = table(spark, CLEAN_REVIEW, [("1", True, "")] * n_reviews)
+    mode = session.settings(spark, {"spark.sql.ansi.enabled": ansi})
+    with mode, pytest.raises(PySparkException, match="(?i)overflow|out_of_range"):
+        behaviour_metrics(lines, reviews).collect()

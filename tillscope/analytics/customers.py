@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillscope.analytics.classifier import positive_review
 from tillscope.analytics.lines import dated_customer_lines, having, sales_lines
 from tillscope.functions.dates import day_of, month_of
-from tillscope.functions.money import line_mills, sum_or_zero, to_money
+from tillscope.functions.money import checked_sum, line_mills, sum_or_zero, to_money
 from tillscope.operators.ranking import running_totals
 from tillscope.operators.timeline import TICK, fold_at_offsets
 from tillscope.scratch import materialize
@@ -76,7 +76,7 @@ def spend_concentration(purchases: DataFrame) -> DataFrame:
     spenders = (
         purchases.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(F.sum(line_mills()).alias("mills"))
+        .agg(checked_sum(line_mills()).alias("mills"))
         .where(F.col("mills") > 0)
     )
     ranked, totals = running_totals(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillscope.analytics.classifier import classify_reviews
 from tillscope.functions.dates import month_of
-from tillscope.functions.money import line_mills, to_money
+from tillscope.functions.money import checked_sum, line_mills, to_money
 from tillscope.functions.parsing import parse_customer_id
 from tillscope.schemas import DATE, LONG, METRICS, MONEY, schema_of
 
@@ -53,7 +53,7 @@ def add_up(*terms: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
         reduce(DataFrame.unionByName, terms)
         .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", *also_by)
-        .agg(*(F.sum(name).alias(name) for name in TOTALS.names[1:]))
+        .agg(*(checked_sum(name).alias(name) for name in TOTALS.names[1:]))
     )
 
 
@@ -117,7 +117,7 @@ def metrics_by_country_and_month(purchases: DataFrame, reviews: DataFrame) -> Da
     """The metrics split by the country and month of the purchase line in each pair."""
     cells = purchases.groupBy(
         "customer_id", "country", month_of("invoice_date").alias("invoice_month")
-    ).agg(F.count("*").alias("n_lines"), F.sum(line_mills()).alias("mills"))
+    ).agg(F.count("*").alias("n_lines"), checked_sum(line_mills()).alias("mills"))
     return (
         cells.join(review_counts(reviews), "customer_id")
         .select("country", "invoice_month", *metric_columns())

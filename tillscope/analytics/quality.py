@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillscope.analytics.lines import having
 from tillscope.analytics.metrics import customer_totals, is_paired
 from tillscope.functions.dates import day_of, month_of
-from tillscope.functions.money import line_mills, total_money
+from tillscope.functions.money import checked_sum, line_mills, total_money
 from tillscope.functions.parsing import parse_customer_id, parse_invoice_date
 from tillscope.schemas import INT, LONG, MONEY, PURCHASE, TEXT
 from tillscope.scratch import materialize
@@ -44,7 +44,7 @@ def join_coverage(purchases: DataFrame, reviews: DataFrame) -> DataFrame:
         .agg(
             F.count_if("is_purchase").alias("n_lines"),
             F.count_if(~F.col("is_purchase")).alias("n_reviews"),
-            F.sum("mills").alias("mills"),
+            checked_sum("mills").alias("mills"),
         )
     )
     status = (
@@ -197,3 +197,43 @@ def price_outliers(purchases: DataFrame, factor: int = 3, min_lines: int = 10) -
         .where((price > usual_price * factor) | (price * factor < usual_price))
         .select("invoice_number", "customer_id", "stock_code", price, usual_price, excess)
     )
+
+
+def purchase_differences(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """The lines that the two sides hold unequally often, with ``n_source`` and ``n_copy``.
+
+    An altered line shows twice, as lost and as added. Only months that have landed and differ are
+    compared line by line; ``reconcile_purchases`` reports those that are missing altogether.
+    """
+    month = month_of("invoice_date")
+    months = reconcile_purchases(source, copy).where("n_copy > 0 AND NOT is_identical")
+    damaged = materialize(months.select("invoice_month"))
+    sides = source.withColumn("in_source", F.lit(True)).unionByName(
+        copy.withColumn("in_source", F.lit(False))
+    )
+    texts = [column.name for column in PURCHASE if column.dataType == TEXT]
+    return (
+        sides.join(damaged, month.eqNullSafe(F.col("invoice_month")), "left_semi")
+        .withColumns({name: F.nullif(name, F.lit("")) for name in texts})
+        .groupBy(*PURCHASE.names)
+        .agg(F.count_if("in_source").alias("n_source"), F.count("*").alias("n_copy"))
+        .withColumn("n_copy", F.col("n_copy") - F.col("n_source"))
+        .where("n_source != n_copy")
+    )
+
+
+def store_contents(purchases: DataFrame, reviews: DataFrame, metrics: DataFrame) -> DataFrame:
+    """What the three stores hold about each customer, and in one null row about nobody."""
+    lines = purchases.select("customer_id", F.lit("line"), line_mills())
+    return (
+        lines.union(reviews.select(parse_customer_id(F.col("cid")), F.lit("review"), F.lit(0)))
+        .union(metrics.select("customer_id", F.lit("metrics"), F.lit(0)))
+        .toDF("customer_id", "kind", "mills")
+        .groupBy("customer_id")
+        .agg(
+            F.count_if(F.col("kind") == "line").alias("n_lines"),
+            total_money("mills").alias("amount"),
+            F.count_if(F.col("kind") == "review").alias("n_reviews"),
+            F.bool_or(F.col("kind") == "metrics").alias("in_warehouse"),
+        )
+    )

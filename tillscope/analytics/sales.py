@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from tillscope.analytics.lines import buyer_links, having, sales_lines
 from tillscope.analytics.metrics import review_counts
 from tillscope.functions.dates import day_of, month_of
-from tillscope.functions.money import line_mills, spending_bin, sum_or_zero, to_money, total_money
+from tillscope.functions.money import (
+    checked_sum,
+    line_mills,
+    spending_bin,
+    sum_or_zero,
+    to_money,
+    total_money,
+)
 from tillscope.operators.partitioning import splittable
 from tillscope.operators.timeline import fold_as_of
 from tillscope.scratch import materialize
@@ -22,7 +29,7 @@ def invoice_totals(purchases: DataFrame) -> DataFrame:
             F.min("invoice_date").alias("invoice_date"),
             F.count("*").alias("n_lines"),
             F.count_distinct("stock_code").alias("n_products"),
-            to_money(F.sum(line_mills())).alias("amount"),
+            to_money(checked_sum(line_mills())).alias("amount"),
         )
         .withColumn("spending_bin", spending_bin(F.col("amount")))
     )
@@ -39,8 +46,8 @@ def revenue_rollup(purchases: DataFrame) -> DataFrame:
         .groupBy(*cell, "customer_id")
         .agg(
             F.count("*").alias("n_lines"),
-            F.sum("mills").alias("mills"),
-            F.sum(F.when(F.col("quantity") < 0, F.col("mills"))).alias("returned_mills"),
+            checked_sum("mills").alias("mills"),
+            checked_sum(F.when(F.col("quantity") < 0, F.col("mills"))).alias("returned_mills"),
         )
     )
     grain = F.lit(["country_month", "country", "month", "total"])[F.grouping_id().cast("int")]
@@ -105,10 +112,10 @@ def rolling_activity(purchases: DataFrame, days: int = 30) -> DataFrame:
     visits = (
         having(purchases, "invoice_date")
         .groupBy("customer_id", day_of("invoice_date").alias("day"))
-        .agg(F.sum(line_mills()).alias("mills"))
+        .agg(checked_sum(line_mills()).alias("mills"))
         .withColumn("stands_for", F.least(F.datediff(next_visit, "day"), F.lit(days)))
         .groupBy("day", "stands_for")
-        .agg(F.count("customer_id").alias("n_visits"), F.sum("mills").alias("mills"))
+        .agg(F.count("customer_id").alias("n_visits"), checked_sum("mills").alias("mills"))
     )
     same_day, still_standing = F.col("age") == 0, F.col("age") < F.col("stands_for")
     return (

@@ -2,8 +2,8 @@
 
 Prices have three decimal places, so sums are kept as whole thousandths ("mills") in 64 bits and
 become decimals only in results. That is as exact as summing decimals and about twice as fast.
-Mills reach 9.2e15 currency units, about the range of the ``decimal(20,4)`` results; beyond it
-Spark's ANSI mode fails the job.
+Mills reach 9.2e15 currency units, about the range of the ``decimal(20,4)`` results; a sum or an
+amount beyond its range fails the job, whether or not the session is in ANSI mode.
 """
 
 from decimal import Decimal
@@ -28,12 +28,18 @@ def line_mills() -> Column:
 def to_money(mills: Column, times: Column | None = None) -> Column:
     """Mills, optionally multiplied by a count, as ``decimal(20,4)``."""
     amount = mills * F.lit(Decimal(1) / MILLS_PER_UNIT)
-    return (amount if times is None else amount * times).cast(MONEY)
+    amount = amount if times is None else amount * times
+    return _unless_lost(amount.cast(MONEY), amount)
+
+
+def checked_sum(values: Column | str) -> Column:
+    """Aggregate: the sum, which fails on overflow where a session without ANSI mode would wrap."""
+    return _unless_lost(F.try_sum(values), F.sum(values))
 
 
 def sum_or_zero(values: Column | str) -> Column:
     """Aggregate: the sum of the non-null values, 0 if there are none."""
-    return F.coalesce(F.sum(values), F.lit(0))
+    return F.coalesce(checked_sum(values), F.lit(0))
 
 
 def total_money(mills: Column | str) -> Column:
@@ -50,3 +56,8 @@ def spending_bin(amount: Column, width: int = BIN_WIDTH, closed_bins: int = CLOS
     for lower in range(width, width * closed_bins, width):
         label = label.when(amount < lower + width, f"{lower}-{lower + width - 1}")
     return label.otherwise(f"{width * closed_bins}+")
+
+
+def _unless_lost(value: Column, source: Column) -> Column:
+    """The value, or an error if it is null although its source is not."""
+    return F.when(source.isNotNull(), F.coalesce(value, F.raise_error("an amount overflows")))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillscope.analytics.classifier import positive_review
 from tillscope.analytics.lines import dated_customer_lines, having
 from tillscope.functions.dates import day_of
-from tillscope.functions.money import MILLS_PER_UNIT, line_mills, sum_or_zero, to_money
+from tillscope.functions.money import MILLS_PER_UNIT, checked_sum, line_mills, sum_or_zero, to_money
 from tillscope.scratch import materialize
 
 HORIZON_DAYS = 90
@@ -111,7 +111,7 @@ def _customer_histories(purchases: DataFrame, periods: _Periods) -> DataFrame:
     visits = (
         dated_customer_lines(purchases)
         .groupBy("customer_id", day_of("invoice_date").alias("day"))
-        .agg(F.sum(line_mills()).alias("mills"))
+        .agg(checked_sum(line_mills()).alias("mills"))
     )
     ago, mills = F.col("ago"), F.col("mills")
     before = ago > 0

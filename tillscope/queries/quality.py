@@ -116,6 +116,43 @@ PURCHASE_EXTRACT_AUDIT_SQL = f"""
 """
 
 
+def landed_purchase_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which months of the landed copy of the purchases are missing, damaged or intact."""
+    tables = read_tables(spark, data_dir, "user_purchase", "landed_purchase")
+    return quality.reconcile_purchases(*tables)
+
+
+_LINES_ON_BOTH_SIDES = """(
+    SELECT nullif(invoice_number, '') AS invoice_number, nullif(stock_code, '') AS stock_code,
+           nullif(detail, '') AS detail, quantity, invoice_date, unit_price, customer_id,
+           nullif(country, '') AS country, date_trunc('month', invoice_date)::DATE AS invoice_month,
+           count(*) FILTER (in_source) AS n_source, count(*) FILTER (NOT in_source) AS n_copy
+    FROM (SELECT *, true AS in_source FROM user_purchase
+          UNION ALL SELECT *, false FROM landed_purchase)
+    GROUP BY ALL
+)"""
+
+LANDED_PURCHASE_AUDIT_SQL = f"""
+    SELECT invoice_month, sum(n_source)::BIGINT AS n_source, sum(n_copy)::BIGINT AS n_copy,
+           {sql.total("quantity * unit_price * n_source")} AS source_amount,
+           {sql.total("quantity * unit_price * n_copy")} AS copy_amount,
+           bool_and(n_source = n_copy) AS is_identical
+    FROM {_LINES_ON_BOTH_SIDES} GROUP BY invoice_month
+"""
+
+
+def landed_purchase_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lost, doubled and altered lines in the months of the landed copy that are damaged."""
+    tables = read_tables(spark, data_dir, "user_purchase", "landed_purchase")
+    return quality.purchase_differences(*tables)
+
+
+LANDED_PURCHASE_DIFFERENCES_SQL = f"""
+    SELECT * EXCLUDE (invoice_month) FROM {_LINES_ON_BOTH_SIDES}
+    QUALIFY n_source <> n_copy AND sum(n_copy) OVER (PARTITION BY invoice_month) > 0
+"""
+
+
 def purchase_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines priced far from their product's usual price, and how much each distorts spending."""
     return quality.price_outliers(read_table(spark, data_dir, "user_purchase"))
