@@ -18,7 +18,7 @@ from tillscope.analytics.quality import reconcile_purchases
 from tillscope.filesystem import Location
 from tillscope.models.sentiment import SentimentModel, train_sentiment_model
 from tillscope.models.term_weights import write_scores
-from tillscope.plans import bulk_load, metrics_refresh, working_copy
+from tillscope.plans import bulk_load, consolidation, erasure, metrics_refresh, working_copy
 from tillscope.plans.classification import classify_review_files
 from tillscope.plans.daily_run import DailyRun
 from tillscope.plans.lake import Lake, PurchaseSource, read_purchase_source
@@ -27,10 +27,14 @@ from tillscope.queries.catalog import QUERIES
 from tillscope.scratch import materialize
 from tillscope.sinks.files import require_separate
 from tillscope.sinks.warehouse import WarehouseTable
-from tillscope.sources.csv_files import read_metrics_export, read_review_files, sniff_csv
+from tillscope.sources.csv_files import (
+    read_metrics_export,
+    read_numbered_records,
+    read_review_files,
+    sniff_csv,
+)
 from tillscope.sources.jdbc import JdbcTable
 from tillscope.sources.tables import read_parquet, read_table, read_tables, stream_table
-from tillscope.sources.text_files import read_numbered_lines
 from tillscope.streaming.catalog import STREAM_JOBS
 
 # Session settings with this prefix become JDBC options, which keeps passwords out of arguments.
@@ -202,14 +206,46 @@ def load_purchases(
     """Load each CSV file of a folder wholly or not at all, and print the refused files."""
     _keep_apart(spark, [input_, table_root], report)
     target = bulk_load.open_purchase_table(spark, table_root, table)
-    return bulk_load.bulk_load(read_numbered_lines(spark, input_), target, report)
+    return bulk_load.bulk_load(read_numbered_records(spark, input_), target, report)
+
+
+@command
+def restore_dump(
+    spark: SparkSession, input_: str, table: str, table_root: str, report: str
+) -> None:
+    """Restore the purchase table from a CSV dump, or fail and leave it as it is."""
+    _keep_apart(spark, [input_, table_root], report)
+    target = WarehouseTable.open(spark, table, table_root, schemas.PURCHASE)
+    records = read_numbered_records(spark, input_)
+    if fault := bulk_load.restore_dump(records, target, report).first():
+        raise ValueError(f"the dump is refused: {fault}")
+
+
+@command
+def consolidate_exports(spark: SparkSession, input_: str, output: str, columns: str) -> DataFrame:
+    """Merge CSV files by their header names into a Parquet folder, and print the refused files."""
+    return consolidation.consolidate_exports(spark, input_, output, columns.split(","))
+
+
+@command
+def erase_inactive(
+    spark: SparkSession,
+    purchase_store: str,
+    review_store: str,
+    metrics_store: str,
+    run_date: date,
+    retention_days: int,
+) -> None:
+    """Erase long-inactive customers from the stored purchases, reviews and metrics."""
+    stores = (purchase_store, review_store, metrics_store)
+    erasure.erase_inactive_customers(spark, *stores, run_date, retention_days)
 
 
 @command
 def quarantine_rejects(spark: SparkSession, input_: str, output: str) -> DataFrame:
     """Write every CSV line that the load would refuse, and why, to a Parquet folder."""
     _keep_apart(spark, [input_], output)
-    return bulk_load.quarantine_rejects(read_numbered_lines(spark, input_), output)
+    return bulk_load.quarantine_rejects(read_numbered_records(spark, input_), output)
 
 
 @command

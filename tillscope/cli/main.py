@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from tillscope.analytics.classifier import DEFAULT_RUN_ID, POSITIVE_KEYWORD
 from tillscope.cli.commands import COMMANDS, JDBC_SETTINGS_PREFIX
+from tillscope.plans.erasure import RETENTION_DAYS
 from tillscope.queries.catalog import QUERIES
 from tillscope.scratch import scratch_space
 from tillscope.session import build_session
@@ -38,6 +39,16 @@ _OPTIONS = {
     "table_root": {"help": "folder that holds the table's data"},
     "data_dir": {"help": "folder of the shop's Parquet tables"},
     "load_date": {"type": date.fromisoformat, "help": "day of the load, as YYYY-MM-DD"},
+    "columns": {"help": "comma-separated names of the columns to keep"},
+    "purchase_store": {"help": "Parquet folder of purchase lines, rewritten in place"},
+    "review_store": {"help": "Parquet folder of reviews, rewritten in place"},
+    "metrics_store": {"help": "Parquet folder or table root of the metrics, rewritten in place"},
+    "run_date": {"type": date.fromisoformat, "help": "day of the run, as YYYY-MM-DD"},
+    "retention_days": {
+        "type": int,
+        "default": RETENTION_DAYS,
+        "help": "days without a purchase after which a customer goes (default: %(default)s)",
+    },
     "run_id": {"default": DEFAULT_RUN_ID, "help": "stamp of the run (default: %(default)s)"},
     "keyword": {"default": POSITIVE_KEYWORD, "help": "positive token (default: %(default)s)"},
     "resume": {"action": "store_true", "default": False, "help": "reuse the finished stages"},
