@@ -153,6 +153,13 @@ def test_each_of_few_kinds_of_customer_gets_a_segment(spark, tmp_path, n_kinds):
     assert sorted(segment for _, segment in kinds) == list(range(n_kinds))
 
 
+def test_an_unconverged_clustering_is_never_returned(spark, sample, monkeypatch):
+    monkeypatch.setattr("tillscope.models.segments._MAX_ITERATIONS", 2)
+    monkeypatch.setattr("tillscope.models.segments._MAX_STARTS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        models.customer_segments(spark, sample)
+
+
 def test_recommendations_are_new_and_beat_the_best_sellers(spark, sample):
     sales = f"{_AGED_LINES} AND quantity > 0 AND stock_code IS NOT NULL"
     sql = f"SELECT DISTINCT customer_id, stock_code, age < 90 FROM ({sales})"
@@ -176,7 +183,9 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, sample):
     assert hits > best_seller_hits
 
 
-def test_best_sellers_fill_up_the_recommendations_as_far_as_products_exist(spark):
+@pytest.mark.parametrize("busy_from", [0, 1000])
+def test_best_sellers_fill_up_as_far_as_products_exist(spark, monkeypatch, busy_from):
+    monkeypatch.setattr("tillscope.models.recommendations.BUSY_CUSTOMER_PRODUCTS", busy_from)
     carts = {1: "AB", 2: "AB", 3: "AB", 4: "A", 5: "C", 6: "C", 7: "C", 8: "CD", 9: "ABCDE"}
     lines = [purchase(buyer, code=code, invoice=None) for buyer in carts for code in carts[buyer]]
     offered = defaultdict(str)
@@ -195,5 +204,17 @@ def test_topics_find_the_subjects_that_reviews_were_written_about(spark):
     topics = discover_topics(reviews, table(spark, STOP_WORD, [("the",)]), n_topics=2, n_terms=9)
     assert_rows(
         topics.selectExpr("sort_array(slice(split(top_terms, ' '), 1, 4))", *topics.columns[2:]),
-        [(sorted(space), 60, 1.0), (sorted(kitchen), 40, 0.0)],
+        [(sorted(space), 60, 1.0), (sorted(kitchen), 40, 0.0), ([""], 3, 0.0)],
     )
+
+
+def test_topics_of_many_reviews_keep_subjects_apart_and_count_every_review(spark, sample_tables):
+    data_dir = str(sample_tables / "sf0.1")
+    topics = models.review_topics(spark, data_dir).collect()
+    about = {
+        word: {topic.topic_id for topic in topics if word in topic.top_terms.split()}
+        for word in ("wedding", "harbour")
+    }
+    assert all(about.values()) and about["wedding"].isdisjoint(about["harbour"])
+    n_reviews = sum(topic.n_reviews for topic in topics)
+    assert rows_of(run_sql("SELECT count(*) FROM movie_review", data_dir)) == [(n_reviews,)]

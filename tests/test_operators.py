@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of, table
+from tillscope.operators import cooccurrence
 from tillscope.operators.arrays import portions
 from tillscope.operators.components import connected_components
 from tillscope.operators.cooccurrence import Baskets, closest_partners, frequent_pairs
@@ -21,6 +22,7 @@ from tillscope.operators.propagation import propagate_scores
 from tillscope.operators.ranking import running_totals
 from tillscope.operators.timeline import TICK, fold_as_of
 from tillscope.operators.vectors import sum_vectors
+from tillscope.scratch import materialize
 from tillscope.session import settings
 
 
@@ -123,6 +125,21 @@ def test_frequent_itemsets(baskets):
     assert_rows(frequent_itemsets(baskets, 4), expected)
 
 
+def test_one_long_basket_does_not_make_a_top_list_store_all_pairs(spark, monkeypatch):
+    random, items = Random(3), [f"p{number}" for number in range(60)]
+    couples = [items[first : first + 2] for first in range(0, 60, 2)] * 9
+    baskets = [*couples, *(random.sample(items, 4) for _ in range(200)), items]
+    indexed, stored = index(spark, baskets, longest_short=10), []
+
+    def counting(rows):
+        stored.append(rows.count() if "companion" in rows.columns else 0)
+        return materialize(rows)
+
+    monkeypatch.setattr(cooccurrence, "materialize", counting)
+    assert closest_partners(indexed, 1, 3).count() == 60
+    assert max(stored) < len(count_subsets(baskets[:-1], 2)) / 2
+
+
 def test_two_giant_baskets_are_not_counted_pair_by_pair(spark):
     giant = [f"p{number}" for number in range(100_000)]
     baskets = index(spark, [giant, giant, ["p1", "p2"], ["p3", "other"]])

@@ -1,16 +1,19 @@
-"""Product recommendations from a nearest-neighbour model of what is bought together.
+"""Product recommendations from association rules about what is bought together.
 
-A customer is offered the closest partners of what they bought. The work therefore grows with the
+A customer is offered the partners of what they bought. The work therefore grows with the
 purchases, where a factor model would have to score every customer against every product.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.analytics.lines import buyer_links, sales_lines
 from tillscope.functions.dates import day_of
 from tillscope.models.outlook import HORIZON_DAYS
-from tillscope.operators.cooccurrence import Baskets, closest_partners
+from tillscope.operators.cooccurrence import Baskets, all_partners
+from tillscope.operators.partitioning import splittable
 from tillscope.operators.ranking import running_totals
 from tillscope.operators.vectors import sum_vectors
 from tillscope.schemas import DOUBLE, INT, LONG, TEXT, schema_of
@@ -19,8 +22,8 @@ from tillscope.session import side_by_side
 
 RECOMMENDATION = schema_of(customer_id=LONG, product_rank=INT, stock_code=TEXT, score=DOUBLE)
 
-# The k of the model. Products that are no neighbour of a customer's own rank by popularity.
-NEIGHBOURS = 15
+# The vectors of a customer with more products than this are not added up in a single task.
+BUSY_CUSTOMER_PRODUCTS = 1000
 
 # Pulls are whole millionths, so that scores and ties do not depend on the order of summation.
 _MILLION = 1_000_000
@@ -31,6 +34,21 @@ _PLACES_PER_ROW = 100
 _LINK = ["customer_id", "stock_code"]
 
 
+class PartnerRule(NamedTuple):
+    """When one product counts as the partner of another.
+
+    They share ``min_together`` baskets, those are at least ``min_confidence`` of the other's own,
+    and they exceed chance by more than the factor ``min_lift``.
+    """
+
+    min_together: int = 3
+    min_confidence: float = 0.02
+    min_lift: float = 1.0
+
+
+DEFAULT_RULE = PartnerRule()
+
+
 def sales_before_test_period(purchases: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Complete sales, leaving out their last ``horizon`` days for testing."""
     sales = sales_lines(purchases, *_LINK, "invoice_date")
@@ -39,7 +57,7 @@ def sales_before_test_period(purchases: DataFrame, horizon: int = HORIZON_DAYS)
     return sales.where(day <= last_day - horizon)
 
 
-def recommend(sales: DataFrame, top: int = 10) -> DataFrame:
+def recommend(sales: DataFrame, top: int = 10, rule: PartnerRule = DEFAULT_RULE) -> DataFrame:
     """For every customer in ``sales``, the ``top`` best products there that they have not bought.
 
     Products that their purchases point to come first and have positive scores. Any places left
@@ -48,7 +66,7 @@ def recommend(sales: DataFrame, top: int = 10) -> DataFrame:
     bought, pulls = side_by_side(
         sales.sparkSession,
         lambda: materialize(buyer_links(sales)),
-        lambda: materialize(_product_pulls(sales)),
+        lambda: materialize(_product_pulls(sales, rule)),
     )
     personal, popular = side_by_side(
         sales.sparkSession,
@@ -64,8 +82,8 @@ def recommend(sales: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
-def _product_pulls(sales: DataFrame) -> DataFrame:
-    """Per product, a vector of how much likelier it makes each neighbour, and a veto on itself.
+def _product_pulls(sales: DataFrame, rule: PartnerRule) -> DataFrame:
+    """Per product, a vector of how much likelier it makes each partner, and a veto on itself.
 
     A basket is what one customer bought on one invoice and day.
     """
@@ -74,8 +92,9 @@ def _product_pulls(sales: DataFrame) -> DataFrame:
     baskets = Baskets.from_lines(sales.select(basket, "stock_code").toDF("basket", "item"))
     pull = F.col("n_together") / F.col("own_n") * (1 - 1 / F.col("lift"))
     return (
-        closest_partners(baskets, NEIGHBOURS, _MIN_TOGETHER)
-        .where(F.col("lift") > 1)
+        all_partners(baskets, rule.min_together)
+        .where(F.col("n_together") >= rule.min_confidence * F.col("own_n"))
+        .where(F.col("lift") > rule.min_lift)
         .select("own_item", "own", "other", F.ceil(pull * _MILLION))
         .union(baskets.items.select("item", "item_id", "item_id", F.lit(_VETO)))
         .toDF("stock_code", "item_id", "other", "pull")
@@ -88,11 +107,25 @@ def _product_pulls(sales: DataFrame) -> DataFrame:
 
 def _personal_picks(bought: DataFrame, pulls: DataFrame, top: int) -> DataFrame:
     """The unbought products that each customer's own products pull most, in sum."""
-    votes = bought.join(pulls, "stock_code").select(
-        F.col("customer_id").alias("key"), F.lit(1).alias("floor"), "items", "weights"
+    busy = bought.groupBy("customer_id").count().where(F.col("count") > BUSY_CUSTOMER_PRODUCTS)
+
+    def votes(how: str) -> DataFrame:
+        links = bought.join(splittable(busy), "customer_id", how).join(pulls, "stock_code")
+        return links.select(F.col("customer_id").alias("key"), "items", "weights")
+
+    strongest_first = Window.partitionBy("key").orderBy(F.desc("total"), "item")
+    of_the_busy = (
+        votes("left_semi")
+        .select("key", F.inline(F.arrays_zip("items", "weights")).alias("item", "weight"))
+        .groupBy("key", "item")
+        .agg(F.sum("weight").alias("total"))
+        .withColumn("place", F.row_number().over(strongest_first))
+        .where((F.col("place") <= top) & (F.col("total") > 0))
+        .drop("place")
     )
     return (
-        sum_vectors(votes, top)
+        sum_vectors(votes("left_anti").withColumn("floor", F.lit(1)), top)
+        .union(of_the_busy)
         .toDF("customer_id", "item_id", "pull")
         .join(pulls, "item_id")
         .select(*_LINK, (F.col("pull") / _MILLION).alias("score"))

@@ -34,7 +34,7 @@ def segment_customers(purchases: DataFrame, reviews: DataFrame, k: int = 5) -> D
     if n_segments < 2:
         return customers.withColumn("segment", F.lit(0))
     points = customers.withColumn("features", _standardised(customers, dimensions))
-    return _fit_without_empty_segment(points, n_segments).transform(points).drop("features")
+    return _converged_fit(points, n_segments).transform(points).drop("features")
 
 
 def _standardised(rows: DataFrame, dimensions: list[Column]) -> Column:
@@ -49,8 +49,8 @@ def _standardised(rows: DataFrame, dimensions: list[Column]) -> Column:
     return array_to_vector(F.array(*scaled))
 
 
-def _fit_without_empty_segment(points: DataFrame, k: int) -> KMeansModel:
-    """K-means can end with a centre that is nobody's nearest; then it starts afresh."""
+def _converged_fit(points: DataFrame, k: int) -> KMeansModel:
+    """K-means can run out of iterations or leave a segment empty; then it starts afresh."""
     for start in range(_MAX_STARTS):
         model = KMeans(
             k=k,
@@ -60,6 +60,6 @@ def _fit_without_empty_segment(points: DataFrame, k: int) -> KMeansModel:
             maxIter=_MAX_ITERATIONS,
             tol=_TOLERANCE,
         ).fit(points)
-        if all(model.summary.clusterSizes):
+        if model.summary.numIter < _MAX_ITERATIONS and all(model.summary.clusterSizes):
             return model
-    raise RuntimeError(f"k-means left one of {k} segments empty in {_MAX_STARTS} starts")
+    raise RuntimeError(f"k-means did not converge on {k} segments in {_MAX_STARTS} starts")

@@ -8,6 +8,7 @@ from tillscope.analytics.classifier import DEFAULT_RUN_ID
 from tillscope.analytics.reviews import with_tokens
 from tillscope.functions.money import sum_or_zero
 from tillscope.operators.partitioning import splittable
+from tillscope.scratch import materialize
 from tillscope.sinks.files import replace_parquet
 
 
@@ -19,15 +20,16 @@ def score_reviews(
     Stop words are taken out of the model and not out of every text. Spark broadcasts the model
     if it finds it small, and then shuffles only one short row per review.
 
-    ``reviews`` must come straight from files: rows are told apart by their place in the scan,
-    which a task that is run again finds unchanged.
+    Reviews have no key, so they are numbered and stored first: a task that is run again must find
+    the same numbers.
     """
     model = term_weights.join(stop_words, F.col("term") == F.col("word"), "left_anti")
+    numbered = reviews.select("cid", "review_str", F.monotonically_increasing_id().alias("row_no"))
     return (
-        with_tokens(reviews.withColumn("review_no", F.monotonically_increasing_id()))
-        .select("review_no", "cid", F.explode_outer("tokens").alias("term"))
+        with_tokens(materialize(numbered))
+        .select("row_no", "cid", F.explode_outer("tokens").alias("term"))
         .join(splittable(model), "term", "left")
-        .groupBy("review_no", "cid")
+        .groupBy("row_no", "cid")
         .agg(sum_or_zero("weight").cast(DecimalType(18, 3)).alias("score"))
         .select(
             "cid",

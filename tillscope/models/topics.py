@@ -1,5 +1,7 @@
 """What reviews are about: latent Dirichlet allocation over their subject words."""
 
+from typing import NamedTuple
+
 import numpy as np
 from numpy.linalg import norm
 from pyspark.ml.clustering import LDA
@@ -13,76 +15,93 @@ from tillscope.functions.evaluation import computed_once
 from tillscope.operators.partitioning import spread
 from tillscope.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 from tillscope.scratch import materialize
-from tillscope.sources.tables import read_parquet
 
 TOPIC = schema_of(topic_id=INT, top_terms=TEXT, n_reviews=LONG, positive_share=DOUBLE)
 
-MAX_VOCABULARY = 20_000
+# The id of the row that counts the reviews without any subject word.
+UNASSIGNED = -1
 
 _WORD = r"\p{L}{3,}"
-# A subject word is in at least this share of the reviews and recurs this much above chance.
-_MIN_REVIEW_SHARE = 0.002
-_MIN_BURSTINESS = 2.5
-_MIN_REPEATS = 3
-_MINI_BATCHES = 20
-_MIN_BATCH_REVIEWS = 2_000
+# A fit with no topics to spare tends to fuse subjects, whereas a split one is easily joined again.
+_FITTED_PER_TOPIC = 3
 _MIN_TOPIC_SHARE = 0.01
 _SAME_SUBJECT_COSINE = 0.6
 
 
+class WordFilter(NamedTuple):
+    """What makes a subject word.
+
+    It is in at least ``min_review_share`` of the reviews, which bounds the vocabulary by their mean
+    length over that share. It comes twice in one review at least ``min_repeats`` times, and
+    ``min_burstiness`` times as often as by chance.
+    """
+
+    min_review_share: float = 0.002
+    min_repeats: int = 3
+    min_burstiness: float = 2.5
+
+
+DEFAULT_FILTER = WordFilter()
+
+
 def discover_topics(
-    reviews: DataFrame, stop_words: DataFrame, n_topics: int = 10, n_terms: int = 10, seed: int = 0
+    reviews: DataFrame,
+    stop_words: DataFrame,
+    n_topics: int = 10,
+    n_terms: int = 10,
+    word_filter: WordFilter = DEFAULT_FILTER,
+    passes: int = 10,
+    seed: int = 0,
 ) -> DataFrame:
     """Each topic's leading terms, the reviews that are mainly about it and their positive share.
 
-    There are at most ``n_topics``. Reviews without any subject word belong to none.
+    There are at most ``n_topics``, fitted in ``passes`` over all reviews. Reviews without text or
+    without any subject word are counted as topic ``UNASSIGNED``, so the sizes add up to all.
     """
-    words = F.sort_array(F.regexp_extract_all(F.lower("review_str"), F.lit(_WORD), 0))
-    texts = materialize(
-        spread(reviews.where(F.col("review_str").isNotNull())).select(
-            positive_review(), words.alias("words")
+    words = F.regexp_extract_all(F.lower(F.coalesce("review_str", F.lit(""))), F.lit(_WORD), 0)
+    in_order = F.sort_array(words).alias("words")
+    texts = materialize(spread(reviews).select(positive_review(), in_order))
+    vocabulary = _subject_words(texts, stop_words, word_filter, at_least=n_topics * n_terms // 2)
+    assigned, top_terms = texts.withColumn("topic_id", F.lit(UNASSIGNED)), []
+    if vocabulary:
+        counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+        documents = materialize(counter.transform(texts).drop("words"))
+        model = LDA(
+            k=_FITTED_PER_TOPIC * n_topics,
+            maxIter=passes,
+            subsamplingRate=1.0,
+            learningOffset=1.0,
+            seed=seed,
+        ).fit(documents)
+        subject_of_topic, subjects = _merge_lookalikes(model.topicsMatrix().toArray().T, n_topics)
+        top_terms = [
+            " ".join(vocabulary[index] for index in np.argsort(-counts)[:n_terms])
+            for counts in subjects
+        ]
+        main_topic = F.array_position("shares", F.array_max("shares")) - 1
+        subject = F.when(F.array_max("shares") > 0, F.lit(subject_of_topic)[main_topic])
+        assigned = (
+            model.transform(documents)
+            .withColumn("shares", computed_once(vector_to_array(F.col("topicDistribution"))))
+            .withColumn("topic_id", subject.otherwise(UNASSIGNED))
         )
-    )
-    n_texts = texts.count()
-    vocabulary = _subject_words(texts, n_texts, stop_words, at_least=n_topics * n_terms // 2)
-    if not vocabulary:
-        return read_parquet(reviews.sparkSession, TOPIC)
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    documents = materialize(counter.transform(texts).drop("words"))
-    # Mini-batches are sized so that training passes over the reviews at least once.
-    model = LDA(
-        k=n_topics,
-        maxIter=_MINI_BATCHES,
-        subsamplingRate=min(1.0, max(1 / _MINI_BATCHES, _MIN_BATCH_REVIEWS / n_texts)),
-        learningOffset=1.0,
-        seed=seed,
-    ).fit(documents)
-    subject_of_topic, word_counts = _merge_lookalikes(model.topicsMatrix().toArray().T)
-    top_terms = [
-        " ".join(vocabulary[index] for index in np.argsort(-counts)[:n_terms])
-        for counts in word_counts
-    ]
-    main_topic = F.array_position("shares", F.array_max("shares")) - 1
     return (
-        model.transform(documents)
-        .withColumn("shares", computed_once(vector_to_array(F.col("topicDistribution"))))
-        .where(F.array_max("shares") > 0)
-        .groupBy(F.lit(subject_of_topic)[main_topic].alias("topic_id"))
+        assigned.groupBy("topic_id")
         .agg(
             F.count("*").alias("n_reviews"),
             F.avg(F.col("positive_review").cast(INT)).alias("positive_share"),
         )
-        .withColumn("top_terms", F.lit(top_terms)[F.col("topic_id")])
+        .withColumn("top_terms", F.lit(["", *top_terms])[F.col("topic_id") - UNASSIGNED])
         .select(*TOPIC.names)
     )
 
 
-def _merge_lookalikes(word_counts: np.ndarray) -> tuple[list[int], list[np.ndarray]]:
+def _merge_lookalikes(word_counts: np.ndarray, most: int) -> tuple[list[int], list[np.ndarray]]:
     """The subject of each topic, numbered from the largest, and each subject's word counts.
 
     With more topics than subjects, the model splits a subject or leaves a topic nearly empty.
-    Either kind joins the larger subject whose words are most like its own.
+    Either kind joins the larger subject whose words are most like its own, as does any beyond
+    ``most``.
     """
     sizes = word_counts.sum(axis=1)
     subject_of_topic, subjects = [0] * len(sizes), []
@@ -90,7 +109,7 @@ def _merge_lookalikes(word_counts: np.ndarray) -> tuple[list[int], list[np.ndarr
         counts = word_counts[topic]
         likeness = [counts @ other / (norm(counts) * norm(other)) for other in subjects]
         is_tiny = sizes[topic] < _MIN_TOPIC_SHARE * sizes.sum()
-        if subjects and (is_tiny or max(likeness) >= _SAME_SUBJECT_COSINE):
+        if subjects and (is_tiny or len(subjects) == most or max(likeness) >= _SAME_SUBJECT_COSINE):
             subject_of_topic[topic] = int(np.argmax(likeness))
             subjects[subject_of_topic[topic]] += counts
         else:
@@ -100,7 +119,7 @@ def _merge_lookalikes(word_counts: np.ndarray) -> tuple[list[int], list[np.ndarr
 
 
 def _subject_words(
-    texts: DataFrame, n_texts: int, stop_words: DataFrame, at_least: int
+    texts: DataFrame, stop_words: DataFrame, word_filter: WordFilter, at_least: int
 ) -> list[str]:
     """The words that say what a review is about, as opposed to the phrases of any review.
 
@@ -123,14 +142,14 @@ def _subject_words(
     )
     all_uses = texts.select(F.sum(F.size("words"))).scalar()
     by_chance = F.pow("n_uses", 2) / all_uses
-    is_bursty = (F.col("n_repeats") >= _MIN_REPEATS) & (
-        F.col("recurrences") >= _MIN_BURSTINESS * by_chance
+    is_bursty = (F.col("n_repeats") >= word_filter.min_repeats) & (
+        F.col("recurrences") >= word_filter.min_burstiness * by_chance
     )
     candidates = (
-        usage.where(F.col("n_texts") >= _MIN_REVIEW_SHARE * n_texts)
+        usage.where(F.col("n_texts") >= word_filter.min_review_share * texts.count())
         .join(stop_words, "word", "left_anti")
         .select("word", "n_texts", is_bursty.alias("is_bursty"))
         .orderBy(F.desc("is_bursty"), F.desc("n_texts"), "word")
-        .head(MAX_VOCABULARY)
+        .collect()
     )
     return [row.word for place, row in enumerate(candidates) if row.is_bursty or place < at_least]

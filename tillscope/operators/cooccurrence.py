@@ -14,7 +14,7 @@ must be counted are cut into blocks, which are spread over the tasks.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,7 @@ _OUT_OF_REACH = 2**63 - 1
 class Baskets:
     """Sets of items, stored for counting under ids that sort as the items do.
 
-    ``short`` has the sorted ``members`` of one basket per row. ``long`` has a row per ``basket,
+    ``short`` has the sorted ``members`` of one ``basket`` per row. ``long`` has a row per ``basket,
     item_id``, and is None if no basket is long. ``items`` has ``item_id, item, n_baskets``.
     """
 
@@ -66,7 +66,7 @@ class Baskets:
             long = materialize(entries.join(long_baskets, "basket", "left_semi").distinct())
             entries = splittable(entries.join(long_baskets, "basket", "left_anti"))
         members = F.sort_array(F.collect_set("item_id")).alias("members")
-        short = materialize(entries.groupBy("basket").agg(members).drop("basket"))
+        short = materialize(entries.groupBy("basket").agg(members))
 
         sightings = short.select(F.explode("members").alias("item_id"))
         if long is not None:
@@ -77,6 +77,20 @@ class Baskets:
         )
         return cls(short, long, items, n_short + n_long, longest_short)
 
+    def without_items_rarer_than(self, min_count: int) -> Baskets:
+        """The same baskets, holding only the items that are in at least ``min_count`` of them."""
+        items = self.items.where(F.col("n_baskets") >= min_count)
+        short = materialize(
+            self.short.select("basket", F.explode("members").alias("item_id"))
+            .join(items, "item_id", "left_semi")
+            .groupBy("basket")
+            .agg(F.sort_array(F.collect_list("item_id")).alias("members"))
+        )
+        long = self.long
+        if long is not None:
+            long = long.join(items, "item_id", "left_semi").select(*long.columns)
+        return replace(self, short=short, long=long, items=items)
+
     def describe(self, rows: DataFrame, *id_columns: str) -> DataFrame:
         """For each id column ``c``, add the item as ``c_item`` and its basket count as ``c_n``."""
         for column in id_columns:
@@ -95,16 +109,16 @@ def frequent_pairs(baskets: Baskets, min_count: Column, top: int | None = None)
     )
     blocks = baskets.short.select(F.col("members").alias("anchors"), "members")
     if baskets.long is None:
-        return _count_blocks(blocks, anchors, top)
+        return _count_blocks(blocks, anchors.select("*", F.lit(0)), top)
 
     visits = materialize(_mark_set_aside(baskets.long, anchors))
     set_aside = visits.where("is_set_aside").select("anchor", "basket")
     counted = visits.where("NOT is_set_aside").select("basket", F.col("anchor").alias("item_id"))
     floors = anchors.join(set_aside.groupBy("anchor").count(), "anchor", "left").select(
-        "anchor", F.col("min_count") - F.zeroifnull("count")
+        "anchor", F.col("min_count") - F.zeroifnull("count"), "count"
     )
     blocks = blocks.union(_cut_into_blocks(counted, baskets.long, baskets.longest_short))
-    found = materialize(_count_blocks(blocks, floors))
+    found = materialize(_count_blocks(blocks, floors, top))
     looked_up = (
         found.join(set_aside, "anchor")
         .join(baskets.long.toDF("basket", "companion"), ["basket", "companion"], "left_semi")
@@ -126,15 +140,27 @@ def closest_partners(baskets: Baskets, top: int, min_count: int) -> DataFrame:
     Both are described. ``partner_rank`` numbers the partners, ties going to the smaller item, and
     ``lift`` is ``n_together`` over what it would be by chance.
     """
-    anchor, companion = F.col("anchor"), F.col("companion")
-    both_ways = F.stack(F.lit(2), anchor, companion, companion, anchor)
     by_count = Window.partitionBy("own").orderBy(F.desc("n_together"), "other")
-    partners = (
-        frequent_pairs(baskets, F.lit(min_count), top)
-        .select(both_ways.alias("own", "other"), "n_together")
+    closest = (
+        _both_ways(frequent_pairs(baskets, F.lit(min_count), top))
         .withColumn("partner_rank", F.row_number().over(by_count))
         .where(F.col("partner_rank") <= top)
     )
+    return _with_lift(baskets, closest)
+
+
+def all_partners(baskets: Baskets, min_count: int) -> DataFrame:
+    """As ``closest_partners``, but unranked and with every partner that reaches ``min_count``."""
+    return _with_lift(baskets, _both_ways(frequent_pairs(baskets, F.lit(min_count))))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    anchor, companion = F.col("anchor"), F.col("companion")
+    mirrored = F.stack(F.lit(2), anchor, companion, companion, anchor)
+    return pairs.select(mirrored.alias("own", "other"), "n_together")
+
+
+def _with_lift(baskets: Baskets, partners: DataFrame) -> DataFrame:
     by_chance = F.col("own_n").cast("double") * F.col("other_n")
     lift = F.col("n_together") * float(baskets.n_baskets) / by_chance
     return baskets.describe(partners, "own", "other").withColumn("lift", lift)
@@ -178,8 +204,12 @@ def _cut_into_blocks(counted: DataFrame, long: DataFrame, side: int) -> DataFram
     )
 
 
-def _count_blocks(blocks: DataFrame, floors: DataFrame, top: int | None = None) -> DataFrame:
-    """The pairs that the blocks hold at least as often as the floor of their anchor."""
+def _count_blocks(blocks: DataFrame, floors: DataFrame, top: int | None) -> DataFrame:
+    """The pairs that the blocks hold at least as often as the floor of their anchor.
+
+    ``floors`` lists each anchor, its floor and its number of baskets set aside. Those can add no
+    more to a count, so with ``top`` a pair is dropped if even they could not lift it far enough.
+    """
 
     def stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, _block_areas, 2 * ENTRIES_IN_MEMORY):
@@ -188,8 +218,9 @@ def _count_blocks(blocks: DataFrame, floors: DataFrame, top: int | None = None)
     # The floors travel as empty vectors, which spares the stripes a join.
     vectors = (
         blocks.mapInArrow(stripes, "key long, items array<long>, weights array<long>")
-        .select("key", F.lit(_OUT_OF_REACH).alias("floor"), "items", "weights")
+        .select("key", F.lit(_OUT_OF_REACH), F.lit(0), "items", "weights")
         .union(floors.select("*", F.array(), F.array()))
+        .toDF("key", "floor", "slack", "items", "weights")
     )
     sums = sum_vectors(vectors, top, top_of_items_too=True)
     return sums.toDF("anchor", "companion", "n_together")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillscope.operators.cooccurrence import Baskets, frequent_pairs
 from tillscope.operators.partitioning import splittable
-from tillscope.scratch import materialize
+from tillscope.scratch import materialize, stored_step
 
 
 def frequent_itemsets(baskets: Baskets, min_count: int) -> DataFrame:
@@ -22,7 +22,13 @@ def frequent_itemsets(baskets: Baskets, min_count: int) -> DataFrame:
     extensions in ``tail``. Each step moves one item from the tail into the prefix. Equal
     projections merge, so the baskets of a very common item are never brought to one task.
     """
-    levels = [_store_level(_frequent_pairs_by_rarer_item(baskets, min_count))]
+    baskets = baskets.without_items_rarer_than(min_count)
+    return _grown_from(_frequent_pairs_by_rarer_item(baskets, min_count), baskets, min_count)
+
+
+@stored_step
+def _grown_from(pairs: DataFrame, baskets: Baskets, min_count: int) -> DataFrame:
+    levels = [_store_level(pairs)]
     projections = _store_projections(_project_on_single_items(baskets, levels[0]))
     while not projections.isEmpty():
         grown = (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.operators.partitioning import fitting_partitions, splittable
-from tillscope.scratch import materialize
+from tillscope.scratch import materialize, stored_step
 
 # The most hub scores that are broadcast; they take under 100 bytes each.
 MAX_BROADCAST_HUBS = 500_000
@@ -16,6 +16,7 @@ MAX_BROADCAST_HUBS = 500_000
 _LinkScorer = Callable[[DataFrame], DataFrame]
 
 
+@stored_step
 def propagate_scores(
     links: DataFrame,
     seeds: DataFrame,

@@ -54,6 +54,9 @@ def sum_vectors(
     ties going to the smaller item. ``top_of_items_too`` also keeps at least that many largest
     totals of each item.
 
+    An optional column ``slack`` says how much may still be added to any total of the key. Totals
+    that could then be among the ``top`` are kept as well.
+
     A key's vectors stream through their task, which holds one sum per item and not the vectors.
     """
 
@@ -61,15 +64,18 @@ def sum_vectors(
         sums = sums.where(sums.weight >= sums.heads["floor"].to_numpy()[sums.row])
         if top is not None:
             sides = (sums.row, sums.column) if top_of_items_too else (sums.row,)
-            sums = sums.where(np.any([_ranks(side, sums.weight) < top for side in sides], axis=0))
+            slack = sums.heads["slack"].to_numpy()[sums.row]
+            contends = [_contenders(side, sums.weight, slack, top) for side in sides]
+            sums = sums.where(np.any(contends, axis=0))
         keys = sums.heads["key"].take(sums.row).combine_chunks()
         return pa.record_batch(
             {"key": keys, "item": sums.items.take(sums.column), "total": sums.weight}
         )
 
-    # Spark drops a shuffle by the plain key after a join on it, and may then split a hot key.
+    slack = F.zeroifnull("slack") if "slack" in vectors.columns else F.lit(0)
+    # Spark drops a shuffle by the plain key after a join on it, and may then part a key's vectors.
     return (
-        vectors.select("key", "floor", "items", "weights")
+        vectors.select("key", "floor", slack.cast("long").alias("slack"), "items", "weights")
         .repartition(F.xxhash64("key"))
         .sortWithinPartitions("key")
         .mapInArrow(
@@ -101,17 +107,20 @@ def _summed(vectors: pa.Table) -> Cells:
     starts = run_starts(cell[order])
     totals = np.add.reduceat(pc.list_flatten(vectors["weights"]).to_numpy()[order], starts)
     floors = np.minimum.reduceat(vectors["floor"].to_numpy(), run_starts(key_no))
-    heads = pa.table({"key": keys, "floor": floors})
+    slacks = np.maximum.reduceat(vectors["slack"].to_numpy(), run_starts(key_no))
+    heads = pa.table({"key": keys, "floor": floors, "slack": slacks})
     return Cells(heads, items, *np.divmod(cell[order[starts]], len(items)), totals)
 
 
-def _ranks(group: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Each weight's rank in its group, from 0 for the largest; ties keep their order."""
+def _contenders(group: np.ndarray, weight: np.ndarray, slack: np.ndarray, top: int) -> np.ndarray:
+    """The ``top`` weights of each group, ties in order, and those that slack may lift there."""
     order = np.lexsort((-weight, group))
     sizes = np.bincount(group)
+    starts = np.cumsum(sizes) - sizes
     ranks = np.empty_like(order)
-    ranks[order] = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return ranks
+    ranks[order] = np.arange(len(order)) - np.repeat(starts, sizes)
+    last_of_top = weight[order[starts[group] + np.minimum(sizes[group], top) - 1]]
+    return (ranks < top) | (slack > 0) & (weight + slack >= last_of_top)
 
 
 ship_with_tasks(__name__)
