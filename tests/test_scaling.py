@@ -1,18 +1,14 @@
 """What the plans must look like for the queries to hold up on large and skewed data."""
 
 import re
-from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import table
 from tillscope.operators.partitioning import splittable
 from tillscope.queries.catalog import QUERIES
-from tillscope.schemas import DATE, schema_of
 from tillscope.session import settings
-from tillscope.sinks.batches import BatchTable
 
 # The queries whose work is in the plan that they return, and not in jobs that they run first.
 REPORTS = [
@@ -81,10 +77,3 @@ def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark, plan_of):
         joined = rows.join(splittable(rows.groupBy("key").count()), "key")
         joined.toArrow()
     assert "skew=true" in plan_of(joined)
-
-
-def test_a_computed_first_day_reaches_the_scan_of_a_batch_table(spark, folder, plan_of):
-    log = BatchTable(folder, schema_of(day=DATE))
-    log.add(0, table(spark, log.schema, [(date(2024, 1, 1),)]))
-    recent = log.read().where(F.col("day") >= log.read_latest().agg(F.min("day")).scalar())
-    assert "GreaterThanOrEqual(day," in plan_of(recent)

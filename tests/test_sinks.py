@@ -15,6 +15,7 @@ from tillscope.scratch import (
     materialize,
     scratch_space,
     shared_root,
+    stored_step,
     unique_name,
 )
 from tillscope.session import settings, side_by_side
@@ -121,22 +122,23 @@ def test_a_keyed_table_shows_the_newest_row_of_each_key(notes, folder, max_folde
     assert_rows(keyed.read(), [(1, None), (3, "back"), (None, "new")])
     assert rows_of(keyed.lookup(notes((2, ""), (3, ""), (4, "")))) == [(3, "back")]
     assert_rows(keyed.read_latest(), [(3, "back"), (None, "new")])
-    assert all("merged" in name for name in keyed.read().inputFiles()) == (max_folders == 2)
+    older = set(keyed.read().inputFiles()) ^ set(keyed.read_latest().inputFiles())
+    assert all("merged" in name for name in older) == (max_folders == 2)
 
 
 def test_merging_the_newer_folders_keeps_their_deletions_and_spares_old_rows(notes, folder):
     def reopened() -> KeyedTable:
-        return KeyedTable(folder, NOTE, ["key"], "text = 'gone'", max_folders=4, clustered_by="key")
+        return KeyedTable(folder, NOTE, ["key"], "text = 'gone'", max_folders=4)
 
-    for key in range(9):
+    for key in range(12):
         reopened().add(key, notes((key, "kept")))
-    old_files = set(reopened().read().inputFiles())
+    old_files = set(reopened().read().inputFiles()) - set(reopened().read_latest().inputFiles())
     for key in range(3):
         reopened().add(f"delete {key}", notes((key, "gone")))
-    files = set(reopened().read().inputFiles())
+    files = set(reopened().read().inputFiles()) - set(reopened().read_latest().inputFiles())
     assert old_files < files
     assert ["merged" in name for name in files - old_files] == [True]
-    assert_rows(reopened().read(), [(key, "kept") for key in range(3, 9)])
+    assert_rows(reopened().read(), [(key, "kept") for key in range(3, 12)])
 
 
 def test_merging_keeps_repeated_rows_and_remembers_the_batches(notes, folder):
@@ -159,6 +161,19 @@ def test_a_scratch_space_removes_its_own_tables_and_no_others(spark, notes):
     assert outside.is_relative_to(shared) and inside.is_relative_to(shared)
 
 
+def test_a_stored_step_keeps_its_result_and_nothing_else(notes):
+    on_the_way = []
+
+    @stored_step
+    def doubled(rows):
+        stored = materialize(rows)
+        on_the_way.extend(stored.inputFiles())
+        return stored.union(stored)
+
+    assert rows_of(doubled(notes((1, "a")))) == [(1, "a")] * 2
+    assert on_the_way and not any(Path(urlsplit(file).path).exists() for file in on_the_way)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):

@@ -6,13 +6,17 @@ from tillscope.operators.partitioning import spread
 from tillscope.queries import fragments as sql
 from tillscope.scratch import scratch_folder
 from tillscope.sources.tables import read_table
+from tillscope.streaming.histogram import LiveSpendingHistogram
 from tillscope.streaming.matches import ReviewPurchaseMatches
-from tillscope.streaming.metrics import LiveMetrics, LiveSpendingHistogram
+from tillscope.streaming.metrics import LiveMetrics
 from tillscope.streaming.purchases import HourlyRevenue, PurchaseFileIngest
 from tillscope.streaming.replay import replay
 from tillscope.streaming.reviews import ReviewClassifier, SentimentTrend
 from tillscope.streaming.sessions import ShoppingSessions
 
+# Every delivery of a replay touches all days, so folders of single days would only add files.
+_REPLAY_LAYOUT = {"days_per_folder": 64}
+
 
 def _priced_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """All purchase lines, with only the columns that a job needs delivered."""
@@ -102,7 +106,7 @@ STREAM_SPENDING_HISTOGRAM_SQL = f"""
 
 def stream_shopping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's arriving purchase lines grouped into shopping sessions."""
-    job = ShoppingSessions(scratch_folder(spark, "shopping_sessions"))
+    job = ShoppingSessions(scratch_folder(spark, "shopping_sessions"), **_REPLAY_LAYOUT)
     return replay(job, _priced_lines(spark, data_dir, "customer_id", "invoice_date"))
 
 
@@ -124,7 +128,7 @@ STREAM_SHOPPING_SESSIONS_SQL = f"""
 
 def stream_review_purchase_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving review linked to what its writer bought in the 24 hours before."""
-    job = ReviewPurchaseMatches(scratch_folder(spark, "review_matches"))
+    job = ReviewPurchaseMatches(scratch_folder(spark, "review_matches"), **_REPLAY_LAYOUT)
     purchases = _priced_lines(spark, data_dir, "customer_id", "invoice_date")
     return replay(job, purchases, read_table(spark, data_dir, "review_feed").drop("review_str"))
 

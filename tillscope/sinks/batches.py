@@ -5,20 +5,22 @@ daily loads the little of both that they need.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillscope.filesystem import Location
-from tillscope.schemas import LONG, schema_of
+from tillscope.schemas import LONG, TEXT, schema_of
 from tillscope.sinks.files import is_complete, write_parquet
-from tillscope.sources.tables import read_parquet
+from tillscope.sources.tables import read_parquet, read_stream
 
 _FOLDER_NAME = re.compile(r"(\d+)-(.+)")
 _MERGED_FROM = "merged-from-"
+_PERIOD = "first_day"
 
 
 class _Batch(NamedTuple):
@@ -39,20 +41,24 @@ class BatchTable:
     complete, so a batch is visible wholly or not at all, and one that is offered again after a
     stop is recognised. One job at a time may write to a table.
 
-    Beyond ``max_folders``, the newer folders are rewritten as one and are no longer read. Its
-    files each hold one range of ``clustered_by``, so a filter on that column skips most of them.
+    Beyond ``max_folders``, the newer folders are rewritten as one and are no longer read. That
+    never includes the newest batch. A table of snapshots, of which only the latest is read, passes
+    ``None``.
+
+    With ``days_per_folder``, each folder is divided by the date column ``day``, and a read for some
+    days opens no subfolder of the others.
     """
 
     def __init__(
         self,
         root: Location,
         schema: StructType,
-        clustered_by: str | None = None,
-        max_folders: int = 32,
+        days_per_folder: int | None = None,
+        max_folders: int | None = 32,
     ):
         self.root = root
         self.schema = schema
-        self.clustered_by = clustered_by
+        self.days_per_folder = days_per_folder
         self.max_folders = max_folders
         self._known_complete: set[_Batch] = set()
         self._as_of_own_write: list[_Batch] = []
@@ -63,21 +69,28 @@ class BatchTable:
 
     def add(self, label: object, rows: DataFrame) -> None:
         """Store ``rows`` as the batch ``label``, unless that batch is stored already."""
-        if not self.has(label):
-            self._write(str(label), rows)
-        if len(self._live_batches()) > self.max_folders:
+        if self.has(label):
+            return
+        if self.max_folders and len(self._live_batches()) >= self.max_folders:
             self._merge_newer_folders()
+        self._write(str(label), rows)
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._scan(self._live_batches()).select(*self.schema.names)
+    def read(self, days: DataFrame | None = None) -> DataFrame:
+        """The rows of all batches, or only of the subfolders that hold any ``day`` of ``days``."""
+        return self._scan(self._live_batches(), days).select(*self.schema.names)
 
     def read_latest(self) -> DataFrame:
         """The rows of the batch that was added last."""
-        for batch in reversed(self._batches()):
-            if batch.first == batch.sequence and self._is_complete(batch):
-                return self._scan([batch]).select(*self.schema.names)
-        return read_parquet(self.root.spark, self.schema)
+        return self._scan(self._latest()).select(*self.schema.names)
+
+    def stream_latest(self) -> DataFrame:
+        """Those rows as a stream, which delivers them once."""
+        (batch,) = self._latest()
+        return read_stream(self.root.spark, self.schema, self._folder(batch).path)
+
+    def _latest(self) -> list[_Batch]:
+        added = (batch for batch in reversed(self._batches()) if batch.first == batch.sequence)
+        return list(islice(filter(self._is_complete, added), 1))
 
     def _batches(self) -> list[_Batch]:
         """All folders, oldest first. The table's one writer has no need to list them again."""
@@ -102,17 +115,33 @@ class BatchTable:
     def _folder(self, batch: _Batch) -> Location:
         return self.root / f"{batch.sequence:010d}-{batch.label}"
 
-    def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
+    def _period(self) -> Column:
+        """The first day of the subfolder that a row's ``day`` belongs to."""
+        days_in = F.pmod(F.unix_date("day"), F.lit(self.days_per_folder))
+        return F.date_sub("day", days_in).cast(TEXT).alias(_PERIOD)
+
+    def _scan(self, batches: Sequence[_Batch], days: DataFrame | None = None) -> DataFrame:
+        folders = [self._folder(batch) for batch in batches]
+        if self.days_per_folder and folders:
+            names = [(folder, set(folder.children())) for folder in folders]
+            if days is None:
+                wanted = {name for _, own in names for name in own if name.startswith(_PERIOD)}
+            else:
+                periods = days.select(self._period()).distinct().collect()
+                wanted = {f"{_PERIOD}={first_day}" for (first_day,) in periods}
+            folders = [folder / name for folder, own in names for name in sorted(own & wanted)]
         stored_schema = schema_of(*self.schema, batch_sequence=LONG)
-        folders = (self._folder(batch).path for batch in batches)
-        return read_parquet(self.root.spark, stored_schema, *folders)
+        return read_parquet(self.root.spark, stored_schema, *(folder.path for folder in folders))
 
     def _write(self, label: str, rows: DataFrame) -> None:
         earlier = self._batches()
         batch = _Batch(earlier[-1].sequence + 1 if earlier else 1, label)
         self._as_of_own_write = [*earlier, batch]
         stamp = F.lit(batch.sequence).cast(LONG).alias("batch_sequence")
-        write_parquet(rows.select(*self.schema.names, stamp), self._folder(batch))
+        rows = rows.select(*self.schema.names, stamp)
+        if self.days_per_folder:
+            rows = rows.select("*", self._period()).hint("rebalance", _PERIOD)
+        write_parquet(rows, self._folder(batch), _PERIOD if self.days_per_folder else None)
 
     def _merge_newer_folders(self) -> None:
         """Stop at a folder that outweighs all newer ones, so that old rows are rarely rewritten."""
@@ -122,10 +151,8 @@ class BatchTable:
             if batch.sequence - batch.first > newest.sequence - batch.sequence:
                 break
             chosen.append(batch)
-        rows = self._condense(self._scan(chosen))
-        if self.clustered_by:
-            rows = rows.repartitionByRange(self.clustered_by, F.xxhash64(*self.schema.names))
-        self._write(f"{_MERGED_FROM}{chosen[-1].first}", rows)
+        if len(chosen) > 1:
+            self._write(f"{_MERGED_FROM}{chosen[-1].first}", self._condense(self._scan(chosen)))
 
     def _condense(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -135,7 +162,7 @@ class KeyedTable(BatchTable):
     """A table with one current row per key, updated by adding a batch of the changed rows.
 
     Reading keeps the newest row of each key, unless the SQL condition ``deleted_if`` marks it as a
-    deletion.
+    deletion. If the table is divided by ``day``, that must be one of the keys.
     """
 
     def __init__(
@@ -150,23 +177,19 @@ class KeyedTable(BatchTable):
         self.keys = list(keys)
         self.deleted_if = deleted_if
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows.
-
-        ``narrow`` filters the stored versions before they are shuffled. Whenever it keeps a
-        version of a key, it must keep the newer ones too.
-        """
-        batches = self._live_batches()
-        versions = self._scan(batches)
-        if narrow:
-            versions = narrow(versions)
-        if len(batches) > 1:
-            versions = self._condense(versions)
-        return versions.where(f"({self.deleted_if}) IS NOT TRUE").select(*self.schema.names)
+    def read(self, days: DataFrame | None = None) -> DataFrame:
+        """The current rows."""
+        return self._current(self._scan(self._live_batches(), days))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``wanted``."""
-        return self.read(lambda versions: versions.join(wanted, self.keys, "left_semi"))
+        """The current rows of the keys that occur in ``wanted``, which are picked out first."""
+        versions = self._scan(self._live_batches(), days=wanted)
+        return self._current(versions.join(wanted, self.keys, "left_semi"))
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        if len(self._live_batches()) > 1:
+            versions = self._condense(versions)
+        return versions.where(f"({self.deleted_if}) IS NOT TRUE").select(*self.schema.names)
 
     def _condense(self, rows: DataFrame) -> DataFrame:
         values = (name for name in self.schema.names if name not in self.keys)

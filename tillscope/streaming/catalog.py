@@ -1,8 +1,9 @@
 """The streaming jobs by the names under which the command line offers them."""
 
+from tillscope.streaming.histogram import LiveSpendingHistogram
 from tillscope.streaming.job import StreamJob
 from tillscope.streaming.matches import ReviewPurchaseMatches
-from tillscope.streaming.metrics import LiveMetrics, LiveSpendingHistogram
+from tillscope.streaming.metrics import LiveMetrics
 from tillscope.streaming.purchases import HourlyRevenue, PurchaseFileIngest
 from tillscope.streaming.reviews import ReviewClassifier, SentimentTrend
 from tillscope.streaming.sessions import ShoppingSessions

@@ -10,10 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillscope.analytics.lines import sales_lines
 from tillscope.filesystem import Location
 from tillscope.functions.dates import day_of
-from tillscope.functions.money import line_mills, to_money
+from tillscope.functions.money import checked_sum, line_mills, to_money
 from tillscope.operators.partitioning import splittable
 from tillscope.operators.timeline import TICK, fold_at_offsets
 from tillscope.schemas import DATE, LONG, MONEY, TIMESTAMP, schema_of
+from tillscope.scratch import intermediates, materialize
 from tillscope.sinks.batches import BatchTable, KeyedTable
 from tillscope.streaming.job import StreamJob
 
@@ -31,16 +32,18 @@ class ReviewPurchaseMatches(StreamJob):
 
     A stream-stream join that waits for any lateness would hold both streams in its state and emit
     every pair for a busy customer. Here both sides are logged, and a batch recomputes from running
-    totals just the reviews on the customer-days that it can affect. Files of the log that end
-    before those days are skipped.
+    totals just the reviews on the customer-days that it can affect. The log is divided by
+    day; a batch scans it once, and only on those days.
     """
 
     SOURCES = ("user_purchase", "review_feed")
 
-    def __init__(self, root: Location, lookback: timedelta = timedelta(hours=24)):
+    def __init__(
+        self, root: Location, lookback: timedelta = timedelta(hours=24), days_per_folder: int = 1
+    ):
         super().__init__(root)
         self.lookback = lookback
-        self.events = BatchTable(root / "events", _EVENT, clustered_by="day")
+        self.events = BatchTable(root / "events", _EVENT, days_per_folder)
         self.matches = KeyedTable(root / "matches", MATCH, ["review_id"])
 
     def writer(self, purchases: DataFrame, review_feed: DataFrame) -> DataStreamWriter:
@@ -55,26 +58,33 @@ class ReviewPurchaseMatches(StreamJob):
         self.events.add(
             batch_id,
             arrivals.groupBy("customer_id", day_of("at").alias("day"), "at", "review_id").agg(
-                F.count("*").alias("n_lines"), F.sum("mills").alias("mills")
+                F.count("*").alias("n_lines"), checked_sum("mills").alias("mills")
             ),
         )
-        self.matches.add(batch_id, self._matches_affected_by(self.events.read_latest()))
+        with intermediates(self.root.spark):
+            self.matches.add(batch_id, self._matches(self._events_near(self.events.read_latest())))
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
-    def _matches_affected_by(self, news: DataFrame) -> DataFrame:
+    def _events_near(self, news: DataFrame) -> DataFrame:
+        """The reviews that the news can affect and the sales that those look back on, stored."""
         reach = ceil(self.lookback / timedelta(days=1))
-        events = self.events.read().where(F.col("day") >= news.agg(F.min("day") - reach).scalar())
-
-        def near_news(rows: DataFrame, days_before: int) -> DataFrame:
-            days = F.sequence(F.col("day") - days_before, F.col("day") + reach)
-            near = news.select("customer_id", F.explode(days).alias("day")).distinct()
-            return rows.join(splittable(near), ["customer_id", "day"], "left_semi")
+        near = (
+            news.withColumn("days_later", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+            .groupBy("customer_id", (F.col("day") + F.col("days_later")).alias("day"))
+            .agg(F.max("days_later").alias("days_later"))
+        )
+        return materialize(
+            self.events.read(days=near)
+            .join(splittable(near), ["customer_id", "day"])
+            .where(F.col("review_id").isNull() | (F.col("days_later") >= 0))
+        )
 
+    def _matches(self, events: DataFrame) -> DataFrame:
         is_review = F.col("review_id").isNotNull()
-        reviews = near_news(events.where(is_review), 0).select("review_id", "customer_id", "at")
-        sales = near_news(events.where(~is_review), reach).withColumn("last", F.col("at"))
+        reviews = events.where(is_review).select("review_id", "customer_id", "at")
+        sales = events.where(~is_review).withColumn("last", F.col("at"))
 
         def in_lookback(name: str) -> Column:
             return F.zeroifnull(f"{name}_until") - F.zeroifnull(f"{name}_before")

@@ -1,25 +1,15 @@
-"""Jobs that keep the customer metrics and the dashboard's distribution live."""
-
-from typing import Self
+"""The job that keeps the customer metrics live."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillscope.analytics.classifier import positive_review
-from tillscope.analytics.metrics import (
-    add_up,
-    metrics_from_totals,
-    purchase_terms,
-    review_counts,
-    review_terms,
-)
+from tillscope.analytics.metrics import add_up, metrics_from_totals, purchase_terms, review_terms
 from tillscope.filesystem import Location
-from tillscope.functions.money import spending_bin, to_money
-from tillscope.schemas import LONG, METRICS, TEXT, schema_of
-from tillscope.sinks.batches import BatchTable, KeyedTable
-from tillscope.sources.tables import read_table
-from tillscope.streaming.job import StreamJob, cached, first_deliveries, updating
+from tillscope.schemas import METRICS
+from tillscope.sinks.batches import KeyedTable
+from tillscope.streaming.job import StreamJob, updating
 
 
 class LiveMetrics(StreamJob):
@@ -39,68 +29,9 @@ class LiveMetrics(StreamJob):
         reviews = review_feed.select("review_id", "customer_id", positive_review())
         totals = add_up(
             purchase_terms(purchases),
-            review_terms(first_deliveries(reviews, "review_id"), F.col("customer_id")),
+            review_terms(reviews.dropDuplicates(["review_id"]), F.col("customer_id")),
         )
         return updating(metrics_from_totals(totals), self.metrics)
 
     def result(self) -> DataFrame:
         return self.metrics.read()
-
-
-class LiveSpendingHistogram(StreamJob):
-    """Publishes the customers per spending range after every batch of purchases.
-
-    The reviews are static and are counted once, when the job first runs. A batch rewrites only
-    its own customers, and the distribution changes by the ranges that they leave and enter.
-    """
-
-    SOURCES = ("user_purchase",)
-
-    def __init__(self, root: Location, reviews: DataFrame):
-        super().__init__(root)
-        self.reviews = reviews
-        self.writers = BatchTable(root / "writers", schema_of(customer_id=LONG, n_reviews=LONG))
-        self.customers = KeyedTable(
-            root / "customers",
-            schema_of(customer_id=LONG, mills=LONG, spending_bin=TEXT, previous_bin=TEXT),
-            ["customer_id"],
-        )
-        self.histograms = BatchTable(root / "histograms", schema_of(spending_bin=TEXT, count=LONG))
-
-    @classmethod
-    def for_tables(cls, root: Location, data_dir: str) -> Self:
-        return cls(root, read_table(root.spark, data_dir, "movie_review"))
-
-    def writer(self, purchases: DataFrame) -> DataStreamWriter:
-        self.writers.add("all", review_counts(self.reviews))
-        return purchases.writeStream.foreachBatch(self.store)
-
-    def store(self, purchases: DataFrame, batch_id: int) -> None:
-        spent = add_up(purchase_terms(purchases)).select("customer_id", "mills")
-        with cached(spent):
-            self.customers.add(batch_id, self._moved_customers(spent))
-        self.histograms.add(batch_id, self._next_histogram())
-
-    def result(self) -> DataFrame:
-        return self.histograms.read_latest().orderBy("spending_bin")
-
-    def _moved_customers(self, spent: DataFrame) -> DataFrame:
-        added = spent.withColumnRenamed("mills", "added").join(self.writers.read(), "customer_id")
-        mills = F.coalesce(F.col("mills") + F.col("added"), "mills", "added")
-        return added.join(self.customers.lookup(spent), "customer_id", "left").select(
-            "customer_id",
-            mills.alias("mills"),
-            spending_bin(to_money(mills, times=F.col("n_reviews"))).alias("spending_bin"),
-            F.col("spending_bin").alias("previous_bin"),
-        )
-
-    def _next_histogram(self) -> DataFrame:
-        moves = self.customers.read_latest()
-        return (
-            self.histograms.read_latest()
-            .union(moves.select("spending_bin", F.lit(1)))
-            .union(moves.select("previous_bin", F.lit(-1)).dropna())
-            .groupBy("spending_bin")
-            .agg(F.sum("count").alias("count"))
-            .where(F.col("count") > 0)
-        )

@@ -13,7 +13,7 @@ from tillscope.functions.dates import day_of
 from tillscope.schemas import DATE, FLAG, LONG, REVIEW_MESSAGE, TEXT, schema_of
 from tillscope.sinks.batches import BatchTable
 from tillscope.sources.tables import read_parquet
-from tillscope.streaming.job import StreamJob, cached, first_deliveries
+from tillscope.streaming.job import StreamJob, cached
 
 
 class ReviewClassifier(StreamJob):
@@ -34,7 +34,7 @@ class ReviewClassifier(StreamJob):
             positive_review(),
             day_of("received_at").cast(TEXT).alias("insert_date"),
         )
-        once_each = first_deliveries(classified, "review_id")
+        once_each = classified.dropDuplicates(["review_id"])
         return once_each.writeStream.format("parquet").option("path", self.folder.path)
 
     def result(self) -> DataFrame:
@@ -67,7 +67,7 @@ class SentimentTrend(StreamJob):
         )
         # Only the reviews that are set aside take their text through the shuffle.
         slim = judged.withColumn("review_str", F.when(~F.col("counts"), F.col("review_str")))
-        return first_deliveries(slim, "review_id").writeStream.foreachBatch(self.store)
+        return slim.dropDuplicates(["review_id"]).writeStream.foreachBatch(self.store)
 
     def store(self, reviews: DataFrame, batch_id: int) -> None:
         with cached(reviews):

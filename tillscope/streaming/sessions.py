@@ -1,43 +1,46 @@
 """Shopping sessions from a stream of purchase lines."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import ArrayType
 
 from tillscope.analytics.lines import dated_customer_lines
 from tillscope.filesystem import Location
 from tillscope.functions.dates import day_of, midnight_of
-from tillscope.functions.money import line_mills, total_money
-from tillscope.schemas import DATE, LONG, MONEY, TIMESTAMP, schema_of
+from tillscope.functions.money import line_mills, sum_or_zero, to_money
+from tillscope.schemas import DATE, LONG, TIMESTAMP, schema_of
 from tillscope.sinks.batches import KeyedTable
 from tillscope.streaming.job import StreamJob, cached
 
-SESSION = schema_of(
-    customer_id=LONG, session_start=TIMESTAMP, session_end=TIMESTAMP, n_lines=LONG, amount=MONEY
-)
+_STRETCH = schema_of(session_start=TIMESTAMP, session_end=TIMESTAMP, n_lines=LONG, mills=LONG)
+_CUSTOMER_DAY = ["customer_id", "day"]
 
 
 class ShoppingSessions(StreamJob):
     """Groups each customer's lines into sessions; a pause longer than ``gap`` starts a new one.
 
     Spark's session windows need a watermark to emit anything, and a watermark would drop the late
-    line that joins two old sessions. Here the stored sessions are the state: each batch is merged
-    with those near it, and a session that another absorbs is deleted by a row without lines.
+    line that joins two old sessions. Here the stored sessions are the state. They are kept per
+    customer and day, so a batch reads and rewrites only the days of its own lines, however late
+    those are and however long a session grows. Sessions are joined across midnight when read.
     """
 
     SOURCES = ("user_purchase",)
 
-    def __init__(self, root: Location, gap: timedelta = timedelta(minutes=30)):
+    def __init__(
+        self, root: Location, gap: timedelta = timedelta(minutes=30), days_per_folder: int = 1
+    ):
         super().__init__(root)
         self.gap = gap
         self.sessions = KeyedTable(
             root / "sessions",
-            schema_of(*SESSION, last_day=DATE),
-            keys=["customer_id", "session_start"],
-            deleted_if="n_lines = 0",
-            clustered_by="last_day",
+            schema_of(customer_id=LONG, day=DATE, sessions=ArrayType(_STRETCH)),
+            keys=_CUSTOMER_DAY,
+            days_per_folder=days_per_folder,
         )
 
     def writer(self, purchases: DataFrame) -> DataStreamWriter:
@@ -46,70 +49,46 @@ class ShoppingSessions(StreamJob):
     def store(self, lines: DataFrame, batch_id: int) -> None:
         fragments = self._fragments(lines)
         with cached(fragments):
-            changes = self._changes(fragments, self._stored_near(fragments))
-            self.sessions.add(batch_id, changes.withColumn("last_day", day_of("session_end")))
+            stored = self.sessions.lookup(fragments).select(*_CUSTOMER_DAY, F.inline("sessions"))
+            merged = self._joined(fragments.unionByName(stored), _CUSTOMER_DAY)
+            of_the_day = F.collect_list(F.struct(*_STRETCH.names)).alias("sessions")
+            self.sessions.add(batch_id, merged.groupBy(*_CUSTOMER_DAY).agg(of_the_day))
 
     def result(self) -> DataFrame:
-        return self.sessions.read().drop("last_day")
+        stretches = self.sessions.read().select("customer_id", F.inline("sessions"))
+        sessions = self._joined(stretches, ["customer_id"])
+        return sessions.withColumn("amount", to_money(F.col("mills"))).drop("mills")
 
     def _fragments(self, lines: DataFrame) -> DataFrame:
         """The lines summed per customer and time slot of one ``gap``, which no session can split.
 
         This bounds a customer's rows by the calendar before they are sorted in one window.
         """
-        midnight = midnight_of("invoice_date")
-        slot = F.call_function("div", F.col("invoice_date") - midnight, F.lit(self.gap))
+        time_of_day = F.col("invoice_date") - midnight_of("invoice_date")
+        slot = F.call_function("div", time_of_day, F.lit(self.gap))
         return (
-            lines.groupBy("customer_id", midnight, slot)
+            lines.groupBy("customer_id", day_of("invoice_date").alias("day"), slot)
             .agg(
                 F.min("invoice_date").alias("session_start"),
                 F.max("invoice_date").alias("session_end"),
                 F.count("*").alias("n_lines"),
-                total_money(line_mills()).alias("amount"),
+                sum_or_zero(line_mills()).alias("mills"),
             )
-            .select(*SESSION.names)
+            .select(*_CUSTOMER_DAY, *_STRETCH.names)
         )
 
-    def _stored_near(self, fragments: DataFrame) -> DataFrame:
-        """The stored sessions within one ``gap`` of the time that a customer's fragments span.
-
-        Files whose sessions all ended before the earliest fragment are skipped.
-        """
-        earliest = (F.min("session_start") - F.lit(self.gap)).alias("earliest")
-        latest = (F.max("session_end") + F.lit(self.gap)).alias("latest")
-        reach = fragments.groupBy(F.col("customer_id").alias("active_id")).agg(earliest, latest)
-        is_recent = F.col("last_day") >= fragments.agg(earliest.cast(DATE)).scalar()
-        is_near = (
-            (F.col("customer_id") == F.col("active_id"))
-            & (F.col("session_end") >= F.col("earliest"))
-            & (F.col("session_start") <= F.col("latest"))
-        )
-        return self.sessions.read(
-            lambda versions: versions.where(is_recent).join(reach, is_near, "left_semi")
-        ).drop("last_day")
-
-    def _changes(self, fragments: DataFrame, stored: DataFrame) -> DataFrame:
-        """The sessions that hold a fragment, and deletions of the stored ones that they absorb."""
-        in_order = Window.partitionBy("customer_id").orderBy("session_start", "is_new")
+    def _joined(self, stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Merge the stretches of each key that no pause longer than ``gap`` separates."""
+        in_order = Window.partitionBy(*keys).orderBy("session_start")
         latest_end = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         opens = latest_end.isNull() | (F.col("session_start") > latest_end + F.lit(self.gap))
-        is_absorbed = ~F.col("is_new") & (F.col("session_start") != F.col("opened_at"))
-        merged = (
-            fragments.withColumn("is_new", F.lit(True))
-            .unionByName(stored.withColumn("is_new", F.lit(False)))
-            .withColumn("opening", F.when(opens, F.col("session_start")))
-            .withColumn("opened_at", F.max("opening").over(in_order))
-            .groupBy("customer_id", "opened_at")
+        return (
+            stretches.withColumn("opening", F.when(opens, F.col("session_start")))
+            .withColumn("session_start", F.max("opening").over(in_order))
+            .groupBy(*keys, "session_start")
             .agg(
                 F.max("session_end").alias("session_end"),
                 F.sum("n_lines").alias("n_lines"),
-                F.sum("amount").cast(MONEY).alias("amount"),
-                F.bool_or("is_new").alias("has_changed"),
-                F.collect_list(F.when(is_absorbed, F.col("session_start"))).alias("absorbed"),
+                sum_or_zero("mills").alias("mills"),
             )
-            .where("has_changed")
         )
-        survives = F.col("session_start") == F.col("opened_at")
-        return merged.withColumn(
-            "session_start", F.explode(F.array_append("absorbed", F.col("opened_at")))
-        ).withColumn("n_lines", F.when(survives, F.col("n_lines")).otherwise(0))
