@@ -1,16 +1,19 @@
 """Every ready-made query on sample, awkward and empty tables, against its SQL if it has any."""
 
+import re
 from math import isfinite
 
 import pytest
 
 from tests.awkward_shop import awkward_tables
 from tests.support import assert_matches_sql, write_tables
+from tillscope import scratch
 from tillscope.queries.catalog import QUERIES
 
 STATED = [name for name, query in QUERIES.items() if query.sql]
 OPEN_ENDED = [name for name, query in QUERIES.items() if not query.sql]
 MAY_BE_NULL = {"amount_spent", "invoice_number", "invoice_date"}
+UNSCALABLE = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition"
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -21,6 +24,18 @@ def data_dir(request, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp(request.param), **tables)
 
 
+@pytest.fixture(autouse=True)
+def stored_plans_scale(monkeypatch):
+    """No plan that a query stores on its way may pair all rows or sort them all in one task."""
+    store = scratch._store
+
+    def inspected(rows, folder):
+        assert not re.search(UNSCALABLE, rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows, folder)
+
+    monkeypatch.setattr(scratch, "_store", inspected)
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_query_agrees_with_its_sql(spark, data_dir, name):
     query = QUERIES[name]
