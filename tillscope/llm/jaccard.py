@@ -36,7 +36,7 @@ BLOCK_SETS = 400
 _TOKENS_PER_SET = 1000
 
 # The screen lengthens a set's prefix by one token in this many.
-_SCREEN_STRIDE = 20
+_SCREEN_STRIDE = 6
 
 _SET = ["set_hash", "set_check"]
 _TILE = ["leader", "low_block", "high_block"]
