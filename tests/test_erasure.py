@@ -60,3 +60,11 @@ def test_a_stop_inside_the_last_folder_is_made_good_by_the_next_run(spark, store
         erasure.erase_inactive_customers(spark, *stores, RUN_DATE)
     erasure.erase_inactive_customers(spark, *stores, RUN_DATE)
     assert_rows(contents(spark, stores), ERASED)
+
+
+def test_a_store_with_a_hidden_folder_is_refused_before_anything_changes(spark, stores, tmp_path):
+    table(spark, METRICS, [(1, None, 0, 1)]).write.parquet(str(tmp_path / "metrics/_backup"))
+    before = files_under(tmp_path)
+    with pytest.raises(ValueError, match="_backup"):
+        erasure.erase_inactive_customers(spark, *stores, RUN_DATE)
+    assert files_under(tmp_path) == before

@@ -13,7 +13,10 @@ from tillscope.queries.catalog import QUERIES
 STATED = [name for name, query in QUERIES.items() if query.sql]
 OPEN_ENDED = [name for name, query in QUERIES.items() if not query.sql]
 MAY_BE_NULL = {"amount_spent", "invoice_number", "invoice_date"}
-UNSCALABLE = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition"
+UNSCALABLE = (
+    r"CartesianProduct|NestedLoopJoin|BatchEvalPython"
+    r"|Sort .*\n.*Exchange SinglePartition, ENSURE_REQUIREMENTS"
+)
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])

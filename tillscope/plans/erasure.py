@@ -79,12 +79,13 @@ def _rewrites(
 ) -> Iterator[tuple[str, DataFrame]]:
     """Each folder of a store that has to change, with its new rows."""
     spark, is_expired = expired.sparkSession, customer == F.col("expired_id")
-    # This also refuses files with hidden names, whose rows Spark would not see.
-    for folder in {file.uri.rpartition("/")[0] for file in list_files(spark, store)}:
-        require_replaceable(Location(spark, unquote(folder)))
+    for file in list_files(spark, store):
+        if file.is_hidden:
+            raise ValueError(f"{file.uri} is hidden from Spark, so it would escape the erasure")
     own_folder = F.regexp_replace("_metadata.file_path", r"/[^/]+\z", "").alias("own_folder")
     affected = _read(spark, store).select("*", own_folder).join(expired, is_expired, "semi")
     for (folder,) in sorted(affected.select("own_folder").distinct().collect()):
+        require_replaceable(Location(spark, unquote(folder)))
         yield unquote(folder), erase(_read(spark, unquote(folder)), expired, is_expired)
 
 

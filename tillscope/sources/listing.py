@@ -33,6 +33,11 @@ class File(NamedTuple):
     uri: str
     size: int
 
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark would pass over the file, for its own name or for a folder's."""
+        return any(name[0] in "_." for name in self.relative_path.split("/"))
+
 
 def list_files(spark: SparkSession, path: str) -> list[File]:
     """The files at any depth under a folder, in the order of their paths below it.
@@ -67,7 +72,7 @@ class FileSet:
         hidden = {file for file in self.files if file.uri.rpartition("/")[2][0] in "_."}
         if not self.files:
             self._parts = [([], 0)]
-        elif Location(spark, path).is_folder() and not any(map(_is_passed_over, self.files)):
+        elif Location(spark, path).is_folder() and not any(file.is_hidden for file in self.files):
             self._parts = [([path], _base_length(self.files[0]))]
         else:
             groups = ([file for file in self.files if file not in hidden], self._copied(hidden))
@@ -122,7 +127,3 @@ def _plain_path(uri: str) -> str:
 
 def _base_length(file: File) -> int:
     return len(_plain_path(file.uri)) - len(file.relative_path)
-
-
-def _is_passed_over(file: File) -> bool:
-    return any(name[0] in "_." for name in file.relative_path.split("/"))
