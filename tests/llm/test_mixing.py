@@ -72,3 +72,7 @@ def test_rows_are_emitted_whole_by_named_weights(spark):
 def test_negative_weights_are_refused(spark):
     with pytest.raises(ValueError, match="weights"):
         plan_mix(table(spark, SCHEMA, []), (1, -1))
+
+
+def test_an_empty_table_gives_an_empty_plan(spark):
+    assert plan_mix(table(spark, SCHEMA, []), {"x": 1}).isEmpty()

@@ -100,3 +100,9 @@ def test_files_give_back_all_ids_in_order(spark, tmp_path):
     assert rows_of(read_token_files(spark, str(tmp_path / "ids"))) == expected
     with pytest.raises(FileExistsError):
         write_token_files(shuffled, str(tmp_path / "ids"), str(tokenizer_file()), end_id=1)
+
+
+def test_an_empty_table_gives_a_manifest_without_files(spark, tmp_path):
+    write_token_files(documents(spark, []), str(tmp_path), str(tokenizer_file()), end_id=1)
+    assert not list(tmp_path.glob("*.bin"))
+    assert read_token_files(spark, str(tmp_path)).isEmpty()

@@ -7,7 +7,8 @@ is a proper prefix of another one is such a snapshot, and an anti-join removes i
 Only ``conv_id``, ``turn``, ``role`` and ``text`` are read. Turn numbers give the order and nothing
 else, so they may have gaps. Null ones come last, and ties go by a hash of role and text. Rows that
 are equal in all four columns count once. A null role is ``unknown``, a null text is empty, and
-texts of any length are used whole. Rows with a null ``conv_id`` are one conversation.
+texts of any length are used whole. Rows with a null ``conv_id`` are one conversation. An empty log
+gives no rows.
 """
 
 from typing import NamedTuple

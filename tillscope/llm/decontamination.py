@@ -7,8 +7,9 @@ suggest how the two line up, and the words around those hits are then compared o
 Words are runs of letters, marks and digits, compared without regard to case.
 
 Only ``doc_id``, ``item_id`` and ``text`` are read. Null and empty texts overlap nothing, nor do
-items or documents with fewer words than have to agree. Texts of any length are searched whole. A
-repeated document is answered again, a repeated item counts once, and null ids are ids like others.
+items or documents with fewer words than have to agree. Texts of any length are searched whole. If
+either table is empty, there are no overlaps. A repeated document is answered again, a repeated item
+counts once, and null ids are ids like others.
 """
 
 from dataclasses import dataclass

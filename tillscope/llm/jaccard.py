@@ -11,7 +11,8 @@ No step loses a link. Shingles are compared by 64-bit hashes and whole sets by 1
 
 Only ``doc_id`` and ``text`` are read. A null or blank text has no shingles and links to nothing,
 not even to another one. Texts of any length are used whole. A repeated row is a copy like any
-other. Rows with a null id link like the rest, but never give a group its id.
+other. Rows with a null id link like the rest, but never give a group its id. A similarity exactly
+at the threshold links. An empty table gives empty results.
 """
 
 from collections.abc import Callable

@@ -5,7 +5,8 @@ no window runs over a source.
 
 Only ``doc_id``, ``text`` and ``source`` are read. A null source is a source of its own, and a null
 id is an id like any other. A null or blank text has size 0 and is never drawn; texts of any length
-count whole. Rows that are equal in all three columns are drawn together, each as often.
+count whole. Rows that are equal in all three columns are drawn together, each as often. Documents
+of equal size are lined up by a seeded hash. An empty table gives an empty mix.
 """
 
 from collections.abc import Mapping, Sequence

@@ -62,8 +62,8 @@ def remove_repeats(
     Neither changes the result.
 
     Only ``doc_id`` and ``text`` are read. A null text is empty, and a text shorter than
-    ``min_bytes`` is kept whole. A repeated row repeats all of its text. Null ids are passed
-    through.
+    ``min_bytes`` is kept whole; longer ones are searched whole, however long. An empty table gives
+    no rows. A repeated row repeats all of its text. Null ids are passed through.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")

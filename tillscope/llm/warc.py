@@ -59,9 +59,11 @@ def write_warc(
     it. Each record is a gzip member of its own, or plain if ``gzip_level`` is ``None``. ``date`` is
     the time of capture, as in ``2025-04-08T00:00:00Z``. ``_SUCCESS`` marks a finished folder.
 
-    Other columns are ignored. Null html is empty, and html of any length is written whole. A null
-    or empty url is ``about:blank``; spaces and control characters in one are percent-encoded. A
-    null id is the smallest and is left out of the header. A repeated row gives its record again.
+    Other columns are ignored, and an empty table gives a folder without archives. Of rows that tie
+    on the largest id, the greatest url wins. Null html is empty, and html of any length is written
+    whole. A null or empty url is ``about:blank``; spaces and control characters in one are
+    percent-encoded. A null id is the smallest and is left out of the header. A repeated row gives
+    its record again.
     """
     target = Location(pages.sparkSession, folder)
     if target.children():
