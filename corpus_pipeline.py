@@ -7,6 +7,9 @@ Further columns, whatever their names, pass through the first four stages, and s
 Every stage uses texts of any length whole, and turns an empty table into an empty one.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.llm.decontamination import drop_contaminated
@@ -15,7 +18,8 @@ from tillscope.llm.mixing import mix_sources
 from tillscope.llm.quality import drop_low_quality, train_quality_model
 from tillscope.llm.queries import MIX, token_file_index
 from tillscope.llm.tables import read_corpus_table
-from tillscope.scratch import materialize
+from tillscope.scratch import materialize, scratch_space
+from tillscope.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +58,29 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, storing each one's result as Parquet."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline into a folder of the caller's choice, and leave nothing else behind."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="folder of the corpus's Parquet tables")
+    parser.add_argument("--output", required=True, help="empty folder for the token files")
+    parser.add_argument("--tokenizer-dir", help="the tokenizer's folder (default: $TOKENIZER_DIR)")
+    options = parser.parse_args(argv)
+    spark = build_session("corpus pipeline")
+    with scratch_space(spark):
+        mixed = _apply(spark, options.data_dir, STAGES[:-1])
+        index = token_file_index(mixed, options.output, options.tokenizer_dir)
+        index.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple]) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main()
