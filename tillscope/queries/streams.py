@@ -95,7 +95,9 @@ def stream_spending_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's distribution, kept live as purchases and returns move customers."""
     reviews = read_table(spark, data_dir, "movie_review")
     job = LiveSpendingHistogram(scratch_folder(spark, "live_histogram"), reviews)
-    return replay(job, _priced_lines(spark, data_dir, "customer_id"))
+    # State kept in Python costs more per key than the input's size suggests.
+    cores = spark.sparkContext.defaultParallelism
+    return replay(job, _priced_lines(spark, data_dir, "customer_id"), min_partitions=cores)
 
 
 STREAM_SPENDING_HISTOGRAM_SQL = f"""

@@ -86,13 +86,15 @@ def _summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _before_and_after(
     key: tuple, terms: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """A customer's totals before the batch, which count -1, and after it, which count +1."""
+    """The totals of a customer with reviews: -1 for before the batch, and +1 for after it."""
     before = after = state.getOption or (0,) * len(_TOTALS)
     for frame in terms:
         added = dict(zip(frame.columns, map(sum, frame.to_numpy().T.tolist()), strict=True))
         after = tuple(total + added[name] for total, name in zip(after, _TOTALS.names, strict=True))
     state.update(after)
-    yield pd.DataFrame(np.array([(*before, -1), (*after, 1)], np.int64), columns=_MOVE.names)
+    *_, n_reviews = after
+    if n_reviews:
+        yield pd.DataFrame(np.array([(*before, -1), (*after, 1)], np.int64), columns=_MOVE.names)
 
 
 ship_with_tasks(__name__)

@@ -16,7 +16,9 @@ from tillscope.streaming.job import StreamJob
 _RUN_LENGTH = 64
 
 
-def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame:
+def replay(
+    job: StreamJob, *tables: DataFrame, deliveries: int = 3, min_partitions: int = 1
+) -> DataFrame:
     """Feed every row of ``tables`` to a new job, one stream per table, and return its result.
 
     The rows arrive as files in several deliveries, each spanning the tables' whole time. The job
@@ -28,7 +30,8 @@ def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame
     with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": deliveries + 1}):
         side_by_side(spark, *(partial(feed.deal, deliveries) for feed in feeds))
     streams = [feed.stream() for feed in feeds]
-    with settings(spark, {"spark.sql.shuffle.partitions": fitting_partitions(*tables)}):
+    partitions = max(fitting_partitions(*tables), min_partitions)
+    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
         for delivery in range(deliveries):
             for feed in feeds:
                 feed.deliver(delivery)
