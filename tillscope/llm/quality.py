@@ -1,16 +1,19 @@
 """A quality classifier that needs no hand-made labels.
 
-Heuristic labellers vote on all documents, and a label model estimates their accuracies; see
-``labellers``. Its posteriors then train a linear scorer over hashed features, which also judges
-documents on which the labellers abstain or disagree. It tells prose from junk, such as symbol runs,
-shouting, word lists and repetition. It does not judge what a text says.
-
-Only ``text`` is read, and ``doc_id`` is passed through, null or not. A null or blank text scores 0
-and is rejected. Texts of any length are judged whole, and repeated rows get the same score. Trained
-on an empty table, the scorer gives 0.5 to every text that has words, which keeps it.
+It asks two things of a text: whether it is prose and not junk, such as symbol runs, shouting, word
+lists and repetition (see ``labellers``), and whether it is abusive (see ``abuse``). On each,
+heuristic labellers vote on all documents, and a label model estimates their accuracies. Its
+posteriors then train a linear scorer over hashed features, which also judges documents on which the
+labellers abstain or disagree.
+
+Only ``doc_id`` and ``text`` are read, and ``doc_id`` is passed through, null or not. A null or blank
+text scores 0 and is rejected. Texts of any length are judged whole, and repeated rows get the same
+scores. Trained on an empty table, the classifier gives every text that has words a quality of 0.5
+and an abuse score of 0, which keeps it.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +22,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.llm.abuse import (
+    ABUSE_LABELLERS,
+    EXAMPLE_COLUMNS,
+    AbuseScorer,
+    abuse_examples,
+    fit_abuse_scorer,
+    mark_words,
+    telling_marks,
+    vote_on_abuse,
+)
 from tillscope.llm.labellers import (
     LABELLERS,
     LabelModel,
@@ -29,8 +42,9 @@ from tillscope.llm.labellers import (
     word_lengths,
     word_shapes,
 )
-from tillscope.llm.rows import ROW_KEY, documents_by_key, keyed_texts
-from tillscope.llm.words import Words, scrambled, sized_batches, split_words
+from tillscope.llm.logistic import fit_logistic
+from tillscope.llm.rows import MAX_BROADCAST_ROWS, ROW_KEY, documents_by_key, keyed_texts
+from tillscope.llm.words import WORD_PATTERN, Words, scrambled, sized_batches, split_words
 from tillscope.operators.arrays import as_lists, lengths, run_starts, ship_with_tasks
 from tillscope.scratch import materialize
 
@@ -40,78 +54,154 @@ FEATURE_BITS = 18
 _SHRINKAGE = 20
 _LOTS = 1 << 40
 _TRAINING_STEPS = 150
-_PENALTY = 1e-5
 
 
 class QualityModel(NamedTuple):
-    """The fitted label model, and the scorer's ``2 ** FEATURE_BITS`` weights and its bias."""
+    """The two label models, the ``2 ** FEATURE_BITS`` weights and bias for junk, and ``abuse``."""
 
     labels: LabelModel
+    abuse_labels: LabelModel
     weights: np.ndarray
     bias: float
+    abuse: AbuseScorer
 
-    def score(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is good."""
+    def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
+        """The probabilities that each text is no junk, and that it is abusive."""
         words = split_words(texts)
         evidence = words.totals(sum(self.weights[feature] for feature in _features(words)))
         scores = sigmoid(self.bias + evidence / (words.per_text + _SHRINKAGE))
-        return np.where(words.per_text > 0, scores, 0.0)
+        return {
+            "quality_score": np.where(words.per_text > 0, scores, 0.0),
+            "abuse_score": self.abuse.score(mark_words(words)),
+        }
 
 
-def train_quality_model(documents: DataFrame, training_words: int = 2_000_000) -> QualityModel:
-    """Fit the label model on all documents, and the scorer on a sample of their distinct texts.
+def train_quality_model(
+    documents: DataFrame,
+    training_words: int = 2_000_000,
+    flags: DataFrame | None = None,
+    max_flags: int = 20_000,
+) -> QualityModel:
+    """Fit the label models on all documents, and the scorers on a sample of their distinct texts.
 
     The sample is drawn by hash, at the rate that gives ``training_words`` words in all. Besides its
     features, only the count of each pattern of votes is collected.
+
+    ``flags`` may hold moderators' verdicts as ``doc_id, toxic`` (0 or 1). One labeller then learns
+    terms of abuse, in any language, from a sample of the same size among the documents of at most
+    ``max_flags`` of them. Verdicts with a null are ignored; of two that differ, toxic counts.
     """
-    texts = keyed_texts(documents).select("text")
+    if not 0 <= max_flags <= MAX_BROADCAST_ROWS:
+        raise ValueError(f"max_flags must be between 0 and {MAX_BROADCAST_ROWS}")
+    texts = keyed_texts(documents)
+    learned = np.empty(0, np.int64)
+    if flags is not None:
+        learned = telling_marks(_flagged_examples(texts, flags, max_flags, training_words))
+
+    texts = texts.select("text")
     tallies = (
-        texts.mapInArrow(_votes, "votes array<tinyint>, n_words long")
+        texts.mapInArrow(partial(_votes, learned=learned), "votes array<tinyint>, n_words long")
         .groupBy("votes")
         .agg(F.count("*").alias("n_texts"), F.sum("n_words").alias("n_words"))
     )
     tallies = sorted(tallies.collect())
-    patterns = np.array([tally.votes for tally in tallies]).reshape(-1, len(LABELLERS))
-    labels = fit_label_model(patterns, np.array([tally.n_texts for tally in tallies]))
+    patterns = np.array([tally.votes for tally in tallies])
+    patterns = patterns.reshape(-1, len(LABELLERS) + len(ABUSE_LABELLERS))
+    labels, abuse_labels = (
+        fit_label_model(votes, np.array([tally.n_texts for tally in tallies]))
+        for votes in np.hsplit(patterns, [len(LABELLERS)])
+    )
 
-    rate = training_words / max(sum(tally.n_words for tally in tallies), 1)
-    examples = (
-        texts.withColumn("lot", F.pmod(F.xxhash64("text"), F.lit(_LOTS)))
-        .where(F.col("lot") < rate * _LOTS)
-        .distinct()
-        .mapInArrow(
-            lambda batches: (_examples(batch, labels) for batch in sized_batches(batches)),
-            "lot long, posterior double, features array<int>, shares array<float>",
-        )
+    examples = _sample(
+        texts,
+        training_words / max(sum(tally.n_words for tally in tallies), 1),
+        partial(_examples, labels=labels, abuse_labels=abuse_labels, learned=learned),
+        f"posterior double, features array<int>, shares array<float>, {EXAMPLE_COLUMNS}",
     )
-    return QualityModel(labels, *_fit_scorer(examples.toArrow().sort_by("lot")))
+    weights, bias = fit_logistic(
+        targets=examples["posterior"].to_numpy(),
+        sizes=lengths(examples["features"]),
+        features=pc.list_flatten(examples["features"]).to_numpy().astype(np.int64),
+        values=pc.list_flatten(examples["shares"]).to_numpy().astype(np.float64),
+        n_features=1 << FEATURE_BITS,
+        n_steps=_TRAINING_STEPS,
+    )
+    return QualityModel(labels, abuse_labels, weights, bias, fit_abuse_scorer(examples, learned))
 
 
-def score_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
-    """``doc_id, quality_score, keep, row_key`` for every row; a score at ``threshold`` is kept."""
+def score_quality(
+    documents: DataFrame, model: QualityModel, threshold: float = 0.5, max_abuse: float = 0.5
+) -> DataFrame:
+    """``doc_id, quality_score, keep, abuse_score, row_key`` for every row.
+
+    A row is kept with a quality of ``threshold`` or more and an abuse score of ``max_abuse`` or
+    less. With ``max_abuse=1`` only junk is rejected.
+    """
 
     def scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches):
-            score = model.score(batch["text"])
-            yield pa.record_batch({"row_key": batch["row_key"], "quality_score": score})
-
-    scored = keyed_texts(documents).mapInArrow(scores, f"{ROW_KEY}, quality_score double")
-    keep = (F.col("quality_score") >= threshold).alias("keep")
-    return scored.select("row_key.doc_id", "quality_score", keep, "row_key")
+            yield pa.record_batch({"row_key": batch["row_key"], **model.score(batch["text"])})
+
+    columns = f"{ROW_KEY}, quality_score double, abuse_score double"
+    keep = (F.col("quality_score") >= threshold) & (F.col("abuse_score") <= max_abuse)
+    return (
+        keyed_texts(documents)
+        .mapInArrow(scores, columns)
+        .select("row_key.doc_id", "quality_score", keep.alias("keep"), "abuse_score", "row_key")
+    )
 
 
 def drop_low_quality(
-    documents: DataFrame, model: QualityModel, threshold: float = 0.5
+    documents: DataFrame, model: QualityModel, threshold: float = 0.5, max_abuse: float = 0.5
 ) -> DataFrame:
     """The whole rows that ``score_quality`` keeps."""
-    rejected = materialize(score_quality(documents, model, threshold).where("NOT keep"))
-    return documents_by_key(documents, rejected, "anti")
+    rejected = score_quality(documents, model, threshold, max_abuse).where("NOT keep")
+    return documents_by_key(documents, materialize(rejected), "anti")
+
+
+def _sample(
+    texts: DataFrame,
+    rate: float,
+    describe: Callable[[pa.RecordBatch], pa.RecordBatch],
+    columns: str,
+) -> pa.Table:
+    """Collect ``lot`` and the ``columns`` that ``describe`` makes of a share of distinct rows."""
+    described = (
+        texts.withColumn("lot", F.pmod(F.xxhash64("text"), F.lit(_LOTS)))
+        .where(F.col("lot") < rate * _LOTS)
+        .distinct()
+        .mapInArrow(lambda batches: map(describe, sized_batches(batches)), f"lot long, {columns}")
+    )
+    return described.toArrow().sort_by("lot")
+
+
+def _flagged_examples(texts: DataFrame, flags: DataFrame, max_flags: int, n_words: int) -> pa.Table:
+    """A sample of about ``n_words`` words of the judged texts, with the verdicts as labels."""
+    verdicts = (
+        flags.select(F.col("doc_id").alias("judged_id"), F.col("toxic").cast("double"))
+        .dropna()
+        .orderBy(F.xxhash64("judged_id"), F.desc("toxic"))
+        .limit(max_flags)
+        .groupBy("judged_id")
+        .agg(F.max("toxic").alias("toxic"))
+    )
+    judged = texts.join(F.broadcast(verdicts), F.col("row_key.doc_id") == F.col("judged_id"))
+    all_words = judged.agg(F.sum(F.regexp_count("text", F.lit(WORD_PATTERN)))).first()[0] or 1
+
+    def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
+        examples = abuse_examples(mark_words(split_words(batch["text"])), batch["toxic"].to_numpy())
+        return pa.record_batch({"lot": batch["lot"], **examples})
+
+    rate = n_words / all_words
+    examples = _sample(judged.select("text", "toxic"), rate, describe, EXAMPLE_COLUMNS)
+    return examples.sort_by([("lot", "ascending"), ("abusive", "descending")])
 
 
-def _votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _votes(batches: Iterable[pa.RecordBatch], learned: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in sized_batches(batches):
         words = split_words(batch["text"])
-        votes = as_lists(vote(words).reshape(-1), np.full(len(batch), len(LABELLERS)))
+        votes = np.hstack([vote(words), vote_on_abuse(mark_words(words), learned)])
+        votes = as_lists(votes.reshape(-1), np.full(len(batch), votes.shape[1]))
         yield pa.record_batch({"votes": votes, "n_words": words.per_text})
 
 
@@ -130,8 +220,10 @@ def _features(words: Words) -> list[np.ndarray]:
     ]
 
 
-def _examples(batch: pa.RecordBatch, labels: LabelModel) -> pa.RecordBatch:
-    """The posterior and the sparse feature vector of each text that has words."""
+def _examples(
+    batch: pa.RecordBatch, labels: LabelModel, abuse_labels: LabelModel, learned: np.ndarray
+) -> pa.RecordBatch:
+    """The posteriors and the sparse feature vectors of each text that has words."""
     words = split_words(batch["text"])
     text_no = words.text_numbers() << FEATURE_BITS
     cells = np.sort(np.concatenate([text_no | feature for feature in _features(words)]))
@@ -139,36 +231,15 @@ def _examples(batch: pa.RecordBatch, labels: LabelModel) -> pa.RecordBatch:
     row, feature = np.divmod(cells[firsts], 1 << FEATURE_BITS)
     shares = np.diff(firsts, append=len(cells)) / (words.per_text + _SHRINKAGE)[row]
     sizes = np.bincount(row, minlength=len(batch))
+    marked = mark_words(words)
     examples = {
         "lot": batch["lot"],
         "posterior": labels.posterior(vote(words)),
         "features": as_lists(feature.astype(np.int32), sizes),
         "shares": as_lists(shares.astype(np.float32), sizes),
+        **abuse_examples(marked, 1 - abuse_labels.posterior(vote_on_abuse(marked, learned))),
     }
     return pa.record_batch(examples).filter(sizes > 0)
 
 
-def _fit_scorer(examples: pa.Table) -> tuple[np.ndarray, float]:
-    """Penalised logistic regression on soft labels, by accelerated gradient descent."""
-    # The last entry is the bias.
-    current = previous = np.zeros((1 << FEATURE_BITS) + 1)
-    if not len(examples):
-        return current[:-1], 0.0
-    posterior, sizes = examples["posterior"].to_numpy(), lengths(examples["features"])
-    feature = pc.list_flatten(examples["features"]).to_numpy().astype(np.int64)
-    share = pc.list_flatten(examples["shares"]).to_numpy().astype(np.float64)
-    starts = np.cumsum(sizes) - sizes
-    # The loss curves by no more than a quarter of the mean squared length of a vector.
-    step_size = 4 / (1 + share @ share / len(examples))
-
-    for step in range(_TRAINING_STEPS):
-        ahead = current + step / (step + 3) * (current - previous)
-        margins = ahead[-1] + np.add.reduceat(ahead[feature] * share, starts)
-        errors = (sigmoid(margins) - posterior) / len(examples)
-        gradient = np.bincount(feature, np.repeat(errors, sizes) * share, len(ahead))
-        gradient[-1] = errors.sum()
-        previous, current = current, ahead - step_size * (gradient + _PENALTY * ahead)
-    return current[:-1], float(current[-1])
-
-
 ship_with_tasks(__name__)

@@ -23,11 +23,14 @@ class Words(NamedTuple):
     sequence: np.ndarray
     per_text: np.ndarray
 
+    def distinct_hashes(self) -> np.ndarray:
+        """A 64-bit hash of every distinct word."""
+        spellings = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word in the sequence."""
-        spellings = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        return hashes[self.sequence]
+        return self.distinct_hashes()[self.sequence]
 
     def text_numbers(self) -> np.ndarray:
         """Which text every word in the sequence belongs to."""
