@@ -15,16 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tillscope.llm.decontamination import drop_contaminated
 from tillscope.llm.jaccard import drop_near_duplicates
 from tillscope.llm.mixing import mix_sources
-from tillscope.llm.quality import drop_low_quality, train_quality_model
-from tillscope.llm.queries import MIX, token_file_index
+from tillscope.llm.quality import drop_low_quality
+from tillscope.llm.queries import MIX, corpus_quality_model, token_file_index
 from tillscope.llm.tables import read_corpus_table
 from tillscope.scratch import materialize, scratch_space
 from tillscope.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop junk, and null or blank texts. Repeated rows stay or go together."""
-    return drop_low_quality(docs, train_quality_model(docs))
+    """Drop junk, abuse, and null or blank texts. Repeated rows stay or go together."""
+    return drop_low_quality(docs, corpus_quality_model(docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,8 +24,9 @@ def write_corpus(folder, **tables) -> str:
 def test_each_stage_takes_out_its_own_cases(spark, tmp_path):
     rng = random.Random(24)
     clean, question = [prose(rng, rng.randint(80, 200)) for _ in range(120)], prose(rng, 25)
-    # The junk, the copies and the leak are made up for the test.
+    # The junk, the insults, the copies and the leak are made up for the test.
     junk = {200: None, 201: "", **{no: f"BUY{no}!! $$$ " * 60 for no in range(202, 220)}}
+    junk |= {220 + no: f"{clean[no]} You stupid, worthless idiot." for no in range(10, 15)}
     copies = {300: clean[0], 301: edited(rng, clean[1], 1), 302: clean[2].replace(" ", "\n")}
     leak = {400: f"{prose(rng, 90)} {edited(rng, question, 2)}"}
     texts = [*enumerate(clean), *(junk | copies | leak).items(), (5, clean[5])]

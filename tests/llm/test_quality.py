@@ -79,4 +79,4 @@ def test_a_corpus_without_junk_is_kept(spark):
 def test_an_empty_table_teaches_nothing(spark):
     blank = train_quality_model(documents(spark, []))
     scored = score_quality(documents(spark, [(1, "some words"), (2, "")]), blank)
-    assert rows_of(scored.drop("row_key")) == [(1, 0.5, True), (2, 0.0, False)]
+    assert rows_of(scored.drop("row_key")) == [(1, 0.5, True, 0.0), (2, 0.0, False, 0.0)]

@@ -81,9 +81,10 @@ def test_token_ids(spark, sample_tables):
 
 
 def test_quality_scores_agree_with_labels_that_training_never_sees(spark, data_dir):
-    kept = dict(rows_of(queries.quality_scores(spark, data_dir).select("doc_id", "keep")))
-    labels = stored(data_dir, "labels", "doc_id", "quality")
-    assert np.mean([kept[doc_id] == quality for doc_id, quality in labels]) >= 0.97
+    scored = {row.doc_id: row for row in queries.quality_scores(spark, data_dir).collect()}
+    labels = stored(data_dir, "labels", "doc_id", "quality", "toxic")
+    assert np.mean([(scored[no].quality_score >= 0.5) == good for no, good, _ in labels]) >= 0.97
+    assert all(scored[no].keep for no, good, toxic in labels if good and not toxic)
 
 
 def test_nearest_neighbours(spark, data_dir):

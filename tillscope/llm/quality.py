@@ -6,10 +6,10 @@ heuristic labellers vote on all documents, and a label model estimates their acc
 posteriors then train a linear scorer over hashed features, which also judges documents on which the
 labellers abstain or disagree.
 
-Only ``doc_id`` and ``text`` are read, and ``doc_id`` is passed through, null or not. A null or blank
-text scores 0 and is rejected. Texts of any length are judged whole, and repeated rows get the same
-scores. Trained on an empty table, the classifier gives every text that has words a quality of 0.5
-and an abuse score of 0, which keeps it.
+Only ``doc_id`` and ``text`` are read, and ``doc_id`` is passed through, null or not. A null or
+blank text scores 0 and is rejected. Texts of any length are judged whole, and repeated rows get the
+same scores. Trained on an empty table, the classifier gives every text that has words a quality of
+0.5 and an abuse score of 0, which keeps it.
 """
 
 from collections.abc import Callable, Iterable, Iterator

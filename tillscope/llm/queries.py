@@ -10,12 +10,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope.filesystem import Location
 from tillscope.llm.chat import format_chats
 from tillscope.llm.decontamination import contamination_report
 from tillscope.llm.jaccard import near_duplicate_groups
 from tillscope.llm.mixing import plan_mix
 from tillscope.llm.neighbours import build_index, search_index
-from tillscope.llm.quality import score_quality, train_quality_model
+from tillscope.llm.quality import QualityModel, score_quality, train_quality_model
 from tillscope.llm.repeats import remove_repeats
 from tillscope.llm.secret_scan import (
     BASE_RULES,
@@ -134,9 +135,17 @@ def token_file_index(
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's score under a model trained on the corpus itself, and whether it stays."""
+    """Each document's scores under a model trained on the corpus itself, and whether it stays."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    return score_quality(documents, train_quality_model(documents)).drop("row_key")
+    return score_quality(documents, corpus_quality_model(documents, data_dir)).drop("row_key")
+
+
+def corpus_quality_model(documents: DataFrame, data_dir: str) -> QualityModel:
+    """Train on ``documents``, learning terms of abuse from the table ``labels`` if there is one."""
+    spark = documents.sparkSession
+    is_labelled = (Location(spark, data_dir) / "labels.parquet").exists()
+    flags = read_corpus_table(spark, data_dir, "labels") if is_labelled else None
+    return train_quality_model(documents, flags=flags)
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

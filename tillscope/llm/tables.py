@@ -7,6 +7,7 @@ from tillscope.sources.tables import EVERY_FILE
 CORPUS_SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "benchmark": "item_id long, text string",
+    "labels": "doc_id long, quality long, toxic long",
     "embeddings": "vec_id long, embedding array<double>",
     "pages": "page_id long, url string, html string",
     "conversations": "conv_id long, turn long, role string, text string",
