@@ -51,7 +51,7 @@ class MarkedWords(NamedTuple):
 
     def weigh(self, marks: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """For each distinct word, the total weight of those of the given marks that it has."""
-        places = _places(self.marks, marks)
+        places = pc.index_in(pa.array(self.marks), pa.array(marks)).fill_null(-1).to_numpy()
         found = places >= 0
         return np.bincount(self.owners[found], weights[places[found]], len(self.words.distinct))
 
@@ -119,22 +119,26 @@ def telling_marks(examples: pa.Table) -> np.ndarray:
 
     Near copies count as one example, or else all rare words of a much-copied rant would qualify.
     """
-    for place in range(_SKETCH_SIZE):
-        sketches = pc.list_element(examples["sketch"], place).to_numpy()
-        examples = examples.take(np.unique(sketches, return_index=True)[1])
-    abusive = examples["abusive"].to_numpy() > 0.5
-    if abusive.all() or not abusive.any():
+    sketches = pc.list_flatten(examples["sketch"]).to_numpy().reshape(-1, _SKETCH_SIZE)
+    rows = np.arange(len(examples))
+    for sketch in sketches.T:
+        rows = rows[np.unique(sketch[rows], return_index=True)[1]]
+    is_abusive = examples["abusive"].to_numpy()[rows] > 0.5
+    abusive, others = rows[is_abusive], rows[~is_abusive]
+    sizes = lengths(examples["marks"])
+    if not sizes[abusive].any() or not sizes[others].any():
         return np.empty(0, np.int64)
 
-    text = pc.list_parent_indices(examples["marks"]).to_numpy()
-    uses = pa.table({"mark": pc.list_flatten(examples["marks"]), "text": text})
-    uses = uses.group_by(["mark", "text"]).aggregate([])
-    is_abusive = abusive[uses["text"].to_numpy()]
-    marks, which = np.unique(uses["mark"].to_numpy(), return_inverse=True)
-    in_abusive, in_others = np.bincount(which, is_abusive), np.bincount(which, ~is_abusive)
-    no_accident = is_abusive.mean() ** in_abusive <= _MAX_CHANCE
-    lifted = in_abusive / abusive.sum() >= _MIN_LIFT * in_others / (~abusive).sum()
-    return marks[no_accident & lifted]
+    def marks_of(row: int) -> np.ndarray:
+        return examples["marks"][row].values.unique().to_numpy()
+
+    marks, in_abusive = np.unique(np.concatenate([*map(marks_of, abusive)]), return_counts=True)
+    no_accident = (sizes[abusive].sum() / sizes[rows].sum()) ** in_abusive <= _MAX_CHANCE
+    marks, in_abusive = marks[no_accident], in_abusive[no_accident]
+    in_others = np.zeros(len(marks))
+    for row in others:
+        in_others[_found(marks_of(row), marks)] += 1
+    return marks[in_abusive / len(abusive) >= _MIN_LIFT * in_others / len(others)]
 
 
 class AbuseScorer(NamedTuple):
@@ -153,13 +157,13 @@ class AbuseScorer(NamedTuple):
 def fit_abuse_scorer(examples: pa.Table, learned_marks: np.ndarray) -> AbuseScorer:
     """Weigh the labellers' marks, and any others that the examples show to be telling."""
     marks = np.unique(np.concatenate([_listed_marks(), learned_marks, telling_marks(examples)]))
-    places = _places(pc.list_flatten(examples["marks"]).to_numpy(), marks)
-    text = np.repeat(np.arange(len(examples)), lengths(examples["marks"]))[places >= 0]
+    found = [_found(example.values.to_numpy(), marks) for example in examples["marks"]]
+    features = np.concatenate([np.empty(0, np.int64), *found])
     weights, bias = fit_logistic(
         targets=examples["abusive"].to_numpy(),
-        sizes=np.bincount(text, minlength=len(examples)),
-        features=places[places >= 0],
-        values=np.ones(len(text)),
+        sizes=np.array([len(places) for places in found], np.int64),
+        features=features,
+        values=np.ones(len(features)),
         n_features=len(marks),
         n_steps=_TRAINING_STEPS,
     )
@@ -170,8 +174,10 @@ def _listed_marks() -> np.ndarray:
     return split_words(pa.array([INSULTS])).distinct_hashes().view(np.int64)
 
 
-def _places(marks: np.ndarray, among: np.ndarray) -> np.ndarray:
-    return pc.index_in(pa.array(marks), pa.array(among)).fill_null(-1).to_numpy()
+def _found(marks: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    """The places in ``ascending`` of those ``marks`` that it holds."""
+    places = np.searchsorted(ascending, marks)
+    return places[places < np.searchsorted(ascending, marks, side="right")]
 
 
 def _sketches(words: Words) -> np.ndarray:
