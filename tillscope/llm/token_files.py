@@ -29,9 +29,8 @@ from tillscope.task_files import new_file, open_file
 
 MANIFEST = "manifest.json"
 
-# Long tasks and large batches meet the same words again, which are then not encoded anew.
+# Long tasks meet the same words again, which are then not encoded anew.
 _INPUT_BYTES_PER_TASK = 128 * MEGABYTE
-_TEXT_BYTES_PER_BATCH = 8 * MEGABYTE
 _SMALL_TRANSFERS = {"spark.sql.execution.arrow.maxBytesPerBatch": 4 * MEGABYTE}
 
 
@@ -118,7 +117,7 @@ def _tokenize(
     batches: Iterable[pa.RecordBatch], tokenizer_json: str, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     encoder = Encoder(tokenizer_json, end_id)
-    for batch in sized_batches(batches, limit=_TEXT_BYTES_PER_BATCH):
+    for batch in sized_batches(batches):
         ids = _as_binary(*encoder.encode(batch["text"]))
         yield batch.drop_columns("text").append_column("ids", ids)
 
