@@ -71,6 +71,14 @@ def test_odd_rows(spark, model):
     assert_rows(kept.select("doc_id", "keep"), [(no, "keep") for no in (3, 3, None, 5)])
 
 
+def test_dropping_agrees_with_the_scores_and_moves_no_text(spark, model):
+    corpus = documents(spark, mixed_texts(18, 300))
+    kept = drop_low_quality(corpus, model, threshold=0.9)
+    expected = score_quality(corpus, model, threshold=0.9).where("keep").select("doc_id")
+    assert_rows(kept.select("doc_id"), rows_of(expected))
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_corpus_without_junk_is_kept(spark):
     clean = documents(spark, [row for row in mixed_texts(17, 200) if row[0] % 5])
     assert drop_low_quality(clean, train_quality_model(clean)).count() == 160

@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.abuse import (
@@ -43,10 +43,10 @@ from tillscope.llm.labellers import (
     word_shapes,
 )
 from tillscope.llm.logistic import fit_logistic
-from tillscope.llm.rows import MAX_BROADCAST_ROWS, ROW_KEY, documents_by_key, keyed_texts
+from tillscope.llm.rows import MAX_BROADCAST_ROWS, ROW_KEY, keyed_texts
 from tillscope.llm.words import WORD_PATTERN, Words, scrambled, sized_batches, split_words
 from tillscope.operators.arrays import as_lists, lengths, run_starts, ship_with_tasks
-from tillscope.scratch import materialize
+from tillscope.operators.partitioning import spread
 
 FEATURE_BITS = 18
 
@@ -143,7 +143,7 @@ def score_quality(
             yield pa.record_batch({"row_key": batch["row_key"], **model.score(batch["text"])})
 
     columns = f"{ROW_KEY}, quality_score double, abuse_score double"
-    keep = (F.col("quality_score") >= threshold) & (F.col("abuse_score") <= max_abuse)
+    keep = _passes(F.col("quality_score"), F.col("abuse_score"), threshold, max_abuse)
     return (
         keyed_texts(documents)
         .mapInArrow(scores, columns)
@@ -154,9 +154,25 @@ def score_quality(
 def drop_low_quality(
     documents: DataFrame, model: QualityModel, threshold: float = 0.5, max_abuse: float = 0.5
 ) -> DataFrame:
-    """The whole rows that ``score_quality`` keeps."""
-    rejected = score_quality(documents, model, threshold, max_abuse).where("NOT keep")
-    return documents_by_key(documents, materialize(rejected), "anti")
+    """The whole rows that ``score_quality`` keeps.
+
+    Each row is judged in the task that reads it, so there is no join, however many are rejected.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_kept(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in sized_batches(pa.record_batch({"text": some}) for some in texts):
+            scores = model.score(batch["text"])
+            yield pa.array(_passes(**scores, threshold=threshold, max_abuse=max_abuse))
+
+    # Spark would move a deterministic filter to before the rows are spread.
+    return spread(documents).where(is_kept.asNondeterministic()(documents["text"]))
+
+
+def _passes[Scores: (Column, np.ndarray)](
+    quality_score: Scores, abuse_score: Scores, threshold: float, max_abuse: float
+) -> Scores:
+    return (quality_score >= threshold) & (abuse_score <= max_abuse)
 
 
 def _sample(
