@@ -4,10 +4,13 @@ import random
 import re
 from collections.abc import Iterable, Sequence
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tests.support import table
+from tests.support import arrow_table, table
+from tillscope.llm.tables import CORPUS_SCHEMAS
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = """
@@ -51,3 +54,10 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """``doc_id, text`` and further columns with clashing names."""
     return with_clashes(table(spark, "doc_id long, text string", rows))
+
+
+def write_corpus(folder, **tables) -> str:
+    for name, rows in tables.items():
+        schema = StructType.fromDDL(CORPUS_SCHEMAS[name])
+        pq.write_table(arrow_table(schema, rows), folder / f"{name}.parquet")
+    return str(folder)

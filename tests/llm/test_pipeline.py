@@ -3,24 +3,15 @@
 import random
 from collections import Counter
 
-import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.types import StructType
 
 from corpus_pipeline import STAGES, run
-from tests.llm.support import CLASHING_NAMES, edited, prose, with_clashes, words_of
-from tests.support import arrow_table, rows_of
-from tillscope.llm.tables import CORPUS_SCHEMAS, read_corpus_table
+from tests.llm.support import CLASHING_NAMES, edited, prose, with_clashes, words_of, write_corpus
+from tests.support import rows_of
+from tillscope.llm.tables import read_corpus_table
 from tillscope.scratch import materialize
 
 
-def write_corpus(folder, **tables) -> str:
-    for name, rows in tables.items():
-        schema = StructType.fromDDL(CORPUS_SCHEMAS[name])
-        pq.write_table(arrow_table(schema, rows), folder / f"{name}.parquet")
-    return str(folder)
-
-
 def test_each_stage_takes_out_its_own_cases(spark, tmp_path):
     rng = random.Random(24)
     clean, question = [prose(rng, rng.randint(80, 200)) for _ in range(120)], prose(rng, 25)
