@@ -95,6 +95,15 @@ def test_the_words_of_a_much_copied_rant_are_not_learned():
     assert not len(telling_marks(pa.table(examples)))
 
 
+def test_a_rare_insult_is_learned_beside_common_ones():
+    rng = random.Random(34)
+    texts = [rant(rng, english(rng) if no >= 6 else ["žhux"]) for no in range(200)]
+    texts += [prose(rng, 90) for _ in range(600)]
+    examples = abuse_examples(marked(*texts), np.repeat([1.0, 0.0], [200, 600]))
+    unseen = marked("žhux", "idiot", prose(rng, 500))
+    assert unseen.totals(unseen.having(telling_marks(pa.table(examples)))).tolist() == [1, 1, 0]
+
+
 def test_held_out_flags_of_the_sample_corpus(spark, sample_tables):
     data_dir = str(sample_tables / "sf0.1")
     corpus, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))

@@ -118,6 +118,8 @@ def telling_marks(examples: pa.Table) -> np.ndarray:
     """The marks that many abusive examples have and next to no others.
 
     Near copies count as one example, or else all rare words of a much-copied rant would qualify.
+    The search is repeated on the abusive examples that no mark explains yet, among which the terms
+    of a less common language stand out.
     """
     sketches = pc.list_flatten(examples["sketch"]).to_numpy().reshape(-1, _SKETCH_SIZE)
     rows = np.arange(len(examples))
@@ -132,13 +134,21 @@ def telling_marks(examples: pa.Table) -> np.ndarray:
     def marks_of(row: int) -> np.ndarray:
         return examples["marks"][row].values.unique().to_numpy()
 
-    marks, in_abusive = np.unique(np.concatenate([*map(marks_of, abusive)]), return_counts=True)
-    no_accident = (sizes[abusive].sum() / sizes[rows].sum()) ** in_abusive <= _MAX_CHANCE
-    marks, in_abusive = marks[no_accident], in_abusive[no_accident]
-    in_others = np.zeros(len(marks))
-    for row in others:
-        in_others[_found(marks_of(row), marks)] += 1
-    return marks[in_abusive / len(abusive) >= _MIN_LIFT * in_others / len(others)]
+    def telling_among(some: list[int]) -> np.ndarray:
+        marks, in_some = np.unique(np.concatenate([*map(marks_of, some)]), return_counts=True)
+        share = sizes[some].sum() / (sizes[some].sum() + sizes[others].sum())
+        no_accident = share**in_some <= _MAX_CHANCE
+        marks, in_some = marks[no_accident], in_some[no_accident]
+        in_others = np.zeros(len(marks))
+        for row in others:
+            in_others[_found(marks_of(row), marks)] += 1
+        return marks[in_some / len(abusive) >= _MIN_LIFT * in_others / len(others)]
+
+    telling, unexplained = np.empty(0, np.int64), abusive.tolist()
+    while unexplained and len(new := telling_among(unexplained)):
+        telling = np.union1d(telling, new)
+        unexplained = [row for row in unexplained if not len(_found(marks_of(row), new))]
+    return telling
 
 
 class AbuseScorer(NamedTuple):
