@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import assert_rows, purchase, write_tables
 from tillscope.queries.catalog import QUERIES
+from tillscope.session import settings
 
 NOON, TICK, DAY = datetime(2024, 5, 1, 12), timedelta(microseconds=1), timedelta(days=1)
 MAY, JUNE, LOAD = date(2024, 5, 1), date(2024, 6, 1), date(2025, 4, 9)
@@ -288,6 +289,18 @@ def test_spend_around_review(run):
     )
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_spend_around_review_is_exact_beyond_64_bits(spark, run, ansi):
+    quantity, price = 2**31 - 1, "99999.999"
+    lines = [purchase(1, quantity, price, at=NOON + no % 20 * DAY) for no in range(45)]
+    feed = [(1, 1, "good", NOON, NOON)]
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        assert_rows(
+            run("spend_around_review", user_purchase=lines, review_feed=feed),
+            [(1, 1, True, 0, 45 * quantity * Decimal(price))],
+        )
+
+
 def test_products_bought_together(run):
     lines = invoices("ABB", "AB", "ABC", "AC", "A", "B", "D", "D")
     assert_rows(

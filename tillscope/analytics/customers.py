@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillscope.analytics.classifier import positive_review
 from tillscope.analytics.lines import dated_customer_lines, having, sales_lines
 from tillscope.functions.dates import day_of, month_of
-from tillscope.functions.money import checked_sum, line_mills, sum_or_zero, to_money
+from tillscope.functions.money import checked_sum, line_mills, sum_or_zero, to_money, widened
 from tillscope.operators.ranking import running_totals
 from tillscope.operators.timeline import TICK, fold_at_offsets
 from tillscope.scratch import materialize
@@ -141,7 +141,7 @@ def spend_around_reviews(
     plus reviews and not with their product.
     """
     lines = dated_customer_lines(purchases).select(
-        "customer_id", F.col("invoice_date").alias("at"), line_mills().alias("mills")
+        "customer_id", F.col("invoice_date").alias("at"), widened(line_mills()).alias("mills")
     )
     reviews = having(review_feed, "customer_id", "posted_at").select(
         "review_id", "customer_id", positive_review(), F.col("posted_at").alias("at")

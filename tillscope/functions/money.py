@@ -25,6 +25,11 @@ def line_mills() -> Column:
     return F.col("quantity") * (F.col("unit_price") * MILLS_PER_UNIT).cast(LONG)
 
 
+def widened(mills: Column) -> Column:
+    """Mills as a decimal, for running totals: ``checked_sum`` cannot be taken over a window."""
+    return mills.cast("decimal(20,0)")
+
+
 def to_money(mills: Column, times: Column | None = None) -> Column:
     """Mills, optionally multiplied by a count, as ``decimal(20,4)``."""
     amount = mills * F.lit(Decimal(1) / MILLS_PER_UNIT)

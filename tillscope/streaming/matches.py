@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillscope.analytics.lines import sales_lines
 from tillscope.filesystem import Location
 from tillscope.functions.dates import day_of
-from tillscope.functions.money import checked_sum, line_mills, to_money
+from tillscope.functions.money import checked_sum, line_mills, to_money, widened
 from tillscope.operators.partitioning import splittable
 from tillscope.operators.timeline import TICK, fold_at_offsets
 from tillscope.schemas import DATE, LONG, MONEY, TIMESTAMP, schema_of
@@ -84,7 +84,9 @@ class ReviewPurchaseMatches(StreamJob):
     def _matches(self, events: DataFrame) -> DataFrame:
         is_review = F.col("review_id").isNotNull()
         reviews = events.where(is_review).select("review_id", "customer_id", "at")
-        sales = events.where(~is_review).withColumn("last", F.col("at"))
+        sales = events.where(~is_review).withColumns(
+            {"last": F.col("at"), "mills": widened(F.col("mills"))}
+        )
 
         def in_lookback(name: str) -> Column:
             return F.zeroifnull(f"{name}_until") - F.zeroifnull(f"{name}_before")
