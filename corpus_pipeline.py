@@ -12,13 +12,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillscope.filesystem import Location
 from tillscope.llm.decontamination import drop_contaminated
 from tillscope.llm.jaccard import drop_near_duplicates
 from tillscope.llm.mixing import mix_sources
 from tillscope.llm.quality import drop_low_quality
 from tillscope.llm.queries import MIX, corpus_quality_model, token_file_index
+from tillscope.llm.stages import resume_stages
 from tillscope.llm.tables import read_corpus_table
-from tillscope.scratch import materialize, scratch_space
+from tillscope.scratch import materialize, scratch_folder, scratch_space
 from tillscope.session import build_session
 
 
@@ -58,29 +60,32 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, storing each one's result as Parquet."""
-    return _apply(spark, sf_dir, STAGES)
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    for _, stage in STAGES:
+        docs = materialize(stage(spark, docs, sf_dir))
+    return docs
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the pipeline into a folder of the caller's choice, and leave nothing else behind."""
+    """Run the pipeline into a folder of the caller's choice, and print what each stage kept."""
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data-dir", required=True, help="folder of the corpus's Parquet tables")
     parser.add_argument("--output", required=True, help="empty folder for the token files")
     parser.add_argument("--tokenizer-dir", help="the tokenizer's folder (default: $TOKENIZER_DIR)")
+    parser.add_argument("--work-dir", help="keep each stage's result here, and resume from it")
     options = parser.parse_args(argv)
     spark = build_session("corpus pipeline")
+    if Location(spark, options.output).children():
+        parser.error(f"{options.output} is not empty")
     with scratch_space(spark):
-        mixed = _apply(spark, options.data_dir, STAGES[:-1])
+        work_dir = options.work_dir or scratch_folder(spark, "stages").path
+        results = resume_stages(spark, options.data_dir, STAGES[:-1], work_dir)
+        for name, kept in results.items():
+            print(f"{name}: {kept.count()} rows")
+        *_, mixed = results.values()
         index = token_file_index(mixed, options.output, options.tokenizer_dir)
         index.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
 
 
-def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple]) -> DataFrame:
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in stages:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
-
-
 if __name__ == "__main__":
     main()
