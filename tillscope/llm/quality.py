@@ -188,7 +188,10 @@ def _sample(
         .distinct()
         .mapInArrow(lambda batches: map(describe, sized_batches(batches)), f"lot long, {columns}")
     )
-    return described.toArrow().sort_by("lot")
+    examples = described.toArrow()
+    order = pc.sort_indices(examples, [("lot", "ascending"), ("abusive", "descending")])
+    # Slices share the table's memory, whereas sorting the table would copy it twice.
+    return pa.concat_tables([examples[:0], *(examples.slice(row, 1) for row in order.to_pylist())])
 
 
 def _flagged_examples(texts: DataFrame, flags: DataFrame, max_flags: int, n_words: int) -> pa.Table:
@@ -208,9 +211,7 @@ def _flagged_examples(texts: DataFrame, flags: DataFrame, max_flags: int, n_word
         examples = abuse_examples(mark_words(split_words(batch["text"])), batch["toxic"].to_numpy())
         return pa.record_batch({"lot": batch["lot"], **examples})
 
-    rate = n_words / all_words
-    examples = _sample(judged.select("text", "toxic"), rate, describe, EXAMPLE_COLUMNS)
-    return examples.sort_by([("lot", "ascending"), ("abusive", "descending")])
+    return _sample(judged.select("text", "toxic"), n_words / all_words, describe, EXAMPLE_COLUMNS)
 
 
 def _votes(batches: Iterable[pa.RecordBatch], learned: np.ndarray) -> Iterator[pa.RecordBatch]:
