@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.support import with_clashes
 from tests.support import assert_rows, rows_of, table
-from tillscope.llm.neighbours import build_index, search_index
+from tillscope.llm.neighbours import SHARD_VALUES, build_index, search_index
 from tillscope.llm.small_world import NO_NODE, Graph, build_graph
 
 SCHEMA = "vec_id long, embedding array<float>"
@@ -41,6 +41,38 @@ def test_one_graph_finds_nine_in_ten(shape):
     assert (found[:, :, None] == true[:, None, :]).sum() >= 0.9 * true.size
 
 
+@pytest.mark.parametrize(
+    ("n_rows", "dimension"),
+    [(SHARD_VALUES // (64 + 2 * 16), 64), (4000, 256)],
+    ids=["full shard", "long vectors"],
+)
+def test_nine_in_ten_are_found_where_a_narrow_beam_fails(spark, monkeypatch, n_rows, dimension):
+    # One shard stands for the many of a large table, where most queries lie in other shards.
+    monkeypatch.setattr("tillscope.llm.neighbours._FEWEST_SHARDS", 1)
+    matrix = np.random.default_rng(20).normal(size=(n_rows + 600, dimension)).astype(np.float32)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    rows = list(enumerate(matrix.tolist()))
+    index = build_index(table(spark, SCHEMA, rows[:n_rows]))
+    assert index.count() == 1
+
+    found = rows_of(search_index(index, table(spark, SCHEMA, rows[n_rows:]), 20))
+    indexed = matrix[:n_rows].astype(np.float64)
+    true = {query: np.argpartition(indexed @ vector, -20)[-20:] for query, vector in rows[n_rows:]}
+    assert len(found) == 20 * len(true)
+    recall = np.mean([vec_id in true[query] for query, _, vec_id, _ in found])
+    assert recall >= 0.9
+
+
+def test_the_beam_widens_only_as_far_as_the_graph_needs():
+    rng = np.random.default_rng(21)
+    vectors, queries = rng.normal(size=(400, 4)), rng.normal(size=(50, 4))
+    assert build_graph(vectors, 16, 80).sufficient_beam(queries, 1, 80) == 80
+
+    ring = Graph(vectors, [np.roll(np.arange(400), -1)[:, None]])
+    query, node = ring.nearest(queries, 1, 1)
+    assert (node == (queries @ vectors.T).argmax(axis=1)[query]).mean() >= 0.95
+
+
 def test_shards_and_query_blocks_are_merged_although_a_third_are_copies(spark):
     matrix = np.random.default_rng(19).normal(size=(1500, 16)).astype(np.float32)
     matrix[::3] = matrix[0]

@@ -75,7 +75,11 @@ def search_index(
     """``query_id, rank, vec_id, score``: each query's ``k`` nearest rows found, nearest first.
 
     The row with the query's own id is left out, and ties go to the smaller id. Scores are exact
-    inner products in double precision. A wider ``beam`` finds more of the true neighbours.
+    inner products in double precision.
+
+    ``beam`` is the narrowest search. So that nine in ten true neighbours are found at any size,
+    each shard widens it until a sample of each block of queries finds 95% of what brute force does.
+    Which neighbours a query misses can therefore depend on the queries that are asked with it.
     """
     queries = _usable(queries)
     n_blocks = queries.count() // queries_per_block + 1
@@ -90,7 +94,7 @@ def search_index(
 
     def search_shard(graphs: pa.Table, block: pa.Table) -> pa.Table:
         found = (
-            _matches(graphs[no : no + 1], ids, vectors, k, max(beam, k + 1))
+            _matches(graphs[no : no + 1], ids, vectors, k, beam)
             for ids, vectors in _by_length(block)
             for no in np.flatnonzero(graphs["dimension"].to_numpy() == vectors.shape[1])
         )
@@ -158,9 +162,8 @@ def _matches(
         for name in ("vectors", "neighbours", "ids", "ids_per_node")
     )
     vectors = vectors.reshape(-1, queries.shape[1])
-    found = Graph.from_flat(vectors, neighbours, stored["degree"][0].as_py()).search(queries, beam)
-    contends = (found.nodes != NO_NODE) & (found.scores >= found.scores[:, k, None])
-    query, node = np.nonzero(contends)[0], found.nodes[contends]
+    graph = Graph.from_flat(vectors, neighbours, stored["degree"][0].as_py())
+    query, node = graph.nearest(queries, k + 1, beam)
     # Summed from the first component on, a score is the same to the last bit in every shard.
     score = np.zeros(len(node))
     for of_queries, of_nodes in zip(queries.T.copy(), vectors.T.copy(), strict=True):

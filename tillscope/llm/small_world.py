@@ -13,6 +13,9 @@ from tillscope.operators.arrays import ranges, run_starts, ship_with_tasks
 
 NO_NODE = -1
 
+# Probes must find more than the nine in ten wanted of all queries, to allow for sampling error.
+_PROBES, _PROBE_RECALL = 256, 0.95
+
 _SEARCHES_TOGETHER = 512
 _EXPANDED_PER_STEP = 4
 _VALUES_IN_MEMORY = 1 << 18
@@ -40,6 +43,36 @@ class Graph(NamedTuple):
     def flat(self) -> np.ndarray:
         return np.concatenate([layer.reshape(-1) for layer in self.layers])
 
+    def nearest(self, queries: np.ndarray, k: int, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """Query numbers and nodes: the ``k`` nearest found, and any that tie with the last."""
+        beam = self.sufficient_beam(queries, k, beam)
+        pairs = []
+        for start in range(0, len(queries), _SEARCHES_TOGETHER):
+            found = self.search(queries[start : start + _SEARCHES_TOGETHER], beam)
+            contends = (found.nodes != NO_NODE) & (found.scores >= found.scores[:, k - 1, None])
+            pairs.append((start + np.nonzero(contends)[0], found.nodes[contends]))
+        return tuple(map(np.concatenate, zip(*pairs, strict=True)))
+
+    def sufficient_beam(self, queries: np.ndarray, k: int, beam: int) -> int:
+        """Widen ``beam`` until probes drawn from the queries find enough of their ``k`` nearest.
+
+        The width needed depends on the number of nodes, their dimension and how they cluster, so
+        it is measured against brute force. A beam that holds every node misses none.
+        """
+        beam = max(beam, k)
+        if beam >= len(self.vectors):
+            return beam
+        probes = queries[np.random.default_rng(0).permutation(len(queries))[:_PROBES]]
+        least = np.array([np.partition(self.vectors @ probe, -k)[-k] for probe in probes])
+        # A node that ties with the last true neighbour, but for rounding, is as good as that one.
+        least -= 1e-9 * np.abs(least)
+        while beam < len(self.vectors):
+            is_true = self.search(probes, beam).scores[:, :k] >= least[:, None]
+            if is_true.mean() >= _PROBE_RECALL:
+                break
+            beam = min(beam + (beam + 1) // 2, len(self.vectors))
+        return beam
+
     def search(self, queries: np.ndarray, beam: int) -> Found:
         """The ``beam`` nearest nodes that a descent through the layers finds for each query."""
         results = []
