@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from tests.support import assert_rows, purchase, rows_of, run_sql, table, write_tables
+from tillscope.models.lda import fit_topics, main_topics
 from tillscope.models.recommendations import recommend
 from tillscope.models.topics import discover_topics
 from tillscope.queries import fragments, models
@@ -208,6 +209,29 @@ def test_topics_find_the_subjects_that_reviews_were_written_about(spark):
     )
 
 
+def test_a_pass_of_the_topic_model_counts_every_word_once_however_documents_are_split(spark):
+    random = Random(12)
+    bags = [random.sample(range(40), random.randrange(30)) for _ in range(300)]
+    rows = [(no, bag, [float(random.randint(1, 3)) for _ in bag]) for no, bag in enumerate(bags)]
+    rows.append((300, [0, 1], [1e6, 1.0]))
+    uses = np.zeros(40)
+    for _, bag, counts in rows:
+        uses[bag] += counts
+    documents = table(spark, "no int, indices array<int>, values array<double>", rows)
+    start, whole, split = (
+        fit_topics(documents.repartition(tasks), 40, 4, passes, seed=0)
+        for tasks, passes in [(1, 0), (1, 1), (5, 1)]
+    )
+    rate = 2**-0.51
+    learned = (whole.word_counts - (1 - rate) * start.word_counts) / rate - 1 / 4
+    assert learned.sum(axis=0) == pytest.approx(uses, rel=1e-5)
+    assert split.word_counts == pytest.approx(whole.word_counts, rel=1e-3)
+    assert_rows(
+        main_topics(documents, whole).selectExpr("no", "topic IS NULL"),
+        [(no, not bag) for no, bag, _ in rows],
+    )
+
+
 def test_topics_of_many_reviews_keep_subjects_apart_and_count_every_review(spark, sample_tables):
     data_dir = str(sample_tables / "sf0.1")
     topics = models.review_topics(spark, data_dir).collect()

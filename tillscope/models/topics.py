@@ -4,14 +4,12 @@ from typing import NamedTuple
 
 import numpy as np
 from numpy.linalg import norm
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.analytics.classifier import positive_review
-from tillscope.functions.evaluation import computed_once
+from tillscope.models.lda import fit_topics, main_topics
 from tillscope.operators.partitioning import spread
 from tillscope.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 from tillscope.scratch import materialize
@@ -65,26 +63,16 @@ def discover_topics(
     assigned, top_terms = texts.withColumn("topic_id", F.lit(UNASSIGNED)), []
     if vocabulary:
         counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-        documents = materialize(counter.transform(texts).drop("words"))
-        model = LDA(
-            k=_FITTED_PER_TOPIC * n_topics,
-            maxIter=passes,
-            subsamplingRate=1.0,
-            learningOffset=1.0,
-            seed=seed,
-        ).fit(documents)
-        subject_of_topic, subjects = _merge_lookalikes(model.topicsMatrix().toArray().T, n_topics)
+        counted = counter.transform(texts).withColumn("bag", F.unwrap_udt("features"))
+        documents = materialize(counted.select("positive_review", "bag.indices", "bag.values"))
+        model = fit_topics(documents, len(vocabulary), _FITTED_PER_TOPIC * n_topics, passes, seed)
+        subject_of_topic, subjects = _merge_lookalikes(model.word_counts, n_topics)
         top_terms = [
             " ".join(vocabulary[index] for index in np.argsort(-counts)[:n_terms])
             for counts in subjects
         ]
-        main_topic = F.array_position("shares", F.array_max("shares")) - 1
-        subject = F.when(F.array_max("shares") > 0, F.lit(subject_of_topic)[main_topic])
-        assigned = (
-            model.transform(documents)
-            .withColumn("shares", computed_once(vector_to_array(F.col("topicDistribution"))))
-            .withColumn("topic_id", subject.otherwise(UNASSIGNED))
-        )
+        subject = F.coalesce(F.get(F.lit(subject_of_topic), "topic"), F.lit(UNASSIGNED))
+        assigned = main_topics(documents, model).withColumn("topic_id", subject)
     return (
         assigned.groupBy("topic_id")
         .agg(
