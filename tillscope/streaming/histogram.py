@@ -1,27 +1,20 @@
 """The job that keeps the dashboard's spending distribution live."""
 
-from collections.abc import Iterable, Iterator
 from typing import Self
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillscope.analytics.metrics import is_paired, review_counts
 from tillscope.filesystem import Location
-from tillscope.functions.money import line_mills, spending_bin, to_money
-from tillscope.operators.arrays import ship_with_tasks
+from tillscope.functions.money import line_mills, spending_bin, sum_or_zero, to_money
 from tillscope.schemas import LONG, TEXT, schema_of
 from tillscope.sinks.batches import BatchTable
 from tillscope.sources.tables import read_table
 from tillscope.streaming.job import StreamJob, cached
 
-_TOTALS = schema_of(n_lines=LONG, n_priced=LONG, mills=LONG, n_reviews=LONG)
-_MOVE = schema_of(*_TOTALS, change=LONG)
+_TOTALS = ("n_lines", "n_priced", "mills", "n_reviews")
 
 
 class LiveSpendingHistogram(StreamJob):
@@ -48,23 +41,24 @@ class LiveSpendingHistogram(StreamJob):
 
     def writer(self, purchases: DataFrame) -> DataStreamWriter:
         self.writers.add("all", review_counts(self.reviews))
-        lines = purchases.select("customer_id", line_mills().cast("decimal(19)").alias("mills"))
-        moves = (
-            lines.dropna(subset="customer_id")
-            .mapInArrow(_summed, "customer_id long, n_lines long, n_priced long, mills long")
-            .unionByName(self.writers.stream_latest(), allowMissingColumns=True)
-            .fillna(0)
-            .groupBy("customer_id")
-            .applyInPandasWithState(
-                _before_and_after, _MOVE, _TOTALS, "update", GroupStateTimeout.NoTimeout
-            )
+        lines = purchases.dropna(subset="customer_id").select(
+            "customer_id",
+            F.lit(1).alias("n_lines"),
+            line_mills().isNotNull().cast(LONG).alias("n_priced"),
+            line_mills().alias("mills"),
         )
-        return moves.writeStream.outputMode("update").foreachBatch(self.store)
+        terms = lines.unionByName(self.writers.stream_latest(), allowMissingColumns=True)
+        totals = terms.groupBy("customer_id").agg(*(sum_or_zero(c).alias(c) for c in _TOTALS))
+        both = totals.withColumn("is_total", F.lit(True)).unionByName(
+            terms.withColumn("is_total", F.lit(False))
+        )
+        return both.writeStream.outputMode("update").foreachBatch(self.store)
 
-    def store(self, moves: DataFrame, batch_id: int) -> None:
+    def store(self, totals_and_terms: DataFrame, batch_id: int) -> None:
         amount = to_money(F.when(F.col("n_priced") > 0, F.col("mills")), times=F.col("n_reviews"))
-        with cached(moves):
-            changes = moves.where(is_paired()).select(spending_bin(amount), "change")
+        moves = _before_and_after(totals_and_terms).where(is_paired())
+        changes = moves.groupBy(spending_bin(amount)).agg(F.sum("change"))
+        with cached(changes):
             counts = self.histograms.read_latest().union(changes)
             counts = counts.groupBy("spending_bin").agg(F.sum("count").alias("count"))
             self.histograms.add(batch_id, counts.where(F.col("count") > 0))
@@ -73,28 +67,17 @@ class LiveSpendingHistogram(StreamJob):
         return self.histograms.read_latest().orderBy("spending_bin")
 
 
-def _summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Custom state has no map-side step, so a busy customer's lines are added up here."""
-    for batch in batches:
-        by_customer = pa.table(batch).group_by("customer_id", use_threads=False)
-        sums = by_customer.aggregate([([], "count_all"), ("mills", "count"), ("mills", "sum")])
-        names = {"count_all": "n_lines", "mills_count": "n_priced", "mills_sum": "mills"}
-        whole = {new: sums[old].cast(pa.int64()) for old, new in names.items()}
-        yield from pa.table({"customer_id": sums["customer_id"], **whole}).to_batches()
-
+def _before_and_after(totals_and_terms: DataFrame) -> DataFrame:
+    """The totals of a batch's customers, with a ``change`` of -1 before it and +1 after it.
 
-def _before_and_after(
-    key: tuple, terms: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """The totals of a customer with reviews: -1 for before the batch, and +1 for after it."""
-    before = after = state.getOption or (0,) * len(_TOTALS)
-    for frame in terms:
-        added = dict(zip(frame.columns, map(sum, frame.to_numpy().T.tolist()), strict=True))
-        after = tuple(total + added[name] for total, name in zip(after, _TOTALS.names, strict=True))
-    state.update(after)
-    *_, n_reviews = after
-    if n_reviews:
-        yield pd.DataFrame(np.array([(*before, -1), (*after, 1)], np.int64), columns=_MOVE.names)
+    An aggregation tells only the new totals. Less the batch's own terms, they are the old ones.
+    """
 
+    def move(sign_of_terms: int, change: int) -> Column:
+        sign = F.when(F.col("is_total"), 1).otherwise(sign_of_terms)
+        sums = (sum_or_zero(sign * F.col(name)).alias(name) for name in _TOTALS)
+        return F.struct(*sums, F.lit(change).alias("change"))
 
-ship_with_tasks(__name__)
+    moves = F.array(move(sign_of_terms=-1, change=-1), move(sign_of_terms=0, change=1))
+    by_customer = totals_and_terms.groupBy("customer_id").agg(moves.alias("moves"))
+    return by_customer.select(F.inline("moves"))
