@@ -21,7 +21,7 @@ from tillscope.operators.itemsets import frequent_itemsets
 from tillscope.operators.propagation import propagate_scores
 from tillscope.operators.ranking import running_totals
 from tillscope.operators.timeline import TICK, fold_as_of
-from tillscope.operators.vectors import sum_vectors
+from tillscope.operators.vectors import _finished_sums, sum_vectors
 from tillscope.scratch import materialize
 from tillscope.session import settings
 
@@ -67,6 +67,26 @@ def test_vector_sums_carry_a_key_across_portions(spark, top):
     assert_rows(sum_vectors(rows, top, entries_in_memory=7), expected)
 
 
+def test_vector_sums_forget_the_keys_that_they_have_finished():
+    rows = [{"key": key, "floor": 1, "slack": 0, "items": [7], "weights": [1]} for key in range(99)]
+    sums = list(_finished_sums([pa.RecordBatch.from_pylist(rows)], limit=10))
+    assert sum(portion.weight.sum() for portion in sums) == 99
+    assert max(len(portion.heads) for portion in sums) <= 6
+
+
+def test_counts_travel_in_short_rows_however_many_companions_an_item_has(spark, monkeypatch):
+    longest = []
+
+    def measured(vectors, *args, **kwargs):
+        longest.append(vectors.agg(F.max(F.size("items"))).first()[0])
+        return sum_vectors(vectors, *args, **kwargs)
+
+    monkeypatch.setattr(cooccurrence, "sum_vectors", measured)
+    pairs = frequent_pairs(index(spark, [[f"p{no}" for no in range(500)]] * 3), F.lit(3))
+    assert_rows(pairs.groupBy("n_together").count(), [(3, 500 * 499 // 2)])
+    assert max(longest) <= 64
+
+
 def random_baskets() -> list[list[str]]:
     """Many short baskets with repeats and a ubiquitous item, and some overlapping long ones."""
     random = Random(2)

@@ -22,15 +22,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.operators.arrays import lengths, numbered, portions, ship_with_tasks
+from tillscope.operators.arrays import lengths, numbered, portions, ranges, ship_with_tasks
 from tillscope.operators.partitioning import splittable
-from tillscope.operators.vectors import ENTRIES_IN_MEMORY, Cells, sum_vectors
+from tillscope.operators.vectors import Cells, sum_vectors
 from tillscope.scratch import materialize
 from tillscope.session import side_by_side
 
 # A basket with more lines than this is never held in one array.
 LONG_BASKET_LINES = 1024
 
+# A task counts blocks of about this area at a time; about half of it are pairs.
+_AREA_IN_MEMORY = 5_000_000
+_CELLS_PER_BATCH = 250_000
 _OUT_OF_REACH = 2**63 - 1
 
 
@@ -212,8 +215,9 @@ def _count_blocks(blocks: DataFrame, floors: DataFrame, top: int | None) -> Data
     """
 
     def stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(batches, _block_areas, 2 * ENTRIES_IN_MEMORY):
-            yield from _companion_counts(portion).as_vectors().to_batches()
+        for portion in portions(batches, _block_areas, _AREA_IN_MEMORY):
+            for counts in _companion_counts(portion):
+                yield from counts.as_vectors().to_batches()
 
     # The floors travel as empty vectors, which spares the stripes a join.
     vectors = (
@@ -230,7 +234,7 @@ def _block_areas(blocks: pa.RecordBatch) -> np.ndarray:
     return lengths(blocks["anchors"]) * lengths(blocks["members"])
 
 
-def _companion_counts(blocks: pa.Table) -> Cells:
+def _companion_counts(blocks: pa.Table) -> Iterator[Cells]:
     """For each anchor, in how many blocks it meets each member that sorts before it."""
     items, anchor, member = numbered(*map(pc.list_flatten, (blocks["anchors"], blocks["members"])))
     # Shifted by their block, the members form one sorted array in which every anchor's
@@ -240,9 +244,15 @@ def _companion_counts(blocks: pa.Table) -> Cells:
     anchor_shift = np.repeat(shift, lengths(blocks["anchors"]))
     end = np.searchsorted(shifted_members, anchor_shift + anchor)
     size = end - np.searchsorted(shifted_members, anchor_shift)
-    companion = member[np.repeat(end - np.cumsum(size), size) + np.arange(size.sum())]
-    cell, count = np.unique(np.repeat(anchor * len(items), size) + companion, return_counts=True)
-    return Cells(pa.table({"key": items}), items, *np.divmod(cell, len(items)), count)
+    pairs = member[ranges(end - size, size)]
+    pairs += np.repeat(anchor * len(items), size)
+    pairs.sort()
+    # A pair that is cut between two batches gives two partial counts, which are summed like any.
+    for start in range(0, len(pairs), _CELLS_PER_BATCH):
+        cell, count = np.unique(pairs[start : start + _CELLS_PER_BATCH], return_counts=True)
+        row, column = np.divmod(cell, len(items))
+        heads = pa.table({"key": items[row[0] : row[-1] + 1]})
+        yield Cells(heads, items, row - row[0], column, count)
 
 
 ship_with_tasks(__name__)

@@ -15,10 +15,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.operators.arrays import lengths, numbered, portions, run_starts, ship_with_tasks
-
-# A task works on about this many vector entries at a time, which take under 200 MB.
-ENTRIES_IN_MEMORY = 2_500_000
+from tillscope.operators.arrays import (
+    as_lists,
+    lengths,
+    numbered,
+    portions,
+    ranges,
+    run_starts,
+    ship_with_tasks,
+)
+
+# A task works on about this many vector entries at a time, which take about 40 MB.
+ENTRIES_IN_MEMORY = 500_000
+# Spark hands a task thousands of rows at once, so their length decides how much memory that takes.
+ENTRIES_PER_ROW = 64
 
 
 class Cells(NamedTuple):
@@ -34,11 +44,16 @@ class Cells(NamedTuple):
         return self._replace(row=self.row[keep], column=self.column[keep], weight=self.weight[keep])
 
     def as_vectors(self) -> pa.Table:
-        """Each head with the ``items`` and ``weights`` of its row."""
-        offsets = pa.array(np.searchsorted(self.row, np.arange(len(self.heads) + 1)), pa.int32())
-        items = pa.ListArray.from_arrays(offsets, self.items.take(self.column))
-        weights = pa.ListArray.from_arrays(offsets, self.weight)
-        return self.heads.append_column("items", items).append_column("weights", weights)
+        """Each head with the ``items`` and ``weights`` of its row, in one or more short pieces."""
+        sizes = np.bincount(self.row, minlength=len(self.heads))
+        n_pieces = np.maximum(1, -(-sizes // ENTRIES_PER_ROW))
+        head = np.repeat(np.arange(len(sizes)), n_pieces)
+        pieces = np.minimum(ENTRIES_PER_ROW, sizes[head] - ranges(0, n_pieces) * ENTRIES_PER_ROW)
+        return (
+            self.heads.take(head)
+            .append_column("items", as_lists(self.items.take(self.column), pieces))
+            .append_column("weights", as_lists(self.weight, pieces))
+        )
 
 
 def sum_vectors(
@@ -93,7 +108,8 @@ def _finished_sums(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[Ce
             vectors = pa.concat_tables([unfinished.as_vectors().cast(vectors.schema), vectors])
         sums = _summed(vectors)
         is_last = sums.row == len(sums.heads) - 1
-        unfinished = sums.where(is_last)
+        last = sums.where(is_last)
+        unfinished = last._replace(heads=sums.heads[-1:], row=np.zeros_like(last.row))
         yield sums.where(~is_last)
     if unfinished is not None:
         yield unfinished
