@@ -21,7 +21,7 @@ from tillscope.operators.itemsets import frequent_itemsets
 from tillscope.operators.propagation import propagate_scores
 from tillscope.operators.ranking import running_totals
 from tillscope.operators.timeline import TICK, fold_as_of
-from tillscope.operators.vectors import _finished_sums, sum_vectors
+from tillscope.operators.vectors import _finished_sums, sum_linked_vectors, sum_vectors
 from tillscope.scratch import materialize
 from tillscope.session import settings
 
@@ -87,6 +87,19 @@ def test_counts_travel_in_short_rows_however_many_companions_an_item_has(spark,
     assert max(longest) <= 64
 
 
+@pytest.mark.parametrize("entries_per_block", [5, 10_000])
+def test_sums_of_linked_vectors_equal_those_of_a_copy_per_link(spark, entries_per_block):
+    random = Random(7)
+    named = {f"v{no}": random.sample(range(-3, 12), no % 7) for no in range(20)}
+    rows = [(name, own, [random.randint(-1, 2) for _ in own]) for name, own in named.items()]
+    vectors = table(spark, "name string, items array<long>, weights array<long>", rows)
+    pairs = [(random.randrange(-5, 90), f"v{random.randrange(24)}") for _ in range(300)]
+    links = table(spark, "key long, name string", [*pairs, (2**40, "unknown")])
+    copies = links.join(vectors, "name").withColumn("floor", F.lit(1))
+    expected = rows_of(sum_vectors(copies, 3))
+    assert_rows(sum_linked_vectors(links, vectors, 3, entries_per_block), expected)
+
+
 def random_baskets() -> list[list[str]]:
     """Many short baskets with repeats and a ubiquitous item, and some overlapping long ones."""
     random = Random(2)

@@ -15,7 +15,7 @@ from tillscope.models.outlook import HORIZON_DAYS
 from tillscope.operators.cooccurrence import Baskets, all_partners
 from tillscope.operators.partitioning import splittable
 from tillscope.operators.ranking import running_totals
-from tillscope.operators.vectors import sum_vectors
+from tillscope.operators.vectors import sum_linked_vectors
 from tillscope.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 from tillscope.scratch import materialize
 from tillscope.session import side_by_side
@@ -107,15 +107,17 @@ def _product_pulls(sales: DataFrame, rule: PartnerRule) -> DataFrame:
 
 def _personal_picks(bought: DataFrame, pulls: DataFrame, top: int) -> DataFrame:
     """The unbought products that each customer's own products pull most, in sum."""
-    busy = bought.groupBy("customer_id").count().where(F.col("count") > BUSY_CUSTOMER_PRODUCTS)
+    n_products = bought.groupBy("customer_id").count()
+    busy = materialize(n_products.where(F.col("count") > BUSY_CUSTOMER_PRODUCTS))
+    vectors = pulls.select(F.col("stock_code").alias("name"), "items", "weights")
 
-    def votes(how: str) -> DataFrame:
-        links = bought.join(splittable(busy), "customer_id", how).join(pulls, "stock_code")
-        return links.select(F.col("customer_id").alias("key"), "items", "weights")
+    def links(how: str) -> DataFrame:
+        return bought.join(busy, "customer_id", how).select(*_LINK).toDF("key", "name")
 
     strongest_first = Window.partitionBy("key").orderBy(F.desc("total"), "item")
     of_the_busy = (
-        votes("left_semi")
+        links("left_semi")
+        .join(vectors, "name")
         .select("key", F.inline(F.arrays_zip("items", "weights")).alias("item", "weight"))
         .groupBy("key", "item")
         .agg(F.sum("weight").alias("total"))
@@ -124,7 +126,7 @@ def _personal_picks(bought: DataFrame, pulls: DataFrame, top: int) -> DataFrame:
         .drop("place")
     )
     return (
-        sum_vectors(votes("left_anti").withColumn("floor", F.lit(1)), top)
+        sum_linked_vectors(links("left_anti"), vectors, top)
         .union(of_the_busy)
         .toDF("customer_id", "item_id", "pull")
         .join(pulls, "item_id")

@@ -29,6 +29,8 @@ from tillscope.operators.arrays import (
 ENTRIES_IN_MEMORY = 500_000
 # Spark hands a task thousands of rows at once, so their length decides how much memory that takes.
 ENTRIES_PER_ROW = 64
+# A block of keys comes with about this many links and entries of shared vectors together.
+ENTRIES_PER_BLOCK = 2_500_000
 
 
 class Cells(NamedTuple):
@@ -100,6 +102,73 @@ def sum_vectors(
     )
 
 
+def sum_linked_vectors(
+    links: DataFrame, vectors: DataFrame, top: int, entries_per_block: int = ENTRIES_PER_BLOCK
+) -> DataFrame:
+    """``key, item, total``: the ``top`` positive totals of the vectors that each key links to.
+
+    ``links`` has a bigint ``key`` and a ``name``. ``vectors`` has one row per ``name``, with
+    ``items`` and ``weights`` as in ``sum_vectors``. Ties go to the smaller item.
+
+    A join would shuffle a copy of a vector for every link. Here the keys are dealt into blocks
+    that fit in memory, and a block gets each vector that it needs once. All links of one key are
+    in one block. Both tables are read more than once.
+    """
+    n_blocks = _blocks_needed(links, vectors, entries_per_block)
+    links = links.select("key", "name", F.pmod(F.xxhash64("key"), F.lit(n_blocks)).alias("block"))
+    wanted = links.select("block", "name").distinct().toDF("reader", "ref")
+    # The names are so small that Spark would leave fetching all their vectors to one task.
+    needed = wanted.repartition(n_blocks).join(vectors.withColumnRenamed("name", "ref"), "ref")
+    return (
+        links.groupBy("block")
+        .cogroup(needed.select("reader", "ref", "items", "weights").groupBy("reader"))
+        .applyInArrow(
+            lambda own, shared: _linked_sums(own, shared, top), "key long, item long, total long"
+        )
+    )
+
+
+def _blocks_needed(links: DataFrame, vectors: DataFrame, entries_per_block: int) -> int:
+    """A few per core, doubled until the mean block is small enough however the keys fall."""
+    options = [links.sparkSession.sparkContext.defaultParallelism << n for n in range(2, 24)]
+    uses = links.groupBy("name").count().join(vectors, "name")
+    loads = uses.agg(
+        *(F.sum(F.col("count") + F.size("items") * F.least("count", F.lit(n))) / n for n in options)
+    ).first()
+    enough = (n for n, load in zip(options, loads, strict=True) if (load or 0) <= entries_per_block)
+    return next(enough, options[-1])
+
+
+def _linked_sums(links: pa.Table, vectors: pa.Table, top: int) -> pa.Table:
+    """Add up each key's vectors in one array of all items, touching only the key's own entries."""
+    items, item_no = numbered(pc.list_flatten(vectors["items"]))
+    ends = np.cumsum(lengths(vectors["items"]))
+    columns = np.split(item_no, ends)
+    weights = np.split(pc.list_flatten(vectors["weights"]).to_numpy(), ends)
+    vector_no = pc.index_in(links["name"], vectors["ref"].combine_chunks())
+    links = pa.table({"key": links["key"], "vector": vector_no}).drop_null()
+    by_key = links.group_by("key", use_threads=False).aggregate([("vector", "list")])
+
+    sums, last_seen = np.zeros((2, len(items)), np.int64)
+    best, best_totals = np.zeros((2, len(by_key), min(top, len(items))), np.int64)
+    for row, linked in enumerate(by_key["vector_list"]):
+        own = linked.values.to_numpy().tolist()
+        column = np.concatenate([columns[vector] for vector in own])
+        np.add.at(sums, column, np.concatenate([weights[vector] for vector in own]))
+        last_seen[column] = place = np.arange(len(column))
+        column = column.compress(last_seen[column] == place)
+        totals = sums[column]
+        sums[column] = 0
+        least = np.partition(totals, -top)[-top] if len(totals) > top else 1
+        leading = np.flatnonzero(totals >= least)
+        leading = leading[np.lexsort((column[leading], -totals[leading]))[:top]]
+        best[row, : len(leading)] = column[leading]
+        best_totals[row, : len(leading)] = totals[leading]
+    found = np.nonzero(best_totals > 0)
+    keys = by_key["key"].take(found[0])
+    return pa.table({"key": keys, "item": items.take(best[found]), "total": best_totals[found]})
+
+
 def _finished_sums(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[Cells]:
     """Sum vectors that are sorted by key. The last key of a portion may go on in the next."""
     unfinished = None
