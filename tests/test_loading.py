@@ -177,6 +177,17 @@ def test_a_load_touches_only_its_months_and_counts_once(spark, folder, tmp_path)
     )
 
 
+def test_the_history_is_written_without_sorting_it(spark, folder):
+    lines = [purchase(at=datetime(2023 + no % 2, 1 + no // 2 % 12, 1)) for no in range(48)]
+    history = PurchaseHistory(folder)
+    history.import_history(table(spark, PURCHASE, lines).coalesce(1))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    write = spark._jsparkSession.sharedState().statusStore().executionsList().last()
+    plan = write.physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert_rows(history.daily_summary().select("n_lines"), [(2,)] * 24)
+
+
 def test_daily_runs_keep_first_values_and_can_be_repeated(spark):
     reviews = table(spark, REVIEW, [("1", "good"), ("2", "bad")])
     totals = customer_totals(table(spark, PURCHASE, [purchase(1)]), reviews)
