@@ -5,13 +5,14 @@ import random
 from io import BytesIO
 from itertools import accumulate, product
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from tests.llm.support import documents, prose
 from tests.support import rows_of
@@ -27,6 +28,12 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> Path:
     return Path(os.environ["TOKENIZER_DIR"], name)
 
 
+def assert_own_ids(encoder: Encoder, plain: Tokenizer, texts: list[str]) -> None:
+    own = [[*plain.encode(text, add_special_tokens=False).ids, encoder.end_id] for text in texts]
+    ids, counts = encoder.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == own
+
+
 @settings(deadline=None, max_examples=60)
 @given(st.lists(st.integers(1, 1000), min_size=1, max_size=6), st.integers(3, 4))
 def test_no_code_within_the_limit_is_cheaper(counts, max_bits):
@@ -83,6 +90,41 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name, by_word):
         assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
+def test_words_of_letters_go_straight_to_the_model_and_only_once():
+    plain = Tokenizer.from_file(str(tokenizer_file()))
+    encoder = Encoder(plain.to_str(), end_id=1)
+    encoder.tokenizer = watched = Mock(wraps=encoder.tokenizer)
+    for _ in range(2):
+        assert_own_ids(encoder, plain, ["Größe ΟΔΟΣ Привет", "", " unheard\tGröße  unheard\n"])
+    assert watched.encode_batch_fast.call_count == 0
+    assert watched.model.tokenize.call_count == 4
+
+
+def test_words_that_differ_only_in_the_middle_keep_their_own_ids():
+    plain = Tokenizer.from_file(str(tokenizer_file()))
+    encoder = Encoder(plain.to_str(), end_id=1)
+    words = [f"overlong{middle}compound" for middle in ("cat", "dog", "1-2", "owl")]
+    for texts in (words, words[::-1], words[:1], words[1:]):
+        assert_own_ids(encoder, plain, texts)
+
+
+@pytest.mark.parametrize("change", ["added word", "replacement", "split", "cased"])
+def test_a_tokenizer_that_treats_letters_differently_keeps_its_ids(change):
+    plain = Tokenizer.from_file(str(tokenizer_file()))
+    if change == "added word":
+        plain.add_tokens(["ograp"])
+    elif change == "replacement":
+        plain.normalizer = normalizers.Replace("ph", "f")
+    elif change == "split":
+        steps = [pre_tokenizers.Split(Regex("ph"), "isolated"), pre_tokenizers.Whitespace()]
+        plain.pre_tokenizer = pre_tokenizers.Sequence(steps)
+    else:
+        plain.normalizer = normalizers.NFC()
+    encoder = Encoder(plain.to_str(), end_id=1)
+    assert encoder.goes_by_word
+    assert_own_ids(encoder, plain, ["Photography, İzmir and the photograph."])
+
+
 def test_files_give_back_all_ids_in_order(spark, tmp_path):
     rng = random.Random(11)
     rows = [(no, prose(rng, rng.randrange(300))) for no in range(-20, 200)]

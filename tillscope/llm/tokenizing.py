@@ -1,32 +1,46 @@
 """Token ids for batches of texts, from a tokenizer file of the ``tokenizers`` library."""
 
+import json
 import os
-from collections.abc import Sequence
-from itertools import batched
+from array import array
+from collections.abc import Callable, Sequence
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillscope.llm.words import split_words
-from tillscope.operators.arrays import ranges, ship_with_tasks
+from tillscope.operators.arrays import ship_with_tasks
 
-# A task remembers the ids of this many distinct words, in about 60 MB, and then starts afresh.
+# A task remembers the ids of this many distinct words, in about 80 MB, and then starts afresh.
 REMEMBERED_WORDS = 1_500_000
+# It does so earlier if the words are long, as in scripts without spaces.
+_REMEMBERED_BYTES = 64 << 20
 
+_SLOT_BITS = 22
+_WORDS_PER_LOOKUP = 200_000
 _WORDS_PER_CALL = 200
 _TRAILING_MARKS = ".,;:!?*&%$#"
 _SEPARATOR = "~"
 _PROBE = " One two,  three\tfour.\n\n5 67 it 's it?! no* ́e a b (c)\r\n"
 
+# Latin, Greek and Cyrillic letters, none of which combines with the one before it.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+# Steps, and patterns of steps, that treat such a letter alike whichever others stand around it.
+_LETTERWISE_STEPS = {"NFC", "Lowercase", "Whitespace", "WhitespaceSplit"}
+_LETTERWISE_PATTERNS = {r"\s+", r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
+
 
 class Encoder:
     """Encodes without special tokens, padding or truncation, and appends ``end_id`` to each text.
 
     Many tokenizers drop white space, and look neither across it nor from letters to the marks after
-    them. With those, a text's ids are its words' ids in a row, and each distinct word is encoded
-    only once. A probe text tells whether the tokenizer is one of them.
+    them. With those, a text's ids are its words' ids in a row, and a word that is remembered is not
+    encoded again. A probe text tells whether the tokenizer is one of them.
+
+    Most of a tokenizer's time goes into preparing a word for its model. Where it does that letter
+    by letter, it is asked once for each letter, and words of letters go straight to the model.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int, remembered_words: int = REMEMBERED_WORDS):
@@ -39,6 +53,8 @@ class Encoder:
         self.n_ids = max(self.tokenizer.get_vocab_size(), end_id + 1)
         self.id_type = np.dtype("<u2" if self.n_ids <= 1 << 16 else "<u4")
         self._separator = self._ids_of(_SEPARATOR)
+        self._spellings = _letter_spellings(self.tokenizer)
+        self._letters = "".join(map(chr, self._spellings))
         self._forget()
         probe = pa.array([_PROBE])
         self.goes_by_word = len(self._separator) == 1 and np.array_equal(
@@ -67,51 +83,141 @@ class Encoder:
             return self._one_by_one(words)
         return ids[ids != self._separator], np.diff(ends, prepend=-1) - 1
 
+    def _by_model(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same as ``_one_by_one`` for words whose letters all have a spelling."""
+        tokenize, spellings = self.tokenizer.model.tokenize, self._spellings
+        each = [[token.id for token in tokenize(word.translate(spellings))] for word in words]
+        ids = np.fromiter(chain.from_iterable(each), self.id_type)
+        return ids, np.fromiter(map(len, each), np.int64, len(each))
+
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(texts)
-        halves = _stems_and_marks(words.distinct).dictionary_encode()
-        known = self._learn(halves.dictionary)[halves.indices.to_numpy()]
-        half_sizes = self._bounds[known + 1] - self._bounds[known]
-        of_distinct = self._ids[ranges(self._bounds[known], half_sizes)]
-
-        sizes = half_sizes[0::2] + half_sizes[1::2]
-        starts = np.cumsum(sizes) - sizes
-        parts = np.array_split(words.sequence, len(words.sequence) // 20_000 + 1)
-        ids = np.concatenate([of_distinct[ranges(starts[part], sizes[part])] for part in parts])
-        return ids, words.totals(sizes[words.sequence])
+        lists = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+        text_starts = _buffers(lists.values)[0][lists.offsets.to_numpy()]
+        ids, ids_before = [], np.zeros(len(text_starts), np.int64)
+        for start in range(0, len(lists.values), _WORDS_PER_LOOKUP):
+            words = _stems_and_marks(lists.values[start : start + _WORDS_PER_LOOKUP])
+            places = self._learn(words)
+            id_bounds, id_bytes = _buffers(self._ids.take(places))
+            ids.append(id_bytes.view(self.id_type))
+
+            bounds = _buffers(words)[0]
+            ids_before += id_bounds[np.searchsorted(bounds[:-1], text_starts)] // ids[-1].itemsize
+            text_starts -= bounds[-1]
+        return np.concatenate(ids), np.diff(ids_before)
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids, self._bounds = np.empty(0, self.id_type), np.zeros(1, np.int64)
+        # Every slot starts at the empty word, which has no ids.
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._words, self._ids = _ByteStrings(), _ByteStrings()
 
     def _learn(self, words: pa.Array) -> np.ndarray:
-        """The places of distinct words among the remembered ones, to which new ones are added."""
-        if len(self._words) > self.remembered_words:
+        """The places of words among the remembered ones, to which new ones are added.
+
+        A word's slot only says where to look. If another word lies there, it counts as new.
+        """
+        size = len(self._words.data) + len(self._ids.data)
+        if len(self._words) > self.remembered_words or size > _REMEMBERED_BYTES:
             self._forget()
-        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-
-        if len(new):
-            calls = batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
-            ids, sizes = map(np.concatenate, zip(*map(self._together, calls), strict=True))
-            self._words = pa.concat_arrays([self._words, new])
-            self._bounds = np.append(self._bounds, len(self._ids) + np.cumsum(sizes))
-            self._ids = np.append(self._ids, ids)
+        slots = _slots_of(words)
+        places = self._slots.take(slots)
+        missed = pc.indices_nonzero(pc.not_equal(self._words.take(places), words)).to_numpy()
+        new = words.take(missed).dictionary_encode()
+
+        is_plain = pc.binary_length(pc.utf8_ltrim(new.dictionary, self._letters)).to_numpy() == 0
+        added = np.empty(len(is_plain), np.int32)
+        for chosen, encode in ((is_plain, self._by_model), (~is_plain, self._together)):
+            added[chosen] = self._remember(new.dictionary.filter(chosen), encode)
+        self._slots[slots[missed]] = places[missed] = added[new.indices.to_numpy()]
         return places
 
+    def _remember(self, words: pa.Array, encode: Callable) -> np.ndarray:
+        """Store words with the ids that ``encode`` gives them, and return their places."""
+        places = len(self._words) + np.arange(len(words))
+        if len(words):
+            calls = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+            ids, sizes = map(np.concatenate, zip(*map(encode, calls), strict=True))
+            self._words.extend(*_buffers(words))
+            self._ids.extend(np.append(0, np.cumsum(sizes)) * ids.itemsize, ids)
+        return places
+
+
+class _ByteStrings:
+    """A compact list of byte strings that grows in place. The first is the empty one."""
+
+    def __init__(self):
+        self.data, self._bounds = bytearray(), array("q", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._bounds) - 1
+
+    def extend(self, bounds: np.ndarray, data: np.ndarray) -> None:
+        self._bounds.frombytes((bounds[1:] + len(self.data)).tobytes())
+        self.data += data.tobytes()
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).take(places)
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer hands its model for each letter inside a word, by code point.
+
+    Letters at which it cuts a word are left out, and so are all if their neighbours could matter.
+    """
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    steps = [json.loads(step.__getstate__()) for step in (normalizer, splitter) if step is not None]
+    if splitter is None or not all(map(_is_letterwise, steps)):
+        return {}
+    normalized = str if normalizer is None else normalizer.normalize_str
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if any(text.isalpha() or normalized(text).isalpha() for text in added):
+        return {}
+
+    def pieces(text: str) -> list[str]:
+        return [piece for piece, _ in splitter.pre_tokenize_str(normalized(text))]
+
+    alone = {char: "".join(pieces(char)) for char in _LETTERS if normalized(char).isalpha()}
+    return {ord(char): own for char, own in alone.items() if pieces(f"a{char}a") == [f"a{own}a"]}
+
+
+def _is_letterwise(step: dict) -> bool:
+    match step:
+        case {"normalizers": parts} | {"pretokenizers": parts}:
+            return all(map(_is_letterwise, parts))
+        case {"type": "Replace" | "Split", "pattern": {"Regex": pattern}}:
+            return pattern in _LETTERWISE_PATTERNS
+        case {"type": "ByteLevel", "add_prefix_space": False}:
+            return True
+    return step["type"] in _LETTERWISE_STEPS
+
+
+def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets, counted from 0, and the bytes of a large string or binary array."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return bounds - bounds[0], np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+
+
+def _slots_of(words: pa.Array) -> np.ndarray:
+    """A hash of each word's size and its first and last eight bytes, in ``_SLOT_BITS`` bits."""
+    bounds, data = _buffers(words)
+    eight_before = np.ndarray(len(data) + 9, "<u8", np.pad(data, 8), strides=1)
+    sizes = np.diff(bounds).view(np.uint64)
+    foreign_bits = 64 - 8 * np.minimum(sizes, 8).astype(np.uint8)
+    first = eight_before[8:][bounds[:-1]] << foreign_bits
+    last = eight_before[bounds[1:]] >> foreign_bits
+    mixed = (first + sizes) * np.uint64(0xBF58476D1CE4E5B9) + last * np.uint64(0x94D049BB133111EB)
+    return (mixed >> 64 - _SLOT_BITS).view(np.int64)
+
 
 def _stems_and_marks(words: pa.Array) -> pa.Array:
-    """Each word as two strings, cut before its trailing marks if they follow an ASCII letter."""
-    data, sizes = words.buffers()[2], pc.binary_length(words).to_numpy()
-    ends = np.cumsum(sizes, dtype=np.int64)
-    stem_sizes = pc.binary_length(pc.ascii_rtrim(words, _TRAILING_MARKS)).to_numpy()
-    cuts = ends - sizes + np.maximum(stem_sizes, 1)
-    after_letter = np.strings.isalpha(np.frombuffer(data, "S1")[cuts - 1])
-    offsets = np.append(0, np.column_stack([np.where(after_letter, cuts, ends), ends]))
-    return pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(offsets), data)
+    """The same bytes, with each word cut before trailing marks that follow an ASCII letter."""
+    bounds, data = _buffers(words)
+    cuts = bounds[:-1] + pc.binary_length(pc.ascii_rtrim(words, _TRAILING_MARKS)).to_numpy()
+    marked = np.flatnonzero((bounds[:-1] < cuts) & (cuts < bounds[1:]))
+    marked = marked[np.strings.isalpha(data.view("S1")[cuts[marked] - 1])]
+    offsets = np.insert(bounds, marked + 1, cuts[marked])
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, *map(pa.py_buffer, (offsets, data)))
 
 
 ship_with_tasks(__name__)
