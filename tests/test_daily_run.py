@@ -88,6 +88,64 @@ def test_a_restart_redoes_just_the_unrecorded_stages(
     assert {str(file.parent) for file in files_under(tmp_path) - before} == redone
 
 
+@pytest.fixture
+def stop_in_insert(monkeypatch, target, folder):
+    """Stops a resumable run once it has inserted up to ``n_rows``, before that is recorded."""
+    insert = WarehouseTable.insert
+
+    def stopped_run(purchases, reviews, n_rows):
+        def stopping(self, rows):
+            insert(self, rows.limit(n_rows))
+            raise InterruptedError
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(WarehouseTable, "insert", stopping)
+            DailyRun(purchases, reviews, folder.path, resume=True).load_warehouse(target)
+
+    return stopped_run
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 3])
+def test_a_restart_repeats_the_insert_without_reading_the_purchases_again(
+    purchases, reviews, target, folder, stop_in_insert, monkeypatch, n_rows
+):
+    stop_in_insert(purchases, reviews, n_rows)
+    monkeypatch.setattr(Lake, "read_purchases", lambda _: pytest.fail("purchases read again"))
+    restarted = DailyRun(purchases, reviews, folder.path, resume=True)
+    assert_rows(restarted.load_warehouse(target), FRESH)
+
+
+def test_half_written_pending_rows_are_computed_again(
+    purchases, reviews, target, folder, stop_in_insert
+):
+    stop_in_insert(purchases, reviews, 0)
+    (pending,) = (target.root / name for name in target.root.children() if "pending" in name)
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    some = table(target.spark, METRICS, FRESH[:1])
+    some.write.options(**unmarked).parquet(pending.path, mode="overwrite")
+    restarted = DailyRun(purchases, reviews, folder.path, resume=True)
+    assert_rows(restarted.load_warehouse(target), FRESH)
+
+
+def test_pending_rows_serve_only_their_own_attempt(
+    purchases, reviews, target, folder, stop_in_insert
+):
+    stop_in_insert(purchases, reviews.limit(0), 0)
+    assert DailyRun(purchases, reviews, folder.path, resume=True).load_warehouse(target).isEmpty()
+    assert_rows(DailyRun(purchases, reviews, folder.path).load_warehouse(target), FRESH)
+
+
+def test_a_resumable_run_copes_with_odd_rows_and_leaves_nothing_pending(spark, target, folder):
+    stale = (1, Decimal(-1), 0, 0)
+    target.insert(table(spark, METRICS, [stale]))
+    # The fresh amount of customer 1 would overflow, but is never needed.
+    lines = [purchase(1, 2**31 - 1, "99999.999"), *[purchase(2)] * 2, dict.fromkeys(PURCHASE.names)]
+    texts = [*[("1", "good")] * 50, *[("2", "")] * 2, ("2", None), (None, "good"), ("", "good")]
+    inputs = table(spark, PURCHASE, lines), table(spark, REVIEW, texts), folder.path
+    assert_rows(DailyRun(*inputs, resume=True).load_warehouse(target), [stale, (2, 6, 0, 6)])
+    assert target.root.children() == ["v000000"]
+
+
 def test_a_half_written_stage_is_not_read(spark, purchases, reviews, target, folder):
     with pytest.raises(Crash):
         DailyRun(crashing(purchases), reviews, folder.path).load_warehouse(target)

behaviour_run_restart: repeat a stopped insert from its kept rows

Symptom: A restart after a stop in the insert parsed the whole purchase extract again, only to find out which customers were still missing.
Evidence: On 6 million purchase lines the metrics stage ran twice, reading 5,680,071 rows each time, and the two took 31 of the run's 66 task CPU seconds.
Fix: A run with resume keeps the new customers' rows beside the table until their insert is recorded; a restart of the same attempt inserts those that are absent, and computes them again only if the copy is incomplete.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 795 -> 655 s, shuffle 0.18 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 14.58 -> 8.33 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 3141 -> 2421 s, shuffle 1.12 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 88.83 -> 50.65 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 785 -> 570 s, shuffle 0.18 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 14.61 -> 8.35 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -9,6 +9,7 @@ Every stage can be repeated: it either replaces its output or adds only what is
 
 import logging
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
@@ -19,10 +20,12 @@ from tillscope.filesystem import Location
 from tillscope.plans.lake import Lake, PurchaseSource
 from tillscope.plans.ledger import RunLedger
 from tillscope.schemas import METRICS
+from tillscope.scratch import unique_name
 from tillscope.session import settings, side_by_side
-from tillscope.sinks.files import replace_csv, require_separate
+from tillscope.sinks.files import is_complete, replace_csv, require_separate
 from tillscope.sinks.warehouse import WarehouseTable
 from tillscope.sources.csv_files import read_csv
+from tillscope.sources.tables import read_parquet
 
 _log = logging.getLogger(__name__)
 
@@ -49,17 +52,20 @@ class DailyRun:
         self.purchases = purchases
         self.reviews = reviews
         self.run_id = run_id
+        self.resume = resume
         self.classifier = classifier
         self.lake = Lake(self.spark, lake_root)
         self.ledger = RunLedger(self.lake.root / "_runs", run_id, resume)
 
     def load_warehouse(self, target: WarehouseTable) -> DataFrame:
-        """Add the customers that ``target`` lacks, keep all stored ones, and return the table."""
-        with settings(self.spark, _FAIL_ON_OVERFLOW):
+        """Add the customers that ``target`` lacks, keep all stored ones, and return the table.
+
+        With ``resume``, the new rows are kept beside the table until their insert is recorded, so
+        that a restart repeats the insert without computing the metrics again.
+        """
+        with settings(self.spark, _FAIL_ON_OVERFLOW), ExitStack() as until_recorded:
             self._fill_lake()
-            self.run_stage(
-                "insert_metrics", lambda: target.insert_absent(self._metrics(), ["customer_id"])
-            )
+            self.run_stage("insert_metrics", lambda: self._insert(target, until_recorded))
         return target.read()
 
     def export_dashboard(self, export_path: str) -> DataFrame:
@@ -93,5 +99,18 @@ class DailyRun:
     def _classify(self) -> None:
         self.lake.store_clean_reviews(self.classifier(self.lake.read_reviews(), self.run_id))
 
+    def _insert(self, target: WarehouseTable, until_recorded: ExitStack) -> None:
+        # Under the table's root and not hidden, so that an erasure reaches what a stop leaves.
+        keys, label = ["customer_id"], f"pending_{self.ledger.attempt}"
+        earlier = (target.root / name for name in target.root.children() if name.startswith(label))
+        if kept := next(filter(is_complete, earlier), None):
+            target.insert_absent(read_parquet(self.spark, METRICS, kept.path), keys)
+            _log.warning("finished an earlier insert; %s is no longer needed", kept.path)
+        elif self.resume:
+            folder = target.root.temporary_child(unique_name(label), keep_on_failure=True)
+            target.insert_absent(self._metrics(), keys, until_recorded.enter_context(folder))
+        else:
+            target.insert_absent(self._metrics(), keys)
+
     def _metrics(self) -> DataFrame:
         return behaviour_metrics(self.lake.read_purchases(), self.lake.read_clean_reviews())

@@ -21,6 +21,7 @@ class RunLedger:
         if not attempt.startswith(own_prefix):
             attempt = own_prefix + unique_name("attempt")
             latest.write_text(attempt)
+        self.attempt = attempt.removeprefix(own_prefix)
         self._markers = folder / attempt
 
     def is_finished(self, stage: str) -> bool:
