@@ -65,6 +65,34 @@ def test_a_quote_that_is_never_closed_fails(spark, tmp_path, any_split_size):
         read_review_files(spark, str(tmp_path))
 
 
+def test_cut_records_are_mended_once_and_not_by_every_reader(spark, tmp_path, capsys):
+    record = '1,"' + "a line\n" * 20 + '"'
+    write_files(tmp_path, {"a.csv": record})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 16}):
+        found = read_numbered_records(spark, str(tmp_path)).select("raw_text")
+    assert rows_of(found) == [(record,)]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 2
+    assert "Exchange" not in plan
+
+
+def test_repeated_empty_and_unclosed_records_keep_their_places(spark, tmp_path, any_split_size):
+    # Deliberately broken quoting, made up for the test.
+    record = '1,"the first line\n\nand the last"'
+    files = {"a.csv": f'{record}\n\n{record}\n2,"never closed\n3,good\n4,good\n', "b.csv": '"'}
+    write_files(tmp_path, {**files, "empty.csv": ""})
+    expected = [("a.csv", 1, record), ("a.csv", 4, ""), ("a.csv", 5, record), ("a.csv", 8, None)]
+    found = read_numbered_records(spark, str(tmp_path)).drop("line_id")
+    assert_rows(found, [*expected, ("b.csv", 1, None)])
+
+
+@pytest.mark.parametrize("files", [{}, {"empty.csv": ""}])
+def test_a_folder_without_any_line_has_no_reviews(spark, tmp_path, files):
+    write_files(tmp_path, files)
+    assert rows_of(read_review_files(spark, str(tmp_path))) == []
+
+
 def test_columns_are_bound_by_each_files_header(spark, tmp_path):
     write_files(tmp_path, {"a.csv": '\ufeff"REVIEW_STR",stars,cid\ngood film,5,1\n'})
     assert rows_of(read_review_files(spark, str(tmp_path))) == [("1", "good film")]
