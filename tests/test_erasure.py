@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_rows, files_under, purchase, table
+from tests.support import assert_rows, files_under, purchase, rows_of, table
 from tillscope.analytics.quality import store_contents
 from tillscope.cli.main import main
 from tillscope.plans import erasure
@@ -68,3 +68,55 @@ def test_a_store_with_a_hidden_folder_is_refused_before_anything_changes(spark,
     with pytest.raises(ValueError, match="_backup"):
         erasure.erase_inactive_customers(spark, *stores, RUN_DATE)
     assert files_under(tmp_path) == before
+
+
+OLD = "2023-01-01 10:00"
+ODD_LINES = [*[purchase(1, at=OLD)] * 2, purchase(1, at=None), purchase(None, at=OLD), purchase(2)]
+ODD_REVIEWS = [*[("1", None)] * 2, *[("2", "")] * 2, (None, None), ("", "a"), ("9" * 20, "b")]
+
+
+def single_folders(spark, home, *rows) -> list[str]:
+    """Three stores of one folder each."""
+    paths = [str(home / "a b+c%20" / name) for name in STORES]
+    for path, schema, content in zip(paths, (PURCHASE, REVIEW, METRICS), rows, strict=True):
+        table(spark, schema, content).write.parquet(path)
+    return paths
+
+
+@pytest.fixture
+def searches(spark, monkeypatch) -> list[set[str]]:
+    """For each result that is collected, the names of the folders that it is read from."""
+    frame, searched = type(spark.range(0)), []
+    collect = frame.collect
+
+    def noted(rows):
+        searched.append({file.split("/")[-2] for file in rows.inputFiles()} & set(STORES))
+        return collect(rows)
+
+    monkeypatch.setattr(frame, "collect", noted)
+    return searched
+
+
+def test_one_search_finds_the_folders_and_spares_a_single_one_of_lines(spark, tmp_path, searches):
+    stores = single_folders(spark, tmp_path, ODD_LINES, ODD_REVIEWS, [(1, None, 0, 1)])
+    for n_expired in (1, 0):
+        assert erasure.erase_inactive_customers(spark, *stores, RUN_DATE) == n_expired
+        assert searches == [{"reviews", "metrics"}]
+
+
+def test_null_repeated_and_odd_rows_stay_as_they_are(spark, tmp_path):
+    lines = [*ODD_LINES, dict.fromkeys(PURCHASE.names)]
+    stores = single_folders(spark, tmp_path, lines, ODD_REVIEWS, [(2, None, 0, 1)])
+    untouched = set(spark.read.parquet(stores[2]).inputFiles())
+    assert erasure.erase_inactive_customers(spark, *stores, RUN_DATE) == 1
+    erased = [line | {"customer_id": None} if line["customer_id"] == 1 else line for line in lines]
+    assert_rows(spark.read.parquet(stores[0]), rows_of(table(spark, PURCHASE, erased)))
+    assert_rows(spark.read.parquet(stores[1]), ODD_REVIEWS[2:])
+    assert set(spark.read.parquet(stores[2]).inputFiles()) == untouched
+
+
+@pytest.mark.parametrize("n_lines", [0, 1])
+def test_stores_may_be_empty(spark, tmp_path, n_lines):
+    stores = single_folders(spark, tmp_path, ODD_LINES[:n_lines], [], [])
+    assert erasure.erase_inactive_customers(spark, *stores, RUN_DATE) == n_lines
+    assert_rows(contents(spark, stores), [(None, 1, 1, 0, False)] * n_lines)

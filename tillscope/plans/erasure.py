@@ -7,11 +7,12 @@ versions of a table; only folders that hold an expired customer are rewritten.
 
 import json
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date, timedelta
+from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.analytics.lines import dated_customer_lines
@@ -48,45 +49,82 @@ def erase_inactive_customers(
             _apply(attempt)
             _log.warning("finished an earlier erasure; %s is no longer needed", attempt.path)
 
+    customer_id = F.col("customer_id")
+    lines = _Store(spark, purchases, customer_id, _without_customer)
+    others = [
+        _Store(spark, reviews, parse_customer_id(F.col("cid")), _without_rows),
+        _Store(spark, metrics, customer_id, _without_rows),
+    ]
+    seen = Observation()
     expired = materialize(
-        dated_customer_lines(_read(spark, purchases))
+        dated_customer_lines(lines.rows)
         .groupBy(F.col("customer_id").alias("expired_id"))
         .agg(F.max(day_of("invoice_date")).alias("last_day"))
         .where(F.col("last_day") < run_date - timedelta(days=retention_days))
         .drop("last_day")
+        .observe(seen, F.count("*").alias("n_expired"))
     )
-    customer_id = F.col("customer_id")
-    rewrites = [
-        *_rewrites(reviews, expired, parse_customer_id(F.col("cid")), _without_rows),
-        *_rewrites(metrics, expired, customer_id, _without_rows),
-        *_rewrites(purchases, expired, customer_id, _without_customer),
-    ]
-    if rewrites:
+    if n_expired := seen.get["n_expired"]:
+        rewrites = list(_rewrites(lines, others, expired))
         with journal.temporary_child(unique_name("attempt"), keep_on_failure=True) as attempt:
             for number, (_, rows) in enumerate(rewrites):
                 write_parquet(rows, attempt / str(number))
             (attempt / "draft").write_text(json.dumps([folder for folder, _ in rewrites]))
             (attempt / "draft").move_to(attempt / "plan")
             _apply(attempt)
-    return expired.count()
+    return n_expired
+
+
+class _Store:
+    """A store's rows, the customer that each belongs to, and how to erase that customer."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        customer: Column,
+        erase: Callable[[DataFrame, DataFrame, Column], DataFrame],
+    ):
+        for file in list_files(spark, path):
+            if file.is_hidden:
+                raise ValueError(f"{file.uri} is hidden from Spark, so it would escape the erasure")
+        self.rows = _read(spark, path)
+        self.customer = customer
+        self.erase = erase
+        self.folders = {unquote(file.rpartition("/")[0]) for file in self.rows.inputFiles()}
 
 
 def _rewrites(
-    store: str,
-    expired: DataFrame,
-    customer: Column,
-    erase: Callable[[DataFrame, DataFrame, Column], DataFrame],
+    lines: _Store, others: Sequence[_Store], expired: DataFrame
 ) -> Iterator[tuple[str, DataFrame]]:
-    """Each folder of a store that has to change, with its new rows."""
-    spark, is_expired = expired.sparkSession, customer == F.col("expired_id")
-    for file in list_files(spark, store):
-        if file.is_hidden:
-            raise ValueError(f"{file.uri} is hidden from Spark, so it would escape the erasure")
-    own_folder = F.regexp_replace("_metadata.file_path", r"/[^/]+\z", "").alias("own_folder")
-    affected = _read(spark, store).select("*", own_folder).join(expired, is_expired, "semi")
-    for (folder,) in sorted(affected.select("own_folder").distinct().collect()):
-        require_replaceable(Location(spark, unquote(folder)))
-        yield unquote(folder), erase(_read(spark, unquote(folder)), expired, is_expired)
+    """Each folder that has to change, with its new rows. At least one customer has expired."""
+    if len(lines.folders) == 1:
+        # Only customers with lines expire, so the one folder of lines needs no search.
+        affected = [*_affected(others, expired), (lines, *lines.folders)]
+    else:
+        affected = _affected([*others, lines], expired)
+    spark = expired.sparkSession
+    for store, folder in affected:
+        require_replaceable(Location(spark, folder))
+        is_expired = store.customer == F.col("expired_id")
+        yield folder, store.erase(_read(spark, folder), expired, is_expired)
+
+
+def _affected(stores: Sequence[_Store], expired: DataFrame) -> list[tuple[_Store, str]]:
+    """The folders that hold an expired customer, found in one pass over all ``stores``."""
+    own_folder = F.regexp_replace("_metadata.file_path", r"/[^/]+\z", "")
+    places = (
+        store.rows.select(F.lit(number), own_folder, store.customer)
+        for number, store in enumerate(stores)
+    )
+    found = (
+        reduce(DataFrame.union, places)
+        .toDF("number", "folder", "expired_id")
+        .join(expired, "expired_id", "semi")
+        .select("number", "folder")
+        .distinct()
+    )
+    return [(stores[number], unquote(folder)) for number, folder in sorted(found.collect())]
 
 
 def _without_rows(rows: DataFrame, expired: DataFrame, is_expired: Column) -> DataFrame:
