@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, files_under, purchase, rows_of, table
 from tillscope.analytics.quality import store_contents
@@ -120,3 +121,29 @@ def test_stores_may_be_empty(spark, tmp_path, n_lines):
     stores = single_folders(spark, tmp_path, ODD_LINES[:n_lines], [], [])
     assert erasure.erase_inactive_customers(spark, *stores, RUN_DATE) == n_lines
     assert_rows(contents(spark, stores), [(None, 1, 1, 0, False)] * n_lines)
+
+
+def test_the_schema_of_a_store_is_inferred_once(spark, tmp_path, monkeypatch):
+    stores = single_folders(spark, tmp_path, ODD_LINES, ODD_REVIEWS, [(1, None, 0, 1)])
+    read, inferred = erasure._read, []
+
+    def noted(spark, path, *schema):
+        if not any(schema):
+            inferred.append(path)
+        return read(spark, path, *schema)
+
+    monkeypatch.setattr(erasure, "_read", noted)
+    erasure.erase_inactive_customers(spark, *stores, RUN_DATE)
+    assert inferred == stores
+
+
+def test_each_folder_keeps_its_own_columns(spark, stores):
+    row = table(spark, METRICS, [(5, None, 0, 1)]).withColumn("merge_action", F.lit("kept"))
+    row.write.parquet(f"{stores[2]}/v000001", mode="append")
+    review = table(spark, REVIEW, [("5", "d")]).withColumn("stars", F.lit(4))
+    review.write.parquet(stores[1], mode="append")
+    erasure.erase_inactive_customers(spark, *stores, RUN_DATE)
+    assert spark.read.parquet(f"{stores[2]}/v000000").columns == METRICS.names
+    assert spark.read.parquet(f"{stores[2]}/v000001").columns == row.columns
+    remaining = [("1.0", "b", None), ("2", "c", None), ("5", "d", 4)]
+    assert_rows(spark.read.parquet(stores[1]), remaining)

@@ -7,13 +7,14 @@ versions of a table; only folders that hold an expired customer are rewritten.
 
 import json
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date, timedelta
 from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillscope.analytics.lines import dated_customer_lines
 from tillscope.filesystem import Location
@@ -46,7 +47,7 @@ def erase_inactive_customers(
     journal = Location(spark, f"{purchases.rstrip('/')}_erasure")
     for attempt in (journal / name for name in journal.children()):
         if (attempt / "plan").exists() and not (attempt / "done").exists():
-            _apply(attempt)
+            _apply(attempt, known_schemas={})
             _log.warning("finished an earlier erasure; %s is no longer needed", attempt.path)
 
     customer_id = F.col("customer_id")
@@ -71,7 +72,7 @@ def erase_inactive_customers(
                 write_parquet(rows, attempt / str(number))
             (attempt / "draft").write_text(json.dumps([folder for folder, _ in rewrites]))
             (attempt / "draft").move_to(attempt / "plan")
-            _apply(attempt)
+            _apply(attempt, {folder: rows.schema for folder, rows in rewrites})
     return n_expired
 
 
@@ -88,11 +89,17 @@ class _Store:
         for file in list_files(spark, path):
             if file.is_hidden:
                 raise ValueError(f"{file.uri} is hidden from Spark, so it would escape the erasure")
+        self.root = Location(spark, path)
         self.rows = _read(spark, path)
         self.customer = customer
         self.erase = erase
         self.folders = {unquote(file.rpartition("/")[0]) for file in self.rows.inputFiles()}
 
+    def rows_in(self, folder: str) -> DataFrame:
+        """All rows of one of its folders, with just the columns that this folder has."""
+        is_whole_store = len(self.folders) == 1 and self.root.is_folder()
+        return self.rows if is_whole_store else _read(self.root.spark, folder)
+
 
 def _rewrites(
     lines: _Store, others: Sequence[_Store], expired: DataFrame
@@ -103,11 +110,10 @@ def _rewrites(
         affected = [*_affected(others, expired), (lines, *lines.folders)]
     else:
         affected = _affected([*others, lines], expired)
-    spark = expired.sparkSession
     for store, folder in affected:
-        require_replaceable(Location(spark, folder))
+        require_replaceable(Location(expired.sparkSession, folder))
         is_expired = store.customer == F.col("expired_id")
-        yield folder, store.erase(_read(spark, folder), expired, is_expired)
+        yield folder, store.erase(store.rows_in(folder), expired, is_expired)
 
 
 def _affected(stores: Sequence[_Store], expired: DataFrame) -> list[tuple[_Store, str]]:
@@ -137,12 +143,14 @@ def _without_customer(lines: DataFrame, expired: DataFrame, is_expired: Column)
     return anonymous.drop("expired_id")
 
 
-def _apply(attempt: Location) -> None:
+def _apply(attempt: Location, known_schemas: Mapping[str, StructType]) -> None:
     for number, folder in enumerate(json.loads((attempt / "plan").read_text())):
-        replace_parquet(_read(attempt.spark, (attempt / str(number)).path), folder)
+        rows = _read(attempt.spark, (attempt / str(number)).path, known_schemas.get(folder))
+        replace_parquet(rows, folder)
     (attempt / "done").write_text("")
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The Parquet files under ``path``. Without a ``schema``, a job first reads every footer."""
     reader = spark.read.options(**EVERY_FILE)
-    return reader.parquet(path, recursiveFileLookup=True, mergeSchema=True)
+    return reader.load(path, "parquet", schema, recursiveFileLookup=True, mergeSchema=True)
